@@ -1,0 +1,142 @@
+"""Dense summaries of the count vectors: cluster centers and principal directions.
+
+Both are matrices with one row per vocabulary term and a bounded number of columns, so they can be
+broadcast. Each pass over the movies refines them with sums that Spark aggregates.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelkin.functions.vectors import term_count
+from reelkin.model import Model
+from reelkin.operators.sparse import SparseRows
+from reelkin.session import materialize
+
+MAX_CENTERS = 2048
+
+
+def fit_centers(model: Model, count: int, iterations: int) -> np.ndarray:
+    """Run spherical k-means and return up to ``count`` unit centers as columns."""
+    if not 1 <= count <= MAX_CENTERS:
+        raise ValueError(f"The number of centers must be from 1 to {MAX_CENTERS}, not {count}.")
+    nonzero = model.features.select("vector").where(term_count(F.col("vector")) > 0)
+    shuffled = nonzero.distinct().orderBy(F.xxhash64("vector"))
+    seeds = SparseRows(shuffled.limit(count).toArrow()["vector"])
+    centers = np.zeros((len(model.terms), max(seeds.count, 1)))
+    centers[seeds.terms, seeds.rows] = seeds.weights
+
+    def add_to_nearest(rows: SparseRows, current: np.ndarray, sums: np.ndarray) -> None:
+        nearest = rows.times(current).argmax(axis=1)
+        np.add.at(sums, (rows.terms, nearest[rows.rows]), rows.weights)
+
+    for _ in range(iterations):
+        centers = _accumulate(nonzero, _unit_columns(centers), add_to_nearest)
+    return _unit_columns(centers)
+
+
+def nearest_centers(spark: SparkSession, centers: np.ndarray, count: int) -> Column:
+    """List the ``count`` centers that score highest with ``vector``, best first."""
+
+    def best_first(scores: np.ndarray) -> np.ndarray:
+        return np.argsort(-scores, axis=1)[:, :count].astype(np.int32)
+
+    return _project(spark, centers, best_first, "array<int>")
+
+
+def cluster_movies(model: Model, count: int = 20, iterations: int = 6) -> DataFrame:
+    """Give each ``id`` its ``cluster_id`` and ``cluster_size``, both null for a zero vector."""
+    centers = fit_centers(model, count, iterations)
+    nearest = nearest_centers(model.features.sparkSession, centers, 1)[0]
+    cluster = F.when(term_count(F.col("vector")) > 0, nearest).alias("cluster_id")
+    clustered = materialize(model.features.select("id", cluster))
+    sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    sized = clustered.join(F.broadcast(sizes), "cluster_id", "left")
+    return sized.select("id", "cluster_id", "cluster_size")
+
+
+def fit_directions(
+    model: Model, count: int, tolerance: float = 0.03, max_passes: int = 12, seed: int = 0
+) -> np.ndarray:
+    """Return, as columns, orthonormal directions that keep the most of the unit vectors' length.
+
+    This is randomized subspace iteration (Halko et al. 2011). It stops once a pass gains less than
+    ``tolerance``. Columns beyond the size of the vocabulary are zero.
+    """
+    size = len(model.terms)
+    directions = np.zeros((size, count))
+    if size == 0:
+        return directions
+
+    def add_gram_product(rows: SparseRows, basis: np.ndarray, sums: np.ndarray) -> None:
+        for column, projected in enumerate(rows.times(basis).T):
+            sums[:, column] += np.bincount(rows.terms, rows.weights * projected[rows.rows], size)
+
+    stretched = np.random.default_rng(seed).standard_normal((size, min(size, 2 * count)))
+    captured = 0.0
+    for _ in range(max_passes):
+        basis = np.linalg.qr(stretched).Q
+        stretched = _accumulate(model.features, basis, add_gram_product)
+        energies, rotation = np.linalg.eigh(basis.T @ stretched)
+        previous, captured = captured, energies[-count:].sum()
+        if captured - previous <= tolerance * captured:
+            break
+    strongest = np.linalg.qr(stretched @ rotation[:, ::-1][:, :count]).Q
+    directions[:, : strongest.shape[1]] = strongest
+    return directions
+
+
+def latent_vectors(model: Model, count: int = 32) -> DataFrame:
+    """Return each unit vector's ``coordinate`` along every ``component`` of the directions."""
+    spark = model.features.sparkSession
+    coordinates = _project(spark, fit_directions(model, count), np.asarray, "array<double>")
+    return model.features.select("id", F.posexplode(coordinates).alias("component", "coordinate"))
+
+
+def _accumulate(
+    features: DataFrame,
+    matrix: np.ndarray,
+    add: Callable[[SparseRows, np.ndarray, np.ndarray], None],
+) -> np.ndarray:
+    """Total what ``add(unit rows, matrix, sums)`` puts into sums shaped like ``matrix``."""
+    shared, shape = features.sparkSession.sparkContext.broadcast(matrix), matrix.shape
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            add(SparseRows(batch["vector"]).normalized(), shared.value, sums)
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "total": sums.flat[cells]})
+
+    partial = features.select("vector").mapInArrow(partial_sums, "cell long, total double")
+    totals = partial.groupBy("cell").agg(F.sum("total").alias("total")).toArrow()
+    shared.unpersist()
+    result = np.zeros(shape)
+    result.flat[np.asarray(totals["cell"])] = np.asarray(totals["total"])
+    return result
+
+
+def _project(
+    spark: SparkSession,
+    matrix: np.ndarray,
+    finish: Callable[[np.ndarray], np.ndarray],
+    result_type: str,
+) -> Column:
+    """Multiply the unit ``vector`` by ``matrix`` and return the row that ``finish`` makes of it."""
+    shared = spark.sparkContext.broadcast(matrix)
+
+    @F.arrow_udf(result_type)
+    def project(vectors: pa.Array) -> pa.Array:
+        result = finish(SparseRows(vectors).normalized().times(shared.value))
+        offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
+        return pa.ListArray.from_arrays(offsets, result.reshape(-1))
+
+    return project("vector")
+
+
+def _unit_columns(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.linalg.norm(matrix, axis=0)
+    return (matrix / np.where(lengths > 0, lengths, 1)).astype(np.float32)
