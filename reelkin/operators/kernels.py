@@ -1,7 +1,8 @@
 """What a task keeps of a tile of the similarity matrix.
 
-Each kernel takes the tile's two blocks of rows and yields record batches. It first shortlists
-cells by a cheap score with a margin for its error, and then decides on exact scores.
+Each kernel takes the tile's two blocks of rows and yields record batches. It works through the
+blocks in panels of fixed size, shortlists cells by a cheap score with a margin for its error, and
+then decides on exact scores. On the diagonal of the matrix both blocks are the same object.
 """
 
 import sys
@@ -11,45 +12,106 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from reelkin.operators.sparse import SparseRows, cosines, dot_products
+from reelkin.operators.sparse import SparseRows, TermIndex, cosines
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PANEL_ROWS = 2048
+
 _MARGIN = 1e-6
-_STRIPES = 64
+_STRIPES = 32
+
+
+class _Panel(SparseRows):
+    """Consecutive rows of a block."""
+
+    def __init__(self, table: pa.Table):
+        super().__init__(table["vector"])
+        self.table = table
+        self.keys = np.asarray(table["key"])
+        self.norms = np.sqrt(self.squared_norms)
+        self.scale = self.inverse_norms().astype(np.float32)
+
+
+class _Leaders:
+    """The best candidates so far for a panel of queries. Candidates must come in key order."""
+
+    def __init__(self, queries: _Panel, decimals: int | None):
+        self._queries, self._decimals = queries, decimals
+        self._depths = np.asarray(queries.table["depth"])
+        self._margins = queries.norms * (_MARGIN + (0 if decimals is None else 10.0**-decimals))
+        self._to_beat = np.full(queries.count, -1.0)
+        self._rows, self._keys, self._scores = np.empty(0, int), np.empty(0, int), np.empty(0)
+
+    def offer(self, candidates: _Panel, dots: np.ndarray) -> None:
+        """Let candidates take the places that they win; ``dots`` has one row per query."""
+        rows, columns = self._shortlist(dots * candidates.scale)
+        scores = _scores(dots, self._queries, candidates, rows, columns)
+        better = self._rounded(scores) > self._to_beat[rows]
+        rows = np.concatenate([self._rows, rows[better]])
+        keys = np.concatenate([self._keys, candidates.keys[columns[better]]])
+        scores = np.concatenate([self._scores, scores[better]])
+
+        # The sort is stable, which leaves ties in key order.
+        order = np.lexsort((-self._rounded(scores), rows))
+        rows, keys, scores = rows[order], keys[order], scores[order]
+        places_left = self._depths[rows] - (np.arange(len(rows)) - np.searchsorted(rows, rows))
+        kept, last = places_left > 0, places_left == 1
+        self._rows, self._keys, self._scores = rows[kept], keys[kept], scores[kept]
+        self._to_beat[rows[last]] = self._rounded(scores[last])
+
+    def as_batch(self) -> pa.RecordBatch:
+        """Return ``query``, ``key`` and ``score`` of the leading candidates."""
+        names = self._queries.table["query"].combine_chunks().take(self._rows)
+        return pa.record_batch({"query": names, "key": self._keys, "score": self._scores})
+
+    def _shortlist(self, rough: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the cells that may win a place, and the first ones if zeros may fill places."""
+        floors, has_room = self._to_beat * self._queries.norms, self._to_beat < 0
+        if has_room.any():
+            floors = np.maximum(floors, _reached_by(rough, self._depths))
+        floors -= self._margins
+        listed = rough > floors.clip(0).astype(rough.dtype)[:, None]
+        for row in np.flatnonzero(has_room & (floors <= 0)):
+            listed[row, : self._depths[row]] = True
+        return _true_cells(listed)
+
+    def _rounded(self, scores: np.ndarray) -> np.ndarray:
+        return scores if self._decimals is None else scores.round(self._decimals)
 
 
 def best_per_query(
-    queries: pa.Table, candidates: pa.Table, decimals: int | None = None
+    queries: pa.Table, candidates: pa.Table, decimals: int | None = None, both_ways: bool = False
 ) -> Iterator[pa.RecordBatch]:
-    """Keep each query's ``depth`` best candidates, zero scores included; lower keys win ties."""
-    candidates = candidates.sort_by("key")
-    left, right = SparseRows(queries["vector"]), SparseRows(candidates["vector"])
-    names, depths = queries["query"].combine_chunks(), np.asarray(queries["depth"])
-    keys, scale = np.asarray(candidates["key"]), right.inverse_norms().astype(np.float32)
-    margins = np.sqrt(left.squared_norms) * (_MARGIN + (0 if decimals is None else 10.0**-decimals))
-    for first, dots in dot_products(left, right):
-        chunk = slice(first, first + len(dots))
-        rows, columns = _shortlist(dots * scale, depths[chunk], margins[chunk])
-        scores = cosines(
-            dots[rows, columns], left.squared_norms[chunk][rows], right.squared_norms[columns]
-        )
-        ranked = scores if decimals is None else scores.round(decimals)
-        order = np.lexsort((columns, -ranked, rows))
-        rows = rows[order] + first
-        kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < depths[rows]
-        best = order[kept]
-        yield pa.record_batch(
-            {"query": names.take(rows[kept]), "key": keys[columns[best]], "score": scores[best]}
-        )
+    """Keep each query's ``depth`` best candidates, zero scores included; lower keys win ties.
+
+    With ``both_ways`` every row is a query and a candidate, and each product serves both its rows.
+    """
+    leaders: dict[_Panel, _Leaders] = {}
+
+    def offer(asking: _Panel, offered: _Panel, dots: np.ndarray) -> None:
+        if asking not in leaders:
+            leaders[asking] = _Leaders(asking, decimals)
+        leaders[asking].offer(offered, dots)
+
+    for left, right, dots in _panel_products(queries, candidates):
+        offer(left, right, dots)
+        if both_ways and left is not right:
+            offer(right, left, dots.T)
+    return (best.as_batch() for best in leaders.values())
 
 
 def pairs_above(left: pa.Table, right: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
     """Keep the pairs that score at least ``threshold``, with the lower key first."""
-    left_keys, right_keys = np.asarray(left["key"]), np.asarray(right["key"])
-    for rows, columns, dots, scores in _cells_above(left, right, threshold):
-        low, high = np.sort([left_keys[rows], right_keys[columns]], axis=0)
-        yield pa.record_batch({"low": low, "high": high, "dot": dots, "score": scores})
+    for ours, theirs, dots in _panel_products(left, right):
+        floors = (ours.norms * (threshold - _MARGIN)).astype(np.float32)
+        rows, columns = _true_cells(dots * theirs.scale > floors[:, None])
+        scores = _scores(dots, ours, theirs, rows, columns)
+        kept = (scores >= threshold) & ((rows < columns) | (ours is not theirs))
+        rows, columns = rows[kept], columns[kept]
+        low, high = np.sort([ours.keys[rows], theirs.keys[columns]], axis=0)
+        found = dots[rows, columns].astype(np.float64)
+        yield pa.record_batch({"low": low, "high": high, "dot": found, "score": scores[kept]})
 
 
 def spanning_links(left: pa.Table, right: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -57,10 +119,10 @@ def spanning_links(left: pa.Table, right: pa.Table, threshold: float) -> Iterato
 
     This keeps the tile's connectivity in at most one link per row, however many pairs there are.
     """
-    keys, node_of = np.unique(np.concatenate([left["key"], right["key"]]), return_inverse=True)
+    keys = np.union1d(left["key"], right["key"])
     root = np.arange(len(keys))
-    for rows, columns, _, _ in _cells_above(left, right, threshold):
-        a, b = root[node_of[rows]], root[node_of[len(left) + columns]]
+    for pairs in pairs_above(left, right, threshold):
+        a, b = (root[np.searchsorted(keys, pairs[end])] for end in ("low", "high"))
         while (apart := a != b).any():
             a, b = a[apart], b[apart]
             np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
@@ -73,44 +135,46 @@ def spanning_links(left: pa.Table, right: pa.Table, threshold: float) -> Iterato
 
 def score_summary(left: pa.Table, right: pa.Table, stride: int) -> Iterator[pa.RecordBatch]:
     """Sum up the scores of a tile's pairs by the median of every ``stride`` in sorted order."""
-    left_rows, right_rows = SparseRows(left["vector"]), SparseRows(right["vector"])
-    for first, dots in dot_products(left_rows, right_rows):
-        rows = np.arange(first, first + len(dots))[:, None]
-        scores = cosines(dots, left_rows.squared_norms[rows], right_rows.squared_norms)
-        if left is right:
-            scores = scores[rows < np.arange(right_rows.count)]
+    for ours, theirs, dots in _panel_products(left, right):
+        scores = cosines(dots, ours.squared_norms[:, None], theirs.squared_norms)
+        if ours is theirs:
+            scores = scores[np.tri(ours.count, k=-1, dtype=bool)]
         yield pa.record_batch({"score": np.sort(scores, axis=None)[stride // 2 :: stride]})
 
 
-def _shortlist(
-    rough: np.ndarray, depths: np.ndarray, margins: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the cells that may be among their row's ``depth`` best.
+def _panel_products(left: pa.Table, right: pa.Table) -> Iterator[tuple[_Panel, _Panel, np.ndarray]]:
+    """Multiply every two panels once, such that each meets its partners in key order."""
+    left_panels = _panels(left)
+    for at, theirs in enumerate(left_panels if left is right else _panels(right)):
+        index = TermIndex(theirs)
+        for ours in left_panels[: at + 1] if left is right else left_panels:
+            yield ours, theirs, index.dot_products(ours)
+
+
+def _panels(block: pa.Table) -> list[_Panel]:
+    by_key = block.sort_by("key")
+    return [_Panel(by_key.slice(first, PANEL_ROWS)) for first in range(0, len(block), PANEL_ROWS)]
 
-    A row has at least d cells as high as the d-th highest of its stripes' maxima. If that bound is
-    not above zero, the row's first columns are added to fill its places with zero scores.
+
+def _scores(
+    dots: np.ndarray, left: _Panel, right: _Panel, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    return cosines(dots[rows, columns], left.squared_norms[rows], right.squared_norms[columns])
+
+
+def _reached_by(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Return for each row a value that ``count`` of its cells reach, or 0.
+
+    A row has at least n cells as high as the n-th highest of its stripes' maxima.
     """
-    count, width = rough.shape
-    starts = np.arange(0, width, max(1, width // _STRIPES))
-    maxima = np.sort(np.maximum.reduceat(rough, starts, axis=1), axis=1)
-    place = len(starts) - depths
-    bounds = np.where(place >= 0, maxima[np.arange(count), place.clip(0)], 0) - margins
-    floors = np.maximum(bounds, np.finfo(rough.dtype).tiny).astype(rough.dtype)
-    listed = rough >= floors[:, None]
-    for row in np.flatnonzero(bounds <= 0):
-        listed[row, : depths[row]] = True
-    return np.divmod(np.flatnonzero(listed), width)
-
-
-def _cells_above(left: pa.Table, right: pa.Table, threshold: float) -> Iterator[tuple]:
-    left_rows = SparseRows(left["vector"])
-    right_rows = left_rows if left is right else SparseRows(right["vector"])
-    scale = right_rows.inverse_norms().astype(np.float32)
-    floors = (np.sqrt(left_rows.squared_norms) * (threshold - _MARGIN)).astype(np.float32)
-    for first, dots in dot_products(left_rows, right_rows):
-        listed = dots * scale > floors[first : first + len(dots), None]
-        rows, columns = np.divmod(np.flatnonzero(listed), right_rows.count)
-        found, rows = dots[rows, columns].astype(np.float64), rows + first
-        scores = cosines(found, left_rows.squared_norms[rows], right_rows.squared_norms[columns])
-        kept = (scores >= threshold) & ((rows < columns) | (left is not right))
-        yield rows[kept], columns[kept], found[kept], scores[kept]
+    height, width = values.shape
+    stripes = min(_STRIPES, width)
+    maxima = values[:, : width - width % stripes].reshape(height, stripes, -1).max(axis=2)
+    place = stripes - counts
+    return np.where(place >= 0, np.sort(maxima, axis=1)[np.arange(height), place.clip(0)], 0)
+
+
+def _true_cells(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Do as ``np.nonzero``, many times faster, by scanning the flags in memory order."""
+    order = "F" if np.isfortran(flags) else "C"
+    return np.unravel_index(np.flatnonzero(flags.ravel(order)), flags.shape, order)

@@ -2,7 +2,6 @@
 
 import copy
 import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +11,11 @@ from pyspark import cloudpickle
 # Tasks get this code with their closure, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CHUNK_CELLS = 1 << 20
-_DENSE_CELLS = 1 << 24
-# A scattered multiply-add takes about as long as this many in a dense matrix product.
-_SCATTER_COST = 250
+# A term that more than this share of the rows hold is cheaper in a dense product.
+_DENSE_SHARE = 1 / 16
+_SEGMENT = 16
+# Products are added up in pieces that fit the processor's cache.
+_CHUNK_CELLS = 1 << 17
 _FLOAT32_EXACT = 1 << 24
 
 
@@ -24,12 +24,14 @@ class SparseRows:
 
     def __init__(self, vectors: pa.Array | pa.ChunkedArray):
         terms = pc.struct_field(vectors, "terms")
+        weights = np.asarray(pc.list_flatten(pc.struct_field(vectors, "weights")))
         sizes = np.asarray(pc.list_value_length(terms))
         self.count = len(sizes)
         self.offsets = np.concatenate([[0], np.cumsum(sizes)])
         self.rows = np.repeat(np.arange(self.count), sizes)
-        self.terms = np.asarray(pc.list_flatten(terms))
-        self.weights = np.asarray(pc.list_flatten(pc.struct_field(vectors, "weights")))
+        self.terms = np.asarray(pc.list_flatten(terms), np.intp)
+        self.weights = weights.astype(np.float64)
+        self.holds_counts = np.issubdtype(weights.dtype, np.integer)
         self.squared_norms = np.bincount(self.rows, self.weights**2, self.count)
 
     def inverse_norms(self) -> np.ndarray:
@@ -40,6 +42,7 @@ class SparseRows:
         """Return the rows scaled to length 1; zero rows stay zero."""
         unit = copy.copy(self)
         unit.weights = self.weights * self.inverse_norms()[self.rows]
+        unit.holds_counts = False
         unit.squared_norms = np.sign(self.squared_norms)
         return unit
 
@@ -51,47 +54,60 @@ class SparseRows:
             product[row] = weights[start:end] @ matrix[self.terms[start:end]]
         return product
 
-    def dense_columns(self, column_of: np.ndarray, dtype: type) -> np.ndarray:
-        """Return a dense matrix of the terms that ``column_of`` does not map to -1."""
-        kept = column_of[self.terms] >= 0
-        dense = np.zeros((self.count, column_of.max() + 1), dtype)
-        dense[self.rows[kept], column_of[self.terms[kept]]] = self.weights[kept]
-        return dense
-
 
-def dot_products(left: SparseRows, right: SparseRows) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield ``(first left row, dot products with every right row)`` in chunks of fixed size.
+class TermIndex:
+    """Sparse rows arranged by term, so that others can be multiplied with all of them at once.
 
-    The few terms that many rows share go through a dense product. The long tail is added term by
-    term, at a cost of only the rows that hold it. Products of whole numbers are exact.
+    The few terms that many rows share are kept as a dense matrix. For the long tail, the rows that
+    hold each term are listed in zero-padded segments of equal length, which NumPy gathers fastest.
     """
-    dtype = _exact_dtype(left, right)
-    width = max(left.terms.max(initial=0), right.terms.max(initial=0)) + 1
-    holders = np.bincount(right.terms, minlength=width)
-    work = np.bincount(left.terms, minlength=width) * holders
-    common = np.flatnonzero(work * _SCATTER_COST > left.count * right.count)
-    common = common[: _DENSE_CELLS // max(left.count, right.count)]
-    column_of = np.full(width, -1)
-    column_of[common] = np.arange(len(common))
-    left_dense = left.dense_columns(column_of, dtype)
-    right_dense = np.ascontiguousarray(right.dense_columns(column_of, dtype).T)
-
-    by_term = np.argsort(right.terms, kind="stable")
-    holder_rows, holder_weights = right.rows[by_term], right.weights[by_term].astype(dtype)
-    first_holder = np.cumsum(holders) - holders
-    holders[common] = 0
-
-    step = max(1, _CHUNK_CELLS // right.count)
-    for first in range(0, left.count, step):
-        dots = left_dense[first : first + step] @ right_dense
-        held = slice(left.offsets[first], left.offsets[first + len(dots)])
-        counts = holders[left.terms[held]]
-        at = np.repeat(first_holder[left.terms[held]] - np.cumsum(counts) + counts, counts)
-        at += np.arange(len(at))
-        cells = np.repeat((left.rows[held] - first) * right.count, counts) + holder_rows[at]
-        products = np.repeat(left.weights[held].astype(dtype), counts) * holder_weights[at]
-        np.add.at(dots.reshape(-1), cells, products)
-        yield first, dots
+
+    def __init__(self, rows: SparseRows):
+        self._rows = rows
+        # The extra, empty term stands for all those above the highest that occurs here.
+        holders = np.bincount(rows.terms, minlength=rows.terms.max(initial=0) + 2)
+        common = holders > max(_DENSE_SHARE * rows.count, _SEGMENT)
+        self._dense_column = np.where(common, np.cumsum(common) - 1, -1)
+        self._dense = self._dense_part(rows, rows.terms, np.float64).T
+
+        holders[common] = 0
+        self._segments = -(-holders // _SEGMENT)
+        self._first_segment = np.cumsum(self._segments) - self._segments
+        rare = np.flatnonzero(~common[rows.terms])
+        by_term = rare[np.argsort(rows.terms[rare])]
+        slots = _ranges(self._first_segment * _SEGMENT, holders)
+        self._holders = np.tile(np.arange(_SEGMENT) % rows.count, (self._segments.sum(), 1))
+        self._weights = np.zeros(self._holders.shape)
+        self._holders.flat[slots] = rows.rows[by_term]
+        self._weights.flat[slots] = rows.weights[by_term]
+
+    def dot_products(self, others: SparseRows) -> np.ndarray:
+        """Return a row of dot products for each of ``others``. Those of counts are exact."""
+        dtype, width = _exact_dtype(self._rows, others), self._rows.count
+        terms = others.terms.clip(max=len(self._segments) - 1)
+        their_dense = self._dense_part(others, terms, dtype)
+        dense, weights = self._dense.astype(dtype, order="C"), self._weights.astype(dtype)
+
+        dots = np.empty((others.count, width), dtype)
+        step = max(1, _CHUNK_CELLS // width)
+        for first in range(0, others.count, step):
+            last = min(first + step, others.count)
+            np.matmul(their_dense[first:last], dense, out=dots[first:last])
+            held = slice(others.offsets[first], others.offsets[last])
+            counts = self._segments[terms[held]]
+            segments = _ranges(self._first_segment[terms[held]], counts)
+            cells, products = self._holders.take(segments, 0), weights.take(segments, 0)
+            cells += np.repeat(others.rows[held] * width, counts)[:, None]
+            products *= np.repeat(others.weights[held].astype(dtype), counts)[:, None]
+            np.add.at(dots.ravel(), cells.ravel(), products.ravel())
+        return dots
+
+    def _dense_part(self, rows: SparseRows, terms: np.ndarray, dtype: type) -> np.ndarray:
+        columns = self._dense_column[terms]
+        kept = np.flatnonzero(columns >= 0)
+        dense = np.zeros((rows.count, self._dense_column.max() + 1), dtype)
+        dense[rows.rows[kept], columns[kept]] = rows.weights[kept]
+        return dense
 
 
 def cosines(dots: np.ndarray, left_norms: np.ndarray, right_norms: np.ndarray) -> np.ndarray:
@@ -100,7 +116,12 @@ def cosines(dots: np.ndarray, left_norms: np.ndarray, right_norms: np.ndarray) -
     return np.divide(dots, scale, out=np.zeros_like(scale), where=scale > 0)
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Concatenate the ranges of whole numbers with the given starts and lengths."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 def _exact_dtype(left: SparseRows, right: SparseRows) -> type:
-    whole = all(np.array_equal(side.weights, np.rint(side.weights)) for side in (left, right))
     largest_dot = np.sqrt(left.squared_norms.max() * right.squared_norms.max())
-    return np.float32 if whole and largest_dot < _FLOAT32_EXACT else np.float64
+    is_exact = left.holds_counts and right.holds_counts and largest_dot < _FLOAT32_EXACT
+    return np.float32 if is_exact else np.float64
