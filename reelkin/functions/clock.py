@@ -3,11 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BATCH_PREFIX = "batch_"
 BATCH_SECONDS = 120
 DAY_SECONDS = 86_400
 MICROS_PER_SECOND = 1_000_000
 
-_BATCH_FILE = r"(?:\A|/)batch_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)([0-5]\d)\.csv\z"
+_BATCH_FILE = rf"(?:\A|/){BATCH_PREFIX}(\d\d\d\d)(\d\d)(\d\d)_(\d\d)(\d\d)([0-5]\d)\.csv\z"
 
 
 def window_start(moment: Column, seconds: int = BATCH_SECONDS) -> Column:
@@ -23,7 +24,7 @@ def utc_date(moment: Column) -> Column:
 
 def batch_label(moment: Column) -> Column:
     """Name a batch ``batch_YYYYMMDD_HHMMSS`` after its flush time."""
-    options = {"timeZone": "UTC", "timestampFormat": "'batch_'yyyyMMdd_HHmmss"}
+    options = {"timeZone": "UTC", "timestampFormat": f"'{BATCH_PREFIX}'yyyyMMdd_HHmmss"}
     return F.when(moment.isNotNull(), F.to_csv(F.struct(moment), options))
 
 

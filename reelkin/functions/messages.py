@@ -29,15 +29,15 @@ def encode_json(columns: Sequence[str] = MOVIE_COLUMNS) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def decode_json(payload: Column) -> Column:
-    """Decode a payload into a typed movie struct, or null unless it is a UTF-8 JSON object.
+def decode_json(payload: Column, columns: Sequence[str] = MOVIE_COLUMNS) -> Column:
+    """Decode a payload's ``columns`` as a typed struct, or null unless it is a UTF-8 JSON object.
 
-    Unknown keys are ignored. Absent keys, nulls, ``NaN`` and unreadable numbers give null fields.
+    Other keys are ignored. Absent keys, nulls, ``NaN`` and unreadable numbers give null fields.
     """
-    fields = ", ".join(f"`:{name}` string" for name in MOVIE_COLUMNS)
+    fields = ", ".join(f"`:{name}` string" for name in columns)
 
     def typed(message: Column) -> Column:
-        return F.struct(*(_read(name, message[f":{name}"]).alias(name) for name in MOVIE_COLUMNS))
+        return F.struct(*(_read(name, message[f":{name}"]).alias(name) for name in columns))
 
     return _parse_object(payload, f"struct<{fields}>", typed)
 

@@ -30,7 +30,8 @@ def total_weight(vector: Column) -> Column:
 
 def squared_norm(vector: Column) -> Column:
     """Add up a vector's squared weights."""
-    return F.aggregate(vector["weights"], F.lit(0.0), lambda total, weight: total + weight * weight)
+    weights = vector["weights"].cast("array<double>")
+    return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight * weight)
 
 
 def reweight(vector: Column, factors: Sequence[float]) -> Column:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from reelkin.functions.vectors import term_count
 from reelkin.jobs.catalog import land_catalog
 from reelkin.jobs.posters import ingest_assets, stored_posters
 from reelkin.jobs.training import landed_records, train_and_publish
-from reelkin.operators.ordering import number_rows
 from reelkin.operators.records import union_batches
+from reelkin.session import side_by_side
 from reelkin.sources.assets import read_assets
-from reelkin.sources.csv_files import read_csv_folder
+from reelkin.sources.csv_files import file_order, read_csv_folder
 from reelkin.sources.store import Store
 from reelkin.sources.tables import read_stop_words, read_table
 
@@ -29,7 +30,7 @@ class Inputs:
     stop_words: Sequence[str]
 
     @classmethod
-    def from_folders(cls, spark: SparkSession, catalog: str, posters: str, batches: str) -> "Inputs":
+    def from_folders(cls, spark: SparkSession, catalog: str, posters: str, batches: str) -> Self:
         """Read folders of CSV files and pictures."""
         return cls(
             read_csv_folder(spark, catalog, required=True),
@@ -39,7 +40,7 @@ class Inputs:
         )
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> "Inputs":
+    def from_tables(cls, spark: SparkSession, data_dir: str) -> Self:
         """Read the same files packed into Parquet tables."""
         names = ("catalog_files", "poster_files", "batch_files")
         tables = (read_table(spark, data_dir, name) for name in names)
@@ -47,17 +48,19 @@ class Inputs:
 
 
 class Deployment:
-    """The stores of catalog, posters and models under one root."""
+    """The stores that make up one service, under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.catalog_store = Store(spark, f"{root}/catalog")
         self.poster_store = Store(spark, f"{root}/posters")
+        self.batch_store = Store(spark, f"{root}/batches")
+        self.panel_store = Store(spark, f"{root}/panel")
+        self.movie_store = Store(spark, f"{root}/movies")
         self.model_store = Store(spark, f"{root}/models")
 
     def catalog(self) -> DataFrame:
-        """Return the stored catalog, with ``row_no`` in the order of its export."""
-        order = ["file_path", "record_no"]
-        return number_rows(self.catalog_store.table("catalog"), order, name="row_no").drop(*order)
+        """Return the stored catalog, with a ``row_no`` that sorts in the order of its export."""
+        return self.catalog_store.table("catalog").withColumn("row_no", file_order())
 
     def listing(self) -> DataFrame:
         """Return the listing of the stored posters."""
@@ -84,11 +87,14 @@ class Deployment:
         return union_batches(*counts)
 
 
-def setup_and_train(inputs: Inputs, root: str, dedupe: bool = False) -> Deployment:
-    """Fill the stores under ``root``. Any error stops the run, and earlier steps stay published."""
-    deployment = Deployment(inputs.catalog_files.sparkSession, root)
-    land_catalog(inputs.catalog_files, deployment.catalog_store)
-    ingest_assets(inputs.poster_files, deployment.poster_store)
+def setup_and_train(
+    inputs: Inputs, deployment: Deployment, dedupe: bool = True, exact: bool = True
+) -> None:
+    """Fill a deployment's stores. Any error stops the run, and finished steps stay published."""
+    side_by_side(
+        inputs.catalog_files.sparkSession,
+        lambda: land_catalog(inputs.catalog_files, deployment.catalog_store),
+        lambda: ingest_assets(inputs.poster_files, deployment.poster_store),
+    )
     records = landed_records(inputs.batch_files)
-    train_and_publish(records, inputs.stop_words, deployment.model_store, dedupe)
-    return deployment
+    train_and_publish(records, inputs.stop_words, deployment.model_store, dedupe, exact)

@@ -17,7 +17,7 @@ from reelkin.sources.store import Store, Version
 
 
 def validate_batches(files: DataFrame, store: Store) -> Version:
-    """Publish a ``report`` on every batch file, and quarantine copies of those with a bad header."""
+    """Publish a ``report`` on every batch file, and quarantine a copy of any with a bad header."""
     bad_files = wrong_headers(files.where(is_csv_file()))
     return store.publish({"report": check_batch_files(files), "quarantine": bad_files})
 

@@ -9,7 +9,9 @@ from reelkin.sources.store import Store, Version
 _CONTENT_KEY = ["object_name", "etag"]
 
 
-def ingest_assets(files: DataFrame, store: Store, first_listing: DataFrame | None = None) -> Version:
+def ingest_assets(
+    files: DataFrame, store: Store, first_listing: DataFrame | None = None
+) -> Version:
     """Upload a folder's top-level posters, replacing objects of the same name and deleting none.
 
     Bytes that the store already holds under a name are not written again. A new store starts from

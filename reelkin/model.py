@@ -1,7 +1,9 @@
 """The similarity model."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Literal
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +11,10 @@ NEIGHBORS = 5
 VOCABULARY_SIZE = 5000
 MIN_MOVIES_PER_TERM = 2
 
+# "self" leaves an item out of its own list. "first" leaves out whichever item ranks first, so an
+# item lists itself when an equal one has a lower key.
+Exclude = Literal["self", "first"]
+
 
 @dataclass(frozen=True)
 class Model:
@@ -21,15 +27,23 @@ class Model:
         vocabulary: ``term``, ``term_index``, ``occurrences`` and ``movies``. Its size is fixed
             in training, which makes it safe to collect and to broadcast.
         features: ``key``, ``name``, any other carried columns, ``tag_count`` and ``vector``.
-        neighbors: ``key``, ``rank``, ``neighbor_<key>`` and ``score``. Without it, neighbors are
-            scored when they are asked for.
+        exclude: Which item a list of neighbors leaves out.
+        neighbors: ``key``, ``rank``, ``neighbor_<key>`` and ``score``.
+        neighbor_count: How many ranks ``neighbors`` holds. Longer lists are scored on demand.
     """
 
     key: str
-    stop_words: tuple[str, ...]
+    stop_words: Sequence[str]
     vocabulary: DataFrame
     features: DataFrame
+    exclude: Exclude = "self"
     neighbors: DataFrame | None = None
+    neighbor_count: int = 0
+
+    @property
+    def vectors(self) -> DataFrame:
+        """Each item's key and ``vector``."""
+        return self.features.select(self.key, "vector")
 
     @cached_property
     def terms(self) -> list[str]:
@@ -38,5 +52,5 @@ class Model:
 
     def per_term(self, column: str) -> list:
         """Return a column of the vocabulary as a list in index order."""
-        rows = self.vocabulary.select("term_index", column).collect()
-        return [value for _, value in sorted(rows)]
+        table = self.vocabulary.select("term_index", column).toArrow()
+        return table.sort_by("term_index")[column].to_pylist()

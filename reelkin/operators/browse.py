@@ -1,6 +1,8 @@
 """Pages of movie cards. A page that does not exist means the first page."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.display import (
@@ -17,9 +19,12 @@ from reelkin.operators.joins import lookup
 from reelkin.operators.ordering import number_rows
 from reelkin.operators.posters import distinct_assets, flag_posters
 from reelkin.operators.records import cast_numeric, null_empty_text
-from reelkin.operators.search import match_searches, searched_texts
+from reelkin.operators.search import match_searches, search_titles, searched_texts
 from reelkin.session import materialize
 
+# A page that ends within this many rows is found without sorting the rest.
+SHALLOW_ROWS = 1000
+
 
 def format_details(movies: DataFrame) -> DataFrame:
     """Add the texts of a detail card. Empty cells that a card leaves out become null."""
@@ -47,9 +52,18 @@ def number_pages(rows: DataFrame, size: int = PAGE_SIZE, key: str = "row_no") ->
 
 
 def paginate(rows: DataFrame, page: int, size: int = PAGE_SIZE, key: str = "row_no") -> DataFrame:
-    """Return one page of rows, numbered as by :func:`number_pages`."""
-    shown = shown_page(F.lit(page), F.col("total_pages"))
-    return number_pages(rows, size, key).where(F.col("page") == shown)
+    """Return one page of rows, with ``position``, ``page``, ``total_pages`` and ``total_hits``."""
+    total_hits = rows.count()
+    total_pages = max(math.ceil(total_hits / size), 1)
+    page = page if 1 <= page <= total_pages else 1
+    if page * size <= SHALLOW_ROWS:
+        position = F.row_number().over(Window.orderBy(key)).cast("long")
+        numbered = rows.orderBy(key).limit(page * size).withColumn("position", position)
+    else:
+        numbered = number_rows(rows, [key])
+    totals = {"page": page, "total_pages": total_pages, "total_hits": total_hits}
+    shown = numbered.where(page_of(F.col("position"), size) == page)
+    return shown.withColumns({name: F.lit(value).cast("long") for name, value in totals.items()})
 
 
 def page_summary(counted: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
@@ -112,10 +126,9 @@ def browse_requests(
 def browse(
     catalog: DataFrame, listing: DataFrame, query: str = "", page: int = 1, size: int = PAGE_SIZE
 ) -> DataFrame:
-    """Return one page of cards for one search."""
-    schema = "request_id long, search_text string, page_no long"
-    request = catalog.sparkSession.createDataFrame([(0, query, page)], schema)
-    return browse_requests(request, catalog, listing, size).drop("request_id").orderBy("position")
+    """Return one page of one search, with every movie's poster link and detail card."""
+    shown = format_details(paginate(search_titles(catalog, query), page, size))
+    return flag_posters(shown, distinct_assets(listing)).orderBy("position")
 
 
 def _summarize(requests: DataFrame, hits: DataFrame, size: int) -> DataFrame:

@@ -17,7 +17,7 @@ from reelkin.session import materialize
 
 
 def diff_movies(old: DataFrame, new: DataFrame) -> DataFrame:
-    """List the movies that were ``added``, ``removed`` or ``changed``; both sides are unique by id."""
+    """List the movies ``added``, ``removed`` or ``changed``. Both sides are unique by id."""
     differing = [
         F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name)
         for name in ATTRIBUTE_COLUMNS

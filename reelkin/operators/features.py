@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions import vectors
@@ -20,9 +20,6 @@ from reelkin.operators.records import (
 from reelkin.schema import CONTENT_COLUMNS
 from reelkin.session import materialize
 
-# The vectorizer needs at least one term, and no tag can be a space.
-_NO_TERMS = [" "]
-
 
 def with_tags(movies: DataFrame, stop_words: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Replace description, genre and theme, except those to ``keep``, by one array of ``tags``."""
@@ -87,7 +84,7 @@ def fit_vocabulary(
 
 def with_ml_counts(tagged: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Add ``counts``, the MLlib vector of how often each term is among a row's ``tags``."""
-    vectorizer = CountVectorizerModel.from_vocabulary(list(terms) or _NO_TERMS, "tags", "counts")
+    vectorizer = _vectorizer(tagged.sparkSession, terms).setInputCol("tags").setOutputCol("counts")
     return vectorizer.transform(tagged).withMetadata("counts", {})
 
 
@@ -96,7 +93,7 @@ def count_vectors(tagged: DataFrame, terms: Sequence[str]) -> DataFrame:
     counts = F.unwrap_udt("counts")
     added = {
         "tag_count": F.size("tags").cast("long"),
-        "vector": vectors.sparse_vector(counts["indices"], counts["values"]),
+        "vector": vectors.sparse_vector(counts["indices"], counts["values"].cast("array<int>")),
     }
     return with_ml_counts(tagged, terms).withColumns(added).drop("tags", "counts")
 
@@ -114,8 +111,8 @@ def fit_features(
     """
     tagged = materialize(tagged)
     vocabulary = materialize(fit_vocabulary(tagged, size, min_movies))
-    model = Model(key, tuple(stop_words), vocabulary, tagged)
-    return replace(model, features=materialize(count_vectors(tagged, model.terms)))
+    model = Model(key, list(stop_words), vocabulary, tagged)
+    return replace(model, features=count_vectors(tagged, model.terms))
 
 
 def fit_movies(landed: DataFrame, stop_words: Sequence[str], carry: Sequence[str] = ()) -> Model:
@@ -125,9 +122,12 @@ def fit_movies(landed: DataFrame, stop_words: Sequence[str], carry: Sequence[str
 
 
 def fit_records(records: DataFrame, stop_words: Sequence[str]) -> Model:
-    """Fit features with every record an item, keyed by ``seq``; replays and unreadable ids stay."""
+    """Fit features with every record an item, keyed by ``seq``. Replays and unreadable ids stay.
+
+    Its lists leave out the item that ranks first, so replays can recommend one another.
+    """
     items = fill_text_nulls(project(cast_numeric(records), "training", "seq"))
-    return fit_features(with_tags(items, stop_words), stop_words, key="seq")
+    return replace(fit_features(with_tags(items, stop_words), stop_words, "seq"), exclude="first")
 
 
 def vectorize(model: Model, movies: DataFrame) -> DataFrame:
@@ -158,6 +158,26 @@ def vector_norms(features: DataFrame) -> DataFrame:
 def weight_by_idf(model: Model) -> Model:
     """Multiply each count by ``ln((N + 1) / (D + 1))``, where D of the N items hold the term."""
     idf = F.ln((model.features.count() + 1) / (F.col("movies") + 1))
-    weighted = replace(model, vocabulary=model.vocabulary.withColumn("idf", idf), neighbors=None)
+    vocabulary = model.vocabulary.withColumn("idf", idf)
+    weighted = replace(model, vocabulary=vocabulary, neighbors=None, neighbor_count=0)
     vector = vectors.reweight(F.col("vector"), weighted.per_term("idf"))
-    return replace(weighted, features=materialize(model.features.withColumn("vector", vector)))
+    return replace(weighted, features=model.features.withColumn("vector", vector))
+
+
+def gather_vectors(weights: DataFrame, key: str) -> DataFrame:
+    """Build each key's ``vector`` from rows of ``weight`` that are unique by ``term_index``.
+
+    No key has more rows than the vocabulary has terms.
+    """
+    listed = F.sort_array(F.collect_list(F.struct("term_index", "weight")))
+    vector = vectors.sparse_vector(listed["term_index"], listed["weight"])
+    return weights.groupBy(key).agg(vector.alias("vector"))
+
+
+def _vectorizer(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
+    """Tags hold no spaces, so a space can separate terms, and stand in when there are none."""
+    if not terms:
+        return CountVectorizerModel.from_vocabulary([" "], "tags")
+    # ``from_vocabulary`` makes two calls into the JVM for every term, which takes seconds.
+    array = spark._jvm.java.util.regex.Pattern.compile(" ").split(" ".join(terms), -1)
+    return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(array))

@@ -17,9 +17,12 @@ from reelkin.operators.sparse import SparseRows, TermIndex, cosines
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PANEL_ROWS = 2048
+PAIR_SCHEMA = "low long, high long, dot double, score double"
 
+# Single-precision scores are off by less than this.
 _MARGIN = 1e-6
 _STRIPES = 32
+_BELOW_ANY_SCORE, _ABOVE_ANY_SCORE = -1.0, 2.0
 
 
 class _Panel(SparseRows):
@@ -40,7 +43,7 @@ class _Leaders:
         self._queries, self._decimals = queries, decimals
         self._depths = np.asarray(queries.table["depth"])
         self._margins = queries.norms * (_MARGIN + (0 if decimals is None else 10.0**-decimals))
-        self._to_beat = np.full(queries.count, -1.0)
+        self._to_beat = np.where(self._depths > 0, _BELOW_ANY_SCORE, _ABOVE_ANY_SCORE)
         self._rows, self._keys, self._scores = np.empty(0, int), np.empty(0, int), np.empty(0)
 
     def offer(self, candidates: _Panel, dots: np.ndarray) -> None:
@@ -107,10 +110,10 @@ def pairs_above(left: pa.Table, right: pa.Table, threshold: float) -> Iterator[p
         floors = (ours.norms * (threshold - _MARGIN)).astype(np.float32)
         rows, columns = _true_cells(dots * theirs.scale > floors[:, None])
         scores = _scores(dots, ours, theirs, rows, columns)
-        kept = (scores >= threshold) & ((rows < columns) | (ours is not theirs))
-        rows, columns = rows[kept], columns[kept]
-        low, high = np.sort([ours.keys[rows], theirs.keys[columns]], axis=0)
-        found = dots[rows, columns].astype(np.float64)
+        a, b = ours.keys[rows], theirs.keys[columns]
+        kept = (scores >= threshold) & (a < b if ours is theirs else a != b)
+        low, high = np.minimum(a, b)[kept], np.maximum(a, b)[kept]
+        found = dots[rows[kept], columns[kept]].astype(np.float64)
         yield pa.record_batch({"low": low, "high": high, "dot": found, "score": scores[kept]})
 
 
@@ -170,8 +173,8 @@ def _reached_by(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     height, width = values.shape
     stripes = min(_STRIPES, width)
     maxima = values[:, : width - width % stripes].reshape(height, stripes, -1).max(axis=2)
-    place = stripes - counts
-    return np.where(place >= 0, np.sort(maxima, axis=1)[np.arange(height), place.clip(0)], 0)
+    reached = np.sort(maxima, axis=1)[np.arange(height), -counts.clip(1, stripes)]
+    return np.where(counts <= stripes, reached, 0)
 
 
 def _true_cells(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Genres, ratings and topics learned from the movies' text with MLlib.
+"""Genres, ratings, clusters and topics learned from the movies' text with MLlib.
 
 Predictions are cross-fitted: the movies are dealt into folds, and each fold is predicted by a model
 trained on the others. Every prediction is therefore held out, and so is the reported error.
@@ -6,21 +6,20 @@ trained on the others. Every prediction is therefore held out, and so is the rep
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from reelkin.functions.text import content_words, empty_as_null, main_genre
 from reelkin.operators.features import fit_vocabulary, with_ml_counts, with_tags
-from reelkin.operators.records import union_batches
-from reelkin.session import materialize
+from reelkin.operators.records import has_rows, union_batches
+from reelkin.session import materialize, side_by_side
 
 FOLDS = 4
 MAX_RATING = 5.0
@@ -31,9 +30,10 @@ log = logging.getLogger(__name__)
 
 
 def predict_genre(movies: DataFrame, stop_words: Sequence[str], folds: int = FOLDS) -> DataFrame:
-    """Return each movie's main genre as ``label``, and the one ``predicted`` from its description."""
+    """Return each movie's main genre as ``label``, and one ``predicted`` from its description."""
     words = content_words(F.col("description"), stop_words).alias("tags")
-    examples, _ = _count_terms(movies.select("id", main_genre(F.col("genre")).alias("label"), words))
+    label = main_genre(F.col("genre")).alias("label")
+    examples, _ = _count_terms(movies.select("id", label, words))
 
     def fit_and_predict(known: DataFrame, unseen: DataFrame) -> DataFrame:
         commonest = known.groupBy("label").count().orderBy(F.desc("count"), "label")
@@ -72,9 +72,9 @@ def predict_rating(movies: DataFrame, stop_words: Sequence[str], folds: int = FO
         return ridge.setPredictionCol("predicted").fit(known).transform(unseen)
 
     predicted = F.col("predicted")
-    in_range = F.when(predicted < 0, 0.0).when(predicted > MAX_RATING, MAX_RATING).otherwise(predicted)
+    clipped = F.when(predicted < 0, 0.0).when(predicted > MAX_RATING, MAX_RATING)
     predictions = _cross_fit(examples, fit_and_predict, folds).select(
-        "id", F.col("label").alias("rating"), in_range.alias("predicted")
+        "id", F.col("label").alias("rating"), clipped.otherwise(predicted).alias("predicted")
     )
     log.info("Rating error %s held out; the mean rating has %s", *rating_error(predictions))
     return predictions
@@ -86,6 +86,20 @@ def rating_error(predictions: DataFrame) -> tuple[float | None, float | None]:
     return tuple(predictions.agg(error, F.stddev_pop("rating")).first())
 
 
+def cluster_movies(movies: DataFrame, stop_words: Sequence[str], count: int = 20) -> DataFrame:
+    """Give each ``id`` its ``cluster_id`` and ``cluster_size``, both null for a zero vector."""
+    counted, _ = _count_terms(with_tags(movies, stop_words).select("id", "tags"))
+    has_terms = F.size(F.unwrap_udt("counts")["indices"]) > 0
+    unit = Normalizer(inputCol="counts", outputCol="features").transform(counted.where(has_terms))
+    placed = counted.where(~has_terms).select("id", F.lit(None).cast("int").alias("cluster_id"))
+    if has_rows(unit):
+        fitted = KMeans(k=count, distanceMeasure="cosine", maxIter=10, seed=1).fit(unit)
+        placed = materialize(placed.union(fitted.transform(unit).select("id", "prediction")))
+    sizes = placed.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
+    sized = placed.join(F.broadcast(sizes), "cluster_id", "left")
+    return sized.select("id", "cluster_id", "cluster_size")
+
+
 def description_topics(
     movies: DataFrame,
     stop_words: Sequence[str],
@@ -146,7 +160,5 @@ def _cross_fit(
         predicted = fit_and_predict(known, examples.where(fold == number))
         return predicted.select("id", "label", "predicted")
 
-    in_session = inheritable_thread_target(examples.sparkSession)
-    with ThreadPoolExecutor(folds) as pool:
-        running = [pool.submit(in_session(predict_fold), number) for number in range(folds)]
-    return materialize(union_batches(*(task.result() for task in running)))
+    steps = (partial(predict_fold, number) for number in range(folds))
+    return materialize(union_batches(*side_by_side(examples.sparkSession, *steps)))

@@ -1,5 +1,7 @@
 """Encoding, decoding and auditing messages. Decoding works on streams and tables alike."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,24 +15,24 @@ def encode_messages(movies: DataFrame) -> DataFrame:
     return cast_numeric(movies).select(encode_json().alias("payload"))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add ``good`` and the typed movie columns, which are null for malformed payloads."""
+def decode_messages(messages: DataFrame, columns: Sequence[str] = MOVIE_COLUMNS) -> DataFrame:
+    """Add ``good`` and the typed movie ``columns``, which are null for malformed payloads."""
     # Filters are not pushed through a generator, so each payload is parsed only once.
-    movie = F.explode(F.array(decode_json(F.col("payload"))))
+    movie = F.explode(F.array(decode_json(F.col("payload"), columns)))
     return messages.withColumn("_movie", movie).select(
         *messages.columns, F.col("_movie").isNotNull().alias("good"), "_movie.*"
     )
 
 
-def good_messages(messages: DataFrame) -> DataFrame:
+def good_messages(messages: DataFrame, columns: Sequence[str] = MOVIE_COLUMNS) -> DataFrame:
     """Decode messages and keep those whose payload is a JSON object."""
-    return decode_messages(messages).where("good").drop("good")
+    return decode_messages(messages, columns).where("good").drop("good")
 
 
 def audit_fields(messages: DataFrame) -> DataFrame:
     """Count the messages in which each field has each kind of value, to expose schema drift.
 
-    Movie columns that a message lacks are ``absent``; a bad payload is ``malformed`` in field ``''``.
+    A movie column that a message lacks is ``absent``. A bad payload has ``malformed`` in ``''``.
     """
 
     def entry(field: Column, kind: str) -> Column:

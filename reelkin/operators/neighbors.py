@@ -4,73 +4,97 @@ Equal vectors are scored once, as queries, and only their k lowest keys stand as
 no later copy can win a place. A text that a third of the catalog shares costs as much as k others.
 """
 
-from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
-from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import fingerprint
-from reelkin.model import NEIGHBORS, Model
+from reelkin.model import NEIGHBORS, Exclude, Model
 from reelkin.operators.joins import lookup
 from reelkin.operators.kernels import best_per_query
-from reelkin.operators.tiles import map_tiles
+from reelkin.operators.tiles import map_pair_tiles, map_tiles
 
-# "self" leaves an item out of its own list. "first" leaves out whichever item ranks first, so an
-# item lists itself when an equal one has a lower key.
-Exclude = Literal["self", "first"]
-
-
-def tile_winners(rows: DataFrame, decimals: int | None = None) -> DataFrame:
-    """Return ``query``, ``key`` and ``score`` of each query's ``depth`` best candidates per tile.
-
-    Rows flagged ``is_query`` have ``query`` and ``depth``; those flagged ``is_candidate`` a ``key``.
-    """
-    schema = f"query {dict(rows.dtypes)['query']}, key long, score double"
-    return map_tiles(rows, partial(best_per_query, decimals=decimals), schema)
 
+def add_neighbors(model: Model, k: int = NEIGHBORS) -> Model:
+    """Return the model with the neighbors of all its items."""
+    neighbors = top_k_neighbors(model.vectors, k=k, key=model.key, exclude=model.exclude)
+    return replace(model, neighbors=neighbors, neighbor_count=k)
 
-def both_sides(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Flag queries and candidates and put them in one table."""
-    flagged = queries.withColumn("is_query", F.lit(True)).unionByName(
-        candidates.withColumn("is_query", F.lit(False)), allowMissingColumns=True
-    )
-    return flagged.withColumn("is_candidate", ~F.col("is_query"))
 
+def top_k_neighbors(
+    items: DataFrame,
+    candidates: DataFrame | None = None,
+    k: int = NEIGHBORS,
+    key: str = "id",
+    exclude: Exclude = "self",
+    decimals: int | None = None,
+) -> DataFrame:
+    """Replace each item's ``vector`` by k rows of ``rank``, ``neighbor_<key>`` and ``score``.
 
-def keep_best(scored: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
-    """Keep the ``k`` best rows of each ``query`` and give them their ``rank``."""
-    score = F.col("score") if decimals is None else F.round("score", decimals)
-    best_first = Window.partitionBy("query").orderBy(score.desc(), "key")
-    return scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    The neighbors come from ``candidates``, or else from the items themselves.
+    """
+    if exclude not in ("self", "first"):
+        raise ValueError(f"exclude must be 'self' or 'first', not {exclude!r}")
+    return ranked_others(with_nearest(items, candidates, k + 1, key, decimals), k, key, exclude)
 
 
 def with_nearest(
     queries: DataFrame,
-    candidates: DataFrame,
+    candidates: DataFrame | None,
     k: int,
     key: str = "id",
     decimals: int | None = None,
-    assign_cells: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Replace each query's ``vector`` by ``nearest``, the ``(key, score)`` of its k best candidates.
+    """Replace each ``vector`` by ``nearest``, the ``key`` and ``score`` of its k best candidates.
 
-    With ``decimals``, scores that agree to that many places are ties. ``assign_cells`` narrows the
-    search to the candidates that it puts in a cell with the query.
+    Without ``candidates`` the queries are searched among themselves, which takes half the work.
+    With ``decimals``, scores that agree to that many places are ties.
     """
-    named = queries.withColumn("query", fingerprint(F.col("vector")))
-    pool = _first_copies(candidates.select(F.col(key).alias("key"), "vector"), k)
-    if queries is candidates:
-        rows = pool.withColumns({"is_query": F.col("copy") == 1, "is_candidate": F.lit(True)})
+    if candidates is None:
+        kernel = partial(best_per_query, decimals=decimals, both_ways=True)
+        winners = map_pair_tiles(first_copies(queries, k, key), kernel, _winner_schema("binary"))
     else:
-        rows = both_sides(named.select("query", "vector").distinct(), pool.drop("query"))
-    rows = rows.drop("copy").withColumn("depth", F.lit(k))
-    winners = tile_winners(assign_cells(rows) if assign_cells else rows, decimals)
+        distinct = _named(queries.select("vector").distinct()).withColumn("depth", F.lit(k))
+        pool = first_copies(candidates, k, key).select("key", "vector")
+        winners = tile_winners(distinct, pool, decimals)
+    return attach_winners(queries, winners, k, decimals)
+
+
+def first_copies(items: DataFrame, k: int, key: str = "id") -> DataFrame:
+    """Keep the k lowest keys of each vector. Spark trims every group before the shuffle too.
+
+    The first copy also stands as the ``query`` for them all; the others have ``depth`` 0.
+    """
+    named = _named(items.select(F.col(key).alias("key"), "vector"))
+    copy = F.row_number().over(Window.partitionBy("query").orderBy("key"))
+    kept = named.withColumn("copy", copy).where(F.col("copy") <= k)
+    return kept.withColumn("depth", F.when(F.col("copy") == 1, k).otherwise(0)).drop("copy")
+
+
+def tile_winners(
+    queries: DataFrame, candidates: DataFrame, decimals: int | None = None
+) -> DataFrame:
+    """Return, per tile, the ``key`` and ``score`` of each ``query``'s ``depth`` best candidates."""
+    schema = _winner_schema(dict(queries.dtypes)["query"])
+    return map_tiles(queries, candidates, partial(best_per_query, decimals=decimals), schema)
+
+
+def keep_best(winners: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
+    """Keep the ``k`` best rows of each ``query`` and give them their ``rank``."""
+    score = F.col("score") if decimals is None else F.round("score", decimals)
+    best_first = Window.partitionBy("query").orderBy(score.desc(), "key")
+    return winners.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+
+def attach_winners(
+    queries: DataFrame, winners: DataFrame, k: int, decimals: int | None = None
+) -> DataFrame:
+    """Hand the k best winners of each distinct vector to all its queries, as ``nearest``."""
     nearest = F.sort_array(F.collect_list(F.struct("rank", "key", "score"))).alias("nearest")
     lists = keep_best(winners, k, decimals).groupBy("query").agg(nearest)
-    found = lookup(named.drop("vector"), lists, "query").drop("query")
+    found = lookup(_named(queries).drop("vector"), lists, "query").drop("query")
     return found.withColumn("nearest", F.coalesce("nearest", F.array()))
 
 
@@ -85,23 +109,10 @@ def ranked_nearest(found: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
-def top_k_neighbors(
-    items: DataFrame,
-    candidates: DataFrame | None = None,
-    k: int = NEIGHBORS,
-    key: str = "id",
-    exclude: Exclude = "self",
-    **options,
+def ranked_others(
+    found: DataFrame, k: int, key: str = "id", exclude: Exclude = "self"
 ) -> DataFrame:
-    """Return ``key``, ``rank``, ``neighbor_<key>`` and ``score`` for the k neighbors of each item.
-
-    The neighbors come from ``candidates``, or else from the items themselves. ``options`` go to
-    :func:`with_nearest`.
-    """
-    if exclude not in ("self", "first"):
-        raise ValueError(f"exclude must be 'self' or 'first', not {exclude!r}")
-    items = items.select(key, "vector")
-    found = with_nearest(items, items if candidates is None else candidates, k + 1, key, **options)
+    """Do as :func:`ranked_nearest` with the first k of ``nearest`` that are not excluded."""
     if exclude == "self":
         others = F.slice(F.filter("nearest", lambda near: near["key"] != F.col(key)), 1, k)
     else:
@@ -109,12 +120,6 @@ def top_k_neighbors(
     return ranked_nearest(found.withColumn("nearest", others), key)
 
 
-def add_neighbors(model: Model, k: int = NEIGHBORS, exclude: Exclude = "self") -> Model:
-    """Return the model with the neighbors of all its items."""
-    neighbors = top_k_neighbors(model.features, k=k, key=model.key, exclude=exclude)
-    return replace(model, neighbors=neighbors)
-
-
 def neighbor_lists(neighbors: DataFrame) -> DataFrame:
     """Give each movie its ``neighbor_ids`` as text, best first, and the ``top_score``."""
     ranked = F.sort_array(F.collect_list(F.struct("rank", "neighbor_id")))["neighbor_id"]
@@ -124,8 +129,9 @@ def neighbor_lists(neighbors: DataFrame) -> DataFrame:
     )
 
 
-def _first_copies(candidates: DataFrame, k: int) -> DataFrame:
-    """Keep the k lowest keys of each vector. Spark trims every group before the shuffle too."""
-    named = candidates.withColumn("query", fingerprint(F.col("vector")))
-    copy = F.row_number().over(Window.partitionBy("query").orderBy("key"))
-    return named.withColumn("copy", copy).where(F.col("copy") <= k)
+def _named(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("query", fingerprint(F.col("vector")))
+
+
+def _winner_schema(query_type: str) -> str:
+    return f"query {query_type}, key long, score double"

@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.display import PAGE_SIZE, display_name
 from reelkin.functions.text import content_words
-from reelkin.functions.vectors import entries, sparse_vector
+from reelkin.functions.vectors import entries
 from reelkin.model import NEIGHBORS, Model
-from reelkin.operators.features import count_vectors, vectorize
+from reelkin.operators.features import count_vectors, gather_vectors, vectorize
 from reelkin.operators.joins import lookup
 from reelkin.operators.neighbors import (
-    Exclude,
-    both_sides,
     keep_best,
     ranked_nearest,
     tile_winners,
@@ -27,24 +25,23 @@ from reelkin.operators.neighbors import (
 from reelkin.operators.ordering import number_rows
 from reelkin.operators.posters import distinct_assets, flag_posters
 from reelkin.operators.records import TRAINING_COLUMNS, first_per_id, project, with_readable_id
+from reelkin.operators.scores import score_against, top_k_similar
 from reelkin.operators.search import match_searches, searched_texts
-from reelkin.operators.titles import requested_picks, title_picks
+from reelkin.operators.titles import find_by_title, requested_picks, title_picks
 from reelkin.session import materialize
 
+_CARD_COLUMNS = ("rank", "match_no", "neighbor_id", "name", "score", "poster_url")
 
-def neighbors_of(
-    model: Model, picks: DataFrame, k: int = NEIGHBORS, exclude: Exclude = "self"
-) -> DataFrame:
+
+def neighbors_of(model: Model, picks: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """Join rows that have the model's key to the ``rank``, key and ``score`` of their neighbors.
 
-    Stored neighbors are used as they were trained. Without them, only the picks are scored.
+    Stored neighbors are used if there are enough of them. Otherwise only the picks are scored.
     """
-    key = model.key
-    if model.neighbors is not None:
-        return picks.join(model.neighbors.where(F.col("rank") <= k), key)
-    picks = materialize(picks)
-    picked = model.features.join(picks.select(key).distinct(), key, "semi")
-    return picks.join(top_k_neighbors(picked, model.features, k, key, exclude), key)
+    if k <= model.neighbor_count:
+        return picks.join(model.neighbors.where(F.col("rank") <= k), model.key)
+    asking = materialize(picks.join(model.vectors, model.key))
+    return top_k_neighbors(asking, model.vectors, k, model.key, model.exclude)
 
 
 def resolve_items(ranked: DataFrame, model: Model, columns: Sequence[str] = ("name",)) -> DataFrame:
@@ -53,11 +50,9 @@ def resolve_items(ranked: DataFrame, model: Model, columns: Sequence[str] = ("na
     return ranked.join(model.features.select(*renamed), f"neighbor_{model.key}")
 
 
-def similar_titles(
-    model: Model, requests: DataFrame, k: int = NEIGHBORS, exclude: Exclude = "self"
-) -> DataFrame:
+def similar_titles(model: Model, requests: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """Return the neighbors of each distinct requested ``title``; unknown titles give no rows."""
-    return neighbors_of(model, requested_picks(model.features, requests, model.key), k, exclude)
+    return neighbors_of(model, requested_picks(model.features, requests, model.key), k)
 
 
 def enrich(recommendations: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -69,11 +64,11 @@ def enrich(recommendations: DataFrame, catalog: DataFrame) -> DataFrame:
     wanted = recommendations.select(F.col("neighbor_id").alias("id")).distinct()
     listed = lookup(project(with_readable_id(catalog), "lookup", "row_no"), wanted, "id", "semi")
     matches = number_rows(listed, ["row_no"], ["id"], "match_no").drop("row_no")
-    absent = wanted.join(listed.select("id").distinct(), "id", "anti")
-    # Spark can split a hot id on either side of an inner join, but not of an outer one.
-    matches = matches.unionByName(absent, allowMissingColumns=True)
-    joined = recommendations.join(matches.withColumnRenamed("id", "neighbor_id"), "neighbor_id")
-    return joined.withColumns(
+    matches, is_first = matches.withColumnRenamed("id", "neighbor_id"), F.col("match_no") == 1
+    # Spark can split a hot catalog id in an inner join, but not in an outer one.
+    first = recommendations.join(matches.where(is_first), "neighbor_id", "left")
+    further = recommendations.join(matches.where(~is_first), "neighbor_id")
+    return first.unionByName(further).withColumns(
         {
             "match_no": F.zeroifnull("match_no").cast("int"),
             "name": display_name(F.col("name"), F.col("neighbor_name")),
@@ -85,38 +80,39 @@ def recommend_requests(
     model: Model, requests: DataFrame, catalog: DataFrame, listing: DataFrame, k: int = NEIGHBORS
 ) -> DataFrame:
     """Answer every title request, once, with similar movies, their catalog names and posters."""
-    described = ("name",) if model.key == "id" else ("name", "id")
-    similar = resolve_items(similar_titles(model, requests, k), model, described)
-    cards = flag_posters(enrich(similar, catalog), distinct_assets(listing))
+    cards = _cards(similar_titles(model, requests, k), model, catalog, listing)
     answers = requests.select("request_id", "title").distinct().join(cards, "title")
-    return answers.select(
-        "request_id", "rank", "match_no", "neighbor_id", "name", "score", "poster_url"
-    )
+    return answers.select("request_id", *_CARD_COLUMNS)
 
 
 def recommend(
-    model: Model, catalog: DataFrame, listing: DataFrame, title: str, k: int = NEIGHBORS
+    model: Model, catalog: DataFrame, listing: DataFrame, title: str | None, k: int = NEIGHBORS
 ) -> DataFrame:
-    """Return the movies most like one title, best first."""
-    request = catalog.sparkSession.createDataFrame([(0, title)], "request_id long, title string")
-    answers = recommend_requests(model, request, catalog, listing, k)
-    return answers.drop("request_id").orderBy("rank", "match_no")
+    """Return the movies most like one title, best first, from at most a scan of the features."""
+    key = model.key
+    (pick,) = find_by_title(model.features, title, key).select(key).first() or (None,)
+    if k <= model.neighbor_count:
+        best = model.neighbors.where((F.col(key) == pick) & (F.col("rank") <= k))
+    else:
+        ranked = top_k_similar(score_against(model, pick), k, model.exclude, key)
+        best = ranked.select("rank", F.col(key).alias(f"neighbor_{key}"), "score")
+    return _cards(best, model, catalog, listing).select(*_CARD_COLUMNS).orderBy("rank", "match_no")
 
 
 def explain_requests(model: Model, requests: DataFrame, terms: int = 3) -> DataFrame:
     """List the shared terms that add most to the score of each requested recommendation."""
     picks = requested_picks(model.features, requests).select("id")
-    own = neighbors_of(model, picks).join(model.features.select("id", "vector"), "id")
+    own = neighbors_of(model, picks).join(model.vectors, "id")
 
     def weight(vector: str) -> Column:
         at = F.array_position(f"{vector}.terms", F.col("term_index"))
-        return F.element_at(f"{vector}.weights", at.cast("int"))
+        return F.element_at(f"{vector}.weights", at.cast("int")).cast("long")
 
     shared = F.explode(F.array_intersect("vector.terms", "neighbor_vector.terms"))
     products = (
         resolve_items(own, model, ["vector"])
         .withColumn("term_index", shared)
-        .withColumn("product", (weight("vector") * weight("neighbor_vector")).cast("long"))
+        .withColumn("product", weight("vector") * weight("neighbor_vector"))
         .join(F.broadcast(model.vocabulary), "term_index")
     )
     pair = Window.partitionBy("id", "neighbor_id")
@@ -157,12 +153,14 @@ def recommend_for_sessions(model: Model, requests: DataFrame, k: int = NEIGHBORS
     asked = requests.select(F.col("session_id").alias("query"), "title").dropna().distinct()
     picked = lookup(asked, title_picks(model.features), "title", "inner")
     picks = materialize(picked.select("query", F.col("id").alias("key")))
-    candidates = model.features.select(F.col("id").alias("key"), "vector")
+    candidates = model.vectors.withColumnRenamed("id", "key")
     sizes = picks.groupBy("query").agg(F.count("*").alias("picks"))
+    held = picks.join(candidates, "key").select("query", F.inline(entries(F.col("vector"))))
+    sums = held.groupBy("query", "term_index").agg(F.sum("weight").alias("weight"))
+    profiles = gather_vectors(sums, "query").join(sizes, "query")
     # The picks may all outrank the rest, so each session looks that much deeper.
-    profiles = _sum_vectors(picks.join(candidates, "key"), "query").join(sizes, "query")
     queries = profiles.select("query", "vector", (F.col("picks") + k).alias("depth"))
-    others = tile_winners(both_sides(queries, candidates)).join(picks, ["query", "key"], "anti")
+    others = tile_winners(queries, candidates).join(picks, ["query", "key"], "anti")
     best = keep_best(others, k).join(sizes, "query")
     return best.withColumnsRenamed({"query": "session_id", "key": "neighbor_id"})
 
@@ -175,15 +173,11 @@ def recommend_showable(
     The model has to carry ``poster_filename``.
     """
     showable = flag_posters(model.features, distinct_assets(listing)).where("has_poster")
-    picked = model.features.join(requested_picks(model.features, requests), "id", "semi")
+    picked = model.vectors.join(requested_picks(model.features, requests), "id", "semi")
     neighbors = top_k_neighbors(materialize(picked), showable, k)
     return resolve_items(neighbors, model, ["poster_filename"])
 
 
-def _sum_vectors(rows: DataFrame, group: str) -> DataFrame:
-    """Add up vectors term by term, so that no group holds more than one entry per term."""
-    held = rows.select(group, F.inline(entries(F.col("vector"))))
-    sums = held.groupBy(group, "term_index").agg(F.sum("weight").alias("weight"))
-    listed = F.sort_array(F.collect_list(F.struct("term_index", "weight")))
-    vector = sparse_vector(listed["term_index"], listed["weight"])
-    return sums.groupBy(group).agg(vector.alias("vector"))
+def _cards(ranked: DataFrame, model: Model, catalog: DataFrame, listing: DataFrame) -> DataFrame:
+    named = resolve_items(ranked, model, ["name"] if model.key == "id" else ["name", "id"])
+    return flag_posters(enrich(named, catalog), distinct_assets(listing))

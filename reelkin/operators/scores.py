@@ -1,11 +1,10 @@
 """Rows and averages of the similarity matrix that take only a scan of the features."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import cosine, dot_with, entries, squared_norm
-from reelkin.model import NEIGHBORS, Model
-from reelkin.operators.neighbors import Exclude
+from reelkin.model import NEIGHBORS, Exclude, Model
 
 
 def score_against(model: Model, query_key: int | None) -> DataFrame:
@@ -26,11 +25,13 @@ def score_against(model: Model, query_key: int | None) -> DataFrame:
 def top_k_similar(
     scores: DataFrame, k: int = NEIGHBORS, exclude: Exclude = "self", key: str = "id"
 ) -> DataFrame:
-    """Keep the ``k`` best rows of :func:`score_against`, best first."""
+    """Keep the ``k`` best rows of :func:`score_against`, and give them their ``rank``."""
     order = [F.desc("score"), key]
     if exclude == "first":
-        return scores.orderBy(*order).offset(1).limit(k)
-    return scores.where(F.col(key) != F.col(f"query_{key}")).orderBy(*order).limit(k)
+        others = scores.orderBy(*order).offset(1)
+    else:
+        others = scores.where(F.col(key) != F.col(f"query_{key}")).orderBy(*order)
+    return others.limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def mean_similarity(model: Model) -> DataFrame:

@@ -32,6 +32,14 @@ def searched_texts(requests: DataFrame) -> DataFrame:
     return texts.withColumn("valid", search_pattern(F.col("search_text")).isNotNull())
 
 
+def most_searched(requests: DataFrame) -> str:
+    """Return the non-empty text with the most requests, or else the empty one; ties go by text."""
+    typed = requests.where(F.col("search_text") != "")
+    counted = typed.groupBy("search_text").agg(F.count_distinct("request_id").alias("requests"))
+    top = counted.orderBy(F.desc("requests"), "search_text").first()
+    return top.search_text if top else ""
+
+
 def match_searches(catalog: DataFrame, texts: DataFrame, regex: bool = True) -> DataFrame:
     """Return ``search_text`` with every catalog row that it matches, for many distinct texts.
 

@@ -69,7 +69,8 @@ def score_quantiles(features: DataFrame, percentiles: Sequence[int] = PERCENTILE
     count = max(features.count(), 1)
     groups = max(1, count // max(_MIN_GROUP_SIZE, _MIN_SCORED_CELLS // count))
     stride = max(1, math.comb(count // groups, 2) // _SCORES_PER_GROUP)
-    dealt = features.select("id", "vector", F.pmod(F.xxhash64("id"), groups).alias("cell"))
+    group = F.pmod(F.xxhash64("id"), groups)
+    dealt = features.select("id", "vector", group).toDF("key", "vector", "cell")
     scores = map_pair_tiles(dealt, partial(score_summary, stride=stride), "score double")
     estimates = scores.agg(F.percentile_approx("score", [p / 100 for p in percentiles]).alias("at"))
     return estimates.select(F.posexplode("at").alias("pos", "score")).select(

@@ -20,41 +20,41 @@ from reelkin.functions.vectors import term_count
 from reelkin.operators.joins import lookup
 from reelkin.session import core_count, materialize, task_count
 
-BLOCK_ROWS = 32_768
-BLOCK_ENTRIES = 2_000_000
-# Tiles are not made smaller than this merely to keep idle cores busy.
-MIN_TILE_CELLS = 1_000_000
+# A block holds about this many vectors at most, and this many of their terms in all: some 40 MB.
+BLOCK_ROWS = 65_536
+BLOCK_ENTRIES = 4_000_000
+# Tiles are not made smaller than this many pairs merely to keep idle cores busy.
+MIN_TILE_PAIRS = 4_000_000
 MAX_TASKS = 100_000
 
 Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
 
-def map_tiles(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Run ``kernel(queries, candidates)`` on tiles that cover each query with each candidate once.
+def map_tiles(queries: DataFrame, candidates: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """Run ``kernel(queries, candidates)`` on tiles in which each query meets each candidate once.
 
-    ``rows`` has a ``vector`` and the flags ``is_query`` and ``is_candidate``; a row may be both.
+    Both sides have a ``vector``, and other columns that tell their rows apart.
     """
-    rows = materialize(rows)
-    is_query, is_candidate = F.col("is_query"), F.col("is_candidate")
-    grid = [_blocks_needed(is_query).alias("_down"), _blocks_needed(is_candidate).alias("_across")]
+    rows = materialize(
+        queries.withColumn("_asks", F.lit(True)).unionByName(
+            candidates.withColumn("_asks", F.lit(False)), allowMissingColumns=True
+        )
+    )
+    asks = F.col("_asks")
+    grid = [_blocks_needed(asks).alias("_down"), _blocks_needed(~asks).alias("_across")]
     if "cell" in rows.columns:
         rows, tile_count = lookup(rows, rows.groupBy("cell").agg(*grid), "cell"), None
     else:
-        size = rows.agg(*grid, F.count_if(is_query), F.count_if(is_candidate)).first()
-        down, across, queries, candidates = size
-        down = max(down, math.ceil(_useful_tasks(rows, queries * candidates) / across))
+        down, across, height, width = rows.agg(*grid, F.count_if(asks), F.count_if(~asks)).first()
+        down = max(down, math.ceil(_useful_tasks(rows, height * width) / across))
         rows = rows.withColumns({"_down": F.lit(down), "_across": F.lit(across)})
         tile_count = down * across
 
     down, across = F.col("_down").cast("long"), F.col("_across").cast("long")
     row, column = F.pmod("_hash", down), F.pmod("_hash", across)
-    as_query = F.transform(_indices(across), lambda at: _place(row * across + at, True, False))
-    as_candidate = F.transform(_indices(down), lambda at: _place(at * across + column, False, True))
-    places = F.concat(
-        F.when(is_query, as_query).otherwise(F.array()),
-        F.when(is_candidate, as_candidate).otherwise(F.array()),
-    )
-    return _run(rows, places, tile_count, kernel, schema)
+    along_row = F.transform(_indices(across), lambda at: _place(row * across + at, True, False))
+    along_column = F.transform(_indices(down), lambda at: _place(at * across + column, False, True))
+    return _run(rows, F.when(asks, along_row).otherwise(along_column), tile_count, kernel, schema)
 
 
 def map_pair_tiles(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
@@ -77,7 +77,9 @@ def map_pair_tiles(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
 
     def place_with(other: Column) -> Column:
         low, high = F.least(own, other), F.greatest(own, other)
-        return _place(F.shiftright(high * (high + 1), 1) + low, own <= other, own >= other)
+        # Tiles on the diagonal are half the work, so they are numbered to run last.
+        row = F.when(low == high, blocks).otherwise(high)
+        return _place(F.shiftright(row * (row - 1), 1) + low, own <= other, own >= other)
 
     return _run(rows, F.transform(_indices(blocks), place_with), tile_count, kernel, schema)
 
@@ -87,8 +89,8 @@ def _blocks_needed(counted: Column) -> Column:
     return F.ceil(F.greatest(F.lit(1), F.count_if(counted) / BLOCK_ROWS, entries / BLOCK_ENTRIES))
 
 
-def _useful_tasks(rows: DataFrame, cells: int) -> int:
-    return min(core_count(rows.sparkSession), cells // MIN_TILE_CELLS)
+def _useful_tasks(rows: DataFrame, pairs: int) -> int:
+    return min(core_count(rows.sparkSession), pairs // MIN_TILE_PAIRS)
 
 
 def _indices(count: Column) -> Column:
@@ -102,7 +104,7 @@ def _place(tile: Column, left: Column | bool, right: Column | bool) -> Column:
 def _run(
     rows: DataFrame, places: Column, tile_count: int | None, kernel: Kernel, schema: str
 ) -> DataFrame:
-    carried = [name for name in rows.columns if not name.startswith(("_", "is_"))]
+    carried = [name for name in rows.columns if not name.startswith("_")]
     placed = rows.withColumn("_hash", F.xxhash64(*carried)).select(*carried, F.inline(places))
     if tile_count is None:
         tile = ("cell", "_tile")

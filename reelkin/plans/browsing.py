@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators import titles
 from reelkin.operators.browse import (
+    browse,
     browse_requests,
     format_details,
     number_pages,
@@ -11,7 +12,12 @@ from reelkin.operators.browse import (
 )
 from reelkin.operators.ordering import number_rows
 from reelkin.operators.records import cast_numeric, last_per_id
-from reelkin.operators.search import count_literal_hits, match_searches, searched_texts
+from reelkin.operators.search import (
+    count_literal_hits,
+    match_searches,
+    most_searched,
+    searched_texts,
+)
 from reelkin.session import materialize
 from reelkin.sources.tables import read_table
 
@@ -25,6 +31,17 @@ def browse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def browse_top_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the first page of the most popular search, without sorting the hits beyond it."""
+    cards = browse(
+        read_table(spark, data_dir, "movie_catalog"),
+        read_table(spark, data_dir, "bucket_objects"),
+        most_searched(read_table(spark, data_dir, "search_requests")),
+    )
+    shown = ("row_no", "name", "poster_url", "description_text")
+    return cards.select("position", "total_pages", "total_hits", *shown)
+
+
 def search_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """List, in catalog order, the rows that match each searched regular expression."""
     texts = searched_texts(read_table(spark, data_dir, "search_requests"))

@@ -24,6 +24,17 @@ SELECT request_id, position, page, total_hits, row_no, name,
        {poster_url("poster_filename")} AS poster_url, {_CARD_TEXTS}
 FROM pages JOIN hits ON hits.search_text = pages.search_text AND (position + 19) // 20 = page"""
 
+BROWSE_TOP_SEARCH = f"""
+WITH {_PAGES}, {POSTERS},
+most_searched AS (
+    SELECT search_text FROM search_requests WHERE search_text <> ''
+    GROUP BY search_text ORDER BY count(DISTINCT request_id) DESC, search_text LIMIT 1)
+SELECT position, total_pages, total_hits, row_no, nullif(name, '') AS name,
+       {poster_url("poster_filename")} AS poster_url,
+       coalesce(nullif(description, ''), 'No description.') AS description_text
+FROM totals JOIN hits USING (search_text)
+WHERE search_text = coalesce((FROM most_searched), '') AND position <= 20"""
+
 SEARCH_TITLES = f"WITH {HITS} SELECT search_text, row_no, position, id, name FROM hits"
 
 SEARCH_TITLES_LITERAL = """

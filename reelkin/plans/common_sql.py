@@ -89,7 +89,9 @@ def features(items: str = "movies", key: str = "id", prefix: str = "") -> str:
 {prefix}counts AS (SELECT * FROM {prefix}tags SEMI JOIN {prefix}vocabulary USING (term))"""
 
 
-def scores(queries: str, query_counts: str = "counts", keys: str = "keys", counts: str = "counts") -> str:
+def scores(
+    queries: str, query_counts: str = "counts", keys: str = "keys", counts: str = "counts"
+) -> str:
     """Select ``query``, ``key``, ``dot`` and ``score`` for every query with every key."""
     return f"""(
     SELECT q.key AS query, c.key, coalesce(dot, 0) AS dot,

@@ -34,7 +34,7 @@ def vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which terms the last day's landings bring into, move in or push out of the vocabulary."""
+    """Show which terms enter, leave or move in the vocabulary with the last day's landings."""
     landed = read_table(spark, data_dir, "landed_rows")
     stop_words = read_stop_words(spark, data_dir)
     old, new = (_vocabulary(rows, stop_words) for rows in (before_last_day(landed), landed))

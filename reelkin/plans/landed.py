@@ -1,6 +1,7 @@
 """Queries on batch files, landed rows and the messages that they come from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelkin.jobs.landed import (
     compact_landed,
@@ -10,7 +11,8 @@ from reelkin.jobs.landed import (
 )
 from reelkin.operators.changes import revision_history
 from reelkin.operators.messages import audit_fields
-from reelkin.operators.records import cast_numeric
+from reelkin.operators.ordering import latest_rows
+from reelkin.operators.records import cast_numeric, count_rows, project, union_batches
 from reelkin.operators.sketches import distinct_movies_per_day
 from reelkin.plans.common import new_store
 from reelkin.sources.csv_files import is_csv_file, read_batches, report_wrong_headers
@@ -48,6 +50,23 @@ def movie_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return revision_history(read_table(spark, data_dir, "landed_rows"))
 
 
+def count_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the catalog and of both landings, and those that belong to no movie."""
+    sources = {
+        "movie_catalog": read_table(spark, data_dir, "movie_catalog"),
+        "landed_rows": read_table(spark, data_dir, "landed_rows"),
+        "batch_files": read_batches(read_table(spark, data_dir, "batch_files")),
+    }
+    counts = (count_rows(rows).withColumn("source", F.lit(name)) for name, rows in sources.items())
+    return union_batches(*counts).select("source", "row_count", "unreadable_ids")
+
+
+def latest_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the last five rows that landed, oldest first, to tell how fresh training input is."""
+    landed = cast_numeric(read_table(spark, data_dir, "landed_rows"))
+    return project(latest_rows(landed), "log", "position", "seq", "landed_at")
+
+
 def approx_distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per day how many different movies have landed, beside the exact row count."""
     return distinct_movies_per_day(read_table(spark, data_dir, "landed_rows"))

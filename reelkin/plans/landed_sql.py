@@ -66,6 +66,17 @@ SELECT id, version, nullif(name, '') AS name, rating, seq AS first_seq, copies,
        landed_at AS valid_from, lead(landed_at) OVER (PARTITION BY id ORDER BY seq) AS valid_to
 FROM counted WHERE starts"""
 
+_ROW_COUNTS = f"count(*) AS row_count, count(*) - count({as_id('id')}) AS unreadable_ids"
+COUNT_SOURCE_ROWS = f"""
+WITH {BATCH_RECORDS}
+SELECT 'movie_catalog' AS source, {_ROW_COUNTS} FROM movie_catalog
+UNION ALL SELECT 'landed_rows', {_ROW_COUNTS} FROM landed_rows
+UNION ALL SELECT 'batch_files', {_ROW_COUNTS} FROM records"""
+
+LATEST_LANDED_ROWS = f"""
+SELECT row_number() OVER (ORDER BY seq)::INT AS position, seq, landed_at, name, genre, rating
+FROM (SELECT * FROM {LANDED} ORDER BY seq DESC LIMIT 5)"""
+
 AUDIT_MESSAGE_FIELDS = f"""
 WITH {MESSAGES},
 listed AS (

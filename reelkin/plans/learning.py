@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelkin.operators import learning, projections
+from reelkin.operators import learning
+from reelkin.operators.latent import latent_vectors
 from reelkin.operators.records import cast_numeric, last_per_id
 from reelkin.plans.common import landed_model
 from reelkin.schema import CONTENT_COLUMNS
@@ -11,12 +12,12 @@ from reelkin.sources.tables import read_stop_words, read_table
 
 def cluster_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the movies into 20 shelves of similar content."""
-    return projections.cluster_movies(landed_model(spark, data_dir))
+    return learning.cluster_movies(_movies(spark, data_dir), read_stop_words(spark, data_dir))
 
 
 def latent_movie_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress each movie's counts into 32 numbers that keep as much similarity as they can."""
-    return projections.latent_vectors(landed_model(spark, data_dir))
+    return latent_vectors(landed_model(spark, data_dir))
 
 
 def predict_genre(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from reelkin.sources.tables import read_table
 
 
 def ingest_posters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upload the source folder's posters, and return the listing with what happened to each object."""
+    """Upload the source folder's posters, and list every object with what happened to it."""
     files = read_table(spark, data_dir, "poster_files")
     listing = read_table(spark, data_dir, "bucket_objects")
     return ingest_assets(files, new_store(spark, "posters"), listing).table("listing")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators import recommend
 from reelkin.operators.features import fit_records
+from reelkin.operators.titles import most_requested
 from reelkin.plans.common import landed_model, published
 from reelkin.sources.tables import read_stop_words, read_table
 
@@ -19,12 +20,23 @@ def recommend_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recommend_top_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the recommendation page of the most requested title, from one scan of the features."""
+    model = landed_model(spark, data_dir)
+    return recommend.recommend(
+        model,
+        read_table(spark, data_dir, "movie_catalog"),
+        read_table(spark, data_dir, "bucket_objects"),
+        most_requested(model.features, read_table(spark, data_dir, "title_requests")).title,
+    )
+
+
 def recommend_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each title with every landed row an item, dropping whichever row ranks first."""
     landed = read_table(spark, data_dir, "landed_rows")
     model = fit_records(landed, read_stop_words(spark, data_dir))
     requests = read_table(spark, data_dir, "title_requests")
-    similar = recommend.similar_titles(model, requests, exclude="first")
+    similar = recommend.similar_titles(model, requests)
     kept = [F.col(f"neighbor_{name}").alias(name) for name in ("seq", "id", "name")]
     resolved = recommend.resolve_items(similar, model, ["id", "name"])
     return resolved.select("title", "rank", *kept, "score")

@@ -5,6 +5,7 @@ from reelkin.plans.common_sql import (
     HITS,
     LANDED,
     MODEL,
+    MOST_REQUESTED,
     PICKED_NEIGHBORS,
     PICKS,
     POSTERS,
@@ -17,15 +18,24 @@ from reelkin.plans.common_sql import (
     words,
 )
 
+_CARDS = f"""{POSTERS},
+listed AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY row_no) AS match_no FROM {CATALOG}),
+cards AS (
+    SELECT query, rank, coalesce(match_no, 0)::INT AS match_no, key AS neighbor_id,
+           coalesce(listed.name, movies.name) AS name, score,
+           {poster_url("listed.poster_filename")} AS poster_url
+    FROM neighbors JOIN movies ON movies.id = key LEFT JOIN listed ON listed.id = key)"""
+
 RECOMMEND_TITLES = f"""
-WITH {MODEL}, {PICKED_NEIGHBORS}, {POSTERS},
-listed AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY row_no) AS match_no FROM {CATALOG})
-SELECT request_id, rank, coalesce(match_no, 0)::INT AS match_no, key AS neighbor_id,
-       coalesce(listed.name, movies.name) AS name, score,
-       {poster_url("listed.poster_filename")} AS poster_url
+WITH {MODEL}, {PICKED_NEIGHBORS}, {_CARDS}
+SELECT request_id, cards.* EXCLUDE (query)
 FROM (SELECT DISTINCT request_id, title FROM title_requests)
-JOIN picks USING (title) JOIN neighbors USING (query)
-JOIN movies ON movies.id = key LEFT JOIN listed ON listed.id = key"""
+JOIN picks USING (title) JOIN cards USING (query)"""
+
+RECOMMEND_TOP_TITLE = f"""
+WITH {MODEL}, {MOST_REQUESTED}, neighbors AS {best(scores("most_requested"))}, {_CARDS}
+SELECT * EXCLUDE (query) FROM cards"""
 
 RECOMMEND_BY_POSITION = f"""
 WITH items AS {LANDED}, {features("items", "seq")},

@@ -28,8 +28,8 @@ def train_from_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark, "models")
     records = landed_records(read_table(spark, data_dir, "batch_files"))
     if train_and_publish(records, read_stop_words(spark, data_dir), store, dedupe=False) is None:
-        item = "item_no long, rank int, id long, name string"
-        return spark.createDataFrame([], f"{item}, neighbor_no long, neighbor_id long, score double")
+        listed = "neighbor_no long, neighbor_id long, score double"
+        return spark.createDataFrame([], f"item_no long, rank int, id long, name string, {listed}")
     model = load_model(store)
     return resolve_items(model.neighbors.join(model.features, "seq"), model, ["id"]).select(
         F.col("seq").alias("item_no"),
@@ -44,5 +44,6 @@ def train_from_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def setup_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty deployment with catalog, posters and model, and count what it holds."""
-    inputs = deployment.Inputs.from_tables(spark, data_dir)
-    return deployment.setup_and_train(inputs, work_folder(spark, "deployment")).inventory()
+    stores = deployment.Deployment(spark, work_folder(spark, "deployment"))
+    deployment.setup_and_train(deployment.Inputs.from_tables(spark, data_dir), stores, dedupe=False)
+    return stores.inventory()

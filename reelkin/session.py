@@ -2,22 +2,53 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-
-
-def build_session(app_name: str = "reelkin") -> SparkSession:
-    """Return a session for the command line; ``spark-submit`` supplies master and sizing."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+from pyspark.util import inheritable_thread_target
+
+T = TypeVar("T")
+
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+    # Recording call sites costs a dozen calls into the JVM for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let every delivery and retrain reuse the code compiled for the previous one.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+CLUSTER_SETTINGS = {
+    # Remembering every message seen takes more state than a heap can hold.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Without its native library, Hadoop starts a process for each local file that it creates or
+# renames. These settings spare the checksum file beside each file and the lookups of each rename.
+LOCAL_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def cluster_session(app_name: str = "reelkin") -> SparkSession.Builder:
+    """Configure a session whose master and sizing come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS | CLUSTER_SETTINGS)
+
+
+def local_session(cores: int, app_name: str = "reelkin") -> SparkSession.Builder:
+    """Configure a session that runs on this machine alone."""
+    settings = SETTINGS | LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+    return SparkSession.builder.appName(app_name).master(f"local[{cores}]").config(map=settings)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,12 +57,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="reelkin-")
-    if context.getCheckpointDir() is None:
+    if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -57,6 +89,16 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at once, so that one fills the cores that another leaves idle.
+
+    All steps run to their end before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def core_count(spark: SparkSession) -> int:
     """Return how many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

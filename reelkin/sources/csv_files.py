@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.functions.clock import BATCH_PREFIX
 from reelkin.functions.csv_text import (
     body_status,
     cell_value,
@@ -50,13 +51,18 @@ def read_csv_folder(spark: SparkSession, path: str, required: bool = False) -> D
     store = Store(spark, path)
     if not (required or store.folder.exists()):
         return spark.createDataFrame([], TEXT_FILE_SCHEMA)
-    landed = store.latest()
-    folders = [store.root, *(landed.folders(_BATCHES) if landed else [])]
-    return _as_files(spark.read.text(folders, wholetext=True, pathGlobFilter=f"*{CSV_SUFFIX}"))
+    reader = spark.read.option("pathGlobFilter", f"*{CSV_SUFFIX}")
+    files, landed = _as_files(reader.text(store.root, wholetext=True)), store.latest()
+    if landed is None or _BATCHES not in landed.notes:
+        return files
+    batches = _as_files(reader.text(f"{store.root}/v*/{BATCH_PREFIX}*", wholetext=True))
+    version_folder = F.element_at(F.split("file_path", "/"), -3)
+    return files.union(batches.where(landed.builds_on(version_folder)))
 
 
 def stream_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Follow the CSV files at any depth of a folder as a stream of files."""
+    """Follow the CSV files at any depth of a folder, which is made if need be, as a stream."""
+    Folder(spark, path).create()
     reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
     return _as_files(reader.text(path, wholetext=True))
 
@@ -110,8 +116,8 @@ def report_wrong_headers(files: DataFrame) -> int:
     return count
 
 
-def write_batch(movies: DataFrame, draft: Draft, label: str) -> None:
-    """Add typed movies to a landing as a folder of headered CSV files of bounded size."""
+def write_movies(movies: DataFrame, path: str) -> None:
+    """Write typed movies to a new folder, as headered CSV files of bounded size."""
     printed = movies.withColumns({name: decimal_text(F.col(name)) for name in DECIMAL_COLUMNS})
     writer = printed.select(*MOVIE_COLUMNS).write.options(
         **_DIALECT,
@@ -120,7 +126,13 @@ def write_batch(movies: DataFrame, draft: Draft, label: str) -> None:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=RECORDS_PER_FILE,
     )
-    writer.csv(draft.add_folder(_BATCHES, label))
+    writer.csv(path)
+
+
+def write_batch(movies: DataFrame, draft: Draft, label: str) -> None:
+    """Add typed movies to a landing under a batch label. Readers see them once it is committed."""
+    write_movies(movies, draft.location(label))
+    draft.notes[_BATCHES] = draft.notes.get(_BATCHES, 0) + 1
 
 
 def _as_files(texts: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ class Folder:
     """A folder behind a Hadoop URI, such as ``hdfs://``, ``s3a://`` or a plain path."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        path = self._hadoop.fs.Path(location)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._new_path(location)
         self._system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(path)
         self.uri: str = self._path.toString()
@@ -19,12 +19,14 @@ class Folder:
         """Tell whether the folder, or the named entry in it, exists."""
         return self._system.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """List the entries directly inside the folder; a missing folder has none."""
-        if not self.exists():
-            return []
-        paths = self._hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(self._path))
-        return [path.getName() for path in paths]
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._system.mkdirs(self._path)
+
+    def names(self, pattern: str) -> list[str]:
+        """List the entries directly inside the folder that match a glob."""
+        matches = self._system.globStatus(self._child(pattern))
+        return [status.getPath().getName() for status in matches or ()]
 
     def claim(self, name: str) -> bool:
         """Create an empty file and tell whether this call was the one that did."""
@@ -50,4 +52,4 @@ class Folder:
             raise OSError(f"Could not create {self.uri}/{name}")
 
     def _child(self, name: str):
-        return self._hadoop.fs.Path(self._path, name)
+        return self._new_path(self._path, name)

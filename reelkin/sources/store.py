@@ -4,19 +4,20 @@ Each version is a new folder whose manifest is written last. Readers see only ve
 manifest, so a job that stops halfway changes nothing for them, and nothing is ever overwritten.
 """
 
+import copy
 import json
-import re
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelkin.session import side_by_side
 from reelkin.sources.filesystem import Folder
 
-COMPACT_AFTER_PARTS = 16
+PARTS_PER_MERGE = 16
 
-_MANIFEST = "_manifest.json"
-_VERSION_FOLDER = re.compile(r"v(\d{10})")
+_DIGITS = 10
 
 
 class NothingPublished(LookupError):
@@ -24,66 +25,69 @@ class NothingPublished(LookupError):
 
 
 class Version:
-    """A consistent set of tables, with the notes that its writer left."""
+    """A consistent set of tables, with the ``notes`` that its writer left."""
 
     def __init__(self, store: "Store", number: int, manifest: dict):
         self.store = store
         self.number = number
-        self.notes: dict = dict(manifest.get("notes", {}))
-        self._parts: dict[str, list[str]] = dict(manifest.get("parts", {}))
-        self._schemas: dict[str, dict] = dict(manifest.get("schemas", {}))
+        self.manifest = manifest
+        self.notes: dict = manifest["notes"]
+        self._tables: dict[str, dict] = manifest["tables"]
 
     def __contains__(self, name: str) -> bool:
-        return name in self._parts
-
-    def folders(self, name: str) -> list[str]:
-        """List the folders that make up a table, oldest first."""
-        return [f"{self.store.root}/{part}" for part in self._parts.get(name, [])]
+        return name in self._tables
 
     def table(self, name: str) -> DataFrame:
         """Read a table."""
-        schema = StructType.fromJson(self._schemas[name])
-        return self.store.spark.read.schema(schema).parquet(*self.folders(name))
+        return self._read(name, self._tables[name]["parts"])
+
+    def builds_on(self, folder_name: Column) -> Column:
+        """Tell whether a version's folder is this one's, or that of one that it continues."""
+        unfinished = [_folder_name(number) for number in self.manifest["skipped"]]
+        span = map(_folder_name, (self.manifest["first"], self.number))
+        return folder_name.between(*span) & ~folder_name.isin(unfinished)
 
-    def manifest(self) -> dict:
-        """Describe the version in plain values."""
-        return {"notes": self.notes, "parts": self._parts, "schemas": self._schemas}
+    def _read(self, name: str, parts: list[str]) -> DataFrame:
+        reader = self.store.spark.read.schema(StructType.fromJson(self._tables[name]["schema"]))
+        return reader.parquet(*(f"{self.store.root}/{part}" for part in parts))
 
 
 class Draft(Version):
     """A version that is being written. Only its writer can read it until it is committed."""
 
-    def add_folder(self, name: str, label: str) -> str:
-        """Reserve a further folder of a table, for files that the caller writes."""
-        part = f"{_folder_name(self.number)}/{label}"
-        self._parts[name] = [*self._parts.get(name, []), part]
-        return f"{self.store.root}/{part}"
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table."""
-        rows.write.parquet(self.add_folder(name, name))
-        self._schemas[name] = rows.schema.jsonValue()
+    def location(self, label: str) -> str:
+        """Return a place inside the version for files that the caller writes."""
+        return f"{self.store.root}/{_folder_name(self.number)}/{label}"
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole of a table."""
-        self._parts[name] = []
-        self.append(name, rows)
+        self._write(name, rows, kept=[], appends=0)
 
-    def upsert(self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Add changed rows to a table whose readers apply ``merge`` to resolve repeated keys.
+    def append(
+        self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add rows to a table. An upsert passes the ``merge`` by which readers resolve keys.
 
-        Only the changes are written, until there are enough parts to be worth merging into one.
+        Every 16th append takes in the 15 before it, every 256th the 255 before it, and so on. A
+        long stream thus leaves few parts, and rewrites each row only a few times.
         """
-        if len(self.folders(name)) < COMPACT_AFTER_PARTS:
-            self.append(name, rows)
-        else:
-            self.replace(name, merge(self.table(name).unionByName(rows)))
+        table = self._tables.get(name, {"parts": [], "appends": 0})
+        kept, appends = table["parts"], table["appends"] + 1
+        if merged := _parts_to_merge(appends):
+            rows = self._read(name, kept[-merged:]).unionByName(rows)
+            kept, rows = kept[:-merged], merge(rows) if merge else rows
+        self._write(name, rows, kept, appends)
 
     def commit(self, **notes) -> Version:
         """Make the version visible to readers."""
         self.notes.update(notes)
-        self.store.folder.write_text(_manifest_name(self.number), json.dumps(self.manifest()))
-        return Version(self.store, self.number, self.manifest())
+        self.store.folder.write_text(_manifest_name(self.number), json.dumps(self.manifest))
+        return Version(self.store, self.number, self.manifest)
+
+    def _write(self, name: str, rows: DataFrame, kept: list[str], appends: int) -> None:
+        rows.write.parquet(self.location(name))
+        parts = [*kept, f"{_folder_name(self.number)}/{name}"]
+        self._tables[name] = {"parts": parts, "appends": appends, "schema": rows.schema.jsonValue()}
 
 
 class Store:
@@ -93,10 +97,13 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.root = self.folder.uri
+        begun = self.folder.names("v" + "[0-9]" * _DIGITS)
+        self._last_seen = max((int(name[1:]) for name in begun), default=0)
 
     def latest(self) -> Version | None:
         """Return the newest complete version, if there is one."""
-        complete = (n for n in self._numbers() if self.folder.exists(_manifest_name(n)))
+        newest_first = range(self._last_begun(), 0, -1)
+        complete = (number for number in newest_first if self.folder.exists(_manifest_name(number)))
         return next(map(self._open, complete), None)
 
     def version(self, number: int | None = None) -> Version:
@@ -115,30 +122,42 @@ class Store:
         return self.version().table(name)
 
     def begin(self, base: Version | None = None) -> Draft:
-        """Start the next version, empty or with the tables and notes of ``base``."""
-        number = max(self._numbers(), default=0) + 1
+        """Start the next version, empty or continuing the tables and notes of ``base``."""
+        number = self._last_begun() + 1
         while not self.folder.claim(f"{_folder_name(number)}/_started"):
             number += 1
-        return Draft(self, number, base.manifest() if base else {})
+        if base is None:
+            return Draft(self, number, {"tables": {}, "notes": {}, "first": number, "skipped": []})
+        manifest = copy.deepcopy(base.manifest)
+        manifest["skipped"] += range(base.number + 1, number)
+        return Draft(self, number, manifest)
 
     def publish(self, tables: dict[str, DataFrame], **notes) -> Version:
         """Publish a version that holds exactly ``tables``."""
         draft = self.begin()
-        for name, rows in tables.items():
-            draft.replace(name, rows)
+        side_by_side(self.spark, *(partial(draft.replace, *table) for table in tables.items()))
         return draft.commit(**notes)
 
-    def _numbers(self) -> list[int]:
-        matches = map(_VERSION_FOLDER.fullmatch, self.folder.names())
-        return sorted((int(match[1]) for match in matches if match), reverse=True)
+    def _last_begun(self) -> int:
+        """Versions are numbered without gaps, so finding new ones needs no listing."""
+        while self.folder.exists(_folder_name(self._last_seen + 1)):
+            self._last_seen += 1
+        return self._last_seen
 
     def _open(self, number: int) -> Version:
         return Version(self, number, json.loads(self.folder.read_text(_manifest_name(number))))
 
 
+def _parts_to_merge(appends: int) -> int:
+    parts = 0
+    while appends % PARTS_PER_MERGE == 0:
+        appends, parts = appends // PARTS_PER_MERGE, parts + PARTS_PER_MERGE - 1
+    return parts
+
+
 def _folder_name(number: int) -> str:
-    return f"v{number:010d}"
+    return f"v{number:0{_DIGITS}d}"
 
 
 def _manifest_name(number: int) -> str:
-    return f"{_folder_name(number)}/{_MANIFEST}"
+    return f"{_folder_name(number)}/_manifest.json"

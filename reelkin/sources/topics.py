@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.schema import MESSAGE_SCHEMA
+from reelkin.session import core_count
 from reelkin.sources.filesystem import Folder
 
 KAFKA_SCHEME = "kafka://"
@@ -32,9 +33,10 @@ class FolderTopic:
         """Read the messages sent so far."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Follow the topic from its earliest message."""
-        return spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path)
+    def stream(self, spark: SparkSession, **options) -> DataFrame:
+        """Follow the topic from its earliest message, which need not have been sent yet."""
+        Folder(spark, self.path).create()
+        return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -49,10 +51,11 @@ class KafkaTopic:
         writer = payloads.select(F.col("payload").alias("value")).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """Follow the topic from its earliest message."""
+    def stream(self, spark: SparkSession, **options) -> DataFrame:
+        """Follow the topic from its earliest message, on all cores however few its partitions."""
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_kafka_records(reader.load(subscribe=self.name, startingOffsets="earliest"))
+        reader = reader.options(startingOffsets="earliest", minPartitions=core_count(spark))
+        return from_kafka_records(reader.load(subscribe=self.name, **options))
 
 
 Topic = FolderTopic | KafkaTopic
@@ -66,9 +69,9 @@ def open_topic(address: str) -> Topic:
     return FolderTopic(address)
 
 
-def read_messages(spark: SparkSession, address: str) -> DataFrame:
-    """Follow the topic at ``address`` from its earliest message."""
-    return open_topic(address).stream(spark)
+def read_messages(spark: SparkSession, address: str, **options) -> DataFrame:
+    """Follow the topic at ``address``. ``options``, such as rate limits, go to Spark's source."""
+    return open_topic(address).stream(spark, **options)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from reelkin.functions.display import display_name
 from reelkin.operators.joins import lookup
 from reelkin.operators.messages import decode_messages, good_messages
 from reelkin.operators.posters import distinct_assets, flag_posters
-from reelkin.operators.records import cast_numeric, first_per_id, last_per_id
+from reelkin.operators.records import VIEWS, cast_numeric, first_per_id, last_per_id
 from reelkin.schema import ATTRIBUTE_COLUMNS
 from reelkin.session import cached, materialize
 from reelkin.sources.store import Draft, Store
@@ -20,7 +20,7 @@ def upsert_catalog(
 ) -> StreamingQuery:
     """Upsert messages by id into a table that starts as the first catalog row of each movie.
 
-    A delivery writes only the movies that it touches. Messages without a movie go to ``quarantine``.
+    A delivery writes only the movies that it touches. Other messages go to ``quarantine``.
     """
     if store.latest() is None:
         seed = {"last_seq": F.lit(None).cast("long"), "in_catalog": F.lit(True)}
@@ -32,7 +32,7 @@ def upsert_catalog(
         kept_payload = F.when(unusable, F.col("payload"))
         with cached(decode_messages(delivery).withColumn("payload", kept_payload)) as decoded:
             newest = last_per_id(decoded, ATTRIBUTE_COLUMNS, last_seq=F.max("seq"))
-            draft.upsert("movies", newest.withColumn("in_catalog", F.lit(False)), _current_rows)
+            draft.append("movies", newest.withColumn("in_catalog", F.lit(False)), _current_rows)
             draft.append("quarantine", decoded.where(unusable).select(*delivery.columns))
 
     return commit_deliveries(messages, store, upsert, interval)
@@ -61,7 +61,7 @@ def enrich_arrivals(
     """
     listed = first_per_id(catalog, ["name", "poster_filename"])
     listed = materialize(listed.select("id", F.struct("name", "poster_filename").alias("listed")))
-    matched = lookup(good_messages(messages), listed, "id").select(
+    matched = lookup(good_messages(messages, VIEWS["lookup"]), listed, "id").select(
         "seq",
         "id",
         F.col("listed").isNotNull().alias("in_catalog"),

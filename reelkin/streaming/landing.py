@@ -27,12 +27,11 @@ def land_stream(
     """
 
     def flush(delivery: DataFrame, draft: Draft) -> None:
-        in_order = delivery.repartitionByRange("seq").sortWithinPartitions("seq")
         bad_payload = F.when(~F.col("good"), F.col("payload"))
-        with cached(decode_messages(in_order).withColumn("payload", bad_payload)) as decoded:
+        with cached(decode_messages(delivery).withColumn("payload", bad_payload)) as decoded:
             good, label = decoded.select(F.count_if("good"), batch_label(F.now())).first()
             if good:
-                write_batch(decoded.where("good").sortWithinPartitions("seq"), draft, label)
+                write_batch(decoded.where("good").orderBy("seq"), draft, label)
             draft.append("quarantine", decoded.where(~F.col("good")).select(*delivery.columns))
 
     return commit_deliveries(messages, store, flush, interval)
@@ -49,5 +48,5 @@ def drop_replays(
 ) -> StreamingQuery:
     """Append each distinct good payload once. The output is itself a topic that can be landed."""
     hashed = messages.withColumn("payload_sha256", F.sha2("payload", 256))
-    passed = good_messages(drop_copies(hashed, "payload_sha256"))
-    return append_rows(passed.select(*hashed.columns, "id", "name"), path, interval)
+    passed = good_messages(drop_copies(hashed, "payload_sha256"), ["id", "name"])
+    return append_rows(passed, path, interval)

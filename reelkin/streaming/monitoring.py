@@ -17,7 +17,7 @@ from reelkin.operators.ordering import (
     slice_in_order,
     with_preceding,
 )
-from reelkin.operators.records import project
+from reelkin.operators.records import VIEWS, project
 from reelkin.session import cached
 from reelkin.sources.store import Draft, Store
 from reelkin.streaming.deliveries import LIVE_INTERVAL, commit_deliveries
@@ -31,7 +31,7 @@ def running_total(
     messages: DataFrame, store: Store, interval: str | None = LIVE_INTERVAL
 ) -> StreamingQuery:
     """Keep ``total``, one row with the number of good messages received so far."""
-    total = good_messages(messages).agg(F.count("*").alias("total_messages"))
+    total = good_messages(messages, ["id"]).agg(F.count("*").alias("total_messages"))
     return commit_deliveries(
         total, store, lambda rows, draft: draft.replace("total", rows), interval, "complete"
     )
@@ -42,7 +42,7 @@ def batch_counts(
 ) -> StreamingQuery:
     """Count the good and the malformed messages of every window."""
     good = F.count_if("good").alias("good")
-    return _aggregate_windows(decode_messages(messages), [good], store, interval)
+    return _aggregate_windows(decode_messages(messages, ["id"]), [good], store, interval)
 
 
 def read_batch_counts(store: Store) -> DataFrame:
@@ -65,7 +65,7 @@ def batch_tail(
     """Log the last arrivals of every window. Only each delivery's own last ones are stored."""
 
     def log_tail(delivery: DataFrame, draft: Draft) -> None:
-        draft.upsert("tail", _last_per_window(_arrivals(delivery)), _last_per_window)
+        draft.append("tail", _last_per_window(_arrivals(delivery)), _last_per_window)
 
     return commit_deliveries(messages, store, log_tail, interval)
 
@@ -166,7 +166,7 @@ def _window() -> Column:
 
 
 def _arrivals(messages: DataFrame) -> DataFrame:
-    return project(good_messages(messages), "log", _window(), "seq")
+    return project(good_messages(messages, VIEWS["log"]), "log", _window(), "seq")
 
 
 def _last_per_window(arrivals: DataFrame) -> DataFrame:
@@ -181,7 +181,7 @@ def _aggregate_windows(
     windows = stream.groupBy(_window()).agg(F.count("*").alias("received"), *totals)
 
     def upsert(changed: DataFrame, draft: Draft) -> None:
-        draft.upsert("windows", changed, _newest_totals)
+        draft.append("windows", changed, _newest_totals)
 
     return commit_deliveries(windows, store, upsert, interval, "update")
 

@@ -41,10 +41,11 @@ def answer_requests(
 def score_arrivals(
     messages: DataFrame, model: Model, store: Store, interval: str | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
-    """Append to ``matches`` the most similar trained movie for each message about an unknown one."""
+    """Append to ``matches`` the nearest trained movie for each message about an unknown one."""
 
     def match(delivery: DataFrame, draft: Draft) -> None:
-        movies = with_readable_id(good_messages(delivery)).select("seq", "id", *CONTENT_COLUMNS)
+        columns = ("id", *CONTENT_COLUMNS)
+        movies = with_readable_id(good_messages(delivery, columns)).select("seq", *columns)
         unknown = materialize(vectorize(model, movies.join(model.features, "id", "anti")))
         best = F.get("nearest", 0)
         matches = with_nearest(unknown, model.features, k=1).select(
