@@ -23,7 +23,7 @@ from reelkin.sources.store import NothingPublished
 from reelkin.sources.topics import open_topic, read_messages
 from reelkin.streaming.deliveries import FLUSH_INTERVAL, LIVE_INTERVAL
 from reelkin.streaming.landing import land_stream
-from reelkin.streaming.monitoring import dashboard
+from reelkin.streaming.monitoring import dashboard, read_panel
 from reelkin.streaming.training import RETRAIN_INTERVAL, refresh_model, stream_landed_records
 
 # A result that is printed instead of written shows at most this many rows.
@@ -79,7 +79,7 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _panel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the messages received so far, and the open batch with its last rows."""
-    return Deployment(spark, args.root).panel_store.table("panel").orderBy("position")
+    return read_panel(Deployment(spark, args.root).panel_store).orderBy("position")
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:

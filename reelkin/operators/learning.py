@@ -67,8 +67,11 @@ def predict_rating(movies: DataFrame, stop_words: Sequence[str], folds: int = FO
         count, mean, spread = known.agg(F.count("*"), F.avg("label"), F.std("label")).first()
         if not spread:
             return unseen.withColumn("predicted", F.lit(mean).cast("double"))
-        # MLlib divides the loss by the count and the penalty by the labels' spread.
-        ridge = LinearRegression(regParam=spread / count, solver="l-bfgs", maxIter=25, tol=1e-3)
+        # MLlib divides the loss by the count and the penalty by the labels' spread. Standardizing
+        # would all but lift the penalty from rare terms, which then memorize single ratings.
+        ridge = LinearRegression(
+            regParam=spread / count, standardization=False, solver="l-bfgs", maxIter=25, tol=1e-3
+        )
         return ridge.setPredictionCol("predicted").fit(known).transform(unseen)
 
     predicted = F.col("predicted")

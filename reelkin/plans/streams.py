@@ -42,9 +42,7 @@ def stream_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the ingestion panel: the total so far, the open batch's size and its last rows."""
-    panel = _catch_up(monitoring.dashboard, _topic(spark, data_dir)).table("panel")
-    arrival = ("position", "seq", "name", "genre", "rating")
-    return panel.select(*arrival, "total_messages", "window_start", "batch_messages")
+    return monitoring.read_panel(_catch_up(monitoring.dashboard, _topic(spark, data_dir)))
 
 
 def stream_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:

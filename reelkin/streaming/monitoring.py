@@ -104,6 +104,12 @@ def dashboard(
     return commit_deliveries(messages, store, update, interval)
 
 
+def read_panel(store: Store) -> DataFrame:
+    """Return the open batch's last arrivals, each beside the panel's counters."""
+    arrival = ("position", "seq", *VIEWS["log"])
+    return store.table("panel").select(*arrival, "total_messages", "window_start", "batch_messages")
+
+
 def late_messages(
     messages: DataFrame, store: Store, interval: str | None = LIVE_INTERVAL
 ) -> StreamingQuery:

@@ -2,11 +2,15 @@
 
 import math
 import os
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reelkin.schema import TABLE_SCHEMAS
 
@@ -18,18 +22,40 @@ def sample_dir(scale: str) -> str:
 
 def sql_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open an in-memory DuckDB with a view for each table."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for name in TABLE_SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return connection
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
+def arrow_table(records: Iterable[tuple | dict], schema: str) -> pa.Table:
+    """Build a table from tuples, or from dicts whose absent keys are null."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in records]
+    return pa.Table.from_pylist(named, fields)
+
+
+def frame(spark: SparkSession, records: Iterable[tuple | dict], schema: str) -> DataFrame:
+    """Build a DataFrame as :func:`arrow_table` builds a table."""
+    return spark.createDataFrame(arrow_table(records, schema), schema)
+
+
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind="string"
+) -> dict:
+    """Map each value to what a column function makes of it."""
+    values = list(values)
+    inputs = frame(spark, enumerate(values), f"at int, value {kind}")
+    results = inputs.select("at", function(F.col("value")).alias("result")).toArrow().sort_by("at")
+    return dict(zip(values, results["result"].to_pylist()))
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """Collect a DataFrame, or some of its columns, as sorted tuples."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+    return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
-def in_order(tuples) -> list[tuple]:
+def in_order(tuples: Iterable[tuple]) -> list[tuple]:
     """Sort tuples the way :func:`rows` does: nulls first, and floats after all other cells."""
 
     def key(row: tuple) -> list:
@@ -47,6 +73,17 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted or all(map(_close, got, wanted)), (got, wanted)
 
 
+def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
+    """Require the rows that DuckDB gives for ``sql`` over the tables in ``data_dir``."""
+    with sql_tables(data_dir) as tables:
+        assert_same_rows(actual, tables.sql(sql).to_arrow_table())
+
+
+def physical_plan(result: DataFrame) -> str:
+    """Return the plan as text. After an action, it shows what adaptive execution chose."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
