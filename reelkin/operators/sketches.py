@@ -35,7 +35,8 @@ def frequent_tags(tagged: DataFrame, share: float = 0.001) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(tag, {tracked})").alias("sketch"),
         F.count("*").alias("total"),
     )
-    merged = partial_sketches.agg(
+    # Merging no sketches is an error. With a key, no input gives no group to merge.
+    merged = partial_sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("total").alias("total"),
     )
