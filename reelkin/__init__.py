@@ -7,6 +7,7 @@ The layers, each built on the ones before it:
 - ``operators``: transformations from DataFrames to DataFrames.
 - ``jobs`` and ``streaming``: batch and streaming jobs that keep stored tables current.
 - ``plans``: ready-made queries over a folder of Parquet tables.
+- ``cli``: the command line.
 """
 
 __version__ = "0.1.0"

@@ -1,17 +1,17 @@
 """An inverted file: vectors filed in cells around spherical k-means centers.
 
-There are about as many centers as the square root of the number of vectors. They are a table of
-sparse vectors like any other, never collected or broadcast, so their number has no ceiling.
+The number of centers grows with the square root of the number of vectors. They are a table of
+sparse vectors like any other, never collected, so that number has no ceiling.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import entries, squared_norm
 from reelkin.operators.features import gather_vectors
-from reelkin.operators.neighbors import tile_winners
+from reelkin.operators.neighbors import find_winners
 from reelkin.session import materialize
 
 # A center keeps its heaviest terms, which hold nearly all that tells it from the others.
@@ -25,26 +25,24 @@ def fit_centers(vectors: DataFrame, iterations: int = 2) -> DataFrame:
     seeds = max(MIN_SEEDS, math.sqrt(count) / 2)
     vectors = vectors.select("key", "vector")
     centers = vectors.sample(min(1.0, seeds / count), seed=0)
-    normed = vectors.withColumn("norm", F.sqrt(squared_norm(F.col("vector"))))
     for _ in range(iterations):
-        centers = _mean_directions(nearest_cells(normed.withColumn("probes", F.lit(1)), centers))
+        centers = _mean_directions(with_nearest_cells(vectors, centers, F.lit(1)))
     return materialize(centers.withColumn("key", F.monotonically_increasing_id()))
 
 
-def nearest_cells(rows: DataFrame, centers: DataFrame) -> DataFrame:
-    """Repeat each row, unique by ``key``, with each ``cell`` among its ``probes`` nearest.
-
-    ``place`` ranks the cells from 1, the row's home.
-    """
-    queries = rows.select(F.col("key").alias("query"), "vector", F.col("probes").alias("depth"))
-    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "key"))
-    ranked = tile_winners(queries, centers).select("query", "key", place)
-    placed = rows.join(ranked.toDF("key", "cell", "place"), "key")
-    return placed.where(F.col("place") <= F.col("probes")).drop("probes")
+def with_nearest_cells(rows: DataFrame, centers: DataFrame, probes: Column) -> DataFrame:
+    """Give each row, unique by ``key``, its ``probes`` nearest ``cells``. The first is its home."""
+    queries = rows.select(F.col("key").alias("query"), "vector", probes.alias("depth"))
+    best_first = F.sort_array(F.collect_list(F.struct(-F.col("score"), "key")))["key"]
+    ranked = find_winners(queries, centers).groupBy("query").agg(best_first).toDF("key", "cells")
+    nearest = F.filter(F.coalesce("cells", F.array()), lambda _, place: place < probes)
+    return rows.join(ranked, "key", "left").withColumn("cells", nearest)
 
 
 def _mean_directions(members: DataFrame) -> DataFrame:
-    held = members.select(F.col("cell").alias("key"), "norm", F.inline(entries(F.col("vector"))))
+    vector = F.col("vector")
+    homed = members.select(F.get("cells", 0), F.sqrt(squared_norm(vector)), vector)
+    held = homed.toDF("key", "norm", "vector").select("key", "norm", F.inline(entries(vector)))
     unit_weight = F.col("weight") / F.col("norm")
     sums = held.groupBy("key", "term_index").agg(F.sum(unit_weight).alias("weight"))
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "term_index"))

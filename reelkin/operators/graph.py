@@ -41,7 +41,7 @@ def pagerank(
     for step in range(iterations):
         if step and step % STEPS_PER_CHECKPOINT == 0:
             weights = materialize(weights)
-        weights = _pass_along(edges, weights, received.alias("weight"))
+        weights = _along(edges, weights).groupBy("id").agg(received.alias("weight"))
     return weights
 
 
@@ -56,15 +56,16 @@ def hops_from(start: DataFrame, neighbors: DataFrame) -> DataFrame:
     nearest = F.min(F.col("hops") + F.col("length")).alias("hops")
     while not reached.where(F.col("hops") == depth).isEmpty():
         for _ in range(STEPS_PER_CHECKPOINT):
-            reached = _pass_along(edges, reached, nearest)
-        reached, depth = materialize(reached), depth + STEPS_PER_CHECKPOINT
+            # Every node keeps its count along the edge to itself, but only the newest move on.
+            sent = _along(edges, reached).where((F.col("length") == 0) | (F.col("hops") == depth))
+            reached, depth = sent.groupBy("id").agg(nearest), depth + 1
+        reached = materialize(reached)
     return reached
 
 
-def _pass_along(edges: DataFrame, values: DataFrame, gathered: Column) -> DataFrame:
-    """Send values along the edges in one shuffle; the steps of a plan share that of the edges."""
-    sent = edges.join(values.hint("merge"), "id")
-    return sent.groupBy(F.col("target").alias("id")).agg(gathered)
+def _along(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """Move values to the ``id`` at the end of each edge. A plan's steps share the edges' shuffle."""
+    return edges.join(values.hint("merge"), "id").withColumn("id", F.col("target"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,6 +1,12 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows, or one side is far the larger."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelkin.session import materialize
+
+# For rows of a few numbers each, which makes some tens of megabytes.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -11,3 +17,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     rebalanced first. If it turns out to be small, Spark broadcasts it instead.
     """
     return rows.join(table.hint("rebalance"), on, how)
+
+
+def counted_lookup(rows: DataFrame, table: DataFrame, count: int, on: str, how: str) -> DataFrame:
+    """Do as :func:`lookup` with ``count`` rows of numbers, sparing the shuffle if they are few."""
+    if count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), on, how)
+    return lookup(rows, table, on, how)
+
+
+def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Thin out a large ``table`` before it is joined to far fewer ``rows``.
+
+    Keys are compared by hash, which bounds their size. Every row whose key is in ``rows`` stays.
+    """
+    digest = F.xxhash64(F.col(key).cast(table.schema[key].dataType))
+    wanted = materialize(rows.select(digest.alias("_digest")).distinct())
+    hashed = table.withColumn("_digest", digest)
+    return counted_lookup(hashed, wanted, wanted.count(), "_digest", "semi").drop("_digest")

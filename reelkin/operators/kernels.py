@@ -44,6 +44,9 @@ class _Leaders:
         self._depths = np.asarray(queries.table["depth"])
         self._margins = queries.norms * (_MARGIN + (0 if decimals is None else 10.0**-decimals))
         self._to_beat = np.where(self._depths > 0, _BELOW_ANY_SCORE, _ABOVE_ANY_SCORE)
+        if "floor" in queries.table.column_names:
+            floors = np.asarray(queries.table["floor"])
+            self._to_beat[floors > 0] = floors[floors > 0]
         self._rows, self._keys, self._scores = np.empty(0, int), np.empty(0, int), np.empty(0)
 
     def offer(self, candidates: _Panel, dots: np.ndarray) -> None:
@@ -88,6 +91,7 @@ def best_per_query(
 ) -> Iterator[pa.RecordBatch]:
     """Keep each query's ``depth`` best candidates, zero scores included; lower keys win ties.
 
+    A query with a positive ``floor`` keeps only the candidates that score above it.
     With ``both_ways`` every row is a query and a candidate, and each product serves both its rows.
     """
     leaders: dict[_Panel, _Leaders] = {}

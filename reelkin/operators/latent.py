@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from reelkin.model import Model
 from reelkin.operators.sparse import SparseRows
-from reelkin.session import materialize
 
 COMPONENTS = 32
 
 
 def latent_vectors(model: Model, count: int = COMPONENTS) -> DataFrame:
     """Return each unit vector's ``coordinate`` along every ``component`` of the directions."""
-    vectors = materialize(model.vectors)
+    vectors = model.vectors
     directions = fit_directions(vectors, len(model.terms), count)
     shared = vectors.sparkSession.sparkContext.broadcast(directions)
 

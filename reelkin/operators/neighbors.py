@@ -2,6 +2,11 @@
 
 Equal vectors are scored once, as queries, and only their k lowest keys stand as candidates, since
 no later copy can win a place. A text that a third of the catalog shares costs as much as k others.
+
+All pairs are scored only while that takes a bounded number of scores per vector. Beyond that, each
+query first learns a score that its neighbors must reach, and then looks only at the parts of an
+inverted index that can hold such a candidate. If the texts are so long that the index would offer
+more pairs than the matrix has, the matrix is scored after all. The results are the same.
 """
 
 from dataclasses import replace
@@ -10,11 +15,17 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelkin.functions.bounds import candidate_cells, query_cells
 from reelkin.functions.vectors import fingerprint
 from reelkin.model import NEIGHBORS, Exclude, Model
 from reelkin.operators.joins import lookup
 from reelkin.operators.kernels import best_per_query
-from reelkin.operators.tiles import map_pair_tiles, map_tiles
+from reelkin.operators.tiles import Tiling, tile_between, tile_within
+
+# Filing a vector in the index costs about as much as the index saves of this many scores.
+SCORES_PER_VECTOR = 200_000
+# A query learns its floor from one of this many groups of candidates.
+FLOOR_GROUPS = 16
 
 
 def add_neighbors(model: Model, k: int = NEIGHBORS) -> Model:
@@ -53,13 +64,11 @@ def with_nearest(
     With ``decimals``, scores that agree to that many places are ties.
     """
     if candidates is None:
-        kernel = partial(best_per_query, decimals=decimals, both_ways=True)
-        winners = map_pair_tiles(first_copies(queries, k, key), kernel, _winner_schema("binary"))
+        tiling = tile_within(first_copies(queries, k, key))
     else:
         distinct = _named(queries.select("vector").distinct()).withColumn("depth", F.lit(k))
-        pool = first_copies(candidates, k, key).select("key", "vector")
-        winners = tile_winners(distinct, pool, decimals)
-    return attach_winners(queries, winners, k, decimals)
+        tiling = tile_between(distinct, first_copies(candidates, k, key).select("key", "vector"))
+    return attach_winners(queries, _search(tiling, decimals), k, decimals)
 
 
 def first_copies(items: DataFrame, k: int, key: str = "id") -> DataFrame:
@@ -73,12 +82,15 @@ def first_copies(items: DataFrame, k: int, key: str = "id") -> DataFrame:
     return kept.withColumn("depth", F.when(F.col("copy") == 1, k).otherwise(0)).drop("copy")
 
 
-def tile_winners(
-    queries: DataFrame, candidates: DataFrame, decimals: int | None = None
-) -> DataFrame:
+def find_winners(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Return distinct ``(query, key, score)`` rows that include each query's ``depth`` best."""
+    return _search(tile_between(queries, candidates))
+
+
+def tile_winners(tiling: Tiling, decimals: int | None = None) -> DataFrame:
     """Return, per tile, the ``key`` and ``score`` of each ``query``'s ``depth`` best candidates."""
-    schema = _winner_schema(dict(queries.dtypes)["query"])
-    return map_tiles(queries, candidates, partial(best_per_query, decimals=decimals), schema)
+    kernel = partial(best_per_query, decimals=decimals, both_ways=tiling.left is tiling.right)
+    return tiling.map(kernel, f"query {dict(tiling.left.dtypes)['query']}, key long, score double")
 
 
 def keep_best(winners: DataFrame, k: int, decimals: int | None = None) -> DataFrame:
@@ -120,18 +132,42 @@ def ranked_others(
     return ranked_nearest(found.withColumn("nearest", others), key)
 
 
-def neighbor_lists(neighbors: DataFrame) -> DataFrame:
-    """Give each movie its ``neighbor_ids`` as text, best first, and the ``top_score``."""
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "neighbor_id")))["neighbor_id"]
-    return neighbors.groupBy("id").agg(
-        F.array_join(ranked.cast("array<string>"), ",").alias("neighbor_ids"),
+def neighbor_lists(neighbors: DataFrame, key: str = "id") -> DataFrame:
+    """Give each item its ``neighbor_<key>s`` as text, best first, and the ``top_score``."""
+    neighbor = f"neighbor_{key}"
+    ranked = F.sort_array(F.collect_list(F.struct("rank", neighbor)))[neighbor]
+    return neighbors.groupBy(key).agg(
+        F.array_join(ranked.cast("array<string>"), ",").alias(f"{neighbor}s"),
         F.max("score").alias("top_score"),
     )
 
 
-def _named(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("query", fingerprint(F.col("vector")))
+def _search(whole: Tiling, decimals: int | None = None) -> DataFrame:
+    if whole.pairs > SCORES_PER_VECTOR * whole.vectors:
+        indexed = _through_index(whole, decimals)
+        if indexed.pairs < whole.pairs:
+            return tile_winners(indexed, decimals).dropDuplicates(["query", "key"])
+    return tile_winners(whole, decimals)
 
 
-def _winner_schema(query_type: str) -> str:
-    return f"query {query_type}, key long, score double"
+def _through_index(whole: Tiling, decimals: int | None) -> Tiling:
+    queries = whole.left.where(F.col("depth") > 0).select("query", "depth", "vector")
+    candidates = whole.right.select("key", "vector")
+
+    def grouped(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn("cells", F.array(F.pmod(F.hash(name), FLOOR_GROUPS)))
+
+    # What takes the last place among some of the candidates cannot beat the last among all.
+    known = tile_winners(tile_between(grouped(queries, "query"), grouped(candidates, "key")))
+    depth = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    below_ties = F.col("score") - 10.0 ** -(12 if decimals is None else decimals - 1)
+    floors = known.select("query", depth.alias("depth"), below_ties.alias("floor"))
+    floored = queries.join(floors, ["query", "depth"], "left").fillna({"floor": 0.0})
+    return tile_between(
+        floored.withColumn("cells", query_cells(F.col("vector"), F.col("floor"))),
+        candidates.withColumn("cells", candidate_cells(F.col("vector"))),
+    )
+
+
+def _named(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("query", fingerprint(F.col("vector")))

@@ -14,11 +14,11 @@ from reelkin.functions.text import content_words
 from reelkin.functions.vectors import entries
 from reelkin.model import NEIGHBORS, Model
 from reelkin.operators.features import count_vectors, gather_vectors, vectorize
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import lookup, narrow_to
 from reelkin.operators.neighbors import (
+    find_winners,
     keep_best,
     ranked_nearest,
-    tile_winners,
     top_k_neighbors,
     with_nearest,
 )
@@ -39,7 +39,8 @@ def neighbors_of(model: Model, picks: DataFrame, k: int = NEIGHBORS) -> DataFram
     Stored neighbors are used if there are enough of them. Otherwise only the picks are scored.
     """
     if k <= model.neighbor_count:
-        return picks.join(model.neighbors.where(F.col("rank") <= k), model.key)
+        picks, stored = materialize(picks), model.neighbors.where(F.col("rank") <= k)
+        return picks.join(narrow_to(stored, picks, model.key), model.key)
     asking = materialize(picks.join(model.vectors, model.key))
     return top_k_neighbors(asking, model.vectors, k, model.key, model.exclude)
 
@@ -61,8 +62,8 @@ def enrich(recommendations: DataFrame, catalog: DataFrame) -> DataFrame:
     ``match_no`` numbers the rows of a repeated id by ``row_no``, and is 0 if the catalog lacks it.
     """
     recommendations = materialize(recommendations)
-    wanted = recommendations.select(F.col("neighbor_id").alias("id")).distinct()
-    listed = lookup(project(with_readable_id(catalog), "lookup", "row_no"), wanted, "id", "semi")
+    wanted = recommendations.select(F.col("neighbor_id").alias("id"))
+    listed = narrow_to(project(with_readable_id(catalog), "lookup", "row_no"), wanted, "id")
     matches = number_rows(listed, ["row_no"], ["id"], "match_no").drop("row_no")
     matches, is_first = matches.withColumnRenamed("id", "neighbor_id"), F.col("match_no") == 1
     # Spark can split a hot catalog id in an inner join, but not in an outer one.
@@ -160,7 +161,7 @@ def recommend_for_sessions(model: Model, requests: DataFrame, k: int = NEIGHBORS
     profiles = gather_vectors(sums, "query").join(sizes, "query")
     # The picks may all outrank the rest, so each session looks that much deeper.
     queries = profiles.select("query", "vector", (F.col("picks") + k).alias("depth"))
-    others = tile_winners(queries, candidates).join(picks, ["query", "key"], "anti")
+    others = find_winners(queries, candidates).join(picks, ["query", "key"], "anti")
     best = keep_best(others, k).join(sizes, "query")
     return best.withColumnsRenamed({"query": "session_id", "key": "neighbor_id"})
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.functions.clock import utc_date
 from reelkin.operators.kernels import score_summary
 from reelkin.operators.records import cast_numeric
-from reelkin.operators.tiles import map_pair_tiles
+from reelkin.operators.tiles import tile_within
 
 PERCENTILES = (25, 50, 75, 90, 95, 99)
 
@@ -71,8 +71,8 @@ def score_quantiles(features: DataFrame, percentiles: Sequence[int] = PERCENTILE
     groups = max(1, count // max(_MIN_GROUP_SIZE, _MIN_SCORED_CELLS // count))
     stride = max(1, math.comb(count // groups, 2) // _SCORES_PER_GROUP)
     group = F.pmod(F.xxhash64("id"), groups)
-    dealt = features.select("id", "vector", group).toDF("key", "vector", "cell")
-    scores = map_pair_tiles(dealt, partial(score_summary, stride=stride), "score double")
+    dealt = features.select("id", "vector", F.array(group)).toDF("key", "vector", "cells")
+    scores = tile_within(dealt).map(partial(score_summary, stride=stride), "score double")
     estimates = scores.agg(F.percentile_approx("score", [p / 100 for p in percentiles]).alias("at"))
     return estimates.select(F.posexplode("at").alias("pos", "score")).select(
         F.lit(list(percentiles))[F.col("pos")].alias("percentile"), "score"

@@ -4,20 +4,21 @@ Vectors are hashed into blocks of bounded size, and each pair of blocks meets in
 of the similarity matrix. Every task gets about the same work however common a term or a text is.
 The matrix itself never becomes rows: a kernel reduces each tile to the few results that matter.
 
-Rows may carry a ``cell``. They are then compared only within their cell, and only cells too large
-for one task are split into blocks.
+Rows may list ``cells``. They then meet only the rows with which they share a cell, once for each
+that they share, and only cells too large for one task are split into blocks.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import term_count
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import counted_lookup
 from reelkin.session import core_count, materialize, task_count
 
 # A block holds about this many vectors at most, and this many of their terms in all: some 40 MB.
@@ -30,49 +31,64 @@ MAX_TASKS = 100_000
 Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
 
-def map_tiles(queries: DataFrame, candidates: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Run ``kernel(queries, candidates)`` on tiles in which each query meets each candidate once.
+@dataclass(frozen=True)
+class Tiling:
+    """Vectors laid out in tiles, with what it will cost to score them.
 
-    Both sides have a ``vector``, and other columns that tell their rows apart.
+    Attributes:
+        left, right: The two sides of the product, computed once.
+        vectors: How many rows the sides have together.
+        pairs: How many scores the tiles hold.
     """
-    rows = materialize(
-        queries.withColumn("_asks", F.lit(True)).unionByName(
-            candidates.withColumn("_asks", F.lit(False)), allowMissingColumns=True
-        )
+
+    left: DataFrame
+    right: DataFrame
+    vectors: int
+    pairs: float
+    tiles: GroupedData
+
+    def map(self, kernel: Kernel, schema: str) -> DataFrame:
+        """Run ``kernel(left, right)`` on each tile. On the diagonal, both are the same object."""
+
+        def run_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tile = pa.Table.from_batches(batches)
+            if pc.all(pc.and_(tile["_left"], tile["_right"])).as_py():
+                left = right = tile
+            else:
+                left, right = tile.filter(tile["_left"]), tile.filter(tile["_right"])
+            if len(left) and len(right):
+                yield from kernel(left, right)
+
+        return self.tiles.applyInArrow(run_tile, schema)
+
+
+def tile_between(left: DataFrame, right: DataFrame) -> Tiling:
+    """Lay out the product of two tables, each with a ``vector`` and columns that identify it."""
+    flagged = left.withColumn("_is_left", F.lit(True)).unionByName(
+        right.withColumn("_is_left", F.lit(False)), allowMissingColumns=True
     )
-    asks = F.col("_asks")
-    grid = [_blocks_needed(asks).alias("_down"), _blocks_needed(~asks).alias("_across")]
-    if "cell" in rows.columns:
-        rows, tile_count = lookup(rows, rows.groupBy("cell").agg(*grid), "cell"), None
-    else:
-        down, across, height, width = rows.agg(*grid, F.count_if(asks), F.count_if(~asks)).first()
-        down = max(down, math.ceil(_useful_tasks(rows, height * width) / across))
-        rows = rows.withColumns({"_down": F.lit(down), "_across": F.lit(across)})
-        tile_count = down * across
-
-    down, across = F.col("_down").cast("long"), F.col("_across").cast("long")
+    rows, is_left = _pinned(flagged), F.col("_is_left")
+    size = _size(is_left, ~is_left, F.count_if(is_left).cast("double") * F.count_if(~is_left))
+
+    down, across = F.col("_down"), F.col("_across")
     row, column = F.pmod("_hash", down), F.pmod("_hash", across)
     along_row = F.transform(_indices(across), lambda at: _place(row * across + at, True, False))
     along_column = F.transform(_indices(down), lambda at: _place(at * across + column, False, True))
-    return _run(rows, F.when(asks, along_row).otherwise(along_column), tile_count, kernel, schema)
 
+    def fill(down: int, across: int, tasks: int) -> tuple[int, int, int]:
+        down = max(down, math.ceil(tasks / across))
+        return down, across, down * across
 
-def map_pair_tiles(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Run ``kernel(left, right)`` on the upper triangle of the matrix of ``rows`` with themselves.
+    sides = rows.where(is_left).select(*left.columns), rows.where(~is_left).select(*right.columns)
+    places = F.when(is_left, along_row).otherwise(along_column)
+    return Tiling(*sides, *_deal(rows, size, places, fill))
 
-    On the diagonal, ``left`` and ``right`` are the same object.
-    """
-    rows = materialize(rows)
-    needed = _blocks_needed(F.lit(True)).alias("_blocks")
-    if "cell" in rows.columns:
-        shared = rows.groupBy("cell").agg(needed, F.count("*").alias("rows")).where("rows > 1")
-        rows, tile_count = lookup(rows, shared.drop("rows"), "cell", "inner"), None
-    else:
-        blocks, count = rows.agg(needed, F.count("*")).first()
-        blocks = max(blocks, math.isqrt(2 * _useful_tasks(rows, count * count // 2)))
-        rows, tile_count = rows.withColumn("_blocks", F.lit(blocks)), blocks * (blocks + 1) // 2
-
-    blocks = F.col("_blocks").cast("long")
+
+def tile_within(table: DataFrame) -> Tiling:
+    """Lay out the upper triangle of a table's product with itself."""
+    rows, count = _pinned(table), F.count("*")
+    size = _size(F.lit(True), F.lit(True), count / 2 * (count - 1))
+    blocks = F.col("_down")
     own = F.pmod("_hash", blocks)
 
     def place_with(other: Column) -> Column:
@@ -81,16 +97,63 @@ def map_pair_tiles(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         row = F.when(low == high, blocks).otherwise(high)
         return _place(F.shiftright(row * (row - 1), 1) + low, own <= other, own >= other)
 
-    return _run(rows, F.transform(_indices(blocks), place_with), tile_count, kernel, schema)
+    def fill(down: int, across: int, tasks: int) -> tuple[int, int, int]:
+        side = max(down, across, math.isqrt(2 * tasks))
+        return side, side, side * (side + 1) // 2
+
+    both = rows.select(*table.columns)
+    return Tiling(both, both, *_deal(rows, size, F.transform(_indices(blocks), place_with), fill))
 
 
-def _blocks_needed(counted: Column) -> Column:
-    entries = F.sum(F.when(counted, term_count(F.col("vector"))))
-    return F.ceil(F.greatest(F.lit(1), F.count_if(counted) / BLOCK_ROWS, entries / BLOCK_ENTRIES))
+def _pinned(rows: DataFrame) -> DataFrame:
+    measures = {"_hash": F.xxhash64(*rows.columns), "_terms": term_count(F.col("vector"))}
+    return materialize(rows.withColumns(measures))
 
 
-def _useful_tasks(rows: DataFrame, pairs: int) -> int:
-    return min(core_count(rows.sparkSession), pairs // MIN_TILE_PAIRS)
+def _size(is_left: Column, is_right: Column, pairs: Column) -> list[Column]:
+    def blocks(counted: Column) -> Column:
+        by_entries = F.sum(F.when(counted, F.col("_terms"))) / BLOCK_ENTRIES
+        return F.ceil(F.greatest(F.lit(1), F.count_if(counted) / BLOCK_ROWS, by_entries))
+
+    totals = [F.count("*").alias("_vectors"), pairs.alias("_pairs")]
+    return [*totals, blocks(is_left).alias("_down"), blocks(is_right).alias("_across")]
+
+
+def _deal(
+    rows: DataFrame,
+    size: list[Column],
+    places: Column,
+    fill: Callable[[int, int, int], tuple[int, int, int]],
+) -> tuple[int, float, GroupedData]:
+    """Send rows to their ``places``. ``fill`` widens a grid to occupy some tasks, and counts it."""
+    if "cells" in rows.columns:
+        return _deal_by_cell(rows, size, places)
+    vectors, pairs, *grid = rows.agg(*size).first()
+    useful_tasks = min(core_count(rows.sparkSession), int(pairs) // MIN_TILE_PAIRS)
+    down, across, tile_count = fill(*grid, useful_tasks)
+    grid = {"_down": F.lit(down).cast("long"), "_across": F.lit(across).cast("long")}
+    # Hashing would give some tasks several tiles and others none.
+    task = (F.col("_tile") % MAX_TASKS).cast("int")
+    placed = _placed(rows.withColumns(grid), places).withColumn("_task", task)
+    dealt = placed.repartitionById(min(tile_count, MAX_TASKS), "_task")
+    return vectors, pairs, dealt.groupBy("_task", "_tile")
+
+
+def _deal_by_cell(
+    rows: DataFrame, size: list[Column], places: Column
+) -> tuple[int, float, GroupedData]:
+    filed = rows.withColumn("cell", F.explode("cells")).drop("cells")
+    cells = materialize(filed.groupBy("cell").agg(*size).where(F.col("_pairs") > 0))
+    totals = (F.zeroifnull(F.sum(name)) for name in ("_vectors", "_pairs"))
+    count, vectors, pairs = cells.agg(F.count("*"), *totals).first()
+    placed = _placed(counted_lookup(filed, cells, count, "cell", "inner"), places)
+    full_tasks = int(vectors / BLOCK_ROWS / 4 + pairs / BLOCK_ROWS**2)
+    tasks = max(task_count(rows.sparkSession), min(full_tasks, MAX_TASKS))
+    return vectors, pairs, placed.repartition(tasks, "cell", "_tile").groupBy("cell", "_tile")
+
+
+def _placed(rows: DataFrame, places: Column) -> DataFrame:
+    return rows.select(*(it for it in rows.columns if not it.startswith("_")), F.inline(places))
 
 
 def _indices(count: Column) -> Column:
@@ -99,28 +162,3 @@ def _indices(count: Column) -> Column:
 
 def _place(tile: Column, left: Column | bool, right: Column | bool) -> Column:
     return F.struct(tile.alias("_tile"), F.lit(left).alias("_left"), F.lit(right).alias("_right"))
-
-
-def _run(
-    rows: DataFrame, places: Column, tile_count: int | None, kernel: Kernel, schema: str
-) -> DataFrame:
-    carried = [name for name in rows.columns if not name.startswith("_")]
-    placed = rows.withColumn("_hash", F.xxhash64(*carried)).select(*carried, F.inline(places))
-    if tile_count is None:
-        tile = ("cell", "_tile")
-        tiles = placed.repartition(task_count(rows.sparkSession), *tile).groupBy(*tile)
-    else:
-        # Hashing would give some tasks several tiles and others none.
-        dealt = placed.withColumn("_task", (F.col("_tile") % MAX_TASKS).cast("int"))
-        tiles = dealt.repartitionById(min(tile_count, MAX_TASKS), "_task").groupBy("_task", "_tile")
-
-    def run_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        if pc.all(pc.and_(tile["_left"], tile["_right"])).as_py():
-            left = right = tile
-        else:
-            left, right = tile.filter(tile["_left"]), tile.filter(tile["_right"])
-        if len(left) and len(right):
-            yield from kernel(left, right)
-
-    return tiles.applyInArrow(run_tile, schema)

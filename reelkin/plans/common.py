@@ -23,7 +23,13 @@ def landed_model(spark: SparkSession, data_dir: str, carry: Sequence[str] = ())
     return fit_movies(landed, read_stop_words(spark, data_dir), carry)
 
 
+def store_with(model: Model) -> Store:
+    """Return a new store in which a model is published."""
+    store = new_store(model.features.sparkSession, "models")
+    save_model(model, store)
+    return store
+
+
 def published(model: Model) -> Model:
     """Publish a model in a new store and return it as its readers see it."""
-    store = new_store(model.features.sparkSession, "models")
-    return load_model(store, save_model(model, store))
+    return load_model(store_with(model))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.operators.neighbors import add_neighbors
 from reelkin.operators.recommend import resolve_items, similar_titles
-from reelkin.plans.common import landed_model, new_store, published
+from reelkin.plans.common import landed_model, new_store, store_with
 from reelkin.schema import MOVIE_COLUMNS
 from reelkin.session import work_folder
 from reelkin.sources.model_store import load_model
@@ -102,15 +102,15 @@ def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer title requests as they arrive, from a stored model."""
-    model = published(add_neighbors(landed_model(spark, data_dir)))
+    models = store_with(add_neighbors(landed_model(spark, data_dir)))
     requests = stream_table(spark, data_dir, "title_requests")
-    return _catch_up(serving.answer_requests, requests, model).table("answers")
+    return _catch_up(serving.answer_requests, requests, models).table("answers")
 
 
 def stream_score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each arriving movie that the model does not know to its most similar trained movie."""
-    model = landed_model(spark, data_dir)
-    return _catch_up(serving.score_arrivals, _topic(spark, data_dir), model).table("matches")
+    models = store_with(landed_model(spark, data_dir))
+    return _catch_up(serving.score_arrivals, _topic(spark, data_dir), models).table("matches")
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ def parse_records(files: DataFrame) -> DataFrame:
         files.where(has_header(body, MOVIE_COLUMNS))
         .select("file_path", F.posexplode(split_records(body)).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("cells", split_cells(F.col("record")))
+        # Filters are not pushed through a generator, so each record is split only once.
+        .withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
     )
     return records.select(
         "file_path",

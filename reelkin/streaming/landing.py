@@ -29,10 +29,12 @@ def land_stream(
     def flush(delivery: DataFrame, draft: Draft) -> None:
         bad_payload = F.when(~F.col("good"), F.col("payload"))
         with cached(decode_messages(delivery).withColumn("payload", bad_payload)) as decoded:
-            good, label = decoded.select(F.count_if("good"), batch_label(F.now())).first()
+            counts = F.count_if("good"), F.count_if(~F.col("good"))
+            good, bad, label = decoded.select(*counts, batch_label(F.now())).first()
             if good:
                 write_batch(decoded.where("good").orderBy("seq"), draft, label)
-            draft.append("quarantine", decoded.where(~F.col("good")).select(*delivery.columns))
+            if bad or "quarantine" not in draft:
+                draft.append("quarantine", decoded.where(~F.col("good")).select(*delivery.columns))
 
     return commit_deliveries(messages, store, flush, interval)
 

@@ -1,17 +1,19 @@
-"""Streams answered from a trained model."""
+"""Streams answered from a store of models. Each delivery uses the newest complete version."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelkin.model import Model
 from reelkin.operators.features import vectorize
+from reelkin.operators.joins import lookup, narrow_to
 from reelkin.operators.messages import good_messages
 from reelkin.operators.neighbors import neighbor_lists, with_nearest
+from reelkin.operators.recommend import neighbors_of
 from reelkin.operators.records import with_readable_id
 from reelkin.operators.titles import title_picks
 from reelkin.schema import CONTENT_COLUMNS
 from reelkin.session import materialize
+from reelkin.sources.model_store import load_model
 from reelkin.sources.store import Draft, Store
 from reelkin.streaming.deliveries import (
     FLUSH_INTERVAL,
@@ -22,34 +24,40 @@ from reelkin.streaming.deliveries import (
 
 
 def answer_requests(
-    requests: DataFrame, model: Model, store: Store, interval: str | None = LIVE_INTERVAL
+    requests: DataFrame, models: Store, store: Store, interval: str | None = LIVE_INTERVAL
 ) -> StreamingQuery:
-    """Append to ``answers`` each request, once, with its pick and the pick's stored neighbors."""
-    picks = title_picks(model.features).join(neighbor_lists(model.neighbors), "id", "left")
-    by_title = materialize(picks.select("title", "id", "neighbor_ids"))
+    """Append to ``answers`` each request, once, with its pick and the pick's neighbors."""
 
     def answer(delivery: DataFrame, draft: Draft) -> None:
+        model, asked = load_model(models), materialize(delivery)
+        named = narrow_to(model.features, asked.withColumnRenamed("title", "name"), "name")
+        picks = materialize(title_picks(named, model.key).select("title", model.key))
+        lists = neighbor_lists(neighbors_of(model, picks), model.key)
+        by_title = picks.join(lists, model.key, "left").hint("rebalance")
         # Stateful streams run without adaptive execution. Starting the join from the static side
         # runs it in the caller's session, which can split a hot title.
-        answers = by_title.join(delivery, "title", "right")
-        draft.append("answers", answers.select("request_id", *by_title.columns))
+        answers = by_title.join(asked, "title", "right")
+        listed = f"neighbor_{model.key}s"
+        draft.append("answers", answers.select("request_id", "title", model.key, listed))
 
     unanswered = drop_copies(requests.select("request_id", "title"), "request_id")
     return commit_deliveries(unanswered, store, answer, interval)
 
 
 def score_arrivals(
-    messages: DataFrame, model: Model, store: Store, interval: str | None = FLUSH_INTERVAL
+    messages: DataFrame, models: Store, store: Store, interval: str | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
-    """Append to ``matches`` the nearest trained movie for each message about an unknown one."""
+    """Append to ``matches`` the nearest trained item for each message about an unknown movie."""
 
     def match(delivery: DataFrame, draft: Draft) -> None:
-        columns = ("id", *CONTENT_COLUMNS)
-        movies = with_readable_id(good_messages(delivery, columns)).select("seq", *columns)
-        unknown = materialize(vectorize(model, movies.join(model.features, "id", "anti")))
+        model, columns = load_model(models), ("id", *CONTENT_COLUMNS)
+        movies = with_readable_id(good_messages(delivery, columns))
+        movies = materialize(movies.select("seq", *columns))
+        known = narrow_to(model.features.select("id"), movies, "id")
+        unknown = materialize(vectorize(model, lookup(movies, known, "id", "anti")))
         best = F.get("nearest", 0)
-        matches = with_nearest(unknown, model.features, k=1).select(
-            "seq", "id", best["key"].alias("neighbor_id"), best["score"].alias("score")
+        matches = with_nearest(unknown, model.vectors, 1, model.key).select(
+            "seq", "id", best["key"].alias(f"neighbor_{model.key}"), best["score"].alias("score")
         )
         draft.append("matches", matches)
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -13,9 +14,9 @@ from reelkin.operators.messages import good_messages
 from reelkin.operators.neighbors import add_neighbors
 from reelkin.operators.records import null_empty_text
 from reelkin.plans import streams_sql
-from reelkin.plans.common import landed_model, published
+from reelkin.plans.common import landed_model, store_with
 from reelkin.schema import CONTENT_COLUMNS, MOVIE_COLUMNS, TABLE_SCHEMAS
-from reelkin.sources.model_store import load_model
+from reelkin.sources.model_store import load_model, save_model
 from reelkin.sources.store import Draft, Store
 from reelkin.sources.tables import read_table
 from reelkin.streaming import catalog, landing, monitoring, serving, training
@@ -43,7 +44,8 @@ class Feed:
 
     def deliver(self, records) -> None:
         number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(records, self.schema), self.folder / f"{number}.parquet")
+        pq.write_table(arrow_table(records, self.schema), self.folder / "_pending")
+        (self.folder / "_pending").rename(self.folder / f"{number}.parquet")
 
     def run(self, start, deliveries) -> None:
         """Start a job anew for each delivery."""
@@ -91,8 +93,8 @@ def data_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def model(spark, data_dir):
-    return published(add_neighbors(landed_model(spark, data_dir)))
+def models(spark, data_dir):
+    return store_with(add_neighbors(landed_model(spark, data_dir)))
 
 
 @pytest.fixture
@@ -168,16 +170,30 @@ def test_replays_are_recognized_after_a_restart(spark, feed, store):
     assert passed == [(0, digests[0], 1), (1, digests[1], 1)]
 
 
-def test_requests_logged_twice_are_answered_once(spark, tmp_path, store, model, data_dir):
+def test_requests_logged_twice_are_answered_once(spark, tmp_path, store, models, data_dir):
     Feed(spark, tmp_path, "title_requests").run_with_crashes(
-        lambda it: serving.answer_requests(it, model, store, None), out_of_order("title_requests")
+        lambda it: serving.answer_requests(it, models, store, None), out_of_order("title_requests")
     )
     answers = store.table("answers").toArrow()
     assert_matches_sql(answers, streams_sql.STREAM_RECOMMEND_REQUESTS, data_dir)
 
 
-def test_unknown_arrivals_are_matched_once(feed, store, model, data_dir):
-    feed.run_with_crashes(lambda it: serving.score_arrivals(it, model, store, None), in_order())
+def test_a_running_stream_answers_from_the_newest_model(spark, tmp_path, store, seven_movies):
+    feed = Feed(spark, tmp_path, "title_requests")
+    models = store_with(replace(seven_movies, features=seven_movies.features.where("id < 3")))
+    running = serving.answer_requests(feed.stream, models, store, "0 seconds")
+    try:
+        for request_id in range(2):
+            feed.deliver([(request_id, None, START, "Alpha")])
+            running.processAllAvailable()
+            save_model(add_neighbors(seven_movies), models)
+    finally:
+        running.stop()
+    assert rows(store.table("answers"), "neighbor_ids") == [("2",), ("7,2,3,4,5",)]
+
+
+def test_unknown_arrivals_are_matched_once(feed, store, models, data_dir):
+    feed.run_with_crashes(lambda it: serving.score_arrivals(it, models, store, None), in_order())
     matches = store.table("matches").toArrow()
     assert_matches_sql(matches, streams_sql.STREAM_SCORE_ARRIVALS, data_dir)
 
