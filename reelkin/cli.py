@@ -68,13 +68,13 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the topic's messages as CSV batches."""
     batches = Deployment(spark, args.root).batch_store
-    land_stream(read_messages(spark, args.topic), batches, args.interval).awaitTermination()
+    land_stream(_messages(spark, args), batches, args.interval).awaitTermination()
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the ingestion panel current."""
     panel = Deployment(spark, args.root).panel_store
-    dashboard(read_messages(spark, args.topic), panel, args.interval).awaitTermination()
+    dashboard(_messages(spark, args), panel, args.interval).awaitTermination()
 
 
 def _panel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -125,6 +125,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data_dir)
 
 
+def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_messages(spark, args.topic, **dict(args.source_option))
+
+
 def _batches(stores: Deployment, args: argparse.Namespace) -> str:
     return args.batches or stores.batch_store.root
 
@@ -137,6 +141,13 @@ _ARGUMENTS = {
     "--catalog": {"required": True, "help": "CSV file, or folder of them"},
     "--posters": {"required": True, "help": "folder of .jpg files"},
     "--topic": {"required": True, "help": "kafka://host:port/name, or a folder"},
+    "--source-option": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("NAME", "VALUE"),
+        "help": "option of Spark's stream source, such as maxOffsetsPerTrigger",
+    },
     "--batches": {"help": "folder of batch files (default: those landed under the root)"},
     "--search": {"default": "", "help": "found anywhere in a title, ignoring case"},
     "--page": {"type": int, "default": 1},
@@ -174,8 +185,8 @@ def _parser() -> argparse.ArgumentParser:
     training = ("--batches", "--keep-replays", "--approximate")
     add("setup", _setup, "root", "--catalog", "--posters", *training)
     add("publish", _publish, "--catalog", "--topic")
-    add("land", _land, "root", "--topic", interval=FLUSH_INTERVAL)
-    add("monitor", _monitor, "root", "--topic", interval=LIVE_INTERVAL)
+    add("land", _land, "root", "--topic", "--source-option", interval=FLUSH_INTERVAL)
+    add("monitor", _monitor, "root", "--topic", "--source-option", interval=LIVE_INTERVAL)
     add("panel", _panel, "root")
     add("train", _train, "root", *training)
     add("refresh", _refresh, "root", "--batches", "--approximate", interval=RETRAIN_INTERVAL)

@@ -2,11 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from reelkin.operators.messages import encode_messages
 from reelkin.operators.records import cast_numeric
-from reelkin.sources.csv_files import parse_records, report_wrong_headers
+from reelkin.sources.csv_files import parse_records, reporting_wrong_headers
 from reelkin.sources.store import Store, Version
 from reelkin.sources.topics import Topic
 
@@ -18,14 +19,14 @@ def land_catalog(files: DataFrame, store: Store) -> Version:
 
     Files with a wrong header are reported and skipped. If the load fails, the old catalog stays.
     """
-    skipped = report_wrong_headers(files)
-    records = cast_numeric(parse_records(files)).drop("cell_count")
-    return store.publish({"catalog": records}, files_with_wrong_header=skipped)
+    with reporting_wrong_headers(files) as watched:
+        return store.publish({"catalog": cast_numeric(parse_records(watched))})
 
 
 def publish_messages(catalog: DataFrame, topic: Topic) -> int:
     """Send every catalog row to the topic as one keyless message, and return how many."""
-    topic.send(encode_messages(catalog))
-    sent = catalog.count()
+    observation = Observation()
+    topic.send(encode_messages(catalog).observe(observation, F.count("*").alias("sent")))
+    sent = observation.get["sent"]
     log.info("Sent %d catalog rows", sent)
     return sent

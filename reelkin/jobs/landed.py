@@ -12,13 +12,13 @@ from reelkin.operators.records import (
     with_unreadable_id,
 )
 from reelkin.schema import ATTRIBUTE_COLUMNS
-from reelkin.sources.csv_files import file_order, is_csv_file, read_batches, wrong_headers
+from reelkin.sources.csv_files import file_order, has_wrong_header, is_csv_file, read_batches
 from reelkin.sources.store import Store, Version
 
 
 def validate_batches(files: DataFrame, store: Store) -> Version:
     """Publish a ``report`` on every batch file, and quarantine a copy of any with a bad header."""
-    bad_files = wrong_headers(files.where(is_csv_file()))
+    bad_files = files.where(is_csv_file() & has_wrong_header())
     return store.publish({"report": check_batch_files(files), "quarantine": bad_files})
 
 

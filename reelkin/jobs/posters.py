@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from reelkin.operators.joins import narrow_to
 from reelkin.operators.posters import poster_uploads, upsert_listing
 from reelkin.schema import LISTING_SCHEMA
+from reelkin.session import materialize
 from reelkin.sources.store import Store, Version
 
 _CONTENT_KEY = ["object_name", "etag"]
@@ -18,16 +20,20 @@ def ingest_assets(
     ``first_listing``, the objects that were in the bucket before it.
     """
     draft = store.begin(store.latest())
-    uploads = unstored = poster_uploads(files)
+    uploads = poster_uploads(files)
     if "listing" in draft:
         listing = draft.table("listing")
-        unstored = uploads.join(draft.table("contents"), _CONTENT_KEY, "anti")
-    elif first_listing is None:
-        listing = store.spark.createDataFrame([], LISTING_SCHEMA)
+        # Bodies stay out of the comparison, so only those of new posters can reach a shuffle.
+        described = materialize(uploads.drop("body"))
+        unstored = described.join(draft.table("contents"), _CONTENT_KEY, "anti")
+        unstored = materialize(unstored.select("object_name"))
+        bodies = narrow_to(uploads, unstored, "object_name").join(unstored, "object_name", "semi")
+        draft.append("contents", bodies)
     else:
-        listing = first_listing
-    draft.append("contents", unstored.select(*_CONTENT_KEY, "body"))
-    draft.replace("listing", upsert_listing(listing, uploads))
+        listing = first_listing or store.spark.createDataFrame([], LISTING_SCHEMA)
+        draft.replace("contents", uploads)
+        described = draft.table("contents")
+    draft.replace("listing", upsert_listing(listing, described))
     return draft.commit()
 
 

@@ -62,7 +62,8 @@ def revision_history(landed: DataFrame) -> DataFrame:
     compared = F.struct(*TRAINING_COLUMNS, (F.col("rating") + 0.0).alias("rating"))
     digest = F.unhex(F.sha2(F.to_json(compared), 256)).alias("digest")
     scan = {"order": ["seq"], "keys": ["id"]}
-    sliced = slice_in_order(rows.select("id", "seq", "landed_at", "name", "rating", digest), **scan)
+    digested = materialize(rows.select("id", "seq", "landed_at", "name", "rating", digest))
+    sliced = slice_in_order(digested, **scan)
 
     sliced = with_preceding(sliced, "previous", running_max(F.struct("seq", "digest")), **scan)
     starts = (~F.col("digest").eqNullSafe(F.col("previous.digest"))).cast("int")

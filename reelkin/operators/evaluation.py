@@ -59,7 +59,7 @@ def exposure(model: Model) -> DataFrame:
 
 
 def genre_agreement(model: Model) -> DataFrame:
-    """Measure per genre ``label`` how often neighbors share it. The model has to carry ``genre``."""
+    """Measure per genre ``label`` how often neighbors share it. The model must carry ``genre``."""
     labelled = model.features.select("id", genre_labels(F.col("genre")).alias("labels"))
     theirs = model.neighbors.join(labelled.toDF("neighbor_id", "their_labels"), "neighbor_id")
     pairs = labelled.join(theirs, "id", "left").withColumn("label", F.explode("labels"))

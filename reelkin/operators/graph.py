@@ -64,7 +64,7 @@ def hops_from(start: DataFrame, neighbors: DataFrame) -> DataFrame:
 
 
 def _along(edges: DataFrame, values: DataFrame) -> DataFrame:
-    """Move values to the ``id`` at the end of each edge. A plan's steps share the edges' shuffle."""
+    """Move values to the ``id`` that each edge leads to. Steps share the shuffle of the edges."""
     return edges.join(values.hint("merge"), "id").withColumn("id", F.col("target"))
 
 

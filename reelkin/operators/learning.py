@@ -59,7 +59,7 @@ def genre_accuracy(predictions: DataFrame) -> tuple[float | None, float | None]:
 
 
 def predict_rating(movies: DataFrame, stop_words: Sequence[str], folds: int = FOLDS) -> DataFrame:
-    """Return each movie's ``rating`` and the one ``predicted`` from its tags by ridge regression."""
+    """Return each movie's ``rating`` and one ``predicted`` from its tags by ridge regression."""
     counted, _ = _count_terms(with_tags(movies, stop_words).withColumnRenamed("rating", "label"))
     examples = Normalizer(inputCol="counts", outputCol="features").transform(counted)
 

@@ -37,8 +37,9 @@ class Tiling:
 
     Attributes:
         left, right: The two sides of the product, computed once.
-        vectors: How many rows the sides have together.
+        vectors: How many rows were laid out, counting each once per cell.
         pairs: How many scores the tiles hold.
+        tiles: The rows, grouped by tile.
     """
 
     left: DataFrame
@@ -75,13 +76,9 @@ def tile_between(left: DataFrame, right: DataFrame) -> Tiling:
     along_row = F.transform(_indices(across), lambda at: _place(row * across + at, True, False))
     along_column = F.transform(_indices(down), lambda at: _place(at * across + column, False, True))
 
-    def fill(down: int, across: int, tasks: int) -> tuple[int, int, int]:
-        down = max(down, math.ceil(tasks / across))
-        return down, across, down * across
-
     sides = rows.where(is_left).select(*left.columns), rows.where(~is_left).select(*right.columns)
     places = F.when(is_left, along_row).otherwise(along_column)
-    return Tiling(*sides, *_deal(rows, size, places, fill))
+    return Tiling(*sides, *_deal(rows, size, places, triangular=False))
 
 
 def tile_within(table: DataFrame) -> Tiling:
@@ -97,12 +94,8 @@ def tile_within(table: DataFrame) -> Tiling:
         row = F.when(low == high, blocks).otherwise(high)
         return _place(F.shiftright(row * (row - 1), 1) + low, own <= other, own >= other)
 
-    def fill(down: int, across: int, tasks: int) -> tuple[int, int, int]:
-        side = max(down, across, math.isqrt(2 * tasks))
-        return side, side, side * (side + 1) // 2
-
-    both = rows.select(*table.columns)
-    return Tiling(both, both, *_deal(rows, size, F.transform(_indices(blocks), place_with), fill))
+    both, places = rows.select(*table.columns), F.transform(_indices(blocks), place_with)
+    return Tiling(both, both, *_deal(rows, size, places, triangular=True))
 
 
 def _pinned(rows: DataFrame) -> DataFrame:
@@ -115,22 +108,31 @@ def _size(is_left: Column, is_right: Column, pairs: Column) -> list[Column]:
         by_entries = F.sum(F.when(counted, F.col("_terms"))) / BLOCK_ENTRIES
         return F.ceil(F.greatest(F.lit(1), F.count_if(counted) / BLOCK_ROWS, by_entries))
 
-    totals = [F.count("*").alias("_vectors"), pairs.alias("_pairs")]
-    return [*totals, blocks(is_left).alias("_down"), blocks(is_right).alias("_across")]
+    return [
+        F.count("*").alias("_vectors"),
+        pairs.alias("_pairs"),
+        F.count_if(is_right).alias("_width"),
+        blocks(is_left).alias("_down"),
+        blocks(is_right).alias("_across"),
+    ]
 
 
 def _deal(
-    rows: DataFrame,
-    size: list[Column],
-    places: Column,
-    fill: Callable[[int, int, int], tuple[int, int, int]],
+    rows: DataFrame, size: list[Column], places: Column, triangular: bool
 ) -> tuple[int, float, GroupedData]:
-    """Send rows to their ``places``. ``fill`` widens a grid to occupy some tasks, and counts it."""
+    """Measure the grid, and send each row to its ``places`` in it."""
     if "cells" in rows.columns:
         return _deal_by_cell(rows, size, places)
-    vectors, pairs, *grid = rows.agg(*size).first()
-    useful_tasks = min(core_count(rows.sparkSession), int(pairs) // MIN_TILE_PAIRS)
-    down, across, tile_count = fill(*grid, useful_tasks)
+    vectors, pairs, width, down, across = rows.agg(*size).first()
+    tasks = min(core_count(rows.sparkSession), int(pairs) // MIN_TILE_PAIRS)
+    if triangular:
+        down = max(down, math.isqrt(2 * tasks))
+        tile_count = down * (down + 1) // 2
+    else:
+        # Square tiles copy the fewest rows.
+        across = max(across, min(tasks, int(width * math.sqrt(tasks / max(pairs, 1)))))
+        down = max(down, tasks // across)
+        tile_count = down * across
     grid = {"_down": F.lit(down).cast("long"), "_across": F.lit(across).cast("long")}
     # Hashing would give some tasks several tiles and others none.
     task = (F.col("_tile") % MAX_TASKS).cast("int")

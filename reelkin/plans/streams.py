@@ -67,7 +67,7 @@ def stream_producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_replays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each distinct message once, so that a producer restart does not land the catalog again."""
+    """Pass each distinct message once, so that a restarted producer adds no replays."""
     path = work_folder(spark, "distinct-messages")
     landing.drop_replays(_topic(spark, data_dir), path, interval=None).awaitTermination()
     return spark.read.parquet(path).select("payload_sha256", "seq", "id", "name")

@@ -17,6 +17,8 @@ _STREAMING = "org.apache.spark.sql.execution.streaming"
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text compresses well and costs much per byte, so even small partitions are worth a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # Recording call sites costs a dozen calls into the JVM for every column expression.

@@ -5,8 +5,10 @@ wrong header can be set aside without failing or corrupting the rest.
 """
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions.clock import BATCH_PREFIX
@@ -73,7 +75,7 @@ def is_csv_file() -> Column:
 
 
 def parse_records(files: DataFrame) -> DataFrame:
-    """Return ``file_path``, ``record_no``, ``cell_count`` and the movie columns as text.
+    """Return ``file_path``, ``record_no`` and the movie columns as text.
 
     Only files headed by the movie columns give records. Short records are padded with nulls and
     extra cells are dropped.
@@ -89,14 +91,13 @@ def parse_records(files: DataFrame) -> DataFrame:
     return records.select(
         "file_path",
         F.col("record_no").cast("long"),
-        F.size("cells").alias("cell_count"),
         *(cell_value(F.get("cells", at)).alias(name) for at, name in enumerate(MOVIE_COLUMNS)),
     )
 
 
 def read_batches(files: DataFrame) -> DataFrame:
     """Return the records of the finished batch files among ``files``, repeats included."""
-    return parse_records(files.where(is_csv_file())).drop("cell_count")
+    return parse_records(files.where(is_csv_file()))
 
 
 def file_order() -> Column:
@@ -104,17 +105,22 @@ def file_order() -> Column:
     return F.struct("file_path", "record_no")
 
 
-def wrong_headers(files: DataFrame) -> DataFrame:
-    """Return the files that have a header other than the movie columns."""
-    return files.where(body_status(F.col("body"), MOVIE_COLUMNS) == "bad_header")
+def has_wrong_header() -> Column:
+    """Tell whether a file has a header other than the movie columns."""
+    return body_status(F.col("body"), MOVIE_COLUMNS) == "bad_header"
 
 
-def report_wrong_headers(files: DataFrame) -> int:
-    """Log and return how many files are skipped for their header."""
-    count, first = wrong_headers(files).agg(F.count("*"), F.min("file_path")).first()
-    if count:
-        log.warning("Skipping %d file(s) with a wrong header; the first is %s", count, first)
-    return count
+def report_wrong_headers(files: DataFrame) -> None:
+    """Log how many files are skipped for their header. This takes a scan of its own."""
+    _log_wrong_headers(*files.agg(*_wrong_header_totals()).first())
+
+
+@contextmanager
+def reporting_wrong_headers(files: DataFrame) -> Iterator[DataFrame]:
+    """Do as :func:`report_wrong_headers` during the one scan that the ``with`` block must make."""
+    observation = Observation()
+    yield files.observe(observation, *_wrong_header_totals())
+    _log_wrong_headers(**observation.get)
 
 
 def write_movies(movies: DataFrame, path: str) -> None:
@@ -136,6 +142,16 @@ def write_batch(movies: DataFrame, draft: Draft, label: str) -> None:
     draft.notes[_BATCHES] = draft.notes.get(_BATCHES, 0) + 1
 
 
+def _wrong_header_totals() -> list[Column]:
+    path = F.when(has_wrong_header(), F.col("file_path"))
+    return [F.count(path).alias("count"), F.min(path).alias("first")]
+
+
+def _log_wrong_headers(count: int, first: str | None) -> None:
+    if count:
+        log.warning("Skipping %d file(s) with a wrong header; the first is %s", count, first)
+
+
 def _as_files(texts: DataFrame) -> DataFrame:
     return texts.select(
         F.col("_metadata.file_path").alias("file_path", metadata={}),

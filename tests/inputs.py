@@ -138,7 +138,7 @@ def odd_tables(movies: Sequence[dict] = tuple(ODD_MOVIES)) -> dict[str, list]:
     posters = {"a.jpg": b"a", "b c+%.jpg": b"new", ".hidden.jpg": b"", "A.JPG": b"", "x/y.jpg": b""}
     stored = {"posters/a.jpg": b"a", "posters/old/a.jpg": b"", "posters/old/deep.jpg": b"d"}
     stored |= {"posters/b c+%.jpg": b"old", "Posters/A.JPG": b"", "posters/": b""}
-    searches = [None, "", ".", "(", "alpha", "ALPHA", "é", "^a|a$", '"', "🌙", " ", "nothing"]
+    texts = [None, "", ".", "(", "alpha", "ALPHA", "é", "^a|a$", '"', "🌙", " ", "nothing"]
     titles = ["Alpha", "Alpha", "Twin", "Omega", "Delta", "NaN", "alpha", "", None, "No id"]
     return {
         "movie_catalog": listed([*movies[::-1], movie(50, "Not landed", "robot love")]),
@@ -150,7 +150,7 @@ def odd_tables(movies: Sequence[dict] = tuple(ODD_MOVIES)) -> dict[str, list]:
         ],
         "poster_files": files(posters),
         "bucket_objects": objects(stored),
-        "search_requests": 2 * [(n, None, START, it, n % 3 or None) for n, it in enumerate(searches)],
+        "search_requests": 2 * [(n, None, START, it, n % 3 or None) for n, it in enumerate(texts)],
         "title_requests": 2 * [(n, n % 3 or None, START, it) for n, it in enumerate(titles)],
         "stop_words": [(word,) for word in STOP_WORDS],
     }

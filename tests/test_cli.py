@@ -6,7 +6,7 @@ from tests.support import rows, sample_dir
 
 
 def test_a_service_from_setup_to_recommendations(spark, tmp_path, capsys):
-    root, topic, catalog, posters = (tmp_path / it for it in ("root", "topic", "all.csv", "posters"))
+    root, topic, catalog, posters = (tmp_path / it for it in ("root", "topic", "all.csv", "jpg"))
     movies = [{**it, "poster_filename": f"{it['id']}.jpg"} for it in SEVEN_MOVIES]
     catalog.write_bytes(csv_body(movies).encode())
     posters.mkdir()

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reelkin.operators.quality import check_batch_files
 from reelkin.operators.records import cast_numeric
 from reelkin.schema import MOVIE_COLUMNS, RAW_MOVIE_SCHEMA
 from reelkin.sources import csv_files
@@ -25,16 +26,18 @@ def parse(spark, bodies):
 
 
 def test_records_equal_those_of_the_standard_library(spark):
-    chance, bodies, expected = random.Random(1), {}, []
-    for path in map(str, range(30)):
+    chance, bodies, expected, ragged = random.Random(1), {}, [], {}
+    for path in map("{}.csv".format, range(30)):
         records = [[garbled(chance) for _ in range(chance.randint(1, 16))] for _ in range(10)]
         text = io.StringIO()
         csv.writer(text).writerows([MOVIE_COLUMNS, *records])
-        bodies[path] = text.getvalue()
+        bodies[path], ragged[path] = text.getvalue(), sum(len(cells) != 13 for cells in records)
         for number, cells in enumerate(records, 1):
             padded = [cell or None for cell in cells] + [None] * 13
-            expected.append((path, number, len(cells), *padded[:13]))
+            expected.append((path, number, *padded[:13]))
     assert rows(parse(spark, bodies)) == in_order(expected)
+    checked = check_batch_files(table(spark, "batch_files", files(bodies)))
+    assert dict(rows(checked, "file_path", "ragged_records")) == ragged
 
 
 def test_empty_lines_are_skipped_but_blank_ones_are_records(spark):
@@ -60,8 +63,8 @@ def test_only_finished_files_with_the_right_header_give_records(spark, caplog):
     }
     batches = table(spark, "batch_files", files(bodies))
     assert rows(csv_files.read_batches(batches), "id") == [("1",), ("2",)]
-    assert csv_files.report_wrong_headers(batches) == 2
-    assert "extra.csv" in caplog.text
+    csv_files.report_wrong_headers(batches)
+    assert "2 file(s) with a wrong header; the first is extra.csv" in caplog.text
 
 
 def test_written_movies_come_back_through_both_readers(spark, tmp_path):

@@ -28,10 +28,10 @@ def unreadable(files_table):
     return files_table.withColumn("body", F.raise_error("unreadable").cast("string"))
 
 
-def test_the_catalog_is_replaced_whole_or_not_at_all(spark, store):
+def test_the_catalog_is_replaced_whole_or_not_at_all(spark, store, caplog):
     catalog.land_catalog(csv_table(spark, [movie(1)]), store)
-    version = catalog.land_catalog(csv_table(spark, [movie(2)] * 2, wrong="id\n3"), store)
-    assert version.notes["files_with_wrong_header"] == 1
+    catalog.land_catalog(csv_table(spark, [movie(2)] * 2, wrong="id\n3"), store)
+    assert "1 file(s) with a wrong header; the first is wrong" in caplog.text
     with pytest.raises(Exception, match="unreadable"):
         catalog.land_catalog(unreadable(csv_table(spark, [movie(4)])), store)
     assert rows(store.table("catalog"), "record_no", "id") == [(1, 2), (2, 2)]
@@ -90,7 +90,8 @@ def test_merging_upserts_survives_a_failure_and_is_repeatable(spark, store):
 
     merged = landed.merge_batches(batches, store)
     expected = [(1, "Kept", "kept"), (2, "Same", "same"), (3, None, "updated")]
-    assert rows(merged.table("movies"), "id", "name", "action") == [*expected, (4, None, "inserted")]
+    expected.append((4, None, "inserted"))
+    assert rows(merged.table("movies"), "id", "name", "action") == expected
     assert rows(merged.table("quarantine"), "id") == [("x",)]
     again = landed.merge_batches(batches, store)
     assert rows(again.table("movies").drop("action")) == rows(merged.table("movies").drop("action"))

@@ -18,7 +18,7 @@ from reelkin.plans.common import landed_model, store_with
 from reelkin.schema import CONTENT_COLUMNS, MOVIE_COLUMNS, TABLE_SCHEMAS
 from reelkin.sources.model_store import load_model, save_model
 from reelkin.sources.store import Draft, Store
-from reelkin.sources.tables import read_table
+from reelkin.sources.tables import read_table, stream_table
 from reelkin.streaming import catalog, landing, monitoring, serving, training
 from tests.inputs import (
     HEADER,
@@ -102,6 +102,14 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
+def test_a_table_that_is_a_folder_of_files_streams_whole(spark, store, data_dir, tmp_path):
+    messages = read_table(spark, data_dir, "topic_messages")
+    messages.repartition(3).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    stream = stream_table(spark, str(tmp_path), "topic_messages")
+    monitoring.late_messages(stream, store, None).awaitTermination()
+    assert_matches_sql(store.table("late").toArrow(), streams_sql.STREAM_LATE_MESSAGES, data_dir)
+
+
 def test_every_message_is_landed_or_quarantined_once(spark, feed, store, data_dir, tmp_path):
     feed.run_with_crashes(lambda it: landing.land_stream(it, store, None), in_order())
     good = good_messages(read_table(spark, data_dir, "topic_messages"))
@@ -138,8 +146,8 @@ def test_the_clock_for_late_messages_survives_restarts(feed, store, data_dir):
 
 
 def test_the_highest_offset_wins_an_upsert_in_any_order(spark, feed, store, data_dir):
-    movies = read_table(spark, data_dir, "movie_catalog")
-    feed.run_with_crashes(lambda it: catalog.upsert_catalog(it, movies, store, None), out_of_order())
+    seed = read_table(spark, data_dir, "movie_catalog")
+    feed.run_with_crashes(lambda it: catalog.upsert_catalog(it, seed, store, None), out_of_order())
     current = catalog.read_upserted_catalog(store).toArrow()
     assert_matches_sql(current, streams_sql.STREAM_UPSERT_CATALOG, data_dir)
     assert store.table("quarantine").count() == 11
