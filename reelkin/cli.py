@@ -13,11 +13,13 @@ from reelkin.jobs.deployment import Deployment, Inputs, setup_and_train
 from reelkin.jobs.training import landed_records, train_and_publish
 from reelkin.model import NEIGHBORS
 from reelkin.operators.browse import browse, paginate
+from reelkin.operators.csv_records import parse_records, reporting_wrong_headers
 from reelkin.operators.recommend import recommend
 from reelkin.operators.titles import list_titles
 from reelkin.plans.directory import all_queries
 from reelkin.session import cluster_session, local_session
-from reelkin.sources.csv_files import read_catalog, read_csv_folder
+from reelkin.sources.assets import list_assets
+from reelkin.sources.csv_files import read_csv_folder
 from reelkin.sources.model_store import load_model
 from reelkin.sources.store import NothingPublished
 from reelkin.sources.topics import open_topic, read_messages
@@ -62,7 +64,8 @@ def _setup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send every row of the catalog's CSV export to the topic."""
-    publish_messages(read_catalog(spark, args.catalog), open_topic(args.topic))
+    with reporting_wrong_headers(read_csv_folder(spark, args.catalog, required=True)) as files:
+        publish_messages(parse_records(files), open_topic(args.topic))
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,7 +104,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _browse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a page of the movies whose title matches a regular expression."""
     stores = Deployment(spark, args.root)
-    cards = browse(stores.catalog(), stores.listing(), args.search, args.page)
+    cards = browse(stores.catalog(), _listing(stores, args), args.search, args.page)
     details = ("rating_text", "minute_text", "genre_text", "date_text")
     return cards.select("position", "total_hits", "name", *details, "poster_url")
 
@@ -117,7 +120,7 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the movies most like a title."""
     stores = Deployment(spark, args.root)
     model = load_model(stores.model_store, args.version)
-    return recommend(model, stores.catalog(), stores.listing(), args.title, args.count)
+    return recommend(model, stores.catalog(), _listing(stores, args), args.title, args.count)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -129,6 +132,10 @@ def _messages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_messages(spark, args.topic, **dict(args.source_option))
 
 
+def _listing(stores: Deployment, args: argparse.Namespace) -> DataFrame:
+    return list_assets(stores.spark, args.bucket) if args.bucket else stores.listing()
+
+
 def _batches(stores: Deployment, args: argparse.Namespace) -> str:
     return args.batches or stores.batch_store.root
 
@@ -149,6 +156,7 @@ _ARGUMENTS = {
         "help": "option of Spark's stream source, such as maxOffsetsPerTrigger",
     },
     "--batches": {"help": "folder of batch files (default: those landed under the root)"},
+    "--bucket": {"help": "folder whose posters/ are available (default: those stored by setup)"},
     "--search": {"default": "", "help": "found anywhere in a title, ignoring case"},
     "--page": {"type": int, "default": 1},
     "--count": {"type": int, "default": NEIGHBORS, "help": "how many movies to recommend"},
@@ -190,8 +198,8 @@ def _parser() -> argparse.ArgumentParser:
     add("panel", _panel, "root")
     add("train", _train, "root", *training)
     add("refresh", _refresh, "root", "--batches", "--approximate", interval=RETRAIN_INTERVAL)
-    add("browse", _browse, "root", "--search", "--page")
+    add("browse", _browse, "root", "--search", "--page", "--bucket")
     add("titles", _titles, "root", "--page", "--version")
-    add("recommend", _recommend, "root", "title", "--count", "--version")
+    add("recommend", _recommend, "root", "title", "--count", "--version", "--bucket")
     add("query", _query, "name", "data_dir")
     return parser

@@ -5,9 +5,9 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from reelkin.operators.csv_records import parse_records, reporting_wrong_headers
 from reelkin.operators.messages import encode_messages
 from reelkin.operators.records import cast_numeric
-from reelkin.sources.csv_files import parse_records, reporting_wrong_headers
 from reelkin.sources.store import Store, Version
 from reelkin.sources.topics import Topic
 

@@ -12,10 +12,11 @@ from reelkin.functions.vectors import term_count
 from reelkin.jobs.catalog import land_catalog
 from reelkin.jobs.posters import ingest_assets, stored_posters
 from reelkin.jobs.training import landed_records, train_and_publish
+from reelkin.operators.csv_records import file_order
 from reelkin.operators.records import union_batches
 from reelkin.session import side_by_side
 from reelkin.sources.assets import read_assets
-from reelkin.sources.csv_files import file_order, read_csv_folder
+from reelkin.sources.csv_files import read_csv_folder
 from reelkin.sources.store import Store
 from reelkin.sources.tables import read_stop_words, read_table
 
@@ -51,6 +52,7 @@ class Deployment:
     """The stores that make up one service, under one root."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.catalog_store = Store(spark, f"{root}/catalog")
         self.poster_store = Store(spark, f"{root}/posters")
         self.batch_store = Store(spark, f"{root}/batches")
@@ -68,7 +70,7 @@ class Deployment:
 
     def inventory(self) -> DataFrame:
         """Return the ``row_count`` of each stored ``artifact``; those of a missing model are 0."""
-        spark, one, model = self.model_store.spark, F.lit(1), self.model_store.latest()
+        nothing, one, model = self.spark.range(0), F.lit(1), self.model_store.latest()
         counted = {
             "catalog": (self.catalog_store.table("catalog"), one),
             "posters": (stored_posters(self.poster_store.version()), one),
@@ -79,7 +81,7 @@ class Deployment:
             ("counts", "features", term_count(F.col("vector"))),
             ("neighbors", "neighbors", one),
         ):
-            counted[artifact] = (model.table(table), size) if model else (spark.range(0), one)
+            counted[artifact] = (model.table(table), size) if model else (nothing, one)
         counts = (
             rows.select(F.lit(name).alias("artifact"), F.zeroifnull(F.sum(size)).alias("row_count"))
             for name, (rows, size) in counted.items()

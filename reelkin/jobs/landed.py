@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.changes import upsert_movies
+from reelkin.operators.csv_records import file_order, has_wrong_header, is_csv_file, read_batches
 from reelkin.operators.quality import check_batch_files
 from reelkin.operators.records import (
     TRAINING_COLUMNS,
@@ -12,7 +13,6 @@ from reelkin.operators.records import (
     with_unreadable_id,
 )
 from reelkin.schema import ATTRIBUTE_COLUMNS
-from reelkin.sources.csv_files import file_order, has_wrong_header, is_csv_file, read_batches
 from reelkin.sources.store import Store, Version
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from reelkin.operators.joins import narrow_to
 from reelkin.operators.posters import poster_uploads, upsert_listing
-from reelkin.schema import LISTING_SCHEMA
 from reelkin.session import materialize
 from reelkin.sources.store import Store, Version
 
@@ -30,7 +29,7 @@ def ingest_assets(
         bodies = narrow_to(uploads, unstored, "object_name").join(unstored, "object_name", "semi")
         draft.append("contents", bodies)
     else:
-        listing = first_listing or store.spark.createDataFrame([], LISTING_SCHEMA)
+        listing = uploads.limit(0) if first_listing is None else first_listing
         draft.replace("contents", uploads)
         described = draft.table("contents")
     draft.replace("listing", upsert_listing(listing, described))

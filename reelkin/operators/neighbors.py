@@ -23,7 +23,7 @@ from reelkin.operators.kernels import best_per_query
 from reelkin.operators.tiles import Tiling, tile_between, tile_within
 
 # Filing a vector in the index costs about as much as the index saves of this many scores.
-SCORES_PER_VECTOR = 200_000
+SCORES_PER_VECTOR = 500_000
 # A query learns its floor from one of this many groups of candidates.
 FLOOR_GROUPS = 16
 

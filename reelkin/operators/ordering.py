@@ -36,6 +36,11 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def running_min(value: Column) -> Running:
+    """Keep the least value; that of no rows is null."""
+    return Running(value, F.min, F.least)
+
+
 def slice_in_order(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFrame:
     """Add the ``SLICE`` column that :func:`with_preceding` needs."""
     # Range boundaries are sampled anew on every evaluation, so they have to be pinned.

@@ -10,12 +10,12 @@ from reelkin.jobs.landed import (
     validate_batches,
 )
 from reelkin.operators.changes import revision_history
+from reelkin.operators.csv_records import is_csv_file, read_batches, report_wrong_headers
 from reelkin.operators.messages import audit_fields
 from reelkin.operators.ordering import latest_rows
 from reelkin.operators.records import cast_numeric, count_rows, project, union_batches
 from reelkin.operators.sketches import distinct_movies_per_day
 from reelkin.plans.common import new_store
-from reelkin.sources.csv_files import is_csv_file, read_batches, report_wrong_headers
 from reelkin.sources.tables import read_table
 
 

@@ -24,7 +24,6 @@ RAW_MOVIE_SCHEMA = ", ".join(f"`{column}` string" for column in MOVIE_COLUMNS)
 TEXT_FILE_SCHEMA = "file_path string, modified_at timestamp, body string"
 BINARY_FILE_SCHEMA = "file_path string, modified_at timestamp, body binary"
 MESSAGE_SCHEMA = "seq long, sent_at timestamp, payload binary"
-LISTING_SCHEMA = "object_name string, size_bytes long, etag string"
 REQUEST_SCHEMA = "request_id long, session_id long, requested_at timestamp"
 
 TABLE_SCHEMAS = {
@@ -34,7 +33,7 @@ TABLE_SCHEMAS = {
     "batch_files": TEXT_FILE_SCHEMA,
     "topic_messages": MESSAGE_SCHEMA,
     "poster_files": BINARY_FILE_SCHEMA,
-    "bucket_objects": f"{LISTING_SCHEMA}, modified_at timestamp",
+    "bucket_objects": "object_name string, size_bytes long, etag string, modified_at timestamp",
     "search_requests": f"{REQUEST_SCHEMA}, search_text string, page_no int",
     "title_requests": f"{REQUEST_SCHEMA}, title string",
     "stop_words": "word string",

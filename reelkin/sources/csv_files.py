@@ -1,40 +1,28 @@
-"""Movie records in CSV files.
+"""Reading and writing folders of CSV files."""
 
-Most functions take a table of files, ``(file_path, modified_at, body)``, so that one file with a
-wrong header can be set aside without failing or corrupting the rest.
-"""
-
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkin.functions.clock import BATCH_PREFIX
-from reelkin.functions.csv_text import (
-    body_status,
-    cell_value,
-    has_header,
-    split_cells,
-    split_records,
-)
 from reelkin.functions.numbers import decimal_text
+from reelkin.operators.csv_records import CSV_SUFFIX, cut_into_pieces
+from reelkin.operators.records import has_rows
 from reelkin.schema import DECIMAL_COLUMNS, MOVIE_COLUMNS, RAW_MOVIE_SCHEMA, TEXT_FILE_SCHEMA
 from reelkin.sources.filesystem import Folder
 from reelkin.sources.store import Draft, Store
 
-CSV_SUFFIX = ".csv"
 RECORDS_PER_FILE = 50_000
+# A larger file is read by many tasks, and handed on in pieces.
+WHOLE_FILE_BYTES = 64 << 20
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_CSV_FILES = f"*{CSV_SUFFIX}"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _BATCHES = "batches"
 
-log = logging.getLogger(__name__)
-
 
 def read_catalog(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Read catalog CSV files of any size, as text or with inferred types.
+    """Read catalog files with Spark's CSV source, one task each, as text or with inferred types.
 
     ``row_no`` ascends within each file. A missing path gives no rows; a wrong header is an error.
     """
@@ -53,11 +41,20 @@ def read_csv_folder(spark: SparkSession, path: str, required: bool = False) -> D
     store = Store(spark, path)
     if not (required or store.folder.exists()):
         return spark.createDataFrame([], TEXT_FILE_SCHEMA)
-    reader = spark.read.option("pathGlobFilter", f"*{CSV_SUFFIX}")
-    files, landed = _as_files(reader.text(store.root, wholetext=True)), store.latest()
+
+    def read(location: str, **options) -> DataFrame:
+        return spark.read.text(location, pathGlobFilter=_CSV_FILES, **options)
+
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    files = _as_files(read(store.root, wholetext=True).where(~is_large))
+    lines = read(store.root, lineSep="\n").where(is_large)
+    if has_rows(lines):
+        files = files.union(cut_into_pieces(_as_lines(lines)))
+
+    landed = store.latest()
     if landed is None or _BATCHES not in landed.notes:
         return files
-    batches = _as_files(reader.text(f"{store.root}/v*/{BATCH_PREFIX}*", wholetext=True))
+    batches = _as_files(read(f"{store.root}/v*/{BATCH_PREFIX}*", wholetext=True))
     version_folder = F.element_at(F.split("file_path", "/"), -3)
     return files.union(batches.where(landed.builds_on(version_folder)))
 
@@ -65,64 +62,10 @@ def read_csv_folder(spark: SparkSession, path: str, required: bool = False) -> D
 def stream_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """Follow the CSV files at any depth of a folder, which is made if need be, as a stream."""
     Folder(spark, path).create()
-    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
+    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=_CSV_FILES)
     return _as_files(reader.text(path, wholetext=True))
 
 
-def is_csv_file() -> Column:
-    """Tell finished CSV files from leftovers such as ``.csv.tmp``."""
-    return F.col("file_path").endswith(CSV_SUFFIX)
-
-
-def parse_records(files: DataFrame) -> DataFrame:
-    """Return ``file_path``, ``record_no`` and the movie columns as text.
-
-    Only files headed by the movie columns give records. Short records are padded with nulls and
-    extra cells are dropped.
-    """
-    body = F.col("body")
-    records = (
-        files.where(has_header(body, MOVIE_COLUMNS))
-        .select("file_path", F.posexplode(split_records(body)).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        # Filters are not pushed through a generator, so each record is split only once.
-        .withColumn("cells", F.explode(F.array(split_cells(F.col("record")))))
-    )
-    return records.select(
-        "file_path",
-        F.col("record_no").cast("long"),
-        *(cell_value(F.get("cells", at)).alias(name) for at, name in enumerate(MOVIE_COLUMNS)),
-    )
-
-
-def read_batches(files: DataFrame) -> DataFrame:
-    """Return the records of the finished batch files among ``files``, repeats included."""
-    return parse_records(files.where(is_csv_file()))
-
-
-def file_order() -> Column:
-    """Order parsed records by file and then by their place in it."""
-    return F.struct("file_path", "record_no")
-
-
-def has_wrong_header() -> Column:
-    """Tell whether a file has a header other than the movie columns."""
-    return body_status(F.col("body"), MOVIE_COLUMNS) == "bad_header"
-
-
-def report_wrong_headers(files: DataFrame) -> None:
-    """Log how many files are skipped for their header. This takes a scan of its own."""
-    _log_wrong_headers(*files.agg(*_wrong_header_totals()).first())
-
-
-@contextmanager
-def reporting_wrong_headers(files: DataFrame) -> Iterator[DataFrame]:
-    """Do as :func:`report_wrong_headers` during the one scan that the ``with`` block must make."""
-    observation = Observation()
-    yield files.observe(observation, *_wrong_header_totals())
-    _log_wrong_headers(**observation.get)
-
-
 def write_movies(movies: DataFrame, path: str) -> None:
     """Write typed movies to a new folder, as headered CSV files of bounded size."""
     printed = movies.withColumns({name: decimal_text(F.col(name)) for name in DECIMAL_COLUMNS})
@@ -142,19 +85,21 @@ def write_batch(movies: DataFrame, draft: Draft, label: str) -> None:
     draft.notes[_BATCHES] = draft.notes.get(_BATCHES, 0) + 1
 
 
-def _wrong_header_totals() -> list[Column]:
-    path = F.when(has_wrong_header(), F.col("file_path"))
-    return [F.count(path).alias("count"), F.min(path).alias("first")]
+def _file_columns() -> list[Column]:
+    return [
+        F.col("_metadata.file_path").alias("file_path", metadata={}),
+        F.col("_metadata.file_modification_time").alias("modified_at", metadata={}),
+    ]
 
 
-def _log_wrong_headers(count: int, first: str | None) -> None:
-    if count:
-        log.warning("Skipping %d file(s) with a wrong header; the first is %s", count, first)
+def _as_files(texts: DataFrame) -> DataFrame:
+    return texts.select(*_file_columns(), F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("body"))
 
 
-def _as_files(texts: DataFrame) -> DataFrame:
+def _as_lines(texts: DataFrame) -> DataFrame:
     return texts.select(
-        F.col("_metadata.file_path").alias("file_path", metadata={}),
-        F.col("_metadata.file_modification_time").alias("modified_at", metadata={}),
-        F.col("value").alias("body"),
+        *_file_columns(),
+        F.col("_metadata.file_block_start").alias("split", metadata={}),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
     )

@@ -23,10 +23,10 @@ class Folder:
         """Make the folder unless it exists."""
         self._system.mkdirs(self._path)
 
-    def names(self, pattern: str) -> list[str]:
-        """List the entries directly inside the folder that match a glob."""
-        matches = self._system.globStatus(self._child(pattern))
-        return [status.getPath().getName() for status in matches or ()]
+    def last_name(self, pattern: str) -> str | None:
+        """Of the entries directly inside the folder that match a glob, name the last."""
+        in_name_order = self._system.globStatus(self._child(pattern))
+        return in_name_order[-1].getPath().getName() if in_name_order else None
 
     def claim(self, name: str) -> bool:
         """Create an empty file and tell whether this call was the one that did."""

@@ -97,8 +97,8 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.root = self.folder.uri
-        begun = self.folder.names("v" + "[0-9]" * _DIGITS)
-        self._last_seen = max((int(name[1:]) for name in begun), default=0)
+        newest = self.folder.last_name("v" + "[0-9]" * _DIGITS)
+        self._last_seen = int(newest[1:]) if newest else 0
 
     def latest(self) -> Version | None:
         """Return the newest complete version, if there is one."""

@@ -5,17 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.functions.clock import batch_label
+from reelkin.operators.csv_records import read_batches
 from reelkin.operators.messages import decode_messages, good_messages
 from reelkin.operators.records import cast_numeric
 from reelkin.session import cached
-from reelkin.sources.csv_files import read_batches, read_csv_folder, write_batch
+from reelkin.sources.csv_files import read_csv_folder, write_batch
 from reelkin.sources.store import Draft, Store
-from reelkin.streaming.deliveries import (
-    FLUSH_INTERVAL,
-    append_rows,
-    commit_deliveries,
-    drop_copies,
-)
+from reelkin.streaming.deliveries import FLUSH_INTERVAL, append_rows, commit_deliveries, drop_copies
 
 
 def land_stream(

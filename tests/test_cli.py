@@ -6,10 +6,11 @@ from tests.support import rows, sample_dir
 
 
 def test_a_service_from_setup_to_recommendations(spark, tmp_path, capsys):
-    root, topic, catalog, posters = (tmp_path / it for it in ("root", "topic", "all.csv", "jpg"))
+    root, topic = tmp_path / "root", tmp_path / "topic"
+    catalog, posters = tmp_path / "catalog.csv", tmp_path / "bucket" / "posters"
     movies = [{**it, "poster_filename": f"{it['id']}.jpg"} for it in SEVEN_MOVIES]
     catalog.write_bytes(csv_body(movies).encode())
-    posters.mkdir()
+    posters.mkdir(parents=True)
     (posters / "7.jpg").write_bytes(b"picture")
 
     def run(*arguments) -> list[list[str]]:
@@ -37,8 +38,10 @@ def test_a_service_from_setup_to_recommendations(spark, tmp_path, capsys):
     assert [row[5] for row in cards[:2]] == ["/movies/posters/7.jpg", "placeholder"]
 
     run("train", root, "--keep-replays")
-    cards = run("recommend", root, "Alpha", "--count", 3)
+    (posters / "1.jpg").write_bytes(b"not uploaded yet")
+    cards = run("recommend", root, "Alpha", "--count", 3, "--bucket", posters.parent)
     assert [row[3] for row in cards] == ["Twin", "Alpha", "Twin"]
+    assert cards[1][5] == "/movies/posters/1.jpg"
 
 
 def test_a_query_is_written_whole(spark, tmp_path):

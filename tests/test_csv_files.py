@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reelkin.operators import csv_records
 from reelkin.operators.quality import check_batch_files
 from reelkin.operators.records import cast_numeric
 from reelkin.schema import MOVIE_COLUMNS, RAW_MOVIE_SCHEMA
@@ -22,7 +23,7 @@ def garbled(chance: random.Random) -> str:
 
 
 def parse(spark, bodies):
-    return csv_files.parse_records(table(spark, "batch_files", files(bodies)))
+    return csv_records.parse_records(table(spark, "batch_files", files(bodies)))
 
 
 def test_records_equal_those_of_the_standard_library(spark):
@@ -62,8 +63,8 @@ def test_only_finished_files_with_the_right_header_give_records(spark, caplog):
         "empty.csv": "",
     }
     batches = table(spark, "batch_files", files(bodies))
-    assert rows(csv_files.read_batches(batches), "id") == [("1",), ("2",)]
-    csv_files.report_wrong_headers(batches)
+    assert rows(csv_records.read_batches(batches), "id") == [("1",), ("2",)]
+    csv_records.report_wrong_headers(batches)
     assert "2 file(s) with a wrong header; the first is extra.csv" in caplog.text
 
 
@@ -73,11 +74,37 @@ def test_written_movies_come_back_through_both_readers(spark, tmp_path):
     movies += [movie(None), movie(2**63 - 1, minute="123456789012", rating="0.00001")]
     typed = cast_numeric(frame(spark, movies, RAW_MOVIE_SCHEMA))
     csv_files.write_movies(typed, path)
-    as_batches = csv_files.read_batches(csv_files.read_csv_folder(spark, path))
+    as_batches = csv_records.read_batches(csv_files.read_csv_folder(spark, path))
     assert rows(cast_numeric(as_batches), *MOVIE_COLUMNS) == rows(typed)
     assert rows(cast_numeric(csv_files.read_catalog(spark, path)), *MOVIE_COLUMNS) == rows(typed)
 
 
+@pytest.mark.parametrize("whole_file_bytes", [csv_files.WHOLE_FILE_BYTES, 1000])
+def test_files_give_the_same_records_whole_or_in_pieces(
+    spark, tmp_path, configure, monkeypatch, whole_file_bytes
+):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes)
+    monkeypatch.setattr(csv_records, "LINES_PER_PIECE", 7)
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    chance = random.Random(3)
+    movies = [movie(n, garbled(chance) or None, garbled(chance) or None) for n in range(400)]
+    movies[50]["description"] = f'{HEADER}\n"spans several splits"\r\n' * 20
+    bodies = {
+        "a.csv": "\ufeff" + csv_body(movies[:200]),
+        "b.csv": csv_body(movies[200:201]),
+        "c.csv": "\r\n" * 20 + csv_body(movies[201:]).removesuffix("\r\n"),
+        "d.csv": csv_body(movies, MOVIE_COLUMNS[::-1]),
+    }
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body.encode())
+
+    found = csv_files.read_csv_folder(spark, str(tmp_path))
+    records = [record[2:] for record in rows(csv_records.read_batches(found))]
+    assert records == [tuple(cells.values()) for cells in movies]
+    assert found.where(csv_records.has_wrong_header()).count() == 1
+    assert (found.count() > 50) == (whole_file_bytes == 1000)
+
+
 def test_the_catalog_keeps_its_file_order_and_can_infer_types(spark, tmp_path):
     path = tmp_path / "catalog.csv"
     path.write_bytes(csv_body([movie(n, f"M{n}", rating=n / 2) for n in (3, 1, 2)]).encode())
@@ -95,7 +122,7 @@ def test_a_catalog_with_a_wrong_header_is_an_error(spark, tmp_path):
 
 def test_missing_and_empty_folders_give_no_rows(spark, tmp_path):
     for path in (tmp_path, tmp_path / "missing"):
-        assert csv_files.read_batches(csv_files.read_csv_folder(spark, str(path))).isEmpty()
+        assert csv_records.read_batches(csv_files.read_csv_folder(spark, str(path))).isEmpty()
     assert csv_files.read_catalog(spark, str(tmp_path / "missing")).isEmpty()
 
 
@@ -106,5 +133,5 @@ def test_only_committed_landings_are_read(spark, store):
         csv_files.write_batch(blank.withColumn("id", F.lit(number)), draft, f"batch_{number}")
         if number in (2, 4):
             draft.commit()
-    records = csv_files.read_batches(csv_files.read_csv_folder(spark, store.root))
+    records = csv_records.read_batches(csv_files.read_csv_folder(spark, store.root))
     assert rows(records, "id") == [("2",), ("4",)]

@@ -1,6 +1,8 @@
 """Versioned tables, stored models and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +40,12 @@ def test_readers_find_versions_published_before_and_after_they_opened(spark, sto
     assert reader.version().number == 2
 
 
+def test_numbering_goes_on_when_old_versions_have_been_expired(spark, tmp_path):
+    for name in ("v0000000009", "v0000000120", "v0000000030", "various"):
+        (tmp_path / name).mkdir()
+    assert Store(spark, str(tmp_path)).begin().number == 121
+
+
 def test_a_draft_leaves_its_base_alone(spark, store):
     base = store.publish({"a": numbers(spark, 1)}, count=1)
     draft = store.begin(base)
@@ -81,9 +89,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert work_folder(spark, "test").startswith(shared_folder(spark))
     checkpoints = Folder(spark, spark.sparkContext.getCheckpointDir())
     assert checkpoints.uri.startswith(Folder(spark, shared_folder(spark)).uri)
-    before = set(checkpoints.names("*"))
+    path = Path(urlparse(checkpoints.uri).path)
+    before = set(path.iterdir())
     kept = materialize(numbers(spark, 1))
-    assert set(checkpoints.names("*")) - before and rows(kept) == [(1,)]
+    assert set(path.iterdir()) - before and rows(kept) == [(1,)]
 
 
 def test_a_cluster_has_to_name_its_shared_folder():
