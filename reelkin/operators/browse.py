@@ -106,20 +106,12 @@ def browse_requests(
         .withColumn("page", page_of(F.col("position"), size))
         .join(asked.select(*page).distinct(), page, "semi")
     )
+    texts = ("rating_text", "minute_text", "genre_text", "date_text")
     details = format_details(catalog.withColumn("title", F.col("name")))
-    cards = flag_posters(shown.join(details, "row_no"), distinct_assets(listing))
+    details = details.select("row_no", F.col("title").alias("name"), "poster_filename", *texts)
+    cards = flag_posters(materialize(shown.join(details, "row_no")), distinct_assets(listing))
     return lookup(asked, cards, page, "inner").select(
-        "request_id",
-        "position",
-        "page",
-        "total_hits",
-        "row_no",
-        F.col("title").alias("name"),
-        "poster_url",
-        "rating_text",
-        "minute_text",
-        "genre_text",
-        "date_text",
+        "request_id", "position", "page", "total_hits", "row_no", "name", "poster_url", *texts
     )
 
 
@@ -127,8 +119,8 @@ def browse(
     catalog: DataFrame, listing: DataFrame, query: str = "", page: int = 1, size: int = PAGE_SIZE
 ) -> DataFrame:
     """Return one page of one search, with every movie's poster link and detail card."""
-    shown = format_details(paginate(search_titles(catalog, query), page, size))
-    return flag_posters(shown, distinct_assets(listing)).orderBy("position")
+    shown = materialize(paginate(search_titles(catalog, query), page, size))
+    return flag_posters(format_details(shown), distinct_assets(listing)).orderBy("position")
 
 
 def _summarize(requests: DataFrame, hits: DataFrame, size: int) -> DataFrame:

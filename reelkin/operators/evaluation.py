@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.text import genre_labels
 from reelkin.model import Model
+from reelkin.operators.joins import lookup
+from reelkin.session import materialize
 
 
 def vocabulary_drift(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -61,7 +63,8 @@ def exposure(model: Model) -> DataFrame:
 def genre_agreement(model: Model) -> DataFrame:
     """Measure per genre ``label`` how often neighbors share it. The model must carry ``genre``."""
     labelled = model.features.select("id", genre_labels(F.col("genre")).alias("labels"))
-    theirs = model.neighbors.join(labelled.toDF("neighbor_id", "their_labels"), "neighbor_id")
+    their_labels = labelled.toDF("neighbor_id", "their_labels")
+    theirs = lookup(materialize(model.neighbors), their_labels, "neighbor_id")
     pairs = labelled.join(theirs, "id", "left").withColumn("label", F.explode("labels"))
     agreeing = F.count_if(F.array_contains("their_labels", F.col("label")))
     return pairs.groupBy("label").agg(

@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -1,22 +1,53 @@
-"""Joins that hold up when one key has a large share of the rows, or one side is far the larger."""
+"""Joins that hold up when one key has a large share of the rows, or one side is far the larger.
 
-from pyspark.sql import DataFrame
+Adaptive execution looks for skew in compressed bytes. Copies of one key compress so well that it
+can miss them, and it cannot see how many rows a key will fan out to. These joins count their keys
+first and salt the hot ones. What they count is read twice, so it should be stored or materialized.
+"""
+
+import math
+from collections.abc import Sequence
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.session import materialize
+from reelkin.session import materialize, task_count
 
+# A key is hot if it gives a join more rows than this.
+HOT_ROWS = 10_000
+# Any key that is not among this many of the hottest has less than a thousandth of the rows.
+SALTED_KEYS = 1000
 # For rows of a few numbers each, which makes some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+_SALTS = ("_left_salt", "_right_salt")
+
+# By the digest of each hot key, into how many parts its left and its right rows are dealt.
+_Parts = dict[int, tuple[int, int]]
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
+    """Join ``rows``, whose keys are counted, to a ``table`` that has few rows per key."""
+    keys = [on] if isinstance(on, str) else on
+    digest = _digest(rows, keys)
+    parts = _hot_keys(rows.select(digest, F.lit(True)))
+    if not parts:
+        return rows.join(table, keys, how)
+    rows, table = _salted(rows, table, digest, parts)
+    return rows.join(table, [*keys, *_SALTS], how).drop(*_SALTS)
 
-    Adaptive execution splits the partition of a hot key over many tasks, but only if both sides
-    come straight from a shuffle. A table that was just aggregated by the key does not, so it is
-    rebalanced first. If it turns out to be small, Spark broadcasts it instead.
-    """
-    return rows.join(table.hint("rebalance"), on, how)
+
+def fan_out(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Make an inner join in which a key may have many rows on either side. Both are counted."""
+    digest = _digest(left, [on])
+    parts = _hot_keys(left.select(digest, F.lit(True)).union(right.select(digest, F.lit(False))))
+    if not parts:
+        return left.join(right, on)
+    # A fixed number of partitions is not merged again for the small size of the input.
+    tasks, keys = task_count(left.sparkSession), [on, *_SALTS]
+    left, right = (side.repartition(tasks, *keys) for side in _salted(left, right, digest, parts))
+    return left.join(right, keys).drop(*_SALTS)
 
 
 def counted_lookup(rows: DataFrame, table: DataFrame, count: int, on: str, how: str) -> DataFrame:
@@ -31,7 +62,49 @@ def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
     Keys are compared by hash, which bounds their size. Every row whose key is in ``rows`` stays.
     """
-    digest = F.xxhash64(F.col(key).cast(table.schema[key].dataType))
+    digest = _digest(table, [key])
     wanted = materialize(rows.select(digest.alias("_digest")).distinct())
     hashed = table.withColumn("_digest", digest)
     return counted_lookup(hashed, wanted, wanted.count(), "_digest", "semi").drop("_digest")
+
+
+def _digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Hash keys as the types that they have in ``rows``, so that both sides of a join agree."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+
+
+def _hot_keys(digests: DataFrame) -> _Parts:
+    """Share out a few parts per task among the hottest keys, by the rows that each will give."""
+    is_left = F.col("is_left")
+    sides = [F.greatest(F.count_if(side), F.lit(1)).cast("double") for side in (is_left, ~is_left)]
+    counts = digests.toDF("digest", "is_left").groupBy("digest")
+    counts = counts.agg((sides[0] * sides[1]).alias("rows"), (sides[0] / sides[1]).alias("ratio"))
+    hot = counts.where(F.col("rows") > HOT_ROWS).orderBy(F.desc("rows")).take(SALTED_KEYS)
+
+    all_parts = 4 * task_count(digests.sparkSession)
+    rows_per_part = max(math.ceil(HOT_ROWS / 4), sum(key.rows for key in hot) / all_parts)
+    parts = {}
+    for key in hot:
+        count = math.ceil(key.rows / rows_per_part)
+        # Parts that are equally large on both sides copy the fewest rows.
+        left = min(count, math.ceil(math.sqrt(count * key.ratio)))
+        parts[key.digest] = (left, math.ceil(count / left))
+    return parts
+
+
+def _salted(
+    left: DataFrame, right: DataFrame, digest: Column, parts: _Parts
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each side's rows into its own parts, and copy them to every part of the other side."""
+
+    def part_count(side: int) -> Column:
+        counts = chain.from_iterable((key, split[side]) for key, split in parts.items())
+        by_digest = F.create_map(*map(F.lit, counts))
+        return F.when(digest.isin(list(parts)), by_digest[digest]).otherwise(1)
+
+    def salt(rows: DataFrame, own: int, other: int) -> DataFrame:
+        dealt = F.pmod(F.hash(*rows.columns), part_count(own))
+        copied = F.explode(F.sequence(F.lit(0), part_count(other) - 1))
+        return rows.withColumn(_SALTS[own], dealt).withColumn(_SALTS[other], copied)
+
+    return salt(left, 0, 1), salt(right, 1, 0)

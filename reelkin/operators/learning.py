@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import content_words, empty_as_null, main_genre
-from reelkin.operators.features import fit_vocabulary, with_ml_counts, with_tags
+from reelkin.operators.features import (
+    choose_terms,
+    count_tags,
+    fit_vocabulary,
+    with_ml_counts,
+    with_tags,
+)
 from reelkin.operators.records import has_rows, union_batches
 from reelkin.session import materialize, side_by_side
 
@@ -25,6 +31,10 @@ FOLDS = 4
 MAX_RATING = 5.0
 # The classifier tells this many of the commonest genres apart, which fixes its size.
 GENRE_CLASSES = 200
+# A word that is in more than this share of the descriptions, and in more than this many, belongs to
+# no topic in particular and would head them all.
+TOPIC_WORD_SHARE = 0.05
+TOPIC_WORD_MOVIES = 50
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +43,7 @@ def predict_genre(movies: DataFrame, stop_words: Sequence[str], folds: int = FOL
     """Return each movie's main genre as ``label``, and one ``predicted`` from its description."""
     words = content_words(F.col("description"), stop_words).alias("tags")
     label = main_genre(F.col("genre")).alias("label")
-    examples, _ = _count_terms(movies.select("id", label, words))
+    examples = _count_terms(movies.select("id", label, words))
 
     def fit_and_predict(known: DataFrame, unseen: DataFrame) -> DataFrame:
         commonest = known.groupBy("label").count().orderBy(F.desc("count"), "label")
@@ -60,7 +70,7 @@ def genre_accuracy(predictions: DataFrame) -> tuple[float | None, float | None]:
 
 def predict_rating(movies: DataFrame, stop_words: Sequence[str], folds: int = FOLDS) -> DataFrame:
     """Return each movie's ``rating`` and one ``predicted`` from its tags by ridge regression."""
-    counted, _ = _count_terms(with_tags(movies, stop_words).withColumnRenamed("rating", "label"))
+    counted = _count_terms(with_tags(movies, stop_words).withColumnRenamed("rating", "label"))
     examples = Normalizer(inputCol="counts", outputCol="features").transform(counted)
 
     def fit_and_predict(known: DataFrame, unseen: DataFrame) -> DataFrame:
@@ -91,7 +101,7 @@ def rating_error(predictions: DataFrame) -> tuple[float | None, float | None]:
 
 def cluster_movies(movies: DataFrame, stop_words: Sequence[str], count: int = 20) -> DataFrame:
     """Give each ``id`` its ``cluster_id`` and ``cluster_size``, both null for a zero vector."""
-    counted, _ = _count_terms(with_tags(movies, stop_words).select("id", "tags"))
+    counted = _count_terms(with_tags(movies, stop_words).select("id", "tags"))
     has_terms = F.size(F.unwrap_udt("counts")["indices"]) > 0
     unit = Normalizer(inputCol="counts", outputCol="features").transform(counted.where(has_terms))
     placed = counted.where(~has_terms).select("id", F.lit(None).cast("int").alias("cluster_id"))
@@ -116,16 +126,20 @@ def description_topics(
     """
     words = content_words(F.col("description"), stop_words).alias("tags")
     no_theme = empty_as_null(F.col("theme")).isNull().alias("no_theme")
-    documents, terms = _count_terms(movies.select("id", no_theme, words))
+    worded = materialize(movies.select("id", no_theme, words))
+    count = worded.count()
+    is_topical = F.col("movies") <= max(TOPIC_WORD_SHARE * count, TOPIC_WORD_MOVIES)
+    terms = _term_list(choose_terms(count_tags(worded).where(is_topical)))
     if not terms:
         schema = "id long, topic int, weight double, top_words string, stands_in boolean"
         return movies.sparkSession.createDataFrame([], schema)
 
+    documents = materialize(with_ml_counts(worded, terms).drop("tags"))
     fitted = LDA(
         featuresCol="counts",
         k=topics,
         maxIter=iterations,
-        subsamplingRate=max(0.05, min(1.0, 2000 / documents.count())),
+        subsamplingRate=max(0.05, min(1.0, 2000 / count)),
         learningOffset=1.0,
         seed=1,
     ).fit(documents)
@@ -145,11 +159,14 @@ def description_topics(
     )
 
 
-def _count_terms(tagged: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Replace ``tags`` by MLlib ``counts`` over their own vocabulary, which is returned too."""
+def _count_terms(tagged: DataFrame) -> DataFrame:
+    """Replace ``tags`` by MLlib ``counts`` over their own vocabulary."""
     tagged = materialize(tagged)
-    terms = [row.term for row in fit_vocabulary(tagged).orderBy("term_index").collect()]
-    return materialize(with_ml_counts(tagged, terms).drop("tags")), terms
+    return materialize(with_ml_counts(tagged, _term_list(fit_vocabulary(tagged))).drop("tags"))
+
+
+def _term_list(vocabulary: DataFrame) -> list[str]:
+    return vocabulary.toArrow().sort_by("term_index")["term"].to_pylist()
 
 
 def _cross_fit(

@@ -14,7 +14,7 @@ from reelkin.functions.text import content_words
 from reelkin.functions.vectors import entries
 from reelkin.model import NEIGHBORS, Model
 from reelkin.operators.features import count_vectors, gather_vectors, vectorize
-from reelkin.operators.joins import lookup, narrow_to
+from reelkin.operators.joins import fan_out, lookup, narrow_to
 from reelkin.operators.neighbors import (
     find_winners,
     keep_best,
@@ -48,7 +48,8 @@ def neighbors_of(model: Model, picks: DataFrame, k: int = NEIGHBORS) -> DataFram
 def resolve_items(ranked: DataFrame, model: Model, columns: Sequence[str] = ("name",)) -> DataFrame:
     """Add the model's ``columns`` for each neighbor, as ``neighbor_<column>``."""
     renamed = [F.col(name).alias(f"neighbor_{name}") for name in (model.key, *columns)]
-    return ranked.join(model.features.select(*renamed), f"neighbor_{model.key}")
+    described = model.features.select(*renamed)
+    return lookup(materialize(ranked), described, f"neighbor_{model.key}", "inner")
 
 
 def similar_titles(model: Model, requests: DataFrame, k: int = NEIGHBORS) -> DataFrame:
@@ -65,11 +66,10 @@ def enrich(recommendations: DataFrame, catalog: DataFrame) -> DataFrame:
     wanted = recommendations.select(F.col("neighbor_id").alias("id"))
     listed = narrow_to(project(with_readable_id(catalog), "lookup", "row_no"), wanted, "id")
     matches = number_rows(listed, ["row_no"], ["id"], "match_no").drop("row_no")
-    matches, is_first = matches.withColumnRenamed("id", "neighbor_id"), F.col("match_no") == 1
-    # Spark can split a hot catalog id in an inner join, but not in an outer one.
-    first = recommendations.join(matches.where(is_first), "neighbor_id", "left")
-    further = recommendations.join(matches.where(~is_first), "neighbor_id")
-    return first.unionByName(further).withColumns(
+    matches = materialize(matches.withColumnRenamed("id", "neighbor_id"))
+    matched = fan_out(recommendations, matches, "neighbor_id")
+    unmatched = lookup(recommendations, matches.where("match_no = 1"), "neighbor_id", "anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True).withColumns(
         {
             "match_no": F.zeroifnull("match_no").cast("int"),
             "name": display_name(F.col("name"), F.col("neighbor_name")),
@@ -82,7 +82,7 @@ def recommend_requests(
 ) -> DataFrame:
     """Answer every title request, once, with similar movies, their catalog names and posters."""
     cards = _cards(similar_titles(model, requests, k), model, catalog, listing)
-    answers = requests.select("request_id", "title").distinct().join(cards, "title")
+    answers = lookup(requests.select("request_id", "title").distinct(), cards, "title", "inner")
     return answers.select("request_id", *_CARD_COLUMNS)
 
 
@@ -156,7 +156,7 @@ def recommend_for_sessions(model: Model, requests: DataFrame, k: int = NEIGHBORS
     picks = materialize(picked.select("query", F.col("id").alias("key")))
     candidates = model.vectors.withColumnRenamed("id", "key")
     sizes = picks.groupBy("query").agg(F.count("*").alias("picks"))
-    held = picks.join(candidates, "key").select("query", F.inline(entries(F.col("vector"))))
+    held = lookup(picks, candidates, "key").select("query", F.inline(entries(F.col("vector"))))
     sums = held.groupBy("query", "term_index").agg(F.sum("weight").alias("weight"))
     profiles = gather_vectors(sums, "query").join(sizes, "query")
     # The picks may all outrank the rest, so each session looks that much deeper.
@@ -181,4 +181,4 @@ def recommend_showable(
 
 def _cards(ranked: DataFrame, model: Model, catalog: DataFrame, listing: DataFrame) -> DataFrame:
     named = resolve_items(ranked, model, ["name"] if model.key == "id" else ["name", "id"])
-    return flag_posters(enrich(named, catalog), distinct_assets(listing))
+    return flag_posters(materialize(enrich(named, catalog)), distinct_assets(listing))

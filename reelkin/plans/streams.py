@@ -82,15 +82,8 @@ def stream_upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enrich_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the catalog's name and a poster link to each arriving message."""
-    path = work_folder(spark, "enriched-arrivals")
-    catalog.enrich_arrivals(
-        _topic(spark, data_dir),
-        read_table(spark, data_dir, "movie_catalog"),
-        read_table(spark, data_dir, "bucket_objects"),
-        path,
-        interval=None,
-    ).awaitTermination()
-    return spark.read.parquet(path)
+    tables = [read_table(spark, data_dir, name) for name in ("movie_catalog", "bucket_objects")]
+    return _catch_up(catalog.enrich_arrivals, _topic(spark, data_dir), *tables).table("enriched")
 
 
 def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

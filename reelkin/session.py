@@ -28,6 +28,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 CLUSTER_SETTINGS = {
+    # Beyond 2,000 partitions, Spark otherwise averages block sizes and no longer sees skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Remembering every message seen takes more state than a heap can hold.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelkin.functions.display import display_name
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import lookup, narrow_to
 from reelkin.operators.messages import decode_messages, good_messages
 from reelkin.operators.posters import distinct_assets, flag_posters
-from reelkin.operators.records import VIEWS, cast_numeric, first_per_id, last_per_id
+from reelkin.operators.records import VIEWS, cast_numeric, first_per_id, last_per_id, project
 from reelkin.schema import ATTRIBUTE_COLUMNS
 from reelkin.session import cached, materialize
 from reelkin.sources.store import Draft, Store
-from reelkin.streaming.deliveries import FLUSH_INTERVAL, append_rows, commit_deliveries
+from reelkin.streaming.deliveries import FLUSH_INTERVAL, commit_deliveries
 
 
 def upsert_catalog(
@@ -52,24 +52,33 @@ def enrich_arrivals(
     messages: DataFrame,
     catalog: DataFrame,
     listing: DataFrame,
-    path: str,
+    store: Store,
     interval: str | None = FLUSH_INTERVAL,
 ) -> StreamingQuery:
-    """Append each good message with a poster link, preferring the catalog's name and poster.
+    """Append each good message to ``enriched`` with a poster link; the catalog's cells win.
 
     Catalog and listing are taken as they are when the stream starts.
     """
     listed = first_per_id(catalog, ["name", "poster_filename"])
     listed = materialize(listed.select("id", F.struct("name", "poster_filename").alias("listed")))
-    matched = lookup(good_messages(messages, VIEWS["lookup"]), listed, "id").select(
-        "seq",
-        "id",
-        F.col("listed").isNotNull().alias("in_catalog"),
-        display_name(F.col("listed.name"), F.col("name")).alias("name"),
-        F.coalesce("listed.poster_filename", "poster_filename").alias("poster_filename"),
-    )
-    linked = flag_posters(matched, materialize(distinct_assets(listing)))
-    return append_rows(linked.select(*matched.columns, "poster_url"), path, interval)
+    assets = materialize(distinct_assets(listing))
+
+    def enrich(delivery: DataFrame, draft: Draft) -> None:
+        arrived = materialize(project(good_messages(delivery, VIEWS["lookup"]), "lookup", "seq"))
+        matched = materialize(
+            lookup(arrived, narrow_to(listed, arrived, "id"), "id").select(
+                "seq",
+                "id",
+                F.col("listed").isNotNull().alias("in_catalog"),
+                display_name(F.col("listed.name"), F.col("name")).alias("name"),
+                F.coalesce("listed.poster_filename", "poster_filename").alias("poster_filename"),
+            )
+        )
+        named = matched.select(F.col("poster_filename").alias("poster_name"))
+        linked = flag_posters(matched, narrow_to(assets, named, "poster_name"))
+        draft.append("enriched", linked.select(*matched.columns, "poster_url"))
+
+    return commit_deliveries(messages, store, enrich, interval)
 
 
 def _current_rows(movies: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ works off what has arrived and stops. Checkpoints live inside the output they be
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -39,7 +39,7 @@ def commit_deliveries(
             rows.write.format("noop").mode("append").save()
         else:
             draft = store.begin(latest)
-            write(rows, draft)
+            write(_in_session(rows, store.spark), draft)
             draft.commit(delivery=delivery)
         if then is not None:
             then()
@@ -62,6 +62,11 @@ def drop_copies(stream: DataFrame, key: str) -> DataFrame:
     return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
 
 
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Leave the stream's own session, in which stateful streams turn adaptive execution off."""
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def _start(writer: DataStreamWriter, root: str, interval: str | None) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return writer.option("checkpointLocation", f"{root}/_checkpoint").trigger(**trigger).start()

@@ -187,7 +187,7 @@ def _aggregate_windows(
     windows = stream.groupBy(_window()).agg(F.count("*").alias("received"), *totals)
 
     def upsert(changed: DataFrame, draft: Draft) -> None:
-        draft.append("windows", changed, _newest_totals)
+        draft.append("windows", changed.hint("rebalance"), _newest_totals)
 
     return commit_deliveries(windows, store, upsert, interval, "update")
 

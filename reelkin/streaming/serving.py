@@ -33,10 +33,7 @@ def answer_requests(
         named = narrow_to(model.features, asked.withColumnRenamed("title", "name"), "name")
         picks = materialize(title_picks(named, model.key).select("title", model.key))
         lists = neighbor_lists(neighbors_of(model, picks), model.key)
-        by_title = picks.join(lists, model.key, "left").hint("rebalance")
-        # Stateful streams run without adaptive execution. Starting the join from the static side
-        # runs it in the caller's session, which can split a hot title.
-        answers = by_title.join(asked, "title", "right")
+        answers = lookup(asked, picks.join(lists, model.key, "left"), "title")
         listed = f"neighbor_{model.key}s"
         draft.append("answers", answers.select("request_id", "title", model.key, listed))
 

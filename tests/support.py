@@ -79,6 +79,12 @@ def assert_matches_sql(actual: pa.Table, sql: str, data_dir: str) -> None:
         assert_same_rows(actual, tables.sql(sql).to_arrow_table())
 
 
+def largest_share(result: DataFrame) -> float:
+    """Return the share of a result's rows that its busiest task produces."""
+    sizes = [size for _, size in result.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def physical_plan(result: DataFrame) -> str:
     """Return the plan as text. After an action, it shows what adaptive execution chose."""
     return result._jdf.queryExecution().executedPlan().toString()

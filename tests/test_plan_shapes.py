@@ -13,7 +13,7 @@ from reelkin.operators.titles import find_by_title
 from reelkin.plans.common import published
 from reelkin.sources.tables import read_table
 from tests.inputs import STOP_WORDS
-from tests.support import physical_plan, sample_dir
+from tests.support import largest_share, physical_plan, sample_dir
 
 
 def sample(spark, name):
@@ -46,17 +46,15 @@ def test_a_filtered_message_is_parsed_once(spark):
     assert plan.count("regexp_replace") == 1
 
 
-def test_a_poster_that_a_third_of_the_rows_name_is_split_over_tasks(spark, configure):
+def test_a_poster_that_half_of_the_rows_name_is_split_over_tasks(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.shuffle.partitions", "32")
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    numbers = spark.range(60_000, numPartitions=8)
-    name = F.concat(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0), F.lit(".jpg"))
-    catalog = numbers.select(name.alias("poster_filename"), F.md5(F.col("id").cast("string")))
+    configure("spark.sql.adaptive.enabled", "false")
+    numbers = spark.range(200_000)
+    name = F.concat(F.greatest("id", F.lit(100_000)), F.lit(".jpg"))
     listing = numbers.select(F.concat(F.lit("posters/"), name), "id")
     flagged = flag_posters(
-        catalog.toDF("poster_filename", "name"),
+        numbers.withColumn("poster_filename", name),
         distinct_assets(listing.toDF("object_name", "size_bytes")),
     )
-    assert len(flagged.toArrow()) == 60_000 and "skew=true" in physical_plan(flagged)
+    assert flagged.where("has_poster").count() == 200_000
+    assert largest_share(flagged.where("has_poster")) < 0.25

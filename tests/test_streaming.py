@@ -163,8 +163,8 @@ def test_revisions_take_back_their_old_tags(feed, store, data_dir):
 
 def test_arrivals_are_enriched_once_across_restarts(spark, feed, store, data_dir):
     tables = [read_table(spark, data_dir, name) for name in ("movie_catalog", "bucket_objects")]
-    feed.run(lambda it: catalog.enrich_arrivals(it, *tables, store.root, None), out_of_order())
-    enriched = spark.read.parquet(store.root).toArrow()
+    feed.run_with_crashes(lambda it: catalog.enrich_arrivals(it, *tables, store, None), in_order())
+    enriched = store.table("enriched").toArrow()
     assert_matches_sql(enriched, streams_sql.STREAM_ENRICH_ARRIVALS, data_dir)
 
 
