@@ -15,7 +15,6 @@ from reelkin.model import NEIGHBORS
 from reelkin.operators.browse import browse, paginate
 from reelkin.operators.csv_records import parse_records, reporting_wrong_headers
 from reelkin.operators.recommend import recommend
-from reelkin.operators.titles import list_titles
 from reelkin.plans.directory import all_queries
 from reelkin.session import cluster_session, local_session
 from reelkin.sources.assets import list_assets
@@ -112,7 +111,8 @@ def _browse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _titles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a page of the titles that recommendations can be asked for."""
     model = load_model(Deployment(spark, args.root).model_store, args.version)
-    page = paginate(list_titles(model.features, model.key), args.page, key="position")
+    order = ["name", model.key]
+    page = paginate(model.features.select(*order).dropna(), args.page, order=order)
     return page.select("position", "total_hits", "name").orderBy("position")
 
 

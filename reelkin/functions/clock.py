@@ -3,8 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How landed batches are named, and how long each one stays open.
 BATCH_PREFIX = "batch_"
 BATCH_SECONDS = 120
+
 DAY_SECONDS = 86_400
 MICROS_PER_SECOND = 1_000_000
 

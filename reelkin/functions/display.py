@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.text import empty_as_null
 
+# Cards per page, and what a card shows for a missing value.
 PAGE_SIZE = 20
 NOT_AVAILABLE = "N/A"
 NO_DESCRIPTION = "No description."

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How poster objects are named, and what cards link to with and without a poster.
 POSTER_PREFIX = "posters/"
 POSTER_SUFFIX = ".jpg"
 BUCKET_URL = "/movies"

@@ -6,6 +6,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A word of a lowercased description. Every other character separates words.
 _WORD = "[a-z0-9_]+"
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.csv_records import parse_records, reporting_wrong_headers
 from reelkin.operators.messages import encode_messages
-from reelkin.operators.records import cast_numeric
+from reelkin.operators.records import cast_numeric, has_rows
 from reelkin.sources.store import Store, Version
 from reelkin.sources.topics import Topic
 
@@ -17,10 +17,16 @@ log = logging.getLogger(__name__)
 def land_catalog(files: DataFrame, store: Store) -> Version:
     """Replace the stored ``catalog`` by the typed records of a CSV export.
 
-    Files with a wrong header are reported and skipped. If the load fails, the old catalog stays.
+    Files with a wrong header are reported and skipped. If the load fails, the old catalog stays,
+    and so it does when an export without a single record would wipe it out.
     """
+    draft = store.begin()
     with reporting_wrong_headers(files) as watched:
-        return store.publish({"catalog": cast_numeric(parse_records(watched))})
+        draft.replace("catalog", cast_numeric(parse_records(watched)))
+    old = store.latest()
+    if old and not has_rows(draft.table("catalog")) and has_rows(old.table("catalog")):
+        raise ValueError("The export holds no records, so the stored catalog was kept.")
+    return draft.commit()
 
 
 def publish_messages(catalog: DataFrame, topic: Topic) -> int:

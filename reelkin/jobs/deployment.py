@@ -18,7 +18,7 @@ from reelkin.session import side_by_side
 from reelkin.sources.assets import read_assets
 from reelkin.sources.csv_files import read_csv_folder
 from reelkin.sources.store import Store
-from reelkin.sources.tables import read_stop_words, read_table
+from reelkin.sources.tables import read_csv_table, read_stop_words, read_table
 
 
 @dataclass(frozen=True)
@@ -43,9 +43,12 @@ class Inputs:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Self:
         """Read the same files packed into Parquet tables."""
-        names = ("catalog_files", "poster_files", "batch_files")
-        tables = (read_table(spark, data_dir, name) for name in names)
-        return cls(*tables, read_stop_words(spark, data_dir))
+        return cls(
+            read_csv_table(spark, data_dir, "catalog_files"),
+            read_table(spark, data_dir, "poster_files"),
+            read_csv_table(spark, data_dir, "batch_files"),
+            read_stop_words(spark, data_dir),
+        )
 
 
 class Deployment:

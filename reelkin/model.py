@@ -7,6 +7,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
+# The model's defaults: recommendations per title, terms kept, and movies that must hold a term.
 NEIGHBORS = 5
 VOCABULARY_SIZE = 5000
 MIN_MOVIES_PER_TERM = 2

@@ -16,12 +16,13 @@ from reelkin.functions.display import (
 )
 from reelkin.functions.text import null_as_empty
 from reelkin.operators.joins import lookup
-from reelkin.operators.ordering import number_rows
+from reelkin.operators.ordering import Order, number_rows
 from reelkin.operators.posters import distinct_assets, flag_posters
 from reelkin.operators.records import cast_numeric, null_empty_text
 from reelkin.operators.search import match_searches, search_titles, searched_texts
 from reelkin.session import materialize
 
+FILE_ORDER = ("row_no",)
 # A page that ends within this many rows is found without sorting the rest.
 SHALLOW_ROWS = 1000
 
@@ -39,9 +40,9 @@ def format_details(movies: DataFrame) -> DataFrame:
     return null_empty_text(cast_numeric(movies), optional).withColumns(texts)
 
 
-def number_pages(rows: DataFrame, size: int = PAGE_SIZE, key: str = "row_no") -> DataFrame:
+def number_pages(rows: DataFrame, size: int = PAGE_SIZE, order: Order = FILE_ORDER) -> DataFrame:
     """Give every row its ``position``, ``page``, ``slot`` on the page and the ``total_pages``."""
-    numbered, position = number_rows(rows, [key]), F.col("position")
+    numbered, position = number_rows(rows, order), F.col("position")
     return numbered.withColumns(
         {
             "page": page_of(position, size),
@@ -51,16 +52,18 @@ def number_pages(rows: DataFrame, size: int = PAGE_SIZE, key: str = "row_no") ->
     )
 
 
-def paginate(rows: DataFrame, page: int, size: int = PAGE_SIZE, key: str = "row_no") -> DataFrame:
+def paginate(
+    rows: DataFrame, page: int, size: int = PAGE_SIZE, order: Order = FILE_ORDER
+) -> DataFrame:
     """Return one page of rows, with ``position``, ``page``, ``total_pages`` and ``total_hits``."""
     total_hits = rows.count()
     total_pages = max(math.ceil(total_hits / size), 1)
     page = page if 1 <= page <= total_pages else 1
     if page * size <= SHALLOW_ROWS:
-        position = F.row_number().over(Window.orderBy(key)).cast("long")
-        numbered = rows.orderBy(key).limit(page * size).withColumn("position", position)
+        position = F.row_number().over(Window.orderBy(*order)).cast("long")
+        numbered = rows.orderBy(*order).limit(page * size).withColumn("position", position)
     else:
-        numbered = number_rows(rows, [key])
+        numbered = number_rows(rows, order)
     totals = {"page": page, "total_pages": total_pages, "total_hits": total_hits}
     shown = numbered.where(page_of(F.col("position"), size) == page)
     return shown.withColumns({name: F.lit(value).cast("long") for name, value in totals.items()})

@@ -13,7 +13,7 @@ from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import content_words, empty_as_null, main_genre
@@ -74,6 +74,7 @@ def predict_rating(movies: DataFrame, stop_words: Sequence[str], folds: int = FO
     examples = Normalizer(inputCol="counts", outputCol="features").transform(counted)
 
     def fit_and_predict(known: DataFrame, unseen: DataFrame) -> DataFrame:
+        known = known.withColumn("label", _on_scale(F.col("label")))
         count, mean, spread = known.agg(F.count("*"), F.avg("label"), F.std("label")).first()
         if not spread:
             return unseen.withColumn("predicted", F.lit(mean).cast("double"))
@@ -84,10 +85,8 @@ def predict_rating(movies: DataFrame, stop_words: Sequence[str], folds: int = FO
         )
         return ridge.setPredictionCol("predicted").fit(known).transform(unseen)
 
-    predicted = F.col("predicted")
-    clipped = F.when(predicted < 0, 0.0).when(predicted > MAX_RATING, MAX_RATING)
     predictions = _cross_fit(examples, fit_and_predict, folds).select(
-        "id", F.col("label").alias("rating"), clipped.otherwise(predicted).alias("predicted")
+        "id", F.col("label").alias("rating"), _on_scale(F.col("predicted")).alias("predicted")
     )
     log.info("Rating error %s held out; the mean rating has %s", *rating_error(predictions))
     return predictions
@@ -159,6 +158,10 @@ def description_topics(
     )
 
 
+def _on_scale(rating: Column) -> Column:
+    return F.when(rating < 0, 0.0).when(rating > MAX_RATING, MAX_RATING).otherwise(rating)
+
+
 def _count_terms(tagged: DataFrame) -> DataFrame:
     """Replace ``tags`` by MLlib ``counts`` over their own vocabulary."""
     tagged = materialize(tagged)

@@ -12,6 +12,7 @@ from reelkin.functions.text import empty_as_null
 from reelkin.schema import CONTENT_COLUMNS
 
 TRAINING_COLUMNS = ("name", *CONTENT_COLUMNS)
+# The columns that training reads, the model keeps, enrichment adds and the arrival log shows.
 VIEWS = {
     "training": ("id", *TRAINING_COLUMNS),
     "model": ("id", "name", "vector"),

@@ -7,6 +7,7 @@ from reelkin.operators.records import before_last_day, last_per_id
 from reelkin.operators.sketches import frequent_tags
 from reelkin.plans.common import landed_model, published
 from reelkin.schema import CONTENT_COLUMNS
+from reelkin.session import spread
 from reelkin.sources.tables import read_stop_words, read_table
 
 
@@ -44,7 +45,7 @@ def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the heaviest tags over all landed rows, replays included."""
     landed = read_table(spark, data_dir, "landed_rows")
-    return frequent_tags(features.with_tags(landed, read_stop_words(spark, data_dir)))
+    return frequent_tags(features.with_tags(spread(landed), read_stop_words(spark, data_dir)))
 
 
 def _vocabulary(landed: DataFrame, stop_words: list[str]) -> DataFrame:

@@ -16,19 +16,20 @@ from reelkin.operators.ordering import latest_rows
 from reelkin.operators.records import cast_numeric, count_rows, project, union_batches
 from reelkin.operators.sketches import distinct_movies_per_day
 from reelkin.plans.common import new_store
-from reelkin.sources.tables import read_table
+from reelkin.session import spread
+from reelkin.sources.tables import read_csv_table, read_table
 
 
 def read_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all batch files as one typed table, reporting those with a wrong header."""
-    files = read_table(spark, data_dir, "batch_files")
+    files = read_csv_table(spark, data_dir, "batch_files")
     report_wrong_headers(files.where(is_csv_file()))
     return cast_numeric(read_batches(files))
 
 
 def validate_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every batch file's name, header, record shape and numbers before training."""
-    files = read_table(spark, data_dir, "batch_files")
+    files = read_csv_table(spark, data_dir, "batch_files")
     return validate_batches(files, new_store(spark, "validation")).table("report")
 
 
@@ -42,7 +43,7 @@ def merge_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training table from the landed rows, then upsert the new batch files into it."""
     store = new_store(spark, "training-table")
     create_training_table(read_table(spark, data_dir, "landed_rows"), store)
-    return merge_batches(read_table(spark, data_dir, "batch_files"), store).table("movies")
+    return merge_batches(read_csv_table(spark, data_dir, "batch_files"), store).table("movies")
 
 
 def movie_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def count_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {
         "movie_catalog": read_table(spark, data_dir, "movie_catalog"),
         "landed_rows": read_table(spark, data_dir, "landed_rows"),
-        "batch_files": read_batches(read_table(spark, data_dir, "batch_files")),
+        "batch_files": read_batches(read_csv_table(spark, data_dir, "batch_files")),
     }
     counts = (count_rows(rows).withColumn("source", F.lit(name)) for name, rows in sources.items())
     return union_batches(*counts).select("source", "row_count", "unreadable_ids")
@@ -74,4 +75,4 @@ def approx_distinct_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find schema drift and malformed payloads in the topic."""
-    return audit_fields(read_table(spark, data_dir, "topic_messages"))
+    return audit_fields(spread(read_table(spark, data_dir, "topic_messages")))

@@ -7,6 +7,7 @@ from reelkin.operators import recommend
 from reelkin.operators.features import fit_records
 from reelkin.operators.titles import most_requested
 from reelkin.plans.common import landed_model, published
+from reelkin.session import spread
 from reelkin.sources.tables import read_stop_words, read_table
 
 
@@ -34,7 +35,7 @@ def recommend_top_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each title with every landed row an item, dropping whichever row ranks first."""
     landed = read_table(spark, data_dir, "landed_rows")
-    model = fit_records(landed, read_stop_words(spark, data_dir))
+    model = fit_records(spread(landed), read_stop_words(spark, data_dir))
     requests = read_table(spark, data_dir, "title_requests")
     similar = recommend.similar_titles(model, requests)
     kept = [F.col(f"neighbor_{name}").alias(name) for name in ("seq", "id", "name")]

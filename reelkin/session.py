@@ -103,6 +103,12 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     return [step.result() for step in running]
 
 
+def spread(scan: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
+    """Ahead of costly work per row, share out a scan whose few splits would leave cores idle."""
+    is_small = scan.rdd.getNumPartitions() <= splits_per_core * core_count(scan.sparkSession)
+    return scan.hint("rebalance") if is_small else scan
+
+
 def core_count(spark: SparkSession) -> int:
     """Return how many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.schema import TABLE_SCHEMAS
+from reelkin.session import spread
 
 MAX_STOP_WORDS = 100_000
 
@@ -12,6 +13,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of CSV files, shared out so that all cores can parse them.
+
+    Its rows are few and large, so a single row group may stretch over several splits.
+    """
+    return spread(read_table(spark, data_dir, name), splits_per_core=2)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream: its present files first, then those that are added to it."""
     # File streams refuse a path to a single file, but accept a glob that matches one.

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelkin.functions.clock import BATCH_SECONDS
+from reelkin.session import spread
 from reelkin.sources.store import Draft, Store
 
 FLUSH_INTERVAL = f"{BATCH_SECONDS} seconds"
 LIVE_INTERVAL = "5 seconds"
 COPY_SALTS = 64
 
+_STREAM_ID = "sql.streaming.queryId"
+
 
 def commit_deliveries(
     stream: DataFrame,
@@ -32,14 +35,16 @@ def commit_deliveries(
     delivery, so one that Spark repeats after a crash is recognized and not applied again.
     """
 
-    def commit(rows: DataFrame, delivery: int) -> None:
+    def commit(rows: DataFrame, number: int) -> None:
+        # A new checkpoint counts from zero again, but under a new id.
+        delivery = f"{store.spark.sparkContext.getLocalProperty(_STREAM_ID)}/{number}"
         latest = store.latest()
-        if latest is not None and latest.notes.get("delivery", -1) >= delivery:
+        if latest is not None and latest.notes.get("delivery") == delivery:
             # Stateful operators upstream save their state only when their rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
             draft = store.begin(latest)
-            write(_in_session(rows, store.spark), draft)
+            write(spread(_in_session(rows, store.spark)), draft)
             draft.commit(delivery=delivery)
         if then is not None:
             then()

@@ -1,6 +1,9 @@
 """The command line, from plain files to recommendations."""
 
+from pathlib import Path
+
 from reelkin.cli import main
+from reelkin.plans.directory import all_queries
 from tests.inputs import SEVEN_MOVIES, csv_body
 from tests.support import rows, sample_dir
 
@@ -44,6 +47,11 @@ def test_a_service_from_setup_to_recommendations(spark, tmp_path, capsys):
     assert cards[1][5] == "/movies/posters/1.jpg"
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in page] == []
+
+
 def test_a_query_is_written_whole(spark, tmp_path):
     output, data_dir = str(tmp_path / "result"), sample_dir("sf0.01")
     assert main(["--output", output, "query", "movie_details", data_dir]) == 0

@@ -34,6 +34,8 @@ def test_the_catalog_is_replaced_whole_or_not_at_all(spark, store, caplog):
     assert "1 file(s) with a wrong header; the first is wrong" in caplog.text
     with pytest.raises(Exception, match="unreadable"):
         catalog.land_catalog(unreadable(csv_table(spark, [movie(4)])), store)
+    with pytest.raises(ValueError, match="no records"):
+        catalog.land_catalog(csv_table(spark, [], wrong="id\n5"), store)
     assert rows(store.table("catalog"), "record_no", "id") == [(1, 2), (2, 2)]
 
 

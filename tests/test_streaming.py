@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import shutil
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -110,6 +111,15 @@ def test_a_table_that_is_a_folder_of_files_streams_whole(spark, store, data_dir,
     assert_matches_sql(store.table("late").toArrow(), streams_sql.STREAM_LATE_MESSAGES, data_dir)
 
 
+def test_a_new_checkpoint_is_not_mistaken_for_a_repeated_delivery(spark, feed, store, tmp_path):
+    feed.run(lambda it: landing.land_stream(it, store, None), [[(1, START, payload(movie(1)))]])
+    restored = tmp_path / "restored"
+    shutil.copytree(tmp_path / "store", restored, ignore=shutil.ignore_patterns("_checkpoint"))
+    store = Store(spark, str(restored))
+    feed.run(lambda it: landing.land_stream(it, store, None), [[(2, START, payload(movie(2)))]])
+    assert (2,) in rows(landing.read_landed(store), "id")
+
+
 def test_every_message_is_landed_or_quarantined_once(spark, feed, store, data_dir, tmp_path):
     feed.run_with_crashes(lambda it: landing.land_stream(it, store, None), in_order())
     good = good_messages(read_table(spark, data_dir, "topic_messages"))
