@@ -38,16 +38,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     return rows.join(table, [*keys, *_SALTS], how).drop(*_SALTS)
 
 
-def fan_out(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """Make an inner join in which a key may have many rows on either side. Both are counted."""
+def fan_out(left: DataFrame, right: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Make an inner or left join in which a key may be hot on either side. Both are counted."""
     digest = _digest(left, [on])
     parts = _hot_keys(left.select(digest, F.lit(True)).union(right.select(digest, F.lit(False))))
     if not parts:
-        return left.join(right, on)
+        return left.join(right, on, how)
     # A fixed number of partitions is not merged again for the small size of the input.
     tasks, keys = task_count(left.sparkSession), [on, *_SALTS]
-    left, right = (side.repartition(tasks, *keys) for side in _salted(left, right, digest, parts))
-    return left.join(right, keys).drop(*_SALTS)
+    ours, theirs = (side.repartition(tasks, *keys) for side in _salted(left, right, digest, parts))
+    matched = ours.join(theirs, keys).drop(*_SALTS)
+    if how == "inner":
+        return matched
+    unmatched = lookup(left, right.select(on).distinct(), on, "anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def counted_lookup(rows: DataFrame, table: DataFrame, count: int, on: str, how: str) -> DataFrame:

@@ -67,9 +67,7 @@ def enrich(recommendations: DataFrame, catalog: DataFrame) -> DataFrame:
     listed = narrow_to(project(with_readable_id(catalog), "lookup", "row_no"), wanted, "id")
     matches = number_rows(listed, ["row_no"], ["id"], "match_no").drop("row_no")
     matches = materialize(matches.withColumnRenamed("id", "neighbor_id"))
-    matched = fan_out(recommendations, matches, "neighbor_id")
-    unmatched = lookup(recommendations, matches.where("match_no = 1"), "neighbor_id", "anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True).withColumns(
+    return fan_out(recommendations, matches, "neighbor_id", "left").withColumns(
         {
             "match_no": F.zeroifnull("match_no").cast("int"),
             "name": display_name(F.col("name"), F.col("neighbor_name")),

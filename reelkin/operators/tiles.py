@@ -8,6 +8,7 @@ Rows may list ``cells``. They then meet only the rows with which they share a ce
 that they share, and only cells too large for one task are split into blocks.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ MAX_TASKS = 100_000
 
 Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -60,6 +63,7 @@ class Tiling:
             if len(left) and len(right):
                 yield from kernel(left, right)
 
+        log.info("Scoring %.3g pairs of vectors", self.pairs)
         return self.tiles.applyInArrow(run_tile, schema)
 
 

@@ -29,12 +29,13 @@ def test_a_lookup_equals_a_plain_join(spark, monkeypatch, how, hot_rows):
     assert rows(joins.lookup(left, table, "key", how)) == rows(left.join(table, "key", how))
 
 
-def test_a_fan_out_equals_a_plain_join_whichever_side_is_hot(spark, monkeypatch):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_fan_out_equals_a_plain_join_whichever_side_is_hot(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "HOT_ROWS", 20)
     monkeypatch.setattr(joins, "SALTED_KEYS", 4)
     left = skewed(spark, "a", [1, 2, 30, None] * 10 + list(range(20)))
     right = skewed(spark, "b", [1, 3, 40, None] * 10 + list(range(20)), "int")
-    assert rows(joins.fan_out(left, right, "key")) == rows(left.join(right, "key"))
+    assert rows(joins.fan_out(left, right, "key", how)) == rows(left.join(right, "key", how))
 
 
 def test_a_key_with_half_of_the_rows_is_spread(spark, no_help_from_spark):
