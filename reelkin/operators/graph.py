@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.operators.joins import lookup
-from reelkin.session import materialize
+from reelkin.session import materialize, materialize_as_table
 
 STEPS_PER_CHECKPOINT = 5
 
@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.distinct())
     while not _is_star_forest(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = materialize_as_table(_small_star(materialize(_large_star(links))))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -83,6 +83,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Do as :func:`materialize` through Parquet files, whose true size Spark then plans with.
+
+    A checkpoint keeps the estimate of the plan behind it. A loop that joins a table with itself
+    would square that number in every iteration, until planning grinds to a halt.
+    """
+    spark = frame.sparkSession
+    path = work_folder(spark, "step")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the length of a ``with`` block."""

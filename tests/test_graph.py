@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from reelkin.operators import graph
+from reelkin.operators import graph, joins
 from tests.brute_force import components
 from tests.support import frame, rows
 
@@ -20,6 +20,14 @@ def test_components_of_a_long_chain_a_hub_and_repeated_links(spark):
     assert rows(found) == sorted(it for it in components(nodes, links).items() if it[0] != it[1])
 
 
+def test_size_estimates_do_not_compound_over_salted_iterations(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 10)
+    links = [*pairwise(range(30)), *((100, spoke) for spoke in range(101, 130))]
+    found = graph.connected_components(frame(spark, links, "low long, high long"))
+    assert rows(found.groupBy("component").count()) == [(0, 29), (100, 29)]
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
+
+
 def test_pagerank_passes_weight_in_equal_shares(spark):
     targets = {1: [2, 3], 2: [3], 3: [1], 4: [1, 2, 3], 5: []}
     weights = dict.fromkeys(targets, 1 / 5)
