@@ -18,7 +18,7 @@ from reelkin.session import side_by_side
 from reelkin.sources.assets import read_assets
 from reelkin.sources.csv_files import read_csv_folder
 from reelkin.sources.store import Store
-from reelkin.sources.tables import read_csv_table, read_stop_words, read_table
+from reelkin.sources.tables import read_batch_table, read_export_table, read_stop_words, read_table
 
 
 @dataclass(frozen=True)
@@ -44,9 +44,9 @@ class Inputs:
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Self:
         """Read the same files packed into Parquet tables."""
         return cls(
-            read_csv_table(spark, data_dir, "catalog_files"),
+            read_export_table(spark, data_dir),
             read_table(spark, data_dir, "poster_files"),
-            read_csv_table(spark, data_dir, "batch_files"),
+            read_batch_table(spark, data_dir),
             read_stop_words(spark, data_dir),
         )
 

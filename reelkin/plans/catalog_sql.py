@@ -18,6 +18,9 @@ LAND_CATALOG = f"""
 WITH {csv("catalog_files")}
 SELECT file_path, record_no, {COLUMNS} FROM {typed("records")}"""
 
+# Without ``payload``, whose spelling is the encoder's choice.
+PUBLISH_CATALOG_MESSAGES = f"SELECT 13 AS key_count, {COLUMNS} FROM {CATALOG}"
+
 INFER_CATALOG_TYPES = f"""
 WITH {csv("catalog_files")},
 kinds AS (

@@ -5,7 +5,7 @@ They favor plainness over speed: every pair is scored and every window is global
 
 from collections.abc import Iterable
 
-from reelkin.schema import MOVIE_COLUMNS
+from reelkin.schema import ATTRIBUTE_COLUMNS, DECIMAL_COLUMNS, MOVIE_COLUMNS
 
 DECIMAL = r"' *([+-]?[0-9]+)(\.[0-9]+)? *'"
 COLUMNS = ", ".join(MOVIE_COLUMNS)
@@ -34,6 +34,13 @@ def typed(rows: str) -> str:
     return f"(SELECT * REPLACE ({as_id('id')} AS id, {decimals}) FROM {rows})"
 
 
+def through_csv(rows: str) -> str:
+    """Select typed movies as they come back from CSV, with empty text as null."""
+    texts = [name for name in ATTRIBUTE_COLUMNS if name not in DECIMAL_COLUMNS]
+    replaced = each("nullif({0}, '') AS {0}", texts)
+    return f"(SELECT * REPLACE ({replaced}) FROM {rows})"
+
+
 def one_per_id(rows: str, order: str) -> str:
     """Select each non-null id's first row in the given order."""
     first = f"row_number() OVER (PARTITION BY id ORDER BY {order}) = 1"

@@ -17,19 +17,19 @@ from reelkin.operators.records import cast_numeric, count_rows, project, union_b
 from reelkin.operators.sketches import distinct_movies_per_day
 from reelkin.plans.common import new_store
 from reelkin.session import spread
-from reelkin.sources.tables import read_csv_table, read_table
+from reelkin.sources.tables import read_batch_table, read_table
 
 
 def read_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read all batch files as one typed table, reporting those with a wrong header."""
-    files = read_csv_table(spark, data_dir, "batch_files")
+    files = read_batch_table(spark, data_dir)
     report_wrong_headers(files.where(is_csv_file()))
     return cast_numeric(read_batches(files))
 
 
 def validate_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every batch file's name, header, record shape and numbers before training."""
-    files = read_csv_table(spark, data_dir, "batch_files")
+    files = read_batch_table(spark, data_dir)
     return validate_batches(files, new_store(spark, "validation")).table("report")
 
 
@@ -43,7 +43,7 @@ def merge_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training table from the landed rows, then upsert the new batch files into it."""
     store = new_store(spark, "training-table")
     create_training_table(read_table(spark, data_dir, "landed_rows"), store)
-    return merge_batches(read_csv_table(spark, data_dir, "batch_files"), store).table("movies")
+    return merge_batches(read_batch_table(spark, data_dir), store).table("movies")
 
 
 def movie_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def count_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = {
         "movie_catalog": read_table(spark, data_dir, "movie_catalog"),
         "landed_rows": read_table(spark, data_dir, "landed_rows"),
-        "batch_files": read_batches(read_csv_table(spark, data_dir, "batch_files")),
+        "batch_files": read_batches(read_batch_table(spark, data_dir)),
     }
     counts = (count_rows(rows).withColumn("source", F.lit(name)) for name, rows in sources.items())
     return union_batches(*counts).select("source", "row_count", "unreadable_ids")

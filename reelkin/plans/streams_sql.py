@@ -13,10 +13,18 @@ from reelkin.plans.common_sql import (
     poster_url,
     scores,
     tag_counts,
+    through_csv,
 )
 
 _TOPIC_MODEL = f"{MESSAGES}, movies AS {one_per_id('messages', 'seq DESC')}, {features()}"
 
+# Without ``batch_label``, which depends on when the job runs.
+LAND_MESSAGE_STREAM = f"WITH {MESSAGES} SELECT {COLUMNS} FROM {through_csv('messages')}"
+
+# Without ``seq``, which may be that of any copy.
+STREAM_DROP_REPLAYS = f"""
+WITH {MESSAGES} SELECT DISTINCT sha256(payload) AS payload_sha256, id, name FROM messages"""
+
 TOPIC_TO_RECOMMENDATIONS = f"""
 WITH {MESSAGES},
 movies AS (SELECT * REPLACE (nullif(name, '') AS name) FROM {one_per_id("messages", "seq DESC")}),

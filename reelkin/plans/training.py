@@ -9,7 +9,7 @@ from reelkin.operators.recommend import resolve_items
 from reelkin.plans.common import new_store
 from reelkin.session import work_folder
 from reelkin.sources.model_store import load_model
-from reelkin.sources.tables import read_csv_table, read_stop_words, read_table
+from reelkin.sources.tables import read_batch_table, read_stop_words, read_table
 
 
 def train_similarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def train_similarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_from_batch_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a model in which every batch record is an item, and list its stored neighbors."""
     store = new_store(spark, "models")
-    records = landed_records(read_csv_table(spark, data_dir, "batch_files"))
+    records = landed_records(read_batch_table(spark, data_dir))
     if train_and_publish(records, read_stop_words(spark, data_dir), store, dedupe=False) is None:
         listed = "neighbor_no long, neighbor_id long, score double"
         return spark.createDataFrame([], f"item_no long, rank int, id long, name string, {listed}")

@@ -4,21 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.schema import TABLE_SCHEMAS
 from reelkin.session import spread
+from reelkin.sources.filesystem import Folder
 
 MAX_STOP_WORDS = 100_000
 
+# Rows that are whole files are few and large, so one row group may stretch over several splits.
+_CSV_SPLITS_PER_CORE = 2
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_csv_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of CSV files, shared out so that all cores can parse them.
+def read_export_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the CSV files of the catalog's export, shared out so that all cores can parse them."""
+    return spread(read_table(spark, data_dir, "catalog_files"), _CSV_SPLITS_PER_CORE)
+
 
-    Its rows are few and large, so a single row group may stretch over several splits.
-    """
-    return spread(read_table(spark, data_dir, name), splits_per_core=2)
+def read_batch_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the batch files in the same way. Until something has landed, there may be no table."""
+    if not Folder(spark, data_dir).exists("batch_files.parquet"):
+        return spark.createDataFrame([], TABLE_SCHEMAS["batch_files"])
+    return spread(read_table(spark, data_dir, "batch_files"), _CSV_SPLITS_PER_CORE)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

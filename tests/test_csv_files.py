@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelkin.operators import csv_records
 from reelkin.operators.quality import check_batch_files
 from reelkin.operators.records import cast_numeric
+from reelkin.plans.training import train_from_batch_files
 from reelkin.schema import MOVIE_COLUMNS, RAW_MOVIE_SCHEMA
 from reelkin.sources import csv_files
 from tests.inputs import HEADER, csv_body, files, movie, table
@@ -124,6 +125,7 @@ def test_missing_and_empty_folders_give_no_rows(spark, tmp_path):
     for path in (tmp_path, tmp_path / "missing"):
         assert csv_records.read_batches(csv_files.read_csv_folder(spark, str(path))).isEmpty()
     assert csv_files.read_catalog(spark, str(tmp_path / "missing")).isEmpty()
+    assert train_from_batch_files(spark, str(tmp_path)).isEmpty()
 
 
 def test_only_committed_landings_are_read(spark, store):
