@@ -153,8 +153,10 @@ def _deal_by_cell(
     totals = (F.zeroifnull(F.sum(name)) for name in ("_vectors", "_pairs"))
     count, vectors, pairs = cells.agg(F.count("*"), *totals).first()
     placed = _placed(counted_lookup(filed, cells, count, "cell", "inner"), places)
-    full_tasks = int(vectors / BLOCK_ROWS / 4 + pairs / BLOCK_ROWS**2)
-    tasks = max(task_count(rows.sparkSession), min(full_tasks, MAX_TASKS))
+    # A task gets about the work of one full tile, and tasks come in whole waves.
+    full_tiles = vectors / (4 * BLOCK_ROWS) + pairs / BLOCK_ROWS**2
+    wave = task_count(rows.sparkSession)
+    tasks = min(wave * (int(full_tiles / wave) + 1), MAX_TASKS)
     return vectors, pairs, placed.repartition(tasks, "cell", "_tile").groupBy("cell", "_tile")
 
 

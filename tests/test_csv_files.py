@@ -125,6 +125,10 @@ def test_missing_and_empty_folders_give_no_rows(spark, tmp_path):
     for path in (tmp_path, tmp_path / "missing"):
         assert csv_records.read_batches(csv_files.read_csv_folder(spark, str(path))).isEmpty()
     assert csv_files.read_catalog(spark, str(tmp_path / "missing")).isEmpty()
+
+
+def test_training_is_skipped_while_there_is_no_table_of_batch_files(spark, tmp_path):
+    table(spark, "stop_words", [("the",)]).write.parquet(str(tmp_path / "stop_words.parquet"))
     assert train_from_batch_files(spark, str(tmp_path)).isEmpty()
 
 
