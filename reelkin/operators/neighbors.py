@@ -5,8 +5,8 @@ no later copy can win a place. A text that a third of the catalog shares costs a
 
 All pairs are scored only while that takes a bounded number of scores per vector. Beyond that, each
 query first learns a score that its neighbors must reach, and then looks only at the parts of an
-inverted index that can hold such a candidate. If the texts are so long that the index would offer
-more pairs than the matrix has, the matrix is scored after all. The results are the same.
+inverted index that can hold such a candidate. If the texts are so long that the index would cost
+more than the whole matrix, the matrix is scored after all. The results are the same.
 """
 
 from dataclasses import replace
@@ -22,7 +22,7 @@ from reelkin.operators.joins import lookup
 from reelkin.operators.kernels import best_per_query
 from reelkin.operators.tiles import Tiling, tile_between, tile_within
 
-# Filing a vector in the index costs about as much as the index saves of this many scores.
+# Up to this many scores per vector, the index cannot win back the cost of laying it out.
 SCORES_PER_VECTOR = 500_000
 # A query learns its floor from one of this many groups of candidates.
 FLOOR_GROUPS = 16
@@ -145,7 +145,7 @@ def neighbor_lists(neighbors: DataFrame, key: str = "id") -> DataFrame:
 def _search(whole: Tiling, decimals: int | None = None) -> DataFrame:
     if whole.pairs > SCORES_PER_VECTOR * whole.vectors:
         indexed = _through_index(whole, decimals)
-        if indexed.pairs < whole.pairs:
+        if indexed.cost < whole.cost:
             return tile_winners(indexed, decimals).dropDuplicates(["query", "key"])
     return tile_winners(whole, decimals)
 

@@ -28,6 +28,8 @@ BLOCK_ENTRIES = 4_000_000
 # Tiles are not made smaller than this many pairs merely to keep idle cores busy.
 MIN_TILE_PAIRS = 4_000_000
 MAX_TASKS = 100_000
+# Shuffling a vector into a cell and indexing it there takes as long as this many scores.
+SCORES_PER_FILING = 4000
 
 Kernel = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
@@ -51,6 +53,11 @@ class Tiling:
     pairs: float
     tiles: GroupedData
 
+    @property
+    def cost(self) -> float:
+        """The work of running the tiles, counted in scores."""
+        return self.pairs + SCORES_PER_FILING * self.vectors
+
     def map(self, kernel: Kernel, schema: str) -> DataFrame:
         """Run ``kernel(left, right)`` on each tile. On the diagonal, both are the same object."""
 
