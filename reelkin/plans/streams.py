@@ -25,8 +25,8 @@ def land_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic, train on the landed files, and answer titles from the published model."""
     batches, models = new_store(spark, "batches"), new_store(spark, "models")
-    stop_words = read_stop_words(spark, data_dir)
-    if training.land_and_train(_topic(spark, data_dir), stop_words, batches, models) is None:
+    topic, stop_words = _topic(spark, data_dir, whole=True), read_stop_words(spark, data_dir)
+    if training.land_and_train(topic, stop_words, batches, models) is None:
         neighbor = "neighbor_id long, neighbor_name string, score double"
         return spark.createDataFrame([], f"title string, rank int, id long, {neighbor}")
     model = load_model(models)
@@ -57,7 +57,7 @@ def stream_batch_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the messages that arrive more than one batch window behind the topic's clock."""
-    return _catch_up(monitoring.late_messages, _topic(spark, data_dir)).table("late")
+    return _catch_up(monitoring.late_messages, _topic(spark, data_dir, whole=True)).table("late")
 
 
 def stream_producer_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +106,8 @@ def stream_score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(serving.score_arrivals, _topic(spark, data_dir), models).table("matches")
 
 
-def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "topic_messages")
+def _topic(spark: SparkSession, data_dir: str, whole: bool = False) -> DataFrame:
+    return stream_table(spark, data_dir, "topic_messages", whole)
 
 
 def _catch_up(job: Callable[..., StreamingQuery], stream: DataFrame, *inputs) -> Store:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.schema import TABLE_SCHEMAS
-from reelkin.session import spread
+from reelkin.session import core_count, spread
 from reelkin.sources.filesystem import Folder
 
 MAX_STOP_WORDS = 100_000
+DELIVERY_BYTES_PER_CORE = 256 << 20
 
 # Rows that are whole files are few and large, so one row group may stretch over several splits.
 _CSV_SPLITS_PER_CORE = 2
@@ -29,10 +30,17 @@ def read_batch_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "batch_files"), _CSV_SPLITS_PER_CORE)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table as a stream: its present files first, then those that are added to it."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, whole: bool = False) -> DataFrame:
+    """Read a table as a stream: its present files first, then those that are added to it.
+
+    A backlog comes in deliveries of bounded size. Its files need not be in ``seq`` order, so a job
+    that depends on that order has to take it ``whole``.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if not whole:
+        reader = reader.option("maxBytesPerTrigger", DELIVERY_BYTES_PER_CORE * core_count(spark))
     # File streams refuse a path to a single file, but accept a glob that matches one.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> list[str]:

@@ -16,6 +16,7 @@ from reelkin.operators.neighbors import add_neighbors
 from reelkin.operators.records import null_empty_text
 from reelkin.plans import streams_sql
 from reelkin.plans.common import landed_model, store_with
+from reelkin.plans.streams import stream_late_messages
 from reelkin.schema import CONTENT_COLUMNS, MOVIE_COLUMNS, TABLE_SCHEMAS
 from reelkin.sources.model_store import load_model, save_model
 from reelkin.sources.store import Draft, Store
@@ -103,12 +104,19 @@ def feed(spark, tmp_path):
     return Feed(spark, tmp_path)
 
 
-def test_a_table_that_is_a_folder_of_files_streams_whole(spark, store, data_dir, tmp_path):
+def test_a_backlog_is_cut_into_deliveries_unless_order_matters(
+    spark, store, data_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("reelkin.sources.tables.DELIVERY_BYTES_PER_CORE", 1)
     messages = read_table(spark, data_dir, "topic_messages")
     messages.repartition(3).write.parquet(str(tmp_path / "topic_messages.parquet"))
-    stream = stream_table(spark, str(tmp_path), "topic_messages")
-    monitoring.late_messages(stream, store, None).awaitTermination()
-    assert_matches_sql(store.table("late").toArrow(), streams_sql.STREAM_LATE_MESSAGES, data_dir)
+
+    backlog = stream_table(spark, str(tmp_path), "topic_messages")
+    monitoring.running_total(backlog, store, None).awaitTermination()
+    assert store.version().number == 3
+    assert_matches_sql(store.table("total").toArrow(), streams_sql.STREAM_RUNNING_TOTAL, data_dir)
+    late = stream_late_messages(spark, str(tmp_path)).toArrow()
+    assert_matches_sql(late, streams_sql.STREAM_LATE_MESSAGES, data_dir)
 
 
 def test_a_new_checkpoint_is_not_mistaken_for_a_repeated_delivery(spark, feed, store, tmp_path):
