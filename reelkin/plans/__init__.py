@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the Parquet tables declared in :mod:`reelkin.schema`. Queries that store
-something do so in a new folder under ``spark.checkpoint.dir``. Beside each module, a ``_sql``
-module states the same results in DuckDB SQL, which the tests hold the queries to.
+something do so in a new folder under ``spark.checkpoint.dir``. Where a result is fixed, a
+``_sql`` module beside the query states it in DuckDB SQL, which the tests hold the query to.
 """
