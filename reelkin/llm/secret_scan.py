@@ -30,6 +30,18 @@ MIN_BITS_PER_CHAR = 0.5
 SAMPLE_DOCUMENTS = 2000
 MARKER = "[REDACTED]"
 
+# Words that are common in source code, whatever the language of the text around it.
+CODE_WORDS = """
+    action add address application array base buffer build cache call change check child class
+    client column command component config content context control convert create current data
+    default delete display document element error event exception field file filter find first format
+    function group handler header http image index input instance item key label length level line
+    list load manager message method model module name node number object option order output page
+    parent parse path position process property public query range read remove request response
+    result return schema server service session set size source start state status stream string
+    system table target test text thread time type update value version view window with write
+""".split()
+
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 _CLASS_OF = {char: members for members in _CLASSES for char in members}
 # How much of a transition's probability comes from the classes of its two characters.
@@ -53,16 +65,19 @@ class SecretModel:
 def label_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
     """Derive labelled strings (``value``, ``is_secret``) for a corpus that comes without any.
 
-    Each of at most ``max_documents`` texts, drawn by hash, gives three of its words spelled in the
-    usual styles of identifiers, and digests of itself in the usual encodings of keys.
+    Each of at most ``max_documents`` texts, drawn by hash, gives two of its words and two of the
+    ``CODE_WORDS`` in the usual styles of identifiers, and its digest in the usual encodings of keys.
     """
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit("[a-z]{2,}"), 0)
-    draw = F.xxhash64(whole_text())
-    share = max_documents / max(docs.count(), 1)
-    drawn = docs.where(draw / 2.0**64 + 0.5 <= 2 * share)
-    drawn = drawn.select(draw.alias("draw"), words.alias("words"), F.sha2(whole_text(), 512).alias("hex"))
-    first = F.pmod("draw", F.greatest(F.size("words") - 2, F.lit(1))).cast("int") + 1
-    drawn = drawn.withColumn("words", F.slice("words", first, 3))
+    text, draw = whole_text(), F.xxhash64(whole_text())
+
+    def pick_two(words: Column) -> Column:
+        count = F.greatest(F.size(words), F.lit(1))
+        return F.array(*(F.get(words, F.pmod(F.hash(draw, F.lit(n)), count)) for n in range(2)))
+
+    own = _let(F.regexp_extract_all(F.lower(text), F.lit("[a-z]{2,20}"), 0), pick_two)
+    words = F.array_compact(F.concat(pick_two(F.lit(CODE_WORDS)), own))
+    drawn = docs.where(draw / 2.0**64 + 0.5 <= 2 * max_documents / max(docs.count(), 1))
+    drawn = drawn.select(draw.alias("draw"), words.alias("words"), F.sha2(text, 512).alias("hex"))
     drawn = drawn.distinct().orderBy("draw").limit(max_documents)
 
     pascal = F.array_join(F.transform("words", lambda word: F.initcap(word)), "")
