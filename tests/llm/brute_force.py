@@ -102,3 +102,8 @@ def token_ids(definition: str, texts: list[str | None], end_id: int) -> list[lis
     tokenizer.encode_special_tokens = True
     encoded = tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False)
     return [[*each.ids, end_id] for each in encoded]
+
+
+def piece_ranges(count: int, capacity: int) -> list[tuple[int, int]]:
+    """Cut ``count`` ids from the end, so that only the first piece is short."""
+    return [(max(end - capacity, 0), end) for end in reversed(range(count, 0, -capacity))]
