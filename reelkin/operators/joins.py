@@ -3,6 +3,7 @@
 Adaptive execution looks for skew in compressed bytes. Copies of one key compress so well that it
 can miss them, and it cannot see how many rows a key will fan out to. These joins count their keys
 first and salt the hot ones. What they count is read twice, so it should be stored or materialized.
+A table that is small enough to broadcast is joined without a shuffle, and so without counting.
 """
 
 import math
@@ -12,7 +13,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.session import materialize, task_count
+from reelkin.session import is_small, materialize, task_count
 
 # A key is hot if it gives a join more rows than this.
 HOT_ROWS = 10_000
@@ -31,7 +32,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "l
     """Join ``rows``, whose keys are counted, to a ``table`` that has few rows per key."""
     keys = [on] if isinstance(on, str) else on
     digest = _digest(rows, keys)
-    parts = _hot_keys(rows.select(digest, F.lit(True)))
+    parts = {} if is_small(table) else _hot_keys(rows.select(digest, F.lit(True)))
     if not parts:
         return rows.join(table, keys, how)
     rows, table = _salted(rows, table, digest, parts)
@@ -66,12 +67,19 @@ def narrow_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
     Keys are compared by hash, which bounds their size. Every row whose key is in ``rows`` stays.
     """
+    if is_small(table):
+        return table
     digest = _digest(table, [key])
     wanted = materialize(rows.select(digest.alias("_digest")).distinct())
     hashed = table.withColumn("_digest", digest)
     return counted_lookup(hashed, wanted, wanted.count(), "_digest", "semi").drop("_digest")
 
 
+def pinned_for(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Materialize costly ``rows`` if a :func:`lookup` in ``table`` would read them twice."""
+    return rows if is_small(table) else materialize(rows)
+
+
 def _digest(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Hash keys as the types that they have in ``rows``, so that both sides of a join agree."""
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.session import materialize
+from reelkin.session import is_small, materialize
 
 SLICE = "_slice"
 
@@ -74,6 +74,9 @@ def number_rows(
     """Number rows from 1 without gaps, within each group of ``keys`` or else over all of them."""
     if not keys:
         return _number_all(rows, order, name)
+    if is_small(rows):
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(name, position.cast("long"))
     sliced = slice_in_order(rows, order, keys)
     counted = with_preceding(sliced, name, running_sum(F.lit(1)), order, keys)
     return counted.select(*rows.columns, (F.col(name) + 1).alias(name))

@@ -121,6 +121,12 @@ def spread(scan: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
     return scan.hint("rebalance") if is_small else scan
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Tell whether Spark, by its estimate of the size, would broadcast ``frame`` in a join."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def core_count(spark: SparkSession) -> int:
     """Return how many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

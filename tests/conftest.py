@@ -1,5 +1,7 @@
 """The Spark session and other fixtures that the tests share."""
 
+import logging
+
 import pytest
 
 from reelkin.operators.features import fit_movies
@@ -43,7 +45,26 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_partitions(configure):
+def nothing_is_small(configure):
+    """Make small inputs take the joins and sorts that large ones would."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def scored_pairs(caplog):
+    """Return a function that tells how many pairs were scored since it was last called."""
+    caplog.set_level(logging.INFO, "reelkin")
+
+    def count() -> float:
+        total = sum(record.args[0] for record in caplog.records if record.msg.startswith("Scoring"))
+        caplog.clear()
+        return total
+
+    return count
+
+
+@pytest.fixture
+def many_partitions(configure, nothing_is_small):
     """Keep small inputs spread over several tasks, as large ones would be."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.shuffle.partitions", "4")

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from reelkin.operators import joins
 from tests.support import frame, largest_share, rows
 
+pytestmark = pytest.mark.usefixtures("nothing_is_small")
+
 
 @pytest.fixture
 def no_help_from_spark(configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.enabled", "false")
 
 
@@ -55,3 +56,9 @@ def test_narrowing_keeps_every_row_that_can_match(spark, monkeypatch, broadcast_
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     table, wanted = skewed(spark, "a", list(range(20))), frame(spark, [(3,), (3,), (7,)], "key int")
     assert rows(joins.narrow_to(table, wanted, "key")) == rows(table.where("key IN (3, 7)"))
+
+
+def test_rows_are_not_counted_for_a_table_that_is_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1m")
+    unreadable = spark.range(10).select(F.raise_error("read").cast("long").alias("id"))
+    assert joins.lookup(unreadable, spark.range(5), "id").columns == ["id"]
