@@ -14,6 +14,7 @@ class Folder:
         self._system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(path)
         self.uri: str = self._path.toString()
+        self.path: str = self._path.toUri().getPath()
 
     def exists(self, name: str = ".") -> bool:
         """Tell whether the folder, or the named entry in it, exists."""
@@ -28,6 +29,21 @@ class Folder:
         in_name_order = self._system.globStatus(self._child(pattern))
         return in_name_order[-1].getPath().getName() if in_name_order else None
 
+    def names(self, pattern: str) -> list[str]:
+        """Name, in order, the few entries that match a glob."""
+        entries = self._system.globStatus(self._child(pattern))
+        return [entry.getPath().getName() for entry in entries]
+
+    def size(self, name: str) -> int:
+        """Return the bytes stored in or under an entry; a missing one has none."""
+        if not self.exists(name):
+            return 0
+        return self._system.getContentSummary(self._child(name)).getLength()
+
+    def remove(self, name: str) -> None:
+        """Remove an entry that the caller has made, with everything in it."""
+        self._system.delete(self._child(name), True)
+
     def claim(self, name: str) -> bool:
         """Create an empty file and tell whether this call was the one that did."""
         return self._system.createNewFile(self._child(name))

@@ -2,6 +2,7 @@
 
 Each version is a new folder whose manifest is written last. Readers see only versions with a
 manifest, so a job that stops halfway changes nothing for them, and nothing is ever overwritten.
+A writer that runs for long can expire the versions that it has published itself.
 """
 
 import copy
@@ -18,6 +19,10 @@ from reelkin.sources.filesystem import Folder
 PARTS_PER_MERGE = 16
 
 _DIGITS = 10
+_VERSIONS = "v" + "[0-9]" * _DIGITS
+_MANIFEST, _PINNED, _HAS_GAPS = "manifest.json", "_pinned", "_expired"
+# A glob for the files whose arrival commits a version.
+MANIFESTS = f"{_VERSIONS}/{_MANIFEST}"
 
 
 class NothingPublished(LookupError):
@@ -41,6 +46,10 @@ class Version:
         """Read a table."""
         return self._read(name, self._tables[name]["parts"])
 
+    def parts(self) -> set[str]:
+        """Name the folders, in this version or earlier ones, that hold its tables."""
+        return {part for table in self._tables.values() for part in table["parts"]}
+
     def builds_on(self, folder_name: Column) -> Column:
         """Tell whether a version's folder is this one's, or that of one that it continues."""
         unfinished = [_folder_name(number) for number in self.manifest["skipped"]]
@@ -55,8 +64,11 @@ class Version:
 class Draft(Version):
     """A version that is being written. Only its writer can read it until it is committed."""
 
+    _may_expire = True
+
     def location(self, label: str) -> str:
-        """Return a place inside the version for files that the caller writes."""
+        """Return a place for the caller's own files. No manifest lists them, so none expires."""
+        self._may_expire = False
         return f"{self.store.root}/{_folder_name(self.number)}/{label}"
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -82,11 +94,13 @@ class Draft(Version):
         """Make the version visible to readers."""
         self.notes.update(notes)
         self.store.folder.write_text(_manifest_name(self.number), json.dumps(self.manifest))
+        if self._may_expire:
+            self.store._published.add(self.number)
         return Version(self.store, self.number, self.manifest)
 
     def _write(self, name: str, rows: DataFrame, kept: list[str], appends: int) -> None:
-        rows.write.parquet(self.location(name))
         parts = [*kept, f"{_folder_name(self.number)}/{name}"]
+        rows.write.parquet(f"{self.store.root}/{parts[-1]}")
         self._tables[name] = {"parts": parts, "appends": appends, "schema": rows.schema.jsonValue()}
 
 
@@ -97,8 +111,8 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, root)
         self.root = self.folder.uri
-        newest = self.folder.last_name("v" + "[0-9]" * _DIGITS)
-        self._last_seen = int(newest[1:]) if newest else 0
+        self._last_seen = self._last_listed()
+        self._published: set[int] = set()
 
     def latest(self) -> Version | None:
         """Return the newest complete version, if there is one."""
@@ -114,7 +128,8 @@ class Store:
                 raise NothingPublished(f"No complete version is stored in {self.root}.")
             return latest
         if not self.folder.exists(_manifest_name(number)):
-            raise NothingPublished(f"Version {number} in {self.root} is missing or unfinished.")
+            problem = "is missing, unfinished or expired"
+            raise NothingPublished(f"Version {number} in {self.root} {problem}.")
         return self._open(number)
 
     def table(self, name: str) -> DataFrame:
@@ -138,8 +153,55 @@ class Store:
         side_by_side(self.spark, *(partial(draft.replace, *table) for table in tables.items()))
         return draft.commit(**notes)
 
+    def pin(self, number: int) -> None:
+        """Spare a complete version from expiry."""
+        self.folder.claim(f"{_folder_name(self.version(number).number)}/{_PINNED}")
+
+    def expire(self, keep: int = 1) -> None:
+        """Remove the versions published through this object, except pinned and ``keep`` newest.
+
+        Drafts, the versions of other runs, and every part that a remaining version names all stay.
+        A version loses its manifest first, so readers never find it half removed, and calling again
+        completes an expiry that failed.
+        """
+        if keep < 1:
+            raise ValueError("The newest version has to be kept.")
+        if not self._published:
+            return
+        numbers = (int(name[1:]) for name in self.folder.names(_VERSIONS))
+        recent = [number for number in numbers if number >= min(self._published)]
+        complete = [number for number in recent if self.folder.exists(_manifest_name(number))]
+        pinned = (n for n in complete if self.folder.exists(f"{_folder_name(n)}/{_PINNED}"))
+        expired = self._published.difference(pinned, complete[-keep:])
+        needed = {part for n in complete if n not in expired for part in self._open(n).parts()}
+        for number in sorted(expired):
+            self.folder.claim(_HAS_GAPS)
+            self.folder.remove(_manifest_name(number))
+        for number in sorted(expired):
+            self._remove_unless(needed, number)
+
+    def stored_bytes(self, number: int) -> int:
+        """Return how much storage a version's folder takes."""
+        return self.folder.size(_folder_name(number))
+
+    def _remove_unless(self, needed: set[str], number: int) -> None:
+        folder = _folder_name(number)
+        entries = {f"{folder}/{name}" for name in self.folder.names(f"{folder}/*")}
+        if entries & needed:
+            for entry in entries - needed:
+                self.folder.remove(entry)
+        else:
+            self.folder.remove(folder)
+            self._published.remove(number)
+
+    def _last_listed(self) -> int:
+        newest = self.folder.last_name(_VERSIONS)
+        return int(newest[1:]) if newest else 0
+
     def _last_begun(self) -> int:
-        """Versions are numbered without gaps, so finding new ones needs no listing."""
+        """Until one expires, versions have no gaps, so finding new ones needs no listing."""
+        if self.folder.exists(_HAS_GAPS):
+            self._last_seen = self._last_listed()
         while self.folder.exists(_folder_name(self._last_seen + 1)):
             self._last_seen += 1
         return self._last_seen
@@ -160,4 +222,4 @@ def _folder_name(number: int) -> str:
 
 
 def _manifest_name(number: int) -> str:
-    return f"{_folder_name(number)}/_manifest.json"
+    return f"{_folder_name(number)}/{_MANIFEST}"

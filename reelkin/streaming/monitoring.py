@@ -4,6 +4,8 @@ Windows are epoch-aligned spans of ``sent_at``. There is no watermark, so a late
 counts in its own window; the state is a few rows per window and grows only with the calendar.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +25,8 @@ from reelkin.sources.store import Draft, Store
 from reelkin.streaming.deliveries import LIVE_INTERVAL, commit_deliveries
 
 TAIL_ROWS = 5
+# A reader has until this many newer panels have been published to finish with the one it opened.
+KEPT_PANELS = 12
 
 _BATCH_MICROS = BATCH_SECONDS * MICROS_PER_SECOND
 
@@ -101,7 +105,8 @@ def dashboard(
             panel = latest_rows(rows.where(start == newest), TAIL_ROWS).withColumns(shown)
             draft.replace("panel", panel)
 
-    return commit_deliveries(messages, store, update, interval)
+    expire = partial(store.expire, KEPT_PANELS)
+    return commit_deliveries(messages, store, update, interval, then=expire)
 
 
 def read_panel(store: Store) -> DataFrame:

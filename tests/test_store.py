@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -46,6 +47,36 @@ def test_numbering_goes_on_when_old_versions_have_been_expired(spark, tmp_path):
     assert Store(spark, str(tmp_path)).begin().number == 121
 
 
+def test_expiry_spares_the_newest_the_pinned_drafts_and_other_runs(spark, store):
+    Store(spark, store.root).publish({"a": numbers(spark, 1)})
+    reader = Store(spark, store.root)
+    for value in range(2, 7):
+        store.publish({"a": numbers(spark, value)})
+    store.pin(3)
+    draft = store.begin()
+    draft.replace("a", numbers(spark, 7))
+    store.expire(keep=2)
+    assert [number for number in range(1, 8) if store.stored_bytes(number)] == [1, 3, 5, 6, 7]
+    assert rows(reader.table("a")) == [(6,)] and rows(draft.commit().table("a")) == [(7,)]
+    with pytest.raises(NothingPublished, match="expired"):
+        reader.version(2)
+
+
+def test_a_stopped_expiry_keeps_needed_parts_and_is_completed_by_the_next(spark, store):
+    store.publish({"log": numbers(spark, 1), "state": numbers(spark, 1)})
+    draft = store.begin(store.version())
+    draft.append("log", numbers(spark, 2))
+    draft.replace("state", numbers(spark, 2))
+    draft.commit()
+    with patch.object(Store, "_remove_unless", side_effect=OSError), pytest.raises(OSError):
+        store.expire()
+    store.expire()
+    assert store.folder.names("v*1/*") == ["log"] and rows(store.table("log")) == [(1,), (2,)]
+    store.publish({"log": numbers(spark, 3)})
+    store.expire()
+    assert store.stored_bytes(1) == store.stored_bytes(2) == 0
+
+
 def test_a_draft_leaves_its_base_alone(spark, store):
     base = store.publish({"a": numbers(spark, 1)}, count=1)
     draft = store.begin(base)
