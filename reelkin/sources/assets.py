@@ -1,31 +1,86 @@
 """Poster files in a folder or bucket.
 
-Spark's file sources pass over empty files and names that start with ``.`` or ``_``.
+Spark's file sources pass over empty files and names that start with ``.`` or ``_``, and keep their
+listing on the driver. Here tasks list the folders, one depth at a time, and read the files.
 """
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from reelkin.operators.records import has_rows, union_batches
+from reelkin.schema import BINARY_FILE_SCHEMA
+from reelkin.session import materialize_as_table, task_count
 from reelkin.sources.filesystem import Folder
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def read_assets(spark: SparkSession, root: str) -> DataFrame:
-    """Return ``file_path`` (relative to ``root``), ``modified_at`` and ``body`` of every file."""
-    return _files_under(spark, root).select("file_path", "modified_at", "body")
+_ENTRY_SCHEMA = "file_path string, modified_at timestamp, size_bytes long, is_folder boolean"
+_BATCH_BYTES = 16 << 20
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Return ``file_path`` (relative to ``root``), ``modified_at`` and ``size_bytes`` at any depth.
+
+    No content is read. A missing folder gives no rows.
+    """
+    uri = Folder(spark, root).uri
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system = open_folder(uri)
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            if entries := system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+                yield pa.record_batch(
+                    {
+                        "file_path": [entry.path for entry in entries],
+                        "modified_at": [entry.mtime for entry in entries],
+                        "size_bytes": [entry.size or 0 for entry in entries],
+                        "is_folder": [not entry.is_file for entry in entries],
+                    }
+                )
+
+    depths, folders = [], spark.sql("SELECT '' AS file_path")
+    while not depths or has_rows(folders):
+        depths.append(materialize_as_table(folders.mapInArrow(list_folders, _ENTRY_SCHEMA)))
+        folders = depths[-1].where("is_folder").repartition(task_count(spark))
+    return union_batches(*depths).where("NOT is_folder").drop("is_folder")
 
 
 def list_assets(spark: SparkSession, root: str) -> DataFrame:
-    """Return ``object_name``, ``size_bytes`` and ``modified_at`` without reading any content."""
-    files = _files_under(spark, root)
-    return files.select(F.col("file_path").alias("object_name"), "size_bytes", "modified_at")
-
-
-def _files_under(spark: SparkSession, root: str) -> DataFrame:
-    uri = Folder(spark, root).uri.rstrip("/")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
-        F.substr("path", F.lit(len(uri) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").alias("body"),
-    )
+    """List a folder as a bucket, in which a file's path is its ``object_name``."""
+    return list_files(spark, root).withColumnRenamed("file_path", "object_name")
+
+
+def read_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Return ``file_path``, ``modified_at`` and ``body`` of every file in a folder that exists."""
+    folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(f"There is no folder {folder.uri}.")
+    uri = folder.uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system = open_folder(uri)
+        for batch in batches:
+            first, bodies, held = 0, [], 0
+            for end, path in enumerate(batch["file_path"].to_pylist(), 1):
+                with system.open_input_file(path) as file:
+                    bodies.append(file.read())
+                held += len(bodies[-1])
+                if held > _BATCH_BYTES or end == len(batch):
+                    yield batch[first:end].append_column("body", pa.array(bodies))
+                    first, bodies, held = end, [], 0
+
+    files = list_files(spark, root).drop("size_bytes").repartition(task_count(spark))
+    return files.mapInArrow(read, BINARY_FILE_SCHEMA)
+
+
+def open_folder(uri: str) -> fs.FileSystem:
+    """Inside a task, open the folder behind a :class:`Folder`'s ``uri`` as a file system."""
+    if uri.startswith("file:"):
+        return fs.SubTreeFileSystem(uri.removeprefix("file:"), fs.LocalFileSystem())
+    system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return fs.SubTreeFileSystem(path, system)

@@ -56,12 +56,20 @@ def test_uploads_replace_by_name_and_store_each_poster_once(spark, store):
 def test_assets_are_read_and_listed_from_a_real_folder(spark, tmp_path):
     root = tmp_path / "my bucket"
     bodies = {"posters/a b+%20.jpg": b"1", "posters/old/c.jpg": b"22", "other/d.jpg": b"333"}
+    bodies |= {"posters/.é.jpg": b"", "_drafts/_e.gz": b"4"}
     for name, body in bodies.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(body)
     assert dict(rows(read_assets(spark, str(root)), "file_path", "body")) == bodies
     available = distinct_assets(list_assets(spark, str(root)))
-    assert rows(available) == [("a b+%20.jpg", 1, 1, True), ("c.jpg", 1, 2, False)]
+    top_level = [(".é.jpg", 1, 0, True), ("a b+%20.jpg", 1, 1, True)]
+    assert rows(available) == [*top_level, ("c.jpg", 1, 2, False)]
+
+
+def test_a_missing_folder_lists_nothing_but_cannot_be_uploaded(spark, tmp_path):
+    assert list_assets(spark, str(tmp_path / "missing")).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        read_assets(spark, str(tmp_path / "missing"))
 
 
 def test_validation_quarantines_bad_headers_and_goes_on(spark, store):
