@@ -1,62 +1,56 @@
-"""Genres, ratings, clusters and topics learned from the movies' text with MLlib.
+"""Genres, ratings, clusters and topics learned from the movies' text.
 
-Predictions are cross-fitted: the movies are dealt into folds, and each fold is predicted by a model
-trained on the others. Every prediction is therefore held out, and so is the reported error.
+No movie is predicted by a model that saw its own label: genres leave out the movie itself, and
+ratings its whole fold. Every prediction is therefore held out, and so is the reported error.
 """
 
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import content_words, empty_as_null, main_genre
-from reelkin.operators.features import (
-    choose_terms,
-    count_tags,
-    fit_vocabulary,
-    with_ml_counts,
-    with_tags,
-)
+from reelkin.operators.features import count_tags, fit_vocabulary, with_ml_counts, with_tags
+from reelkin.operators.joins import fan_out, lookup
 from reelkin.operators.records import has_rows, union_batches
-from reelkin.session import materialize, side_by_side
+from reelkin.session import materialize, materialize_as_table, side_by_side
 
 FOLDS = 4
 MAX_RATING = 5.0
-# The classifier tells this many of the commonest genres apart, which fixes its size.
-GENRE_CLASSES = 200
-# A word that is in more than this share of the descriptions, and in more than this many, belongs to
-# no topic in particular and would head them all.
-TOPIC_WORD_SHARE = 0.05
-TOPIC_WORD_MOVIES = 50
+GENRE_SMOOTHING = 0.1
+# Every word is hashed to one of this many features, which fixes the size of the models.
+RATING_FEATURES = 1 << 17
+TOPIC_FEATURES = 1 << 15
 
 log = logging.getLogger(__name__)
 
 
-def predict_genre(movies: DataFrame, stop_words: Sequence[str], folds: int = FOLDS) -> DataFrame:
-    """Return each movie's main genre as ``label``, and one ``predicted`` from its description."""
-    words = content_words(F.col("description"), stop_words).alias("tags")
-    label = main_genre(F.col("genre")).alias("label")
-    examples = _count_terms(movies.select("id", label, words))
+def predict_genre(movies: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """Return each movie's main genre as ``label``, and one ``predicted`` from its description.
 
-    def fit_and_predict(known: DataFrame, unseen: DataFrame) -> DataFrame:
-        commonest = known.groupBy("label").count().orderBy(F.desc("count"), "label")
-        classes = [row.label for row in commonest.take(GENRE_CLASSES)]
-        if not classes:
-            return unseen.withColumn("predicted", F.lit(None).cast("string"))
-        index = F.array_position(F.lit(classes), F.col("label")) - 1
-        indexed = known.withColumn("class", index).where(F.col("class") >= 0)
-        classifier = NaiveBayes(featuresCol="counts", labelCol="class", smoothing=0.3).fit(indexed)
-        predicted = F.lit(classes)[F.col("prediction").cast("int")]
-        return classifier.transform(unseen).withColumn("predicted", predicted)
-
-    predictions = _cross_fit(examples, fit_and_predict, folds)
+    A movie that shares no word with any other labelled one gets the commonest label of the others.
+    """
+    words = content_words(F.col("description"), stop_words).alias("words")
+    examples = materialize(movies.select("id", main_genre(F.col("genre")).alias("label"), words))
+    genres = examples.dropna(subset="label").groupBy(F.col("label").alias("genre"))
+    genres = genres.agg(F.count("*").alias("movies"), F.sum(F.size("words")).alias("genre_length"))
+    genres = materialize_as_table(genres)
+
+    # Leaving one movie out can put no genre first but these two.
+    commonest = [
+        F.struct(F.col("label").eqNullSafe(genre).cast("long") - count, F.lit(genre).alias("genre"))
+        for genre, count, _ in genres.orderBy(F.desc("movies"), "genre").take(2)
+    ]
+    commonest = F.array_min(F.array(*commonest).cast("array<struct<lack long, genre string>>"))
+    predicted = F.coalesce("predicted", F.when(commonest["lack"] < 0, commonest["genre"]))
+    predictions = examples.join(_naive_bayes(examples, genres), "id", "left")
+    predictions = materialize(predictions.select("id", "label", predicted.alias("predicted")))
     log.info("Genre accuracy %s held out; the commonest genre has %s", *genre_accuracy(predictions))
     return predictions
 
@@ -70,7 +64,8 @@ def genre_accuracy(predictions: DataFrame) -> tuple[float | None, float | None]:
 
 def predict_rating(movies: DataFrame, stop_words: Sequence[str], folds: int = FOLDS) -> DataFrame:
     """Return each movie's ``rating`` and one ``predicted`` from its tags by ridge regression."""
-    counted = _count_terms(with_tags(movies, stop_words).withColumnRenamed("rating", "label"))
+    tagged = with_tags(movies, stop_words).withColumnRenamed("rating", "label")
+    counted = materialize(_hash_terms(tagged, RATING_FEATURES))
     examples = Normalizer(inputCol="counts", outputCol="features").transform(counted)
 
     def fit_and_predict(known: DataFrame, unseen: DataFrame) -> DataFrame:
@@ -121,29 +116,26 @@ def description_topics(
 ) -> DataFrame:
     """Return each movie's ``weight`` for every ``topic``, with the topic's ``top_words``.
 
-    ``stands_in`` marks the leading topic of a movie that has words but no theme.
+    ``stands_in`` marks the leading topic of a movie that has words but no theme. Words weigh by
+    their rarity, so that the commonest do not head every topic; one that a single movie uses says
+    nothing about topics and weighs 0.
     """
     words = content_words(F.col("description"), stop_words).alias("tags")
     no_theme = empty_as_null(F.col("theme")).isNull().alias("no_theme")
     worded = materialize(movies.select("id", no_theme, words))
-    count = worded.count()
-    is_topical = F.col("movies") <= max(TOPIC_WORD_SHARE * count, TOPIC_WORD_MOVIES)
-    terms = _term_list(choose_terms(count_tags(worded).where(is_topical)))
-    if not terms:
+    vocabulary = materialize(count_tags(worded))
+    if not has_rows(vocabulary.where(F.col("movies") > 1)):
         schema = "id long, topic int, weight double, top_words string, stands_in boolean"
         return movies.sparkSession.createDataFrame([], schema)
 
-    documents = materialize(with_ml_counts(worded, terms).drop("tags"))
-    fitted = LDA(
-        featuresCol="counts",
-        k=topics,
-        maxIter=iterations,
-        subsamplingRate=max(0.05, min(1.0, 2000 / count)),
-        learningOffset=1.0,
-        seed=1,
-    ).fit(documents)
-    described = sorted(fitted.describeTopics(words_per_topic).collect())
-    top_words = F.lit([" ".join(terms[index] for index in row.termIndices) for row in described])
+    counted = _hash_terms(worded, TOPIC_FEATURES)
+    rarity = IDF(minDocFreq=2, inputCol="counts", outputCol="features").fit(counted)
+    documents = materialize(rarity.transform(counted).drop("counts"))
+    lda = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=1)
+    fitted = lda.fit(documents)
+    described = [terms for _, terms, _ in sorted(fitted.describeTopics(words_per_topic).collect())]
+    names = _feature_names(vocabulary, {feature for features in described for feature in features})
+    top_words = F.lit([" ".join(names[at] for at in own if at in names) for own in described])
     mixes = fitted.transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
     leading = F.when(F.array_max("mix") > 0, F.array_position("mix", F.array_max("mix")) - 1)
     weights = mixes.withColumn("leading", leading).select(
@@ -158,6 +150,44 @@ def description_topics(
     )
 
 
+def _naive_bayes(examples: DataFrame, genres: DataFrame) -> DataFrame:
+    """Predict the likeliest genre that shares a word with a movie, leaving the movie itself out.
+
+    The model is a table of counts by genre and word, so neither has a ceiling.
+    """
+    uses = examples.withColumn("length", F.size("words"))
+    uses = uses.select("id", "label", "length", F.explode("words").alias("word"))
+    uses = materialize_as_table(uses.groupBy(uses.columns).agg(F.count("*").alias("uses")))
+    counts = uses.dropna(subset="label").groupBy(F.col("label").alias("genre"), "word")
+    counts = materialize_as_table(counts.agg(F.sum("uses").alias("genre_uses")))
+    smoothed_words = GENRE_SMOOTHING * uses.select("word").distinct().count()
+
+    def others(total: str, own: Column) -> Column:
+        return F.col(total) - F.when(F.col("label") == F.col("genre"), own).otherwise(0)
+
+    length, seen = F.col("length"), others("genre_uses", F.col("uses"))
+    unseen_word = F.ln(GENRE_SMOOTHING / (others("genre_length", length) + smoothed_words))
+    if_all_unseen = F.ln(others("movies", F.lit(1))) + length * unseen_word
+    gain = F.col("uses") * F.log1p(seen / GENRE_SMOOTHING)
+    shared = fan_out(uses, lookup(counts, genres, "genre", "inner"), "word").where(seen > 0)
+    cost = F.round(-F.first(if_all_unseen) - F.sum(gain), 9).alias("cost")
+    costs = shared.groupBy("id", "genre").agg(cost)
+    return costs.groupBy("id").agg(F.min(F.struct("cost", "genre"))["genre"].alias("predicted"))
+
+
+def _hash_terms(tagged: DataFrame, features: int) -> DataFrame:
+    hasher = HashingTF(numFeatures=features, inputCol="tags", outputCol="counts")
+    return hasher.transform(tagged).drop("tags")
+
+
+def _feature_names(vocabulary: DataFrame, features: set[int]) -> dict[int, str]:
+    """Name each of a few topic features after the commonest word that is hashed to it."""
+    hashed = _hash_terms(vocabulary.withColumn("tags", F.array("term")), TOPIC_FEATURES)
+    feature = F.unwrap_udt("counts")["indices"][0]
+    commonest = F.min(F.struct(-F.col("occurrences"), "term"))["term"]
+    return dict(hashed.where(feature.isin(features)).groupBy(feature).agg(commonest).collect())
+
+
 def _on_scale(rating: Column) -> Column:
     return F.when(rating < 0, 0.0).when(rating > MAX_RATING, MAX_RATING).otherwise(rating)
 

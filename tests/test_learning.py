@@ -3,12 +3,15 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from reelkin.operators import learning
 from reelkin.operators.records import cast_numeric
 from reelkin.plans import learning as learning_queries
+from reelkin.plans.common import landed_model
 from reelkin.schema import RAW_MOVIE_SCHEMA
+from tests.brute_force import Matrix
 from tests.inputs import STOP_WORDS, movie, themed_movies
 from tests.support import frame, rows, sample_dir
 
@@ -40,6 +43,21 @@ def test_genres_are_predicted_for_every_movie(spark):
     assert all(predicted for _, predicted in found.values())
 
 
+def test_a_thousand_genres_with_words_of_their_own_are_told_apart(spark):
+    def described(number: int) -> dict:
+        genre = number % 1000
+        return movie(number, None, " ".join(f"g{genre}w{word}" for word in range(8)), f"G{genre}")
+
+    predictions = learning.predict_genre(typed(spark, map(described, range(3000))), STOP_WORDS)
+    assert learning.genre_accuracy(predictions)[0] == 1
+
+
+def test_the_genres_of_the_sample_are_learned(spark):
+    predictions = learning_queries.predict_genre(spark, sample_dir("sf0.01"))
+    accuracy, commonest = learning.genre_accuracy(predictions)
+    assert accuracy >= commonest + 0.25
+
+
 def test_no_movie_is_predicted_from_its_own_label(spark):
     chance = random.Random(8)
     unrelated = [
@@ -72,6 +90,17 @@ def test_clusters_follow_the_themes_and_leave_out_zero_vectors(spark):
     assert purity({key: cluster for key, cluster, _ in found}) > 0.8
 
 
+def test_the_clusters_of_the_sample_are_balanced_and_coherent(spark):
+    matrix = Matrix.of(landed_model(spark, sample_dir("sf0.01")).vectors)
+    found = rows(learning_queries.cluster_movies(spark, sample_dir("sf0.01")))
+    clusters = np.array([cluster for _, cluster, _ in found], float)
+    sizes = Counter(clusters[clusters >= 0])
+    assert len(sizes) >= 15 and max(sizes.values()) <= sizes.total() / 2
+    within = np.triu(clusters == clusters[:, None], 1)
+    overall = np.triu(np.outer(clusters >= 0, clusters >= 0), 1)
+    assert matrix.scores[within].mean() >= 1.5 * matrix.scores[overall].mean()
+
+
 def test_topics_follow_the_themes_and_stand_in_for_missing_ones(spark):
     mixes = learning.description_topics(typed(spark, MOVIES), STOP_WORDS, topics=12)
     leading = dict(rows(mixes.where("stands_in"), "id", "topic"))
