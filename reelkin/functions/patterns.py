@@ -7,8 +7,6 @@ that it holds. Every title holds the empty gram, which serves the searches that
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Ignore case and read classes by Unicode rules; only a line feed ends a line.
-_FLAGS = "(?iuUd)"
 _GRAM_SIZES = (4, 2, 1)
 
 # Flags, lookarounds, quoting, optional groups and nested alternatives can make any part optional.
@@ -16,10 +14,14 @@ _UNPREDICTABLE = r"(?s)\(\?|\\Q|\)[*?{]|\A(?=.*\|)(?=.*[(\[\\])"
 _NOT_LITERAL = r"(?s)[\[\\].*|.?\{.*|.[*?]|[.^$+()*?]"
 
 
-def search_pattern(text: Column) -> Column:
-    """Turn a searched text into a case-insensitive pattern, or null if it does not compile."""
-    pattern = F.concat(F.lit(_FLAGS), text)
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern)
+def is_valid(expression: Column) -> Column:
+    """Tell whether a searched text compiles as a regular expression."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), expression).isNotNull()
+
+
+def is_plain(expression: Column) -> Column:
+    """Tell whether a regular expression is ASCII text in which no character is special."""
+    return ~expression.rlike(r"[^\x00-\x7F]|[\\.^$|?*+()\[{]")
 
 
 def fold_case(text: Column) -> Column:

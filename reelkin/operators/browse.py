@@ -1,6 +1,7 @@
 """Pages of movie cards. A page that does not exist means the first page."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,16 +16,22 @@ from reelkin.functions.display import (
     text_or,
 )
 from reelkin.functions.text import null_as_empty
-from reelkin.operators.joins import lookup
+from reelkin.operators.joins import lookup, pinned_for
 from reelkin.operators.ordering import Order, number_rows
 from reelkin.operators.posters import distinct_assets, flag_posters
 from reelkin.operators.records import cast_numeric, null_empty_text
 from reelkin.operators.search import match_searches, search_titles, searched_texts
-from reelkin.session import materialize
+from reelkin.session import materialize, materialize_as_table
 
 FILE_ORDER = ("row_no",)
 # A page that ends within this many rows is found without sorting the rest.
 SHALLOW_ROWS = 1000
+# Hits are counted per stretch of this many catalog rows, and numbered only in stretches on show.
+STRETCH_ROWS = 50_000
+
+SHORT_CARD = ("name", "rating_text", "minute_text", "genre_text", "date_text")
+FULL_CARD = ("name", "tagline", *SHORT_CARD[1:], "actors", "studio", "country", "description_text")
+_POSTER_COLUMNS = ("poster_url", "poster_bytes")
 
 
 def format_details(movies: DataFrame) -> DataFrame:
@@ -89,35 +96,64 @@ def summarize_requests(
 ) -> DataFrame:
     """Give every search request, once, its ``total_hits`` and :func:`page_summary`."""
     hits = match_searches(catalog.select("row_no", "name"), searched_texts(requests))
-    return _summarize(requests, hits, size)
+    return _summarize(requests, hits.withColumn("hits", F.lit(1)), size)
 
 
 def browse_requests(
-    requests: DataFrame, catalog: DataFrame, listing: DataFrame, size: int = PAGE_SIZE
+    requests: DataFrame,
+    catalog: DataFrame,
+    listing: DataFrame,
+    size: int = PAGE_SIZE,
+    fields: Sequence[str] = SHORT_CARD,
 ) -> DataFrame:
-    """Answer every search request with the cards of its page.
+    """Answer every search request with the cards of its page: their ``fields`` and their posters.
 
     Each distinct text is searched once and each distinct page is built once, however many requests
-    ask for it. Hits are numbered as bare row numbers, and only the rows shown fetch their details.
+    ask for it. Hits are bare row numbers, and only the rows shown fetch their details.
     """
-    hits = match_searches(catalog.select("row_no", "name"), searched_texts(requests))
-    hits = materialize(hits.drop("name"))
+    titles = catalog.select("row_no", "name").orderBy("row_no")
+    titles = titles.withColumn("stretch", F.floor(F.monotonically_increasing_id() / STRETCH_ROWS))
+    hits = match_searches(materialize(titles), searched_texts(requests))
+    hits = materialize_as_table(hits.drop("name"))
+    counts = hits.groupBy("search_text", "stretch").agg(F.count("*").alias("hits"))
+
     page = ["search_text", "page"]
-    asked = materialize(_summarize(requests, hits, size).select("request_id", *page, "total_hits"))
-    shown = (
-        number_rows(hits, ["row_no"], ["search_text"])
-        .withColumn("page", page_of(F.col("position"), size))
-        .join(asked.select(*page).distinct(), page, "semi")
-    )
-    texts = ("rating_text", "minute_text", "genre_text", "date_text")
+    asked = _summarize(requests, counts, size).select("request_id", *page, "total_hits")
+    asked = materialize_as_table(asked)
+    shown = hits_on_pages(hits, counts, asked.select(page).distinct(), size)
+
     details = format_details(catalog.withColumn("title", F.col("name")))
-    details = details.select("row_no", F.col("title").alias("name"), "poster_filename", *texts)
-    cards = flag_posters(materialize(shown.join(details, "row_no")), distinct_assets(listing))
+    details = details.withColumn("name", F.col("title"))
+    details = details.select("row_no", "poster_filename", *fields)
+    assets = distinct_assets(listing).withColumnRenamed("total_bytes", "poster_bytes")
+    cards = flag_posters(pinned_for(shown.join(details, "row_no"), assets), assets, "poster_bytes")
     return lookup(asked, cards, page, "inner").select(
-        "request_id", "position", "page", "total_hits", "row_no", "name", "poster_url", *texts
+        "request_id", "position", "page", "total_hits", "row_no", *fields, *_POSTER_COLUMNS
     )
 
 
+def hits_on_pages(hits: DataFrame, counts: DataFrame, pages: DataFrame, size: int) -> DataFrame:
+    """Keep the hits on the given pages of each ``search_text``, with their ``position``.
+
+    The ``counts`` of hits per ``stretch`` tell where a page lies, so no other stretch is sorted.
+    """
+    text, stretch, block = "search_text", ["search_text", "stretch"], size * STRETCH_ROWS
+    last = F.sum("hits").over(Window.partitionBy(text).orderBy("stretch"))
+    spans = counts.select(*stretch, (last - F.col("hits") + 1).alias("first"), last.alias("last"))
+    first, last, page = F.col("first"), F.col("last"), F.col("page")
+    # Stretches meet pages within blocks of positions, not every stretch every page.
+    blocks = F.sequence(page_of(first, block), page_of(last, block))
+    spans = spans.withColumn("block", F.explode(blocks))
+    wanted = spans.join(pages.withColumn("block", page_of(page * size, block)), [text, "block"])
+    wanted = wanted.where(page.between(page_of(first, size), page_of(last, size)))
+
+    position = first + F.row_number().over(Window.partitionBy(stretch).orderBy("row_no")) - 1
+    numbered = hits.join(wanted.select(*stretch, first).distinct(), stretch)
+    numbered = numbered.select(text, "row_no", position.alias("position"))
+    numbered = numbered.withColumn("page", page_of(F.col("position"), size))
+    return numbered.join(pages, [text, "page"], "semi")
+
+
 def browse(
     catalog: DataFrame, listing: DataFrame, query: str = "", page: int = 1, size: int = PAGE_SIZE
 ) -> DataFrame:
@@ -126,8 +162,8 @@ def browse(
     return flag_posters(format_details(shown), distinct_assets(listing)).orderBy("position")
 
 
-def _summarize(requests: DataFrame, hits: DataFrame, size: int) -> DataFrame:
-    counts = hits.groupBy("search_text").agg(F.count("*").alias("total_hits"))
+def _summarize(requests: DataFrame, counts: DataFrame, size: int) -> DataFrame:
+    counts = counts.groupBy("search_text").agg(F.sum("hits").alias("total_hits"))
     totals = searched_texts(requests).join(counts, "search_text", "left").fillna({"total_hits": 0})
     text = null_as_empty(F.col("search_text")).alias("search_text")
     once = requests.select("request_id", text, "page_no").distinct()

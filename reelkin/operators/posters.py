@@ -36,14 +36,15 @@ def distinct_assets(listing: DataFrame) -> DataFrame:
     )
 
 
-def flag_posters(movies: DataFrame, assets: DataFrame) -> DataFrame:
+def flag_posters(movies: DataFrame, assets: DataFrame, *carried: str) -> DataFrame:
     """Add ``has_poster``, ``poster_url`` and ``poster_status``, keeping every row once.
 
-    ``assets`` comes from :func:`distinct_assets`. Links point at the top level, so that of a
-    ``nested_only`` poster is broken. The other statuses are ``ok``, ``unnamed`` and ``missing``.
+    ``assets`` comes from :func:`distinct_assets`, and its ``carried`` columns are added too. Links
+    point at the top level, so that of a ``nested_only`` poster is broken. The other statuses are
+    ``ok``, ``unnamed`` and ``missing``.
     """
     name, top_level = F.col("poster_filename"), F.col("top_level")
-    available = assets.select(F.col("poster_name").alias("poster_filename"), "top_level")
+    available = assets.select(F.col("poster_name").alias("poster_filename"), "top_level", *carried)
     status = (
         F.when(top_level, "ok")
         .when(~top_level, "nested_only")
@@ -55,6 +56,7 @@ def flag_posters(movies: DataFrame, assets: DataFrame) -> DataFrame:
         top_level.isNotNull().alias("has_poster"),
         poster_url(name, top_level.isNotNull()).alias("poster_url"),
         status.alias("poster_status"),
+        *carried,
     )
 
 

@@ -3,18 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelkin.functions.matching import matches_anywhere
 from reelkin.functions.patterns import (
     fold_case,
     held_grams,
+    is_plain,
+    is_valid,
     literal_gram,
     required_grams,
-    search_pattern,
 )
 from reelkin.functions.text import null_as_empty
+from reelkin.operators.joins import fan_out
 from reelkin.session import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
-SALTS = 64
 
 _ROW_OVERHEAD_BYTES = 128
 
@@ -22,14 +24,16 @@ _ROW_OVERHEAD_BYTES = 128
 def search_titles(catalog: DataFrame, query: str, regex: bool = True) -> DataFrame:
     """Keep the rows whose name matches one query anywhere, ignoring case."""
     text = F.lit(query)
-    pattern = catalog.sparkSession.range(1).select(search_pattern(text)).first()[0]
-    return catalog.where(_matches(text, F.lit(pattern).cast("string"), regex))
+    if not (regex and query):
+        return catalog.where(_contains(text))
+    valid = catalog.sparkSession.range(1).select(is_valid(text)).first()[0]
+    return catalog.where(_matches(text, is_plain(text)) if valid else F.lit(False))
 
 
 def searched_texts(requests: DataFrame) -> DataFrame:
     """Return each distinct ``search_text``, null as empty, and whether it is ``valid``."""
     texts = requests.select(null_as_empty(F.col("search_text")).alias("search_text")).distinct()
-    return texts.withColumn("valid", search_pattern(F.col("search_text")).isNotNull())
+    return texts.withColumn("valid", is_valid(F.col("search_text")))
 
 
 def most_searched(requests: DataFrame) -> str:
@@ -47,20 +51,20 @@ def match_searches(catalog: DataFrame, texts: DataFrame, regex: bool = True) ->
     """
     text, name = F.col("search_text"), null_as_empty(F.col("name"))
     if regex:
+        texts, is_hit = texts.where(is_valid(text)), _matches(text, F.col("_plain"))
         wanted, folded = required_grams(text), fold_case(name)
     else:
+        is_hit = _contains(text)
         wanted, folded = F.array(literal_gram(F.lower(text))), F.lower(name)
-    filed = texts.select(text, search_pattern(text).alias("_pattern"), wanted.alias("_wanted"))
+    filed = texts.select(text, is_plain(text).alias("_plain"), wanted.alias("_wanted"))
     filed = materialize(filed.withColumn("_gram", F.explode("_wanted")))
     titles = catalog.withColumn("_folded", folded)
     titles = titles.withColumn("_gram", F.explode(held_grams(F.col("_folded"))))
     # A name may hold several of a text's grams; it counts under the first.
     first_held = F.get(F.filter("_wanted", lambda gram: F.col("_folded").contains(gram)), 0)
     is_first = (F.size("_wanted") == 1) | (first_held == F.col("_gram"))
-    hits = _join_on_gram(titles, filed, F.xxhash64(*catalog.columns))
-    return hits.where(is_first & _matches(text, F.col("_pattern"), regex)).select(
-        text, *catalog.columns
-    )
+    met = _join_on_gram(titles, filed).where(is_first).select(text, "_plain", *catalog.columns)
+    return met.where(is_hit).drop("_plain")
 
 
 def count_literal_hits(catalog: DataFrame, texts: DataFrame) -> DataFrame:
@@ -74,17 +78,21 @@ def count_literal_hits(catalog: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.select("search_text").join(totals, "search_text", "left").fillna({"hits": 0})
 
 
-def _matches(text: Column, pattern: Column, regex: bool) -> Column:
-    if regex:
-        return (text == "") | (F.regexp_instr("name", pattern) > 0)
+def _contains(text: Column) -> Column:
     return (text == "") | F.lower("name").contains(F.lower(text))
 
 
-def _join_on_gram(titles: DataFrame, filed: DataFrame, row_hash: Column) -> DataFrame:
-    """Broadcast the searches if they are few, and otherwise salt the common grams."""
+def _matches(text: Column, plain: Column) -> Column:
+    """Most searches are plain words, and most names ASCII. Those never leave the JVM."""
+    name = F.col("name")
+    is_simple = (text == "") | (plain & (F.octet_length(name) == F.length(name)))
+    others = (F.when(~is_simple, F.make_valid_utf8(column)) for column in (name, text))
+    return F.when(is_simple, _contains(text)).otherwise(matches_anywhere(*others))
+
+
+def _join_on_gram(titles: DataFrame, filed: DataFrame) -> DataFrame:
+    """Broadcast the searches if they are few, and otherwise split common grams by their size."""
     row_bytes = 3 * F.octet_length("search_text") + _ROW_OVERHEAD_BYTES
     if (filed.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         return titles.join(F.broadcast(filed), "_gram")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
-    salted = titles.withColumn("_salt", F.pmod(row_hash, SALTS))
-    return salted.join(filed.withColumn("_salt", every_salt).hint("merge"), ["_gram", "_salt"])
+    return fan_out(titles, filed, "_gram")

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelkin.operators import titles
 from reelkin.operators.browse import (
+    FULL_CARD,
+    SHORT_CARD,
     browse,
     browse_requests,
     format_details,
@@ -24,11 +26,13 @@ from reelkin.sources.tables import read_table
 
 def browse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every search request with its page of movie cards."""
-    return browse_requests(
+    cards = browse_requests(
         read_table(spark, data_dir, "search_requests"),
         read_table(spark, data_dir, "movie_catalog"),
         read_table(spark, data_dir, "bucket_objects"),
     )
+    place = ("request_id", "position", "page", "total_hits", "row_no")
+    return cards.select(*place, "name", "poster_url", *SHORT_CARD[1:])
 
 
 def browse_top_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,19 +76,7 @@ def paginate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the detail card of every catalog row."""
-    return format_details(read_table(spark, data_dir, "movie_catalog")).select(
-        "row_no",
-        "name",
-        "tagline",
-        "rating_text",
-        "minute_text",
-        "genre_text",
-        "date_text",
-        "actors",
-        "studio",
-        "country",
-        "description_text",
-    )
+    return format_details(read_table(spark, data_dir, "movie_catalog")).select("row_no", *FULL_CARD)
 
 
 def list_model_titles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from tests.support import frame, in_order, rows
 NAMES = [None, "", "Été", "ete", "ΟΔΟΣ", "οδος x", "Straße", "a.b", "(A)", "AB\n", "🌙 9", "K"]
 EXPRESSIONS = ["", ".", "é", "οδοσ", "STRAßE", r"\(", r"a\.b", "b$", "🌙", r" \d$", "k", "^$"]
 EXPRESSIONS += ["(?:ab)?ba", "(aaaa|b)b", "aaaa|bbbb|", "x{0}ab", "[ab]{4}", "a(?!b)", r"(a)\1"]
+EXPRESSIONS += [r"\bé", r"^\w+$", r"\W", r"[\W\d]", r"[^\w\s]", r"\S\s", "[]$]", r"\$"]
 INVALID = ["(", "[a", "*a", "a)", "\\"]
 
 
@@ -46,6 +47,23 @@ def test_many_searches_find_what_the_standard_library_finds(spark, monkeypatch,
     assert rows(search.match_searches(catalog, texts)) == in_order(expected)
 
 
+def test_no_expression_overflows_or_stalls_on_a_very_long_name(spark):
+    catalog = catalog_of(spark, ["é word " * 7200, "é word " * 7200 + "!"])
+    expressions = [r"^(\w|\s)+$", r"^(\w+\s?)+$", r"^(?=é)(\w|\s)+$"]
+    texts = frame(spark, [(text,) for text in expressions], "search_text string")
+    found = rows(search.match_searches(catalog, texts), "search_text", "id")
+    assert found == [(text, "0") for text in sorted(expressions)]
+    assert rows(search.search_titles(catalog, expressions[0]), "id") == [("0",)]
+
+
+def test_invalid_texts_never_meet_a_title(spark, monkeypatch):
+    joined, join = [], search._join_on_gram
+    monkeypatch.setattr(search, "_join_on_gram", lambda *both: joined.append(both) or join(*both))
+    texts = frame(spark, [(text,) for text in INVALID], "search_text string")
+    search.match_searches(catalog_of(spark, NAMES), texts)
+    assert joined[0][1].isEmpty()
+
+
 def test_literal_searches_give_no_character_a_meaning(spark):
     texts = ["", ".", "(", "É", "e", "a.b", "STRAßE", "🌙 9", "nowhere"]
     expected = []
@@ -102,3 +120,18 @@ def test_a_page_of_cards_has_posters_and_details(spark):
         (1, "/movies/posters/1.jpg", "3.2/5", "90"),
         (2, "placeholder", "N/A", "N/A"),
     ]
+
+
+def test_pages_are_put_together_from_several_stretches(spark, monkeypatch, many_partitions):
+    monkeypatch.setattr(browse, "STRETCH_ROWS", 3)
+    names = [random.Random(n).choice("aab") for n in range(200)]
+    asked = [("a", 1), ("a", 4), ("b", 7), ("", 40), ("", 3)]
+    requests = [(number, None, START, *request) for number, request in enumerate(asked)]
+    requests = table(spark, "search_requests", requests)
+    no_posters = table(spark, "bucket_objects", [])
+    cards = browse.browse_requests(requests, catalog_of(spark, names), no_posters, size=5)
+    expected = []
+    for request, (text, page) in enumerate(asked):
+        hits = list(enumerate((3 * n for n, name in enumerate(names, 1) if text in name), 1))
+        expected += [(request, *hit) for hit in hits[5 * page - 5 : 5 * page]]
+    assert rows(cards, "request_id", "position", "row_no") == expected
