@@ -7,6 +7,7 @@ then decides on exact scores. On the diagonal of the matrix both blocks are the
 
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +45,6 @@ class _Leaders:
         self._depths = np.asarray(queries.table["depth"])
         self._margins = queries.norms * (_MARGIN + (0 if decimals is None else 10.0**-decimals))
         self._to_beat = np.where(self._depths > 0, _BELOW_ANY_SCORE, _ABOVE_ANY_SCORE)
-        if "floor" in queries.table.column_names:
-            floors = np.asarray(queries.table["floor"])
-            self._to_beat[floors > 0] = floors[floors > 0]
         self._rows, self._keys, self._scores = np.empty(0, int), np.empty(0, int), np.empty(0)
 
     def offer(self, candidates: _Panel, dots: np.ndarray) -> None:
@@ -91,7 +89,6 @@ def best_per_query(
 ) -> Iterator[pa.RecordBatch]:
     """Keep each query's ``depth`` best candidates, zero scores included; lower keys win ties.
 
-    A query with a positive ``floor`` keeps only the candidates that score above it.
     With ``both_ways`` every row is a query and a candidate, and each product serves both its rows.
     """
     leaders: dict[_Panel, _Leaders] = {}
@@ -108,6 +105,21 @@ def best_per_query(
     return (best.as_batch() for best in leaders.values())
 
 
+def best_in_groups(groups: pa.ListArray, depth: int) -> pa.RecordBatch:
+    """In many small tiles at once, keep each member's ``depth`` best that beat its ``floor``."""
+    members = groups.flatten()
+    keys, floors = np.asarray(members.field("key")), np.asarray(members.field("floor"))
+    vectors, found = SparseRows(members.field("vector")), []
+    for first, end in pairwise(np.asarray(groups.offsets) - groups.offsets[0].as_py()):
+        norms = vectors.squared_norms[first:end]
+        scores = cosines(vectors.dots_among(first, end), norms[:, None], norms)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :depth]
+        scores = np.take_along_axis(scores, best, axis=1)
+        kept = scores > floors[first:end, None]
+        found.append((keys[first + kept.nonzero()[0]], keys[first + best[kept]], scores[kept]))
+    return pa.record_batch([*map(np.concatenate, zip(*found))], ["query", "key", "score"])
+
+
 def pairs_above(left: pa.Table, right: pa.Table, threshold: float) -> Iterator[pa.RecordBatch]:
     """Keep the pairs that score at least ``threshold``, with the lower key first."""
     for ours, theirs, dots in _panel_products(left, right):

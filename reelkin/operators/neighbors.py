@@ -2,11 +2,6 @@
 
 Equal vectors are scored once, as queries, and only their k lowest keys stand as candidates, since
 no later copy can win a place. A text that a third of the catalog shares costs as much as k others.
-
-All pairs are scored only while that takes a bounded number of scores per vector. Beyond that, each
-query first learns a score that its neighbors must reach, and then looks only at the parts of an
-inverted index that can hold such a candidate. If the texts are so long that the index would cost
-more than the whole matrix, the matrix is scored after all. The results are the same.
 """
 
 from dataclasses import replace
@@ -15,18 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.functions.bounds import candidate_cells, query_cells
 from reelkin.functions.vectors import fingerprint
 from reelkin.model import NEIGHBORS, Exclude, Model
 from reelkin.operators.joins import lookup
 from reelkin.operators.kernels import best_per_query
 from reelkin.operators.tiles import Tiling, tile_between, tile_within
 
-# Up to this many scores per vector, the index cannot win back the cost of laying it out.
-SCORES_PER_VECTOR = 500_000
-# A query learns its floor from one of this many groups of candidates.
-FLOOR_GROUPS = 16
-
 
 def add_neighbors(model: Model, k: int = NEIGHBORS) -> Model:
     """Return the model with the neighbors of all its items."""
@@ -68,7 +57,7 @@ def with_nearest(
     else:
         distinct = _named(queries.select("vector").distinct()).withColumn("depth", F.lit(k))
         tiling = tile_between(distinct, first_copies(candidates, k, key).select("key", "vector"))
-    return attach_winners(queries, _search(tiling, decimals), k, decimals)
+    return attach_winners(queries, tile_winners(tiling, decimals), k, decimals)
 
 
 def first_copies(items: DataFrame, k: int, key: str = "id") -> DataFrame:
@@ -84,7 +73,7 @@ def first_copies(items: DataFrame, k: int, key: str = "id") -> DataFrame:
 
 def find_winners(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """Return distinct ``(query, key, score)`` rows that include each query's ``depth`` best."""
-    return _search(tile_between(queries, candidates))
+    return tile_winners(tile_between(queries, candidates))
 
 
 def tile_winners(tiling: Tiling, decimals: int | None = None) -> DataFrame:
@@ -142,32 +131,5 @@ def neighbor_lists(neighbors: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
-def _search(whole: Tiling, decimals: int | None = None) -> DataFrame:
-    if whole.pairs > SCORES_PER_VECTOR * whole.vectors:
-        indexed = _through_index(whole, decimals)
-        if indexed.cost < whole.cost:
-            return tile_winners(indexed, decimals).dropDuplicates(["query", "key"])
-    return tile_winners(whole, decimals)
-
-
-def _through_index(whole: Tiling, decimals: int | None) -> Tiling:
-    queries = whole.left.where(F.col("depth") > 0).select("query", "depth", "vector")
-    candidates = whole.right.select("key", "vector")
-
-    def grouped(rows: DataFrame, name: str) -> DataFrame:
-        return rows.withColumn("cells", F.array(F.pmod(F.hash(name), FLOOR_GROUPS)))
-
-    # What takes the last place among some of the candidates cannot beat the last among all.
-    known = tile_winners(tile_between(grouped(queries, "query"), grouped(candidates, "key")))
-    depth = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
-    below_ties = F.col("score") - 10.0 ** -(12 if decimals is None else decimals - 1)
-    floors = known.select("query", depth.alias("depth"), below_ties.alias("floor"))
-    floored = queries.join(floors, ["query", "depth"], "left").fillna({"floor": 0.0})
-    return tile_between(
-        floored.withColumn("cells", query_cells(F.col("vector"), F.col("floor"))),
-        candidates.withColumn("cells", candidate_cells(F.col("vector"))),
-    )
-
-
 def _named(rows: DataFrame) -> DataFrame:
     return rows.withColumn("query", fingerprint(F.col("vector")))

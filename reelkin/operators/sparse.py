@@ -46,6 +46,14 @@ class SparseRows:
         unit.squared_norms = np.sign(self.squared_norms)
         return unit
 
+    def dots_among(self, first: int, end: int) -> np.ndarray:
+        """Return the dot products of a few consecutive rows with one another."""
+        held = slice(self.offsets[first], self.offsets[end])
+        terms, columns = np.unique(self.terms[held], return_inverse=True)
+        dense = np.zeros((end - first, len(terms)))
+        dense[self.rows[held] - first, columns] = self.weights[held]
+        return dense @ dense.T
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """Multiply by a dense matrix that has one row per vocabulary term."""
         weights = self.weights.astype(matrix.dtype)

@@ -6,12 +6,15 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from reelkin.operators import approximate, sketches
+from reelkin.operators import approximate, pairs, sketches
 from reelkin.operators.features import fit_movies
 from reelkin.operators.latent import latent_vectors
-from tests.brute_force import Matrix
+from reelkin.operators.neighbors import top_k_neighbors
+from reelkin.plans import similarity
+from reelkin.plans.common import landed_model
+from tests.brute_force import VECTOR_SCHEMA, Matrix
 from tests.inputs import ODD_MOVIES, STOP_WORDS, at, landed_frame, movie, themed_movies
-from tests.support import frame, rows
+from tests.support import frame, rows, sample_dir
 
 
 @pytest.fixture(scope="module")
@@ -45,16 +48,45 @@ def test_approximate_neighbors_are_nearly_the_best(model, matrix):
     assert_nearly_best(rows(approximate.approximate_neighbors(model.vectors)), matrix)
 
 
-def test_the_search_widens_on_data_without_structure(spark):
+def test_the_search_holds_on_data_without_structure(spark):
     noise = Matrix(np.random.default_rng(0).poisson(0.03, (700, 400)))
     assert_nearly_best(rows(approximate.approximate_neighbors(noise.vectors(spark))), noise)
 
 
-def test_approximate_pairs_are_true_and_nearly_complete(model, matrix):
-    found, true = rows(approximate.approximate_pairs(model.vectors, 0.8)), set(matrix.pairs(0.8))
-    assert len(set(found)) == len(found) and set(found) <= true
-    unequal = {pair for pair in true if pair[3] < 1}
-    assert true - unequal <= set(found) and len(unequal - set(found)) <= 0.05 * len(unequal)
+def test_the_scores_per_movie_do_not_grow_with_the_catalog(spark, scored_pairs):
+    per_movie = []
+    for count in (2000, 8000):
+        counts = np.random.default_rng(0).poisson(3 / np.arange(1, 61), (count, 60))
+        vectors = enumerate((row.nonzero()[0].tolist(), row[row > 0].tolist()) for row in counts)
+        approximate.approximate_neighbors(frame(spark, vectors, VECTOR_SCHEMA))
+        per_movie.append(scored_pairs() / count)
+    assert 0 < per_movie[1] < 1.1 * per_movie[0]
+
+
+def test_both_searches_score_under_a_quarter_of_the_sample(spark, scored_pairs):
+    vectors = landed_model(spark, sample_dir("sf0.1")).vectors
+    best = np.reshape(rows(top_k_neighbors(vectors), "id", "rank", "score"), (-1, 5, 3))[..., 2]
+    all_pairs = scored_pairs()
+    found = rows(similarity.approx_neighbors(spark, sample_dir("sf0.1")), "id", "rank", "score")
+    found = np.reshape(found, (-1, 5, 3))[..., 2]
+    assert (found >= best[:, -1:]).mean() > 0.9 and found.sum() > 0.98 * best.sum()
+    assert scored_pairs() < all_pairs / 4
+    similarity.approx_similar_pairs(spark, sample_dir("sf0.1"))
+    assert scored_pairs() < all_pairs / 4
+
+
+def test_indexed_pairs_are_complete(model, matrix):
+    assert rows(pairs.similar_pairs(model.vectors, 0.8, indexed=True)) == matrix.pairs(0.8)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_rare_pairs_right_at_the_threshold_are_all_found(spark, seed):
+    chance = random.Random(seed)
+    terms = [chance.sample(range(400), 24) for _ in range(5000)]
+    held = [own[:20] for own in terms] + [own[4:] for own in terms[:40]]
+    vectors = frame(spark, enumerate((sorted(own), [1] * 20) for own in held), VECTOR_SCHEMA)
+    found = rows(pairs.similar_pairs(vectors, 0.8, indexed=True))
+    assert found == [(n, 5000 + n, 16, 0.8) for n in range(40)]
 
 
 def test_score_quantiles_are_within_half_a_percent(model, matrix):
