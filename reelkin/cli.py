@@ -12,7 +12,7 @@ from reelkin.jobs.catalog import publish_messages
 from reelkin.jobs.deployment import Deployment, Inputs, setup_and_train
 from reelkin.jobs.training import landed_records, train_and_publish
 from reelkin.model import NEIGHBORS
-from reelkin.operators.browse import browse, paginate
+from reelkin.operators.browse import FULL_CARD, browse, paginate
 from reelkin.operators.csv_records import parse_records, reporting_wrong_headers
 from reelkin.operators.recommend import recommend
 from reelkin.plans.directory import all_queries
@@ -25,7 +25,7 @@ from reelkin.sources.topics import open_topic, read_messages
 from reelkin.streaming.deliveries import FLUSH_INTERVAL, LIVE_INTERVAL
 from reelkin.streaming.landing import land_stream
 from reelkin.streaming.monitoring import dashboard, read_panel
-from reelkin.streaming.training import RETRAIN_INTERVAL, refresh_model, stream_landed_records
+from reelkin.streaming.training import RETRAIN_INTERVAL, refresh_from_folder
 
 # A result that is printed instead of written shows at most this many rows.
 PRINTED_ROWS = 100
@@ -93,10 +93,15 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Retrain and publish whenever new batches have landed."""
-    stores, stop_words = Deployment(spark, args.root), english_stop_words()
-    records = stream_landed_records(spark, _batches(stores, args))
-    refresh_model(
-        records, stop_words, stores.movie_store, stores.model_store, args.interval, args.exact
+    stores = Deployment(spark, args.root)
+    refresh_from_folder(
+        _batches(stores, args),
+        english_stop_words(),
+        stores.arrival_store,
+        stores.model_store,
+        args.interval,
+        args.exact,
+        args.dedupe,
     ).awaitTermination()
 
 
@@ -104,8 +109,7 @@ def _browse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a page of the movies whose title matches a regular expression."""
     stores = Deployment(spark, args.root)
     cards = browse(stores.catalog(), _listing(stores, args), args.search, args.page)
-    details = ("rating_text", "minute_text", "genre_text", "date_text")
-    return cards.select("position", "total_hits", "name", *details, "poster_url")
+    return cards.select("position", "total_hits", *FULL_CARD, "poster_url")
 
 
 def _titles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -197,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     add("monitor", _monitor, "root", "--topic", "--source-option", interval=LIVE_INTERVAL)
     add("panel", _panel, "root")
     add("train", _train, "root", *training)
-    add("refresh", _refresh, "root", "--batches", "--approximate", interval=RETRAIN_INTERVAL)
+    add("refresh", _refresh, "root", *training, interval=RETRAIN_INTERVAL)
     add("browse", _browse, "root", "--search", "--page", "--bucket")
     add("titles", _titles, "root", "--page", "--version")
     add("recommend", _recommend, "root", "title", "--count", "--version", "--bucket")

@@ -1,4 +1,4 @@
-"""The first run of a deployment: store the catalog and the posters, then train."""
+"""The first run of a deployment: store the catalog and the posters, then train or answer."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,11 +12,12 @@ from reelkin.functions.vectors import term_count
 from reelkin.jobs.catalog import land_catalog
 from reelkin.jobs.posters import ingest_assets, stored_posters
 from reelkin.jobs.training import landed_records, train_and_publish
+from reelkin.operators.browse import FULL_CARD, browse_requests
 from reelkin.operators.csv_records import file_order
 from reelkin.operators.records import union_batches
 from reelkin.session import side_by_side
 from reelkin.sources.assets import read_assets
-from reelkin.sources.csv_files import read_csv_folder
+from reelkin.sources.csv_files import read_csv_folder, read_export_folder
 from reelkin.sources.store import Store
 from reelkin.sources.tables import read_batch_table, read_export_table, read_stop_words, read_table
 
@@ -60,9 +61,17 @@ class Deployment:
         self.poster_store = Store(spark, f"{root}/posters")
         self.batch_store = Store(spark, f"{root}/batches")
         self.panel_store = Store(spark, f"{root}/panel")
-        self.movie_store = Store(spark, f"{root}/movies")
+        self.arrival_store = Store(spark, f"{root}/arrivals")
         self.model_store = Store(spark, f"{root}/models")
 
+    def upload(self, catalog_files: DataFrame, poster_files: DataFrame) -> None:
+        """Replace the catalog and add the posters."""
+        side_by_side(
+            self.spark,
+            lambda: land_catalog(catalog_files, self.catalog_store),
+            lambda: ingest_assets(poster_files, self.poster_store),
+        )
+
     def catalog(self) -> DataFrame:
         """Return the stored catalog, with a ``row_no`` that sorts in the order of its export."""
         return self.catalog_store.table("catalog").withColumn("row_no", file_order())
@@ -96,10 +105,21 @@ def setup_and_train(
     inputs: Inputs, deployment: Deployment, dedupe: bool = True, exact: bool = True
 ) -> None:
     """Fill a deployment's stores. Any error stops the run, and finished steps stay published."""
-    side_by_side(
-        inputs.catalog_files.sparkSession,
-        lambda: land_catalog(inputs.catalog_files, deployment.catalog_store),
-        lambda: ingest_assets(inputs.poster_files, deployment.poster_store),
-    )
+    deployment.upload(inputs.catalog_files, inputs.poster_files)
     records = landed_records(inputs.batch_files)
     train_and_publish(records, inputs.stop_words, deployment.model_store, dedupe, exact)
+
+
+def setup_and_browse(
+    catalog: str, posters: str, requests: DataFrame, root: str, output: str
+) -> None:
+    """Upload an export and a poster folder to the stores under ``root``, and answer from those.
+
+    Every search request's page of full cards is written to the new Parquet folder ``output``.
+    """
+    spark = requests.sparkSession
+    stores = Deployment(spark, root)
+    stores.upload(read_export_folder(spark, catalog), read_assets(spark, posters))
+    cards = browse_requests(requests, stores.catalog(), stores.listing(), fields=FULL_CARD)
+    place = ("request_id", "position", "total_hits", "row_no.*")
+    cards.select(*place, *FULL_CARD, "poster_url", "poster_bytes").write.parquet(output)

@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.clock import BATCH_PREFIX
 from reelkin.functions.numbers import decimal_text
-from reelkin.operators.csv_records import CSV_SUFFIX, cut_into_pieces
+from reelkin.operators.csv_records import (
+    CSV_SUFFIX,
+    cut_into_pieces,
+    has_wrong_header,
+    parse_records,
+)
 from reelkin.operators.records import has_rows
 from reelkin.schema import DECIMAL_COLUMNS, MOVIE_COLUMNS, RAW_MOVIE_SCHEMA, TEXT_FILE_SCHEMA
 from reelkin.sources.filesystem import Folder
-from reelkin.sources.store import Draft, Store
+from reelkin.sources.store import MANIFESTS, Draft, Store
 
 RECORDS_PER_FILE = 50_000
 # A larger file is read by many tasks, and handed on in pieces.
@@ -22,15 +27,29 @@ _BATCHES = "batches"
 
 
 def read_catalog(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Read catalog files with Spark's CSV source, one task each, as text or with inferred types.
+    """Read catalog files as text, or with the types that Spark's CSV source infers.
 
     ``row_no`` ascends within each file. A missing path gives no rows; a wrong header is an error.
+    Inference takes one task per file; for large ones, ``quality.infer_types`` does it in parallel.
     """
     if not Folder(spark, path).exists():
         return spark.createDataFrame([], f"row_no long, {RAW_MOVIE_SCHEMA}")
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, inferSchema=infer)
-    rows = reader.csv(path, schema=None if infer else RAW_MOVIE_SCHEMA)
-    return rows.select(F.monotonically_increasing_id().alias("row_no"), *MOVIE_COLUMNS)
+    if infer:
+        rows = spark.read.csv(path, **_DIALECT, multiLine=True, inferSchema=True)
+        return rows.select(F.monotonically_increasing_id().alias("row_no"), *MOVIE_COLUMNS)
+    complaint = F.concat(F.lit("CSV header does not conform to the movie columns: "), "file_path")
+    files = read_export_folder(spark, path)
+    records = parse_records(files.where(F.assert_true(~has_wrong_header(), complaint).isNull()))
+    return records.select(F.col("record_no").alias("row_no"), *MOVIE_COLUMNS)
+
+
+def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Return the table of all files at any depth of an export, by their paths inside it."""
+    root = Folder(spark, path)
+    files = _read_files(spark, root.uri, recursiveFileLookup=True)
+    escaped = F.parse_url("file_path", F.lit("PATH"))
+    whole_path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return files.withColumn("file_path", F.substr(whole_path, F.lit(len(root.path) + 2)))
 
 
 def read_csv_folder(spark: SparkSession, path: str, required: bool = False) -> DataFrame:
@@ -41,29 +60,25 @@ def read_csv_folder(spark: SparkSession, path: str, required: bool = False) -> D
     store = Store(spark, path)
     if not (required or store.folder.exists()):
         return spark.createDataFrame([], TEXT_FILE_SCHEMA)
-
-    def read(location: str, **options) -> DataFrame:
-        return spark.read.text(location, pathGlobFilter=_CSV_FILES, **options)
-
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    files = _as_files(read(store.root, wholetext=True).where(~is_large))
-    lines = read(store.root, lineSep="\n").where(is_large)
-    if has_rows(lines):
-        files = files.union(cut_into_pieces(_as_lines(lines)))
-
+    files = _read_files(spark, store.root, pathGlobFilter=_CSV_FILES)
     landed = store.latest()
     if landed is None or _BATCHES not in landed.notes:
         return files
-    batches = _as_files(read(f"{store.root}/v*/{BATCH_PREFIX}*", wholetext=True))
-    version_folder = F.element_at(F.split("file_path", "/"), -3)
-    return files.union(batches.where(landed.builds_on(version_folder)))
+    is_committed = landed.builds_on(F.element_at(F.split("_metadata.file_path", "/"), -3))
+    batches = f"{store.root}/v*/{BATCH_PREFIX}*"
+    return files.union(_read_files(spark, batches, is_committed, pathGlobFilter=_CSV_FILES))
 
 
-def stream_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Follow the CSV files at any depth of a folder, which is made if need be, as a stream."""
+def stream_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """Stream the ``path`` of whatever adds to :func:`read_csv_folder`, reading no content.
+
+    That is a CSV file put directly in the folder, or the manifest that commits a landing. The
+    folder is made if need be.
+    """
     Folder(spark, path).create()
-    reader = spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=_CSV_FILES)
-    return _as_files(reader.text(path, wholetext=True))
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = spark.readStream.format("binaryFile").schema(schema)
+    return files.load(f"{path}/{{{_CSV_FILES},{MANIFESTS}}}").select("path")
 
 
 def write_movies(movies: DataFrame, path: str) -> None:
@@ -85,6 +100,16 @@ def write_batch(movies: DataFrame, draft: Draft, label: str) -> None:
     draft.notes[_BATCHES] = draft.notes.get(_BATCHES, 0) + 1
 
 
+def _read_files(
+    spark: SparkSession, path: str, wanted: Column | bool = True, **options
+) -> DataFrame:
+    """Read small files whole and large ones in pieces. Both give the same records."""
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    files = _as_files(spark.read.text(path, wholetext=True, **options).where(~is_large & wanted))
+    lines = spark.read.text(path, lineSep="\n", **options).where(is_large & wanted)
+    return files.union(cut_into_pieces(_as_lines(lines))) if has_rows(lines) else files
+
+
 def _file_columns() -> list[Column]:
     return [
         F.col("_metadata.file_path").alias("file_path", metadata={}),
@@ -93,7 +118,8 @@ def _file_columns() -> list[Column]:
 
 
 def _as_files(texts: DataFrame) -> DataFrame:
-    return texts.select(*_file_columns(), F.ltrim("value", F.lit(_BYTE_ORDER_MARK)).alias("body"))
+    body = F.concat(F.ltrim("value", F.lit(_BYTE_ORDER_MARK)), F.lit("\n")).alias("body")
+    return texts.select(*_file_columns(), body, F.lit(0).cast("long").alias("earlier_records"))
 
 
 def _as_lines(texts: DataFrame) -> DataFrame:

@@ -95,13 +95,19 @@ def test_files_give_the_same_records_whole_or_in_pieces(
         "b.csv": csv_body(movies[200:201]),
         "c.csv": "\r\n" * 20 + csv_body(movies[201:]).removesuffix("\r\n"),
         "d.csv": csv_body(movies, MOVIE_COLUMNS[::-1]),
+        "e.csv": csv_body(movies[:99]).replace("\r\n", '\r\n-1,12" single\n', 1) + '-2,"open\n-3\r',
     }
     for name, body in bodies.items():
         (tmp_path / name).write_bytes(body.encode())
 
     found = csv_files.read_csv_folder(spark, str(tmp_path))
-    records = [record[2:] for record in rows(csv_records.read_batches(found))]
-    assert records == [tuple(cells.values()) for cells in movies]
+    with_stray_quotes = [movie(-1, '12" single'), *movies[:99], movie(-2, '"open'), movie(-3)]
+    held = {"a": movies[:200], "b": movies[200:201], "c": movies[201:], "e": with_stray_quotes}
+    assert rows(csv_records.read_batches(found)) == [
+        (f"file:{tmp_path}/{name}.csv", number, *cells.values())
+        for name, own in held.items()
+        for number, cells in enumerate(own, 1)
+    ]
     assert found.where(csv_records.has_wrong_header()).count() == 1
     assert (found.count() > 50) == (whole_file_bytes == 1000)
 
@@ -114,6 +120,14 @@ def test_the_catalog_keeps_its_file_order_and_can_infer_types(spark, tmp_path):
     assert dict(catalog.dtypes)["rating"] == "double"
 
 
+def test_an_export_is_read_at_any_depth_under_its_own_paths(spark, tmp_path):
+    root, names = tmp_path / "my export", ["a b+%20é.csv", "old/part"]
+    (root / "old").mkdir(parents=True)
+    for name in names:
+        (root / name).write_text(HEADER)
+    assert rows(csv_files.read_export_folder(spark, str(root)), "file_path") == list(zip(names))
+
+
 def test_a_catalog_with_a_wrong_header_is_an_error(spark, tmp_path):
     path = tmp_path / "catalog.csv"
     path.write_text(csv_body([movie(1)], MOVIE_COLUMNS[::-1]))

@@ -13,11 +13,12 @@ from pyspark.errors import StreamingQueryException
 
 from reelkin.operators.messages import good_messages
 from reelkin.operators.neighbors import add_neighbors
-from reelkin.operators.records import null_empty_text
+from reelkin.operators.records import cast_numeric, null_empty_text
 from reelkin.plans import streams_sql
 from reelkin.plans.common import landed_model, store_with
 from reelkin.plans.streams import stream_late_messages
 from reelkin.schema import CONTENT_COLUMNS, MOVIE_COLUMNS, TABLE_SCHEMAS
+from reelkin.sources.csv_files import write_batch
 from reelkin.sources.model_store import load_model, save_model
 from reelkin.sources.store import Draft, Store
 from reelkin.sources.tables import read_table, stream_table
@@ -27,7 +28,9 @@ from tests.inputs import (
     SEVEN_MOVIES,
     START,
     STOP_WORDS,
+    csv_body,
     landed,
+    landed_frame,
     movie,
     odd_tables,
     payload,
@@ -252,3 +255,28 @@ def test_training_on_landed_files_takes_each_movies_highest_offset(
         training.land_and_train(feed.stream, STOP_WORDS, batches, store)
     names = [(0, "Take 40"), (1, "Take 41"), (2, "Take 38"), (3, "Take 39")]
     assert rows(load_model(store).features, "id", "name") == names
+
+
+def test_a_refresh_follows_committed_landings_and_bounds_its_models(spark, tmp_path, store):
+    batches, arrivals = (Store(spark, str(tmp_path / name)) for name in ("batches", "arrivals"))
+
+    def land(movies) -> Draft:
+        draft = batches.begin(batches.latest())
+        write_batch(cast_numeric(landed_frame(spark, movies)), draft, "batch_1")
+        return draft
+
+    def refresh() -> tuple[int, int]:
+        job = training.refresh_from_folder
+        job(batches.root, STOP_WORDS, arrivals, store, None, dedupe=False).awaitTermination()
+        return store.version().number, load_model(store).features.count()
+
+    land(SEVEN_MOVIES[:3]).commit()
+    unfinished = land(SEVEN_MOVIES[3:])
+    assert refresh() == refresh() == (1, 3)
+    unfinished.commit()
+    assert refresh() == (2, 7)
+    (tmp_path / "batches" / "replay.csv").write_text(csv_body(SEVEN_MOVIES[:2]))
+    assert refresh() == (3, 9)
+    land(SEVEN_MOVIES)
+    land(SEVEN_MOVIES[:1]).commit()
+    assert refresh() == (4, 10) and store.stored_bytes(1) == 0
