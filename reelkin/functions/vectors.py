@@ -12,6 +12,11 @@ def sparse_vector(terms: Column, weights: Column) -> Column:
     return F.struct(terms.alias("terms"), weights.alias("weights"))
 
 
+def zero_vector() -> Column:
+    """Return the vector without terms."""
+    return sparse_vector(F.array(), F.array())
+
+
 def entries(vector: Column) -> Column:
     """List a vector's ``(term_index, weight)`` pairs."""
     pairs = F.arrays_zip(vector["terms"], vector["weights"])

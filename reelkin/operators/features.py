@@ -104,21 +104,26 @@ def fit_features(
     key: str = "id",
     size: int = VOCABULARY_SIZE,
     min_movies: int = MIN_MOVIES_PER_TERM,
+    pin: bool = True,
 ) -> Model:
     """Fit a vocabulary to the ``tags`` of items that are unique by ``key``, and count their terms.
 
-    The items' other columns are carried into the features.
+    The items' other columns are carried into the features. A caller that is about to store the
+    features need not ``pin`` them in a checkpoint first.
     """
     tagged = materialize(tagged)
     vocabulary = materialize(fit_vocabulary(tagged, size, min_movies))
     model = Model(key, list(stop_words), vocabulary, tagged)
-    return replace(model, features=materialize(count_vectors(tagged, model.terms)))
+    features = count_vectors(tagged, model.terms)
+    return replace(model, features=materialize(features) if pin else features)
 
 
-def fit_movies(landed: DataFrame, stop_words: Sequence[str], carry: Sequence[str] = ()) -> Model:
+def fit_movies(
+    landed: DataFrame, stop_words: Sequence[str], carry: Sequence[str] = (), pin: bool = True
+) -> Model:
     """Fit features to the newest landed row of each movie, keeping the ``carry`` columns."""
     movies = last_per_id(landed, list(dict.fromkeys([*TRAINING_COLUMNS, *carry])))
-    return fit_features(with_tags(movies, stop_words, keep=carry), stop_words)
+    return fit_features(with_tags(movies, stop_words, keep=carry), stop_words, pin=pin)
 
 
 def fit_records(records: DataFrame, stop_words: Sequence[str]) -> Model:

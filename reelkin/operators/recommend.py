@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.display import PAGE_SIZE, display_name
 from reelkin.functions.text import content_words
-from reelkin.functions.vectors import entries
+from reelkin.functions.vectors import entries, zero_vector
 from reelkin.model import NEIGHBORS, Model
 from reelkin.operators.features import count_vectors, gather_vectors, vectorize
-from reelkin.operators.joins import fan_out, lookup, narrow_to
+from reelkin.operators.joins import fan_out, lookup, narrow_to, pinned_for
 from reelkin.operators.neighbors import (
     find_winners,
     keep_best,
@@ -28,7 +28,7 @@ from reelkin.operators.records import TRAINING_COLUMNS, first_per_id, project, w
 from reelkin.operators.scores import score_against, top_k_similar
 from reelkin.operators.search import match_searches, searched_texts
 from reelkin.operators.titles import find_by_title, requested_picks, title_picks
-from reelkin.session import materialize
+from reelkin.session import is_small, materialize, materialize_as_table
 
 _CARD_COLUMNS = ("rank", "match_no", "neighbor_id", "name", "score", "poster_url")
 
@@ -41,7 +41,7 @@ def neighbors_of(model: Model, picks: DataFrame, k: int = NEIGHBORS) -> DataFram
     if k <= model.neighbor_count:
         picks, stored = materialize(picks), model.neighbors.where(F.col("rank") <= k)
         return picks.join(narrow_to(stored, picks, model.key), model.key)
-    asking = materialize(picks.join(model.vectors, model.key))
+    asking = materialize_as_table(picks.join(model.vectors, model.key))
     return top_k_neighbors(asking, model.vectors, k, model.key, model.exclude)
 
 
@@ -49,7 +49,7 @@ def resolve_items(ranked: DataFrame, model: Model, columns: Sequence[str] = ("na
     """Add the model's ``columns`` for each neighbor, as ``neighbor_<column>``."""
     renamed = [F.col(name).alias(f"neighbor_{name}") for name in (model.key, *columns)]
     described = model.features.select(*renamed)
-    return lookup(materialize(ranked), described, f"neighbor_{model.key}", "inner")
+    return lookup(pinned_for(ranked, described), described, f"neighbor_{model.key}", "inner")
 
 
 def similar_titles(model: Model, requests: DataFrame, k: int = NEIGHBORS) -> DataFrame:
@@ -62,12 +62,19 @@ def enrich(recommendations: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``match_no`` numbers the rows of a repeated id by ``row_no``, and is 0 if the catalog lacks it.
     """
-    recommendations = materialize(recommendations)
-    wanted = recommendations.select(F.col("neighbor_id").alias("id"))
-    listed = narrow_to(project(with_readable_id(catalog), "lookup", "row_no"), wanted, "id")
-    matches = number_rows(listed, ["row_no"], ["id"], "match_no").drop("row_no")
-    matches = materialize(matches.withColumnRenamed("id", "neighbor_id"))
-    return fan_out(recommendations, matches, "neighbor_id", "left").withColumns(
+
+    def numbered(listed: DataFrame) -> DataFrame:
+        return number_rows(listed, ["row_no"], ["neighbor_id"], "match_no").drop("row_no")
+
+    listed = project(with_readable_id(catalog), "lookup", "row_no")
+    listed = listed.withColumnRenamed("id", "neighbor_id")
+    if is_small(listed):
+        matched = recommendations.join(numbered(listed), "neighbor_id", "left")
+    else:
+        recommendations = materialize(recommendations)
+        matches = materialize(numbered(narrow_to(listed, recommendations, "neighbor_id")))
+        matched = fan_out(recommendations, matches, "neighbor_id", "left")
+    return matched.withColumns(
         {
             "match_no": F.zeroifnull("match_no").cast("int"),
             "name": display_name(F.col("name"), F.col("neighbor_name")),
@@ -156,7 +163,8 @@ def recommend_for_sessions(model: Model, requests: DataFrame, k: int = NEIGHBORS
     sizes = picks.groupBy("query").agg(F.count("*").alias("picks"))
     held = lookup(picks, candidates, "key").select("query", F.inline(entries(F.col("vector"))))
     sums = held.groupBy("query", "term_index").agg(F.sum("weight").alias("weight"))
-    profiles = gather_vectors(sums, "query").join(sizes, "query")
+    profiles = sizes.join(gather_vectors(sums, "query"), "query", "left")
+    profiles = profiles.withColumn("vector", F.coalesce("vector", zero_vector()))
     # The picks may all outrank the rest, so each session looks that much deeper.
     queries = profiles.select("query", "vector", (F.col("picks") + k).alias("depth"))
     others = find_winners(queries, candidates).join(picks, ["query", "key"], "anti")
@@ -179,4 +187,5 @@ def recommend_showable(
 
 def _cards(ranked: DataFrame, model: Model, catalog: DataFrame, listing: DataFrame) -> DataFrame:
     named = resolve_items(ranked, model, ["name"] if model.key == "id" else ["name", "id"])
-    return flag_posters(materialize(enrich(named, catalog)), distinct_assets(listing))
+    assets = distinct_assets(listing)
+    return flag_posters(pinned_for(enrich(named, catalog), assets), assets)

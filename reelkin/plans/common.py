@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from reelkin.model import Model
 from reelkin.operators.features import fit_movies
 from reelkin.session import work_folder
-from reelkin.sources.model_store import load_model, save_model
+from reelkin.sources.model_store import save_model
 from reelkin.sources.store import Store
 from reelkin.sources.tables import read_stop_words, read_table
 
@@ -23,13 +23,14 @@ def landed_model(spark: SparkSession, data_dir: str, carry: Sequence[str] = ())
     return fit_movies(landed, read_stop_words(spark, data_dir), carry)
 
 
+def landed_store(spark: SparkSession, data_dir: str) -> Store:
+    """Fit the same features straight into a new store, so that they are written only once."""
+    landed = read_table(spark, data_dir, "landed_rows")
+    return store_with(fit_movies(landed, read_stop_words(spark, data_dir), pin=False))
+
+
 def store_with(model: Model) -> Store:
     """Return a new store in which a model is published."""
     store = new_store(model.features.sparkSession, "models")
     save_model(model, store)
     return store
-
-
-def published(model: Model) -> Model:
-    """Publish a model in a new store and return it as its readers see it."""
-    return load_model(store_with(model))

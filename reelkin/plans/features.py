@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelkin.operators import evaluation, features
 from reelkin.operators.records import before_last_day, last_per_id
 from reelkin.operators.sketches import frequent_tags
-from reelkin.plans.common import landed_model, published
+from reelkin.plans.common import landed_model, landed_store
 from reelkin.schema import CONTENT_COLUMNS
 from reelkin.session import spread
+from reelkin.sources.model_store import load_model
 from reelkin.sources.tables import read_stop_words, read_table
 
 
@@ -25,7 +26,7 @@ def fit_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every movie's count vector beside the vocabulary, and list the stored counts."""
-    return features.postings(published(landed_model(spark, data_dir)))
+    return features.postings(load_model(landed_store(spark, data_dir)))
 
 
 def vector_norms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from reelkin.operators import recommend
 from reelkin.operators.features import fit_records
 from reelkin.operators.titles import most_requested
-from reelkin.plans.common import landed_model, published
+from reelkin.plans.common import landed_model, landed_store
 from reelkin.session import spread
+from reelkin.sources.model_store import load_model
 from reelkin.sources.tables import read_stop_words, read_table
 
 
 def recommend_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every title request from a stored model, with catalog names and posters."""
     return recommend.recommend_requests(
-        published(landed_model(spark, data_dir)),
+        load_model(landed_store(spark, data_dir)),
         read_table(spark, data_dir, "title_requests"),
         read_table(spark, data_dir, "movie_catalog"),
         read_table(spark, data_dir, "bucket_objects"),

@@ -5,9 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from reelkin.operators.neighbors import add_neighbors
 from reelkin.operators.recommend import resolve_items, similar_titles
-from reelkin.plans.common import landed_model, new_store, store_with
+from reelkin.plans.common import landed_store, new_store
 from reelkin.schema import MOVIE_COLUMNS
 from reelkin.session import work_folder
 from reelkin.sources.model_store import load_model
@@ -26,7 +25,7 @@ def topic_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic, train on the landed files, and answer titles from the published model."""
     batches, models = new_store(spark, "batches"), new_store(spark, "models")
     topic, stop_words = _topic(spark, data_dir, whole=True), read_stop_words(spark, data_dir)
-    if training.land_and_train(topic, stop_words, batches, models) is None:
+    if training.land_and_train(topic, stop_words, batches, models, k=0) is None:
         neighbor = "neighbor_id long, neighbor_name string, score double"
         return spark.createDataFrame([], f"title string, rank int, id long, {neighbor}")
     model = load_model(models)
@@ -95,14 +94,14 @@ def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_recommend_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer title requests as they arrive, from a stored model."""
-    models = store_with(add_neighbors(landed_model(spark, data_dir)))
+    models = landed_store(spark, data_dir)
     requests = stream_table(spark, data_dir, "title_requests")
     return _catch_up(serving.answer_requests, requests, models).table("answers")
 
 
 def stream_score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match each arriving movie that the model does not know to its most similar trained movie."""
-    models = store_with(landed_model(spark, data_dir))
+    models = landed_store(spark, data_dir)
     return _catch_up(serving.score_arrivals, _topic(spark, data_dir), models).table("matches")
 
 

@@ -10,7 +10,7 @@ from reelkin.operators.messages import good_messages
 from reelkin.operators.neighbors import neighbor_lists, with_nearest
 from reelkin.operators.recommend import neighbors_of
 from reelkin.operators.records import with_readable_id
-from reelkin.operators.titles import title_picks
+from reelkin.operators.titles import requested_picks
 from reelkin.schema import CONTENT_COLUMNS
 from reelkin.session import materialize
 from reelkin.sources.model_store import load_model
@@ -31,7 +31,7 @@ def answer_requests(
     def answer(delivery: DataFrame, draft: Draft) -> None:
         model, asked = load_model(models), materialize(delivery)
         named = narrow_to(model.features, asked.withColumnRenamed("title", "name"), "name")
-        picks = materialize(title_picks(named, model.key).select("title", model.key))
+        picks = materialize(requested_picks(named, asked, model.key))
         lists = neighbor_lists(neighbors_of(model, picks), model.key)
         answers = lookup(asked, picks.join(lists, model.key, "left"), "title")
         listed = f"neighbor_{model.key}s"

@@ -2,11 +2,13 @@
 
 import math
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +19,8 @@ from reelkin.schema import TABLE_SCHEMAS
 
 def sample_dir(scale: str) -> str:
     """Return the folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -90,6 +94,27 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def scalable_plans_only(spark: SparkSession) -> Iterator[None]:
+    """Fail any action, checkpoint or write whose plan pairs all rows or calls Python per row."""
+
+    def checked(action: Callable) -> Callable:
+        def run(result: DataFrame, *args, **options):
+            plan = result._jdf.queryExecution().sparkPlan().toString()
+            for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+                assert node not in plan, plan
+            return action(result, *args, **options)
+
+        return run
+
+    kind = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+            patch.setattr(kind, name, checked(getattr(kind, name)))
+        patch.setattr(kind, "write", property(checked(kind.write.fget)))
+        yield
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 

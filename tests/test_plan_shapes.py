@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelkin.operators.features import count_vectors, with_tags
@@ -10,10 +11,19 @@ from reelkin.operators.neighbors import first_copies
 from reelkin.operators.posters import distinct_assets, flag_posters
 from reelkin.operators.records import last_per_id
 from reelkin.operators.titles import find_by_title
-from reelkin.plans.common import published
+from reelkin.plans import browsing, browsing_sql, recommending, recommending_sql, streams
+from reelkin.plans.common import landed_model, store_with
+from reelkin.session import materialize
+from reelkin.sources.model_store import load_model
 from reelkin.sources.tables import read_table
 from tests.inputs import STOP_WORDS
-from tests.support import largest_share, physical_plan, sample_dir
+from tests.support import (
+    assert_matches_sql,
+    largest_share,
+    physical_plan,
+    sample_dir,
+    scalable_plans_only,
+)
 
 
 def sample(spark, name):
@@ -37,7 +47,8 @@ def test_copies_are_trimmed_before_the_shuffle(seven_movies):
 
 
 def test_a_title_lookup_reaches_the_stored_features(seven_movies):
-    plan = physical_plan(find_by_title(published(seven_movies).features, "Beta").select("id"))
+    stored = load_model(store_with(seven_movies))
+    plan = physical_plan(find_by_title(stored.features, "Beta").select("id"))
     assert "EqualTo(name,Beta)" in plan and "vector" not in plan
 
 
@@ -58,3 +69,29 @@ def test_a_poster_that_half_of_the_rows_name_is_split_over_tasks(spark, configur
     )
     assert flagged.where("has_poster").count() == 200_000
     assert largest_share(flagged.where("has_poster")) < 0.25
+
+
+def test_a_cross_join_is_noticed_behind_a_checkpoint(spark):
+    with scalable_plans_only(spark), pytest.raises(AssertionError, match="NestedLoopJoin"):
+        materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (recommending.recommend_titles, recommending_sql.RECOMMEND_TITLES),
+        (browsing.browse_catalog, browsing_sql.BROWSE_CATALOG),
+    ],
+    ids=["recommend", "browse"],
+)
+def test_the_pages_are_the_same_when_no_table_is_broadcast(spark, nothing_is_small, query, sql):
+    assert_matches_sql(query(spark, sample_dir("sf0.01")).toArrow(), sql, sample_dir("sf0.01"))
+
+
+@pytest.mark.parametrize(
+    "query", [streams.stream_recommend_requests, streams.topic_to_recommendations]
+)
+def test_only_requested_titles_are_scored(spark, scored_pairs, query):
+    picks = query(spark, sample_dir("sf0.01")).toArrow()["id"].drop_null().unique()
+    movies = landed_model(spark, sample_dir("sf0.01")).features.count()
+    assert 0 < scored_pairs() <= len(picks) * movies

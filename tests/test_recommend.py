@@ -76,3 +76,8 @@ def test_a_session_is_never_offered_its_own_picks(spark, seven_movies):
     requests = requests_for(spark, "Alpha", "Twin", "Twin", "Beta", "Omega")
     found = recommend.recommend_for_sessions(seven_movies, requests)
     assert rows(found, "rank", "neighbor_id", "picks") == [(1, 3, 4), (2, 5, 4), (3, 4, 4)]
+
+
+def test_a_session_whose_picks_have_no_terms_gets_the_lowest_ids(spark, seven_movies):
+    found = recommend.recommend_for_sessions(seven_movies, requests_for(spark, "Omega"))
+    assert rows(found, "rank", "neighbor_id", "score") == [(n, n, 0) for n in range(1, 6)]
