@@ -87,11 +87,15 @@ def first_per_id(
     return _one_per_id(rows, F.min_by(F.struct(*columns), order), {})
 
 
+def last_midnight(landed: DataFrame) -> Column:
+    """Return the start of the UTC day of the latest landing, as a constant."""
+    midnight = F.unix_micros(window_start(F.max("landed_at"), DAY_SECONDS))
+    return F.timestamp_micros(F.lit(landed.agg(midnight).first()[0]).cast("long"))
+
+
 def before_last_day(landed: DataFrame) -> DataFrame:
     """Keep the rows that landed before the UTC day of the latest landing."""
-    midnight = F.unix_micros(window_start(F.max("landed_at"), DAY_SECONDS))
-    cutoff = F.lit(landed.agg(midnight).first()[0]).cast("long")
-    return landed.where(F.col("landed_at") < F.timestamp_micros(cutoff))
+    return landed.where(F.col("landed_at") < last_midnight(landed))
 
 
 def _one_per_id(rows: DataFrame, chosen: Column, totals: dict[str, Column]) -> DataFrame:

@@ -119,6 +119,14 @@ def best(scored: str, where: str = "query <> key", k: int = 5, by: str = "score"
     return f"(SELECT *, {rank} AS rank FROM {scored} WHERE {where} QUALIFY rank <= {k})"
 
 
+def earlier_model(days: int, prefix: str) -> str:
+    """Define ``movies`` and features of the rows that landed ``days`` or more before the last."""
+    day = "epoch_us(landed_at) // 86400000000"
+    rows = f"(FROM {LANDED} WHERE {day} + {days} <= (SELECT max({day}) FROM landed_rows))"
+    movies = f"{prefix}movies"
+    return f"{movies} AS {one_per_id(rows, 'seq DESC')}, {features(movies, prefix=prefix)}"
+
+
 def poster_url(name: str) -> str:
     """Link to a poster or the placeholder; ``posters`` must be defined."""
     available = f"{name} IN (SELECT poster_name FROM posters)"
@@ -132,10 +140,7 @@ MOVIES = f"movies AS {one_per_id(LANDED, 'seq DESC')}"
 MODEL = f"{MOVIES}, {features()}"
 NEIGHBORS = f"neighbors AS {best(scores('keys'))}"
 
-_DAY = "epoch_us(landed_at) // 86400000000"
-_BEFORE_LAST_DAY = f"(SELECT * FROM {LANDED} WHERE {_DAY} < (SELECT max({_DAY}) FROM landed_rows))"
-OLD_MODEL = f"""
-old_movies AS {one_per_id(_BEFORE_LAST_DAY, "seq DESC")}, {features("old_movies", prefix="old_")}"""
+OLD_MODEL = earlier_model(1, "old_")
 
 PICKS = """
 picks AS (

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.functions.clock import DAY_SECONDS
+from reelkin.functions.vectors import term_count
 from reelkin.jobs import deployment
-from reelkin.jobs.training import landed_records, train_and_publish
+from reelkin.jobs.training import landed_records, train, train_and_publish, update_and_publish
+from reelkin.model import Model
 from reelkin.operators.recommend import resolve_items
-from reelkin.plans.common import new_store
+from reelkin.operators.records import last_midnight
+from reelkin.plans.common import new_store, store_with
 from reelkin.session import work_folder
 from reelkin.sources.model_store import load_model
 from reelkin.sources.tables import read_batch_table, read_stop_words, read_table
@@ -47,3 +51,47 @@ def setup_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = deployment.Deployment(spark, work_folder(spark, "deployment"))
     deployment.setup_and_train(deployment.Inputs.from_tables(spark, data_dir), stores, dedupe=False)
     return stores.inventory()
+
+
+def update_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the last day's rows into the model stored before it, and mark each new neighbor."""
+    landed = read_table(spark, data_dir, "landed_rows")
+    is_new = F.col("landed_at") >= last_midnight(landed)
+    store = store_with(train(landed.where(~is_new), read_stop_words(spark, data_dir)))
+    stored = load_model(store).neighbors.select("id", "neighbor_id", F.lit(False).alias("entered"))
+    updated = load_model(store, update_and_publish(landed.where(is_new), store)).neighbors
+    marked = updated.join(stored, ["id", "neighbor_id"], "left").fillna({"entered": True})
+    return marked.select("id", "rank", "neighbor_id", "score", "entered")
+
+
+def expire_model_versions(
+    spark: SparkSession, data_dir: str, days: int = 4, keep: int = 1
+) -> DataFrame:
+    """Publish a model for each of the last days, pin the first, and expire the superseded ones."""
+    store, landed = new_store(spark, "models"), read_table(spark, data_dir, "landed_rows")
+    stop_words, midnight = read_stop_words(spark, data_dir), F.unix_seconds(last_midnight(landed))
+    published = {}
+    for day in range(1, days + 1):
+        end = F.timestamp_seconds(midnight + (day + 1 - days) * DAY_SECONDS)
+        rows = landed.where(F.col("landed_at") < end)
+        if number := train_and_publish(rows, stop_words, store, k=0):
+            published[day] = number, _contents(load_model(store, number))
+            if day == 1:
+                store.pin(number)
+            store.expire(keep)
+
+    report = []
+    for day, (number, contents) in published.items():
+        if size := store.stored_bytes(number):
+            status = "pinned" if day == 1 else "current"
+            contents = _contents(load_model(store, number))
+        else:
+            status = "expired"
+        report.append((day, status, *contents, size))
+    schema = "version int, status string, movies long, terms long, counts long, stored_bytes long"
+    return spark.createDataFrame(report, schema)
+
+
+def _contents(model: Model) -> tuple[int, int, int]:
+    movies, counts = model.features.agg(F.count("*"), F.sum(term_count(F.col("vector")))).first()
+    return movies, model.vocabulary.count(), counts
