@@ -95,7 +95,7 @@ def _join(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
 
 
 def _node_key(percent: int) -> Column:
-    """Texts of one size and the same shared tokens have the same partners. Merge those that link."""
+    """Texts of one size and the same shared tokens have the same partners; merge linked ones."""
     shared = F.size("tokens").cast("long")
     alike = fingerprint(F.to_json(F.struct("size", "tokens")))
     they_link = (shared > 0) & (100 * shared >= percent * (2 * F.col("size") - shared))
@@ -135,7 +135,7 @@ def _blocks(sets: DataFrame) -> DataFrame:
 
 
 def _tiles(blocks: DataFrame, percent: int) -> DataFrame:
-    """Return the ``members`` of each tile, and how many of them are ``guests`` from a second block."""
+    """Return each tile's ``members``, and how many of them are ``guests`` from a second block."""
     token = F.explode("prefixes").alias("token")
     side = F.struct("block", "smallest", "largest")
     hosts, guests = (blocks.select(token, side.alias(name)) for name in ("host", "guest"))
@@ -184,8 +184,10 @@ def _verify_tiles(tiles: pa.RecordBatch, percent: int) -> pa.RecordBatch:
     for first, end, guests in zip(bounds, bounds[1:], tiles["guests"].to_numpy()):
         own, count = slice(first, end), end - first
         own_tokens = tokens[token_bounds[first] : token_bounds[end]]
-        pairs = np.mgrid[:guests, guests:count].reshape(2, -1) if guests else np.triu_indices(count, 1)
-        a, b = OrderedSets(sizes[own], prefixes[own], listed[own], own_tokens).links(*pairs, percent)
+        a, b = np.triu_indices(count, 1)
+        if guests:
+            a, b = np.mgrid[:guests, guests:count].reshape(2, -1)
+        a, b = OrderedSets(sizes[own], prefixes[own], listed[own], own_tokens).links(a, b, percent)
         np.add.at(links[own], a, copies[own][b])
         np.add.at(links[own], b, copies[own][a])
         roots[own] = first + lowest_linked(count, a, b)

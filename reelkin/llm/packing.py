@@ -81,7 +81,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into a row per sequence: its ``ids``, ``doc_ids`` and their ``offsets``."""
+    """Join packed pieces into a row per sequence, with ``ids``, ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = packed.groupBy("sequence_id").agg(pieces.alias("pieces"))
     return sequences.select(

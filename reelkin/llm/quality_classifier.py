@@ -76,7 +76,7 @@ def fit_quality_model(
 
     random = np.random.default_rng(0)
     first = random.normal(0, 0.5, (features.shape[1], HIDDEN_UNITS))
-    model = QualityModel(vectors, [first, np.zeros(HIDDEN_UNITS), np.zeros(HIDDEN_UNITS), np.zeros(1)])
+    model = QualityModel(vectors, [first, *map(np.zeros, (HIDDEN_UNITS, HIDDEN_UNITS, 1))])
     _train(model, *(values[~held_back] for values in (features, targets, sample.weights)), random)
     logits = model.forward(features[held_back])[1]
     temperature = fit_temperature(logits, targets[held_back], sample.weights[held_back])

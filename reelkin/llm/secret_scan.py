@@ -34,7 +34,7 @@ MARKER = "[REDACTED]"
 CODE_WORDS = """
     action add address application array base buffer build cache call change check child class
     client column command component config content context control convert create current data
-    default delete display document element error event exception field file filter find first format
+    default delete display document element error event exception field file filter find format
     function group handler header http image index input instance item key label length level line
     list load manager message method model module name node number object option order output page
     parent parse path position process property public query range read remove request response
@@ -66,7 +66,7 @@ def label_samples(docs: DataFrame, max_documents: int = SAMPLE_DOCUMENTS) -> Dat
     """Derive labelled strings (``value``, ``is_secret``) for a corpus that comes without any.
 
     Each of at most ``max_documents`` texts, drawn by hash, gives two of its words and two of the
-    ``CODE_WORDS`` in the usual styles of identifiers, and its digest in the usual encodings of keys.
+    ``CODE_WORDS`` in the usual styles of identifiers, and its digest in the usual codes of keys.
     """
     text, draw = whole_text(), F.xxhash64(whole_text())
 
@@ -131,7 +131,8 @@ def find_secrets(
     kind never overlap, but those of different kinds may. They are ordered by start, and then as in
     ``KINDS``. A null or empty text has none.
     """
-    return docs.withColumn("secrets", _let(whole_text(), lambda text: _secrets(text, model, min_bits)))
+    secrets = _let(whole_text(), lambda text: _secrets(text, model, min_bits))
+    return docs.withColumn("secrets", secrets)
 
 
 def redact_secrets(

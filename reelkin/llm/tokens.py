@@ -81,7 +81,8 @@ class _Encoder:
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         parts, sizes = [np.zeros(0, np.int32)], []
         for rows in chunks(texts, 1 << 17):
-            encoded = self._tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
+            own = texts[rows].to_pylist()
+            encoded = self._tokenizer.encode_batch_fast(own, add_special_tokens=False)
             parts.append(np.fromiter(chain.from_iterable(each.ids for each in encoded), np.int32))
             sizes += map(len, encoded)
         return np.concatenate(parts), bounds_of(sizes)

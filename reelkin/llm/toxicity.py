@@ -104,7 +104,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:
-    """Return the ``threshold``, in hundredths, with the best F1 over all labelled rows of a ``lang``.
+    """Return the ``threshold``, in hundredths, with the best F1 over a ``lang``'s labelled rows.
 
     Of equally good thresholds, the nearest to the default wins, and then the lower. Null languages
     and those with too few labels get no row.
@@ -132,7 +132,7 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Add the ``threshold`` of each row's ``lang``, or the default, and whether it is ``flagged``."""
+    """Add the ``threshold`` of each row's ``lang``, or the default, and if it is ``flagged``."""
     name, key = unused_name(scored), F.xxhash64("lang")
     keyed = scored.drop("threshold").withColumn(name, key)
     judged = join_narrow(keyed, thresholds.select(key.alias(name), "threshold"), name, "left")

@@ -85,8 +85,10 @@ def text_measures(text: str | None) -> tuple:
 
 def known_secrets(text: str | None) -> list[str]:
     """Return kind:start:end for each secret of a known form."""
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = ("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
+    keys = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)({keys})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
+    rules += [("hex", "[0-9a-f]+", 0, 32)]
     found = [
         (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(rules)

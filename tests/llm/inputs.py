@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "one",
     "One  two\tthree",
     "one two three\n",
-    "É é É   🌙 x\x1cy\x00z",
+    "É é\u00a0É \u2003 🌙\u2028x\x1cy\x00z",
     "12345 #*$%&|<> ...",
     "same line\nsame line\n\n\n \n \nsame line\r\nsame line",
     "it's  <|endoftext|>\n\n 'll\n",

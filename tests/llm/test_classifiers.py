@@ -30,7 +30,8 @@ def trained(request, spark):
     """The name of a label, and a function that scores texts for it."""
     fit, score = CLASSIFIERS[request.param]
     docs = [(n, example(n)[0]) for n in range(500)] + [*enumerate(ODD_TEXTS, 500), (None, "no id")]
-    labels = [{"doc_id": n, **example(n)[1]} for n in range(500)] + [(500,), (None, 1, 1), (-1, 0, 0)]
+    labels = [{"doc_id": n, **example(n)[1]} for n in range(500)]
+    labels += [(500, None, None), (None, 1, 1), (-1, 0, 0)]
     labels = frame(spark, 2 * labels, SCHEMAS["labels"])
     model = fit(cluttered(documents(spark, docs + docs[:9])), cluttered(labels))
 
@@ -110,4 +111,5 @@ def test_a_sample_keeps_its_bounds_and_its_rare_class(spark):
     sample = draw_sample(docs, "lang", SampleBound(rows=100))
     assert 80 < len(set(sample.texts)) == len(sample.texts) <= 100
     assert (sample.labels == "rare").sum() == 10 and sample.weights.sum() == pytest.approx(2000)
-    assert draw_sample(docs.repartition(5), "lang", SampleBound(bytes=205)).texts == sample.texts[:20]
+    smaller = draw_sample(docs.repartition(5), "lang", SampleBound(bytes=205))
+    assert smaller.texts == sample.texts[:20]

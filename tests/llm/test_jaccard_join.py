@@ -25,7 +25,9 @@ def test_the_filters_lose_no_pair(percent):
     assert np.array_equal(found, np.triu(linked, 1).nonzero())
 
 
-@pytest.mark.parametrize(("percent", "width", "block_nodes"), [(75, 5, 256), (75, 5, 4), (50, 2, 9)])
+@pytest.mark.parametrize(
+    ("percent", "width", "block_nodes"), [(75, 5, 256), (75, 5, 4), (50, 2, 9)]
+)
 def test_components_and_links_are_exact(spark, monkeypatch, percent, width, block_nodes):
     monkeypatch.setattr(join_module, "BLOCK_NODES", block_nodes)
     chain, long = prose(0, 300).split(" "), prose(9, 60_000)
@@ -42,7 +44,8 @@ def test_components_and_links_are_exact(spark, monkeypatch, percent, width, bloc
 def test_a_similarity_right_at_the_threshold_links_and_repeated_rows_link_too(spark):
     docs = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "a b c d e f"), (None, "a b c d e f")]
     found = jaccard_join(documents(spark, [*docs, (4, "x"), (4, "x"), (4, "y")]))
-    assert rows(found) == [(1, 3, 1, 1), (2, 4, 1, 1), (3, 2, 3, 0), (4, 1, 4, 0), *2 * [(4, 1, 4, 1)]]
+    repeated = [(4, 1, 4, 0), (4, 1, 4, 1), (4, 1, 4, 1)]
+    assert rows(found) == [(1, 3, 1, 1), (2, 4, 1, 1), (3, 2, 3, 0), *repeated]
 
 
 def test_texts_filled_in_from_one_template_are_never_paired_up(spark, monkeypatch):
@@ -55,7 +58,8 @@ def test_texts_filled_in_from_one_template_are_never_paired_up(spark, monkeypatc
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(0, 200)
-    docs = [(5, text), (3, edited(text, 0, 1)), (7, "b"), (7, "b"), (8, None), (9, None), (None, "b")]
+    docs = [(5, text), (3, edited(text, 0, 1)), (7, "b"), (7, "b")]
+    docs += [(8, None), (9, None), (None, "b")]
     given = cluttered(documents(spark, docs))
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns

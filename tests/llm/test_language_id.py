@@ -43,7 +43,8 @@ def test_unseen_texts_get_their_language_whatever_their_row_says(spark, model):
 def test_texts_without_letters_are_undetermined(spark, model):
     docs = documents(spark, enumerate([*WORDLESS, "12 + 3 = _½ 🌙"]))
     found = language_id.identify_language(docs, model)
-    assert set(rows(found, "lang_pred", "score", "ambiguous", "rejected")) == {("und", 0, False, True)}
+    verdicts = set(rows(found, "lang_pred", "score", "ambiguous", "rejected"))
+    assert verdicts == {("und", 0, False, True)}
 
 
 def test_a_text_unlike_every_language_is_ambiguous_and_goes(spark, model):
@@ -53,7 +54,9 @@ def test_a_text_unlike_every_language_is_ambiguous_and_goes(spark, model):
     assert rows(language_id.keep_identified(docs, model), "doc_id") == [(2,)]
 
 
-@pytest.mark.parametrize(("lang", "expected"), [(None, ("und", 0, False)), ("xa", ("xa", 1, False))])
+@pytest.mark.parametrize(
+    ("lang", "expected"), [(None, ("und", 0, False)), ("xa", ("xa", 1, False))]
+)
 def test_a_model_of_no_language_or_one_rejects_no_words(spark, lang, expected):
     docs = documents(spark, [(1, "some words", lang)])
     found = language_id.identify_language(docs, language_id.fit_language_model(docs))

@@ -28,7 +28,8 @@ def test_every_placement_minimizes_the_squared_counts():
 
     lengths, gaps = np.random.default_rng(0).integers(1, 21, 400), {}
     for length, opener, offset in zip(lengths, *packing.sum_of_squares(lengths, 20)):
-        costs = {at: squares(gaps | {at: gap - length}) for at, gap in gaps.items() if gap >= length}
+        fitting = {at: gap - length for at, gap in gaps.items() if gap >= length}
+        costs = {at: squares(gaps | {at: rest}) for at, rest in fitting.items()}
         assert costs[opener] == min(costs.values()) if costs else opener not in gaps
         assert offset == 20 - gaps.get(opener, 20)
         gaps[opener] = 20 - offset - length

@@ -36,7 +36,8 @@ def test_the_distance_runs_from_equal_to_disjoint():
 
 def test_measures_are_exact_also_at_their_limits(spark):
     unique = [f"w{n}" for n in range(50)]
-    texts = [*ODD_TEXTS, *JUNK, "a " * 60, prose(0, 200_000), " ".join(unique), " ".join(unique[1:])]
+    texts = [*ODD_TEXTS, *JUNK, "a " * 60, prose(0, 200_000)]
+    texts += [" ".join(unique), " ".join(unique[1:])]
     texts += [" ".join(unique[:45] + unique[:15]), " ".join(unique[:44] + unique[:15])]
     found = apply_quality_rules(cluttered(documents(spark, enumerate(texts))), {})
     expected = [(n, *brute_force.text_measures(text)) for n, text in enumerate(texts)]
@@ -49,7 +50,8 @@ def test_junk_goes_and_prose_of_any_length_stays(spark, references):
     docs = [(0, text, "xa") for text in JUNK]
     docs += [(1, prose(-n, n), "xa") for n in (*range(50, 90), 500, 5000)]
     found = apply_quality_rules(documents(spark, 2 * docs), references)
-    assert set(rows(found, "doc_id", "base_failed", "kept")) == {(0, False, False), (1, False, True)}
+    verdicts = set(rows(found, "doc_id", "base_failed", "kept"))
+    assert verdicts == {(0, False, False), (1, False, True)}
 
 
 def test_a_row_of_unknown_language_is_held_to_the_nearest(spark, references):

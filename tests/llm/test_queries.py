@@ -64,7 +64,8 @@ def test_repeats_and_near_duplicates_are_exact(results, docs):
 
 
 def test_measures_are_exact_and_verdicts_agree_with_the_labels(results, docs):
-    found, quality = results[queries.quality_verdicts], dict(sample_rows("labels", "doc_id", "quality"))
+    found = results[queries.quality_verdicts]
+    quality = dict(sample_rows("labels", "doc_id", "quality"))
     assert [row[:7] for row in found] == [(n, *brute_force.text_measures(it)) for n, it in docs]
     judged = [row for row in found if row[0] in quality and not row[6]]
     assert np.mean([row[7] == quality[row[0]] for row in judged]) > 0.98

@@ -5,7 +5,6 @@ import string
 
 import pytest
 
-from reelkin.llm import secret_scan
 from reelkin.llm.secret_scan import find_secrets, fit_secret_model, label_samples, redact_secrets
 from tests.llm import brute_force
 from tests.llm.inputs import ODD_TEXTS, cluttered, documents, prose

@@ -10,7 +10,7 @@ from reelkin.llm import arrays, tokens, words
 from tests.llm import brute_force
 from tests.llm.inputs import ODD_TEXTS, prose
 
-TEXTS = st.lists(st.text("ab \n\t.é🌙\x00 ", max_size=30), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("ab \n\t.é🌙\x00\u00a0", max_size=30), min_size=1, max_size=6)
 
 
 @settings(deadline=None, database=None)
@@ -34,7 +34,7 @@ def test_runs_hash_alike_exactly_if_they_are_equal(texts, width):
 
 
 def test_folding_drops_case_and_punctuation_of_any_script():
-    found = words.fold_words(pa.array(["“Été”—ДА, no_2"]))
+    found = words.fold_words(pa.array(["“Été”—ДА,\u00a0no_2"]))
     assert found.strings(np.arange(4)).to_pylist() == ["été", "да", "no", "2"]
 
 
@@ -46,14 +46,14 @@ def test_chunks_cover_every_text_once():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_gives_the_ids_of_whole_texts(name):
-    pieces = [*" \n\t\r.,!'sa1é🌙", "  ", "'ll", " the", *"\x85\xa0   　\x1c—"]
+    pieces = [*" \n\t\r.,!'sa1é🌙", "  ", "'ll", " the", *"\x85\xa0\u1680\u2003\u2028\u3000\x1c—"]
     chance = np.random.default_rng(0)
     texts = ["".join(chance.choice(pieces, size)) for size in chance.integers(0, 14, 5000)]
     texts += [prose(0, 5000), *ODD_TEXTS[1:]]
-    definition = tokens.read_tokenizer(name)
+    batch, definition = pa.record_batch({"text": texts}), tokens.read_tokenizer(name)
     found = [
         own.tolist()
-        for _, ids, sizes in tokens.encode_batches([pa.record_batch({"text": texts})], definition, 7)
+        for _, ids, sizes in tokens.encode_batches([batch], definition, 7)
         for own in np.split(ids, np.cumsum(sizes)[:-1])
     ]
     assert found == brute_force.token_ids(definition, texts, 7)
