@@ -8,6 +8,8 @@ The layers, each built on the ones before it:
 - ``jobs`` and ``streaming``: batch and streaming jobs that keep stored tables current.
 - ``plans``: ready-made queries over a folder of Parquet tables.
 - ``cli``: the command line.
+
+Beside them, the optional ``llm`` prepares text corpora for training language models.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
