@@ -1,8 +1,13 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-They take DataFrames with a ``text`` and, where documents meet, a ``doc_id``. A null text counts as
-empty. Operators that add columns replace any of the same name and pass the others on; the rest
-ignore the columns that they do not name. Nothing else in the library depends on this package.
+They take DataFrames with a ``text`` and, where documents meet, a ``doc_id``. For all of them:
+
+- A null text counts as empty, and a text of any length is processed whole.
+- An empty table gives an empty result with the usual columns.
+- Operators that add columns replace any of the same name and pass the others on. They treat every
+  row on its own, repeated or not. The rest ignore the columns that they do not name.
+
+Nothing else in the library depends on this package.
 """
 
 import sys

@@ -35,7 +35,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_percent: int = ERROR_PER
     ``start`` and ``end`` of the first passage that reaches it, in code points, end exclusive.
 
     Null and wordless texts match nothing on either side. Repeated items count once. Every row of
-    ``docs`` is searched and reported on its own, even with a null or repeated id.
+    ``docs`` is searched whole and reported on its own, even with a null or repeated id. Other
+    columns are ignored, and an empty table on either side gives no rows.
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99.")

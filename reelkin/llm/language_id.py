@@ -77,6 +77,9 @@ def identify_language(
     less than ``min_lead``; a tie goes to the first language by name. A text that is null or has no
     letter is ``und`` with score 0. Both kinds are rejected. A model that learned no language says
     ``und`` throughout, but rejects only texts without a letter.
+
+    Rows are independent, even repeated ones, and an empty table stays empty. Columns of the same
+    names are replaced, and all others pass through.
     """
     return with_fields(docs, _predictor(model, min_lead)(whole_text()))
 

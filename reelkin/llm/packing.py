@@ -33,7 +33,8 @@ def cut_pieces(
     ``tokenizer`` is a definition in JSON. Each ``piece``, counted from 0 per ``doc_id``, has its
     ``start`` in the document, its ``length``, and its ``ids`` as little-endian 32-bit integers.
     Only a first piece can be shorter than ``capacity``. A null or empty text is the end id alone.
-    Every row is a document, even with a null or repeated id.
+    Every row is a document, even with a null or repeated id. Other columns are ignored, and an
+    empty table gives no pieces.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,6 +61,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
     Pieces are dealt to shards by descending length, so every shard has the same mix, and only
     their lengths take part. Ties go by ``doc_id`` and ``piece``, so partitioning changes nothing.
+    Columns of the same names are replaced, and all others pass through.
     """
     row = unused_name(pieces)
     stored = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())

@@ -87,6 +87,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add to every row the ``score``: the probability, from its whole text alone, of quality 1.
 
     Null, empty and wordless texts all get the score of a document whose vectors are zero.
+    Rows are independent, even repeated ones, and an empty table stays empty. A column of the same
+    name is replaced, and all others pass through.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:

@@ -68,7 +68,7 @@ def fit_references(docs: DataFrame, limits: Limits = Limits()) -> dict[str, Refe
     """
     texts = docs.select("lang", whole_text()).dropna()
     texts = one_row_per(texts, F.xxhash64("lang", "text"))
-    long_enough = rf"\A\s*+(?:\S++\s*+){{{limits.min_words}}}"
+    long_enough = rf"\A\s*+(?:\S++\s*+){{{limits.min_words}}}+"
     texts = texts.where(F.col("text").rlike(long_enough))
 
     permille = text_function(lambda chunk: [_permille(chunk)], "of array<int>")("text")["of"]
@@ -103,6 +103,9 @@ def apply_quality_rules(
 
     A row whose ``lang`` is null or has no reference is compared with the nearest one. Without any
     reference, the distances are null and the base rules decide alone.
+
+    Rows are independent, even repeated ones, and an empty table stays empty. Columns of the same
+    names are replaced, and all others pass through.
     """
     judge = text_function(lambda texts, langs: _judge(texts, langs, references, limits), _FIELDS)
     return with_fields(docs, judge(whole_text(), F.col("lang").cast("string")))

@@ -129,7 +129,10 @@ def find_secrets(
 
     Places are code points, end exclusive, and an assignment's span includes its key. Finds of one
     kind never overlap, but those of different kinds may. They are ordered by start, and then as in
-    ``KINDS``. A null or empty text has none.
+    ``KINDS``. A null or empty text has none, and a long one is scanned whole.
+
+    Rows are independent, even repeated ones, and an empty table stays empty. A column of the same
+    name is replaced, and all others pass through.
     """
     secrets = _let(whole_text(), lambda text: _secrets(text, model, min_bits))
     return docs.withColumn("secrets", secrets)

@@ -36,8 +36,9 @@ def write_token_files(
     """Encode each row's text, append ``end_id``, and write a new dataset at ``path``.
 
     ``tokenizer`` is a definition in JSON. A null or empty text is the end id alone. Every row is a
-    document: null ids come first, and rows of one id are ordered by the hash of their text. An
-    empty table gives an empty dataset. An existing dataset is an error, and is left as it is.
+    document: null ids come first, and rows of one id are ordered by the hash of their text. Long
+    texts are stored whole, other columns are ignored, and an empty table gives an empty dataset.
+    An existing dataset is an error, and is left as it is.
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

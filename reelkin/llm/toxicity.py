@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import text_function
@@ -94,6 +94,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add to every row the ``score``: the probability, from its whole text alone, that it is toxic.
 
     Null, empty and wordless texts all get the score of a text of unknown words.
+    Rows are independent, even repeated ones, and an empty table stays empty. A column of the same
+    name is replaced, and all others pass through.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
@@ -115,7 +117,7 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame) -> DataFrame:
     counts = counts.groupBy("lang", "step", "toxic").count()
     cuts = F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1)))
 
-    def total(condition):
+    def total(condition: Column) -> Column:
         return F.sum(F.col("count") * condition.cast("long"))
 
     toxic, flagged = F.col("toxic"), F.col("step") >= F.col("cut")
