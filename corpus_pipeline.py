@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages of ``reelkin.llm`` operators.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of ``documents``.
+tables. All but the last return the columns that they were given, extra ones included. Texts of any
+length are processed whole, and an empty table passes through every stage as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +20,44 @@ from reelkin.session import materialize_as_table
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter, or whose language is ambiguous."""
+    """Drop documents that have no letter, or whose language is ambiguous.
+
+    So null and empty texts go. Rows with a null ``lang`` teach the model nothing, but are judged
+    like all others; if no row has one, no language is ambiguous. Repeated rows share their fate.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of copies and near copies."""
+    """Keep the document with the lowest id of each group of copies and near copies.
+
+    Repeated rows stay once. Rows with a null id, and texts without words, belong to no group.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the ``benchmark`` table."""
+    """Drop documents that contain an item of the ``benchmark`` table.
+
+    Only the text decides, so null and repeated ids are harmless. Null and empty texts stay.
+    """
     return drop_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials with a marker, and count the characters anew."""
+    """Replace credentials with a marker, and count the characters anew.
+
+    Every row stays, repeated or not. A null text stays null, and so does its ``n_chars``.
+    """
     redacted = redact_secrets(docs, fit_secret_model(label_samples(docs)))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return every piece's token ids, their checksum, and their place in a sequence."""
+    """Return every piece's token ids, their checksum, and their place in a sequence.
+
+    Every row is packed, repeated or not, and a null or empty text as the end id alone.
+    """
     pieces = cut_pieces(docs, read_tokenizer(), PACKED_END_ID)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
