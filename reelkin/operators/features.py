@@ -112,10 +112,11 @@ def fit_features(
     features need not ``pin`` them in a checkpoint first.
     """
     tagged = materialize(tagged)
-    vocabulary = materialize(fit_vocabulary(tagged, size, min_movies))
-    model = Model(key, list(stop_words), vocabulary, tagged)
-    features = count_vectors(tagged, model.terms)
-    return replace(model, features=materialize(features) if pin else features)
+    fitted = fit_vocabulary(tagged, size, min_movies)
+    terms = fitted.toArrow().sort_by("term_index")
+    vocabulary = tagged.sparkSession.createDataFrame(terms, fitted.schema).coalesce(1)
+    features = count_vectors(tagged, terms["term"].to_pylist())
+    return Model(key, list(stop_words), vocabulary, materialize(features) if pin else features)
 
 
 def fit_movies(

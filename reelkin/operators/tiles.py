@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import term_count
@@ -79,7 +79,7 @@ def tile_between(left: DataFrame, right: DataFrame) -> Tiling:
     flagged = left.withColumn("_is_left", F.lit(True)).unionByName(
         right.withColumn("_is_left", F.lit(False)), allowMissingColumns=True
     )
-    rows, is_left = _pinned(flagged), F.col("_is_left")
+    is_left = F.col("_is_left")
     size = _size(is_left, ~is_left, F.count_if(is_left).cast("double") * F.count_if(~is_left))
 
     down, across = F.col("_down"), F.col("_across")
@@ -87,14 +87,15 @@ def tile_between(left: DataFrame, right: DataFrame) -> Tiling:
     along_row = F.transform(_indices(across), lambda at: _place(row * across + at, True, False))
     along_column = F.transform(_indices(down), lambda at: _place(at * across + column, False, True))
 
-    sides = rows.where(is_left).select(*left.columns), rows.where(~is_left).select(*right.columns)
     places = F.when(is_left, along_row).otherwise(along_column)
-    return Tiling(*sides, *_deal(rows, size, places, triangular=False))
+    rows, *layout = _deal(flagged, size, places, triangular=False)
+    sides = rows.where(is_left).select(*left.columns), rows.where(~is_left).select(*right.columns)
+    return Tiling(*sides, *layout)
 
 
 def tile_within(table: DataFrame) -> Tiling:
     """Lay out the upper triangle of a table's product with itself."""
-    rows, count = _pinned(table), F.count("*")
+    count = F.count("*")
     size = _size(F.lit(True), F.lit(True), count / 2 * (count - 1))
     blocks = F.col("_down")
     own = F.pmod("_hash", blocks)
@@ -105,13 +106,9 @@ def tile_within(table: DataFrame) -> Tiling:
         row = F.when(low == high, blocks).otherwise(high)
         return _place(F.shiftright(row * (row - 1), 1) + low, own <= other, own >= other)
 
-    both, places = rows.select(*table.columns), F.transform(_indices(blocks), place_with)
-    return Tiling(both, both, *_deal(rows, size, places, triangular=True))
-
-
-def _pinned(rows: DataFrame) -> DataFrame:
-    measures = {"_hash": F.xxhash64(*rows.columns), "_terms": term_count(F.col("vector"))}
-    return materialize(rows.withColumns(measures))
+    rows, *layout = _deal(table, size, F.transform(_indices(blocks), place_with), triangular=True)
+    both = rows.select(*table.columns)
+    return Tiling(both, both, *layout)
 
 
 def _size(is_left: Column, is_right: Column, pairs: Column) -> list[Column]:
@@ -130,11 +127,15 @@ def _size(is_left: Column, is_right: Column, pairs: Column) -> list[Column]:
 
 def _deal(
     rows: DataFrame, size: list[Column], places: Column, triangular: bool
-) -> tuple[int, float, GroupedData]:
-    """Measure the grid, and send each row to its ``places`` in it."""
+) -> tuple[DataFrame, int, float, GroupedData]:
+    """Pin the rows, measuring the grid on the way, and send each row to its ``places`` in it."""
+    measures = {"_hash": F.xxhash64(*rows.columns), "_terms": term_count(F.col("vector"))}
+    rows, measured = rows.withColumns(measures), Observation()
     if "cells" in rows.columns:
-        return _deal_by_cell(rows, size, places)
-    vectors, pairs, width, down, across = rows.agg(*size).first()
+        rows = materialize(rows)
+        return rows, *_deal_by_cell(rows, size, places)
+    rows = materialize(rows.observe(measured, *size))
+    vectors, pairs, width, down, across = measured.get.values()
     tasks = min(core_count(rows.sparkSession), int(pairs) // MIN_TILE_PAIRS)
     if triangular:
         down = max(down, math.isqrt(2 * tasks))
@@ -149,7 +150,7 @@ def _deal(
     task = (F.col("_tile") % MAX_TASKS).cast("int")
     placed = _placed(rows.withColumns(grid), places).withColumn("_task", task)
     dealt = placed.repartitionById(min(tile_count, MAX_TASKS), "_task")
-    return vectors, pairs, dealt.groupBy("_task", "_tile")
+    return rows, vectors, pairs, dealt.groupBy("_task", "_tile")
 
 
 def _deal_by_cell(
