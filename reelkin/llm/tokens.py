@@ -1,13 +1,14 @@
 """Encoding texts to token ids with the ``tokenizers`` library."""
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from reelkin.llm.arrays import binaries, bounds_of, chunked, chunks, ranges, utf8
 
@@ -18,8 +19,9 @@ _WORDS_PER_CALL = 64
 _IS_BLANK = np.isin(np.arange(256), list(b" \n"))
 _IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-# False for control characters, the space, and the first bytes of all other Unicode white space.
-_IS_SOLID = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# False for the first byte of any white space, and of a special token, which is split off first.
+_IS_SOLID = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")])
+_SPECIAL_TOKEN = re.compile(r"<[A-Za-z0-9_|/]+>")
 
 
 def read_tokenizer(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -32,7 +34,7 @@ def encode_batches(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Yield chunks of rows, the ids of each ``text`` and ``end_id`` in a row, and their counts.
 
-    No special token is added, and the spelling of one inside a text is ordinary text.
+    No special token is added. One that a text spells out becomes its id, as in the library.
     """
     encoder = None
     for batch in chunked(batches, SHARED_BYTES):
@@ -47,7 +49,6 @@ class _Encoder:
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         # Spark already runs one task per core.
@@ -58,7 +59,7 @@ class _Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and all(map(_is_plain, tokenizer.get_added_tokens_decoder().values()))
         )
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
@@ -97,6 +98,11 @@ class _Encoder:
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
 
+def _is_plain(token: AddedToken) -> bool:
+    looks_around = token.lstrip or token.rstrip or token.single_word
+    return bool(_SPECIAL_TOKEN.fullmatch(token.content)) and not looks_around
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts only where the byte-level pattern is sure to, whatever lies on either side."""
     data, bounds = utf8(texts)

@@ -101,7 +101,6 @@ def known_secrets(text: str | None) -> list[str]:
 def token_ids(definition: str, texts: list[str | None], end_id: int) -> list[list[int]]:
     """Encode each whole text with one call of the library."""
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     encoded = tokenizer.encode_batch_fast([text or "" for text in texts], add_special_tokens=False)
     return [[*each.ids, end_id] for each in encoded]
 

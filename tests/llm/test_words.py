@@ -47,6 +47,7 @@ def test_chunks_cover_every_text_once():
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_gives_the_ids_of_whole_texts(name):
     pieces = [*" \n\t\r.,!'sa1é🌙", "  ", "'ll", " the", *"\x85\xa0\u1680\u2003\u2028\u3000\x1c—"]
+    pieces += ["\n\n", "<|endoftext|>"]
     chance = np.random.default_rng(0)
     texts = ["".join(chance.choice(pieces, size)) for size in chance.integers(0, 14, 5000)]
     texts += [prose(0, 5000), *ODD_TEXTS[1:]]
