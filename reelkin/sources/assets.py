@@ -1,7 +1,7 @@
 """Poster files in a folder or bucket.
 
-Spark's file sources pass over empty files and names that start with ``.`` or ``_``, and keep their
-listing on the driver. Here tasks list the folders, one depth at a time, and read the files.
+Spark's file sources pass over empty files and names that start with ``.`` or ``_``, and hold their
+whole listing in one place. Here tasks list the folders, depth by depth, and read the files.
 """
 
 import sys
