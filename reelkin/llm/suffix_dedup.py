@@ -32,7 +32,8 @@ _ANCHOR = "seed long, position int, lead int, windows int"
 _SUFFIX = f"doc_id long, version int, {_ANCHOR}, crowded boolean, context binary"
 # Bit ``i`` says whether the window from ``position - i`` occurs first, or only, at this place.
 _VERDICT = "doc_id long, version int, position int, first long, only long"
-_CUT = "text string, repeated_words long, removed_words long, spans array<struct<start long, end long>>"
+_SPANS = "array<struct<start long, end long>>"
+_CUT = f"text string, repeated_words long, removed_words long, spans {_SPANS}"
 _WORD_BYTES = 4
 
 
@@ -65,7 +66,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     if min_words < 2:
         raise ValueError("A passage needs at least two words.")
     window = _Window(min_words)
-    texts = id_and_text(docs).dropna(subset="doc_id").withColumn("version", F.hash("text"))
+    # Spelled as the filter that an inner join infers, so both joins share one shuffle of the texts.
+    texts = id_and_text(docs).where("doc_id IS NOT NULL").withColumn("version", F.hash("text"))
     shared = materialize_as_table(_shared_anchors(texts, window))
 
     suffixes = texts.join(shared, _DOCUMENT)
@@ -173,7 +175,8 @@ def _compare_neighbours(suffixes: pa.RecordBatch, window: _Window) -> pa.RecordB
     context, steps = data.view(np.uint32), np.arange(window.reach)
     split = (bounds[:-1] // _WORD_BYTES + lead)[:, None]
     least_lead = lead - count + 1
-    right = context.take(split + steps, mode="clip") * (steps < (window.reach - least_lead)[:, None])
+    trail = window.reach - least_lead
+    right = context.take(split + steps, mode="clip") * (steps < trail[:, None])
     left = context.take(split - 1 - steps, mode="clip") * (steps < lead[:, None])
 
     by_left = np.lexsort([*left.T[::-1], seed])

@@ -8,7 +8,7 @@ from reelkin.llm import corpus, suffix_dedup
 from reelkin.llm.suffix_dedup import remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.inputs import ODD_TEXTS, cluttered, documents, prose
-from tests.support import rows
+from tests.support import physical_plan, rows, sample_dir
 
 
 @pytest.mark.parametrize(("width", "sorted_per_seed"), [(2, 1000), (9, 1000), (10, 6), (9, 0)])
@@ -43,6 +43,13 @@ def test_repeated_rows_are_one_document_and_rows_without_an_id_are_left_out(spar
     assert found == [(1, 0), (1, 0), (2, 0), (2, 60), (3, 60), (3, 60)]
 
 
+def test_the_texts_are_shuffled_once(spark, nothing_is_small):
+    docs = corpus.read_corpus_table(spark, sample_dir("sf0.001"), "documents")
+    result = remove_repeated_passages(docs)
+    result.collect()
+    assert physical_plan(result).split("== Initial Plan ==")[0].count("text:string") == 1
+
+
 def test_a_passage_of_one_word_is_refused(spark):
     with pytest.raises(ValueError, match="two words"):
         remove_repeated_passages(documents(spark, []), 1)
