@@ -62,6 +62,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     A null text comes back empty. Rows that repeat both id and text are one document, and each gets
     its result. Different texts of one id are ordered by hash. Rows without an id are left out.
+    Long texts are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     if min_words < 2:
         raise ValueError("A passage needs at least two words.")
