@@ -46,8 +46,10 @@ def test_a_key_with_half_of_the_rows_is_spread(spark, no_help_from_spark):
     assert largest_share(joins.lookup(left, table, "key")) < 0.25
 
 
-def test_few_rows_that_fan_out_to_many_are_spread(spark):
-    side = spark.range(1000, numPartitions=1).withColumn("key", F.col("id") * 0)
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_few_rows_that_fan_out_to_many_are_spread(spark, configure, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    side = frame(spark, [(n, 0) for n in range(1000)], "id long, key long").coalesce(1)
     assert largest_share(joins.fan_out(side, side.toDF("other", "key"), "key")) < 0.3
 
 
