@@ -25,8 +25,8 @@ FOLDS = 4
 MAX_RATING = 5.0
 GENRE_SMOOTHING = 0.1
 # Every word is hashed to one of this many features, which fixes the size of the models.
-RATING_FEATURES = 1 << 17
-TOPIC_FEATURES = 1 << 15
+RATING_FEATURES = 1 << 16
+TOPIC_FEATURES = 1 << 14
 
 log = logging.getLogger(__name__)
 
