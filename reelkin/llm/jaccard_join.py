@@ -7,6 +7,9 @@ copies from turning into all their pairs, the join works on three levels:
 - A *block* holds a bounded number of nodes with the same least shingle hash, so mostly near copies.
 - A *tile* is one block, or two that share a prefix shingle. Every pair of nodes lies in one tile
   at most, where it is filtered and verified. A tile reports link counts and a spanning forest.
+
+In a large group, the nodes that link with its most typical member, the *hub*, are known to be
+connected. Unless links are to be counted, they meet only the nodes that are not.
 """
 
 from collections.abc import Iterator
@@ -38,17 +41,22 @@ BLOCK_TOKENS = 1 << 16
 _NODE = "struct<first_id: long, node_key: binary>"
 
 
-def jaccard_join(docs: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
-    """Return ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` for every document.
+def jaccard_join(
+    docs: DataFrame, percent: int = 75, shingle_words: int = 5, count_links: bool = False
+) -> DataFrame:
+    """Return ``doc_id``, ``n_shingles`` and ``component_id`` for every document.
 
-    Words are split at ASCII white space, with A to Z lower-cased, and a text of too few words is
-    one shingle. Two documents link if their sets' intersection is at least ``percent`` of their
-    union. ``component_id`` is the lowest ``doc_id`` that links lead to.
+    Whole texts are split at ASCII white space, with A to Z lower-cased, and one of too few words is
+    a single shingle. Two documents link if their sets' intersection is at least ``percent`` of
+    their union. ``component_id`` is the lowest ``doc_id`` that links lead to. ``count_links`` adds
+    ``n_links``, for work that grows with the square of the largest group of distinct near copies.
 
     A null or wordless text has an empty set and links with nothing. Every row is a document, so
-    repeated rows link with each other. Rows without a ``doc_id`` are left out.
+    repeated rows link with each other. Rows without a ``doc_id`` are left out, other columns are
+    ignored, and an empty table gives no rows.
     """
-    return _join(docs, percent, shingle_words).drop("text_key")
+    joined = _join(docs, percent, shingle_words, count_links).drop("text_key")
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int = 5) -> DataFrame:
@@ -62,13 +70,13 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int
         return fingerprint(F.concat_ws(":", F.col("doc_id").cast("long"), F.hex(text_key)))
 
     name, key = unused_name(docs), row_key(fingerprint(whole_text()))
-    later = _join(docs, percent, shingle_words).where("doc_id > component_id")
+    later = _join(docs, percent, shingle_words, count_links=False).where("doc_id > component_id")
     later = later.select(row_key(F.col("text_key")).alias(name)).distinct()
     firsts = join_narrow(docs.withColumn(name, key), later, name, "anti")
     return one_row_per(firsts, F.col(name)).drop(name)
 
 
-def _join(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
+def _join(docs: DataFrame, percent: int, shingle_words: int, count_links: bool) -> DataFrame:
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent must be from 1 to 100, and a shingle needs at least one word.")
     texts = id_and_text(docs).dropna(subset="doc_id")
@@ -79,7 +87,10 @@ def _join(docs: DataFrame, percent: int, shingle_words: int) -> DataFrame:
 
     sets = shingle_sets(texts, text_bytes, shingle_words, percent)
     sets = materialize_as_table(sets.withColumns({"node_key": _node_key(percent), "cell": _cell()}))
-    linked = _link_nodes(materialize_as_table(_blocks(sets.where("prefix > 0"))), percent)
+    candidates = sets.where("prefix > 0").withColumn("hub", F.lit(None).cast(_NODE))
+    if not count_links:
+        candidates = _with_hubs(candidates, percent)
+    linked = _link_nodes(materialize_as_table(_blocks(candidates)), percent)
 
     by_text = lookup(sets.drop("tokens"), linked, "node_key")
     has_words = F.col("size") > 0
@@ -103,18 +114,52 @@ def _node_key(percent: int) -> Column:
 
 
 def _cell() -> Column:
-    """Near copies mostly agree in their least hash and in the magnitude of their size."""
-    least = F.array_min(F.transform("tokens", lambda token: F.xxhash64(token)))
-    return F.xxhash64(least, F.floor(F.log2("size")))
+    """Near copies mostly agree in the least hash of their common shingles, beyond the prefix."""
+    common = F.slice("tokens", F.greatest("prefix", F.lit(1)), F.size("tokens"))
+    return F.array_min(F.transform(common, lambda token: F.xxhash64(token)))
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """Gather each cell's nodes into one row, or into as many as keep the rows bounded."""
+def _crowded(sets: DataFrame) -> DataFrame:
+    """Return the cells that are too large for one block, and into how many ``parts`` they go."""
     count = F.count_distinct("node_key")
     parts = F.ceil(count * F.greatest(F.lit(1 / BLOCK_NODES), F.max("size") / BLOCK_TOKENS))
-    crowded = sets.groupBy("cell").agg(parts.alias("parts")).where("parts > 1")
+    return sets.groupBy("cell").agg(parts.alias("parts")).where("parts > 1")
+
+
+def _with_hubs(sets: DataFrame, percent: int) -> DataFrame:
+    """Name the ``hub`` of each set that links with the one proposed for its cell.
+
+    Each crowded cell proposes its most typical set. A group spreads over several cells, since some
+    copies lack the least shingle, so a proposal also goes to the cells of all its other shingles.
+    That of the largest crowd wins.
+    """
+    typical = F.struct(F.size("tokens") / F.col("size"), F.get("tokens", 0), -F.col("first_id"))
+    ranked = sets.select("cell", F.struct(typical, "text_key").alias("merit"))
+    champions = ranked.groupBy("cell").agg(F.max("merit")["text_key"].alias("text_key"))
+    champions = champions.join(_crowded(sets), "cell").drop("cell")
+    other = F.struct(F.struct("first_id", "node_key").alias("node"), "size", "tokens")
+    champions = join_narrow(sets, champions, "text_key", "inner")
+    champions = materialize_as_table(champions.select("parts", "text_key", other.alias("other")))
+
+    offers = champions.select("parts", "text_key", F.explode("other.tokens").alias("token"))
+    winner = F.max(F.struct("parts", "text_key"))["text_key"].alias("text_key")
+    offers = offers.groupBy(F.xxhash64("token").alias("cell")).agg(winner)
+    offers = offers.join(sets.select("cell").distinct(), "cell", "semi")
+    proposals = offers.join(champions, "text_key").select("cell", "other")
+
+    common = F.size(F.array_intersect("tokens", "other.tokens")).cast("long")
+    links = 100 * common >= percent * (F.col("size") + F.col("other.size") - common)
+    proposed = lookup(sets, materialize_as_table(proposals), "cell")
+    return proposed.withColumn("hub", F.when(links, F.col("other.node"))).drop("other")
+
 
-    nodes = sets.groupBy("node_key", "cell", "size", "prefix").agg(
+def _blocks(sets: DataFrame) -> DataFrame:
+    """Gather nodes of one cell, hub and magnitude into as few rows as stay bounded.
+
+    A block's ``party`` is its own, or that of all the blocks of its hub.
+    """
+    sets = sets.withColumn("cell", F.xxhash64("cell", "hub", F.floor(F.log2("size"))))
+    nodes = sets.groupBy("node_key", "cell", "hub", "size", "prefix").agg(
         F.struct(F.min("first_id").alias("first_id"), "node_key").alias("node"),
         F.sum("copies").alias("copies"),
         F.first("tokens").alias("tokens"),
@@ -122,37 +167,39 @@ def _blocks(sets: DataFrame) -> DataFrame:
     block = F.xxhash64("cell", F.pmod(F.xxhash64("node_key"), "parts")).alias("block")
     member = F.struct("node", "copies", "size", "prefix", "tokens")
     prefixes = F.flatten(F.collect_list(F.slice("tokens", 1, F.col("prefix"))))
+    party = F.when(F.col("hub").isNull(), F.col("block")).otherwise(F.xxhash64("hub"))
     return (
-        join_narrow(nodes, crowded, "cell", "left")
-        .groupBy(block)
+        join_narrow(nodes, _crowded(sets), "cell", "left")
+        .groupBy(block, "hub")
         .agg(
             F.sort_array(F.collect_list(member)).alias("members"),
             F.array_distinct(prefixes).alias("prefixes"),
             F.min("size").alias("smallest"),
             F.max("size").alias("largest"),
         )
+        .withColumn("party", party)
     )
 
 
 def _tiles(blocks: DataFrame, percent: int) -> DataFrame:
     """Return each tile's ``members``, and how many of them are ``guests`` from a second block."""
-    token = F.explode("prefixes").alias("token")
-    side = F.struct("block", "smallest", "largest")
-    hosts, guests = (blocks.select(token, side.alias(name)) for name in ("host", "guest"))
+    filed = blocks.withColumn("token", F.explode("prefixes")).groupBy("token", "party")
+    sizes = F.min("smallest").alias("smallest"), F.max("largest").alias("largest")
+    filed = materialize_as_table(filed.agg(F.struct("party", *sizes).alias("side")).drop("party"))
     pairs = (
-        fan_out(hosts, guests, "token")
-        .where("host.block < guest.block")
+        fan_out(filed.toDF("token", "host"), filed.toDF("token", "guest"), "token")
+        .where("host.party < guest.party")
         .where(100 * F.col("host.largest") >= percent * F.col("guest.smallest"))
         .where(100 * F.col("guest.largest") >= percent * F.col("host.smallest"))
-        .select(F.col("host.block").alias("host"), F.col("guest.block").alias("guest"))
+        .select(F.col("host.party").alias("host"), F.col("guest.party").alias("guest"))
         .distinct()
     )
-    members = blocks.select("block", "members")
+    members = blocks.select("party", "members")
     across = pairs.join(members.toDF("guest", "visitors"), "guest")
     across = across.join(members.toDF("host", "members"), "host")
     across = across.select(F.concat("visitors", "members"), F.size("visitors"))
-    within = members.where(F.size("members") > 1).select("members", F.lit(0).alias("guests"))
-    return within.union(across)
+    within = blocks.where("hub IS NULL AND size(members) > 1")
+    return within.select("members", F.lit(0).alias("guests")).union(across)
 
 
 def _link_nodes(blocks: DataFrame, percent: int) -> DataFrame:
@@ -163,11 +210,13 @@ def _link_nodes(blocks: DataFrame, percent: int) -> DataFrame:
 
     found = _tiles(blocks, percent).mapInArrow(verify, f"node {_NODE}, links long, root {_NODE}")
     found = materialize_as_table(found)
-    forest = found.where("node != root").select(F.least("node", "root"), F.greatest("node", "root"))
+    nodes = blocks.select("hub", F.inline("members"))
+    forest = found.select("node", "root").union(nodes.select("node", "hub")).where("node != root")
+    forest = forest.select(F.least("node", "root"), F.greatest("node", "root"))
     components = connected_components(forest.toDF("low", "high"))
 
-    nodes = blocks.select(F.inline("members")).select("node", (F.col("copies") - 1).alias("links"))
-    links = nodes.union(found.drop("root")).groupBy("node").agg(F.sum("links").alias("n_links"))
+    links = found.select("node", "links").union(nodes.select("node", F.col("copies") - 1))
+    links = links.groupBy("node").agg(F.sum("links").alias("n_links"))
     component_id = F.coalesce("component", "node")["first_id"].alias("component_id")
     return links.join(components, "node", "left").select("node.node_key", component_id, "n_links")
 

@@ -13,6 +13,19 @@ from tests.llm.inputs import ODD_TEXTS, cluttered, documents, edited, prose
 from tests.support import rows
 
 
+@pytest.fixture
+def tiles(monkeypatch):
+    """Collect the table of tiles of each join that the test makes."""
+    laid_out, lay_out = [], join_module._tiles
+
+    def record(*arguments):
+        laid_out.append(lay_out(*arguments))
+        return laid_out[-1]
+
+    monkeypatch.setattr(join_module, "_tiles", record)
+    return laid_out
+
+
 @pytest.mark.parametrize("percent", [30, 75, 100])
 def test_the_filters_lose_no_pair(percent):
     chance = np.random.default_rng(percent)
@@ -28,7 +41,8 @@ def test_the_filters_lose_no_pair(percent):
 @pytest.mark.parametrize(
     ("percent", "width", "block_nodes"), [(75, 5, 256), (75, 5, 4), (50, 2, 9)]
 )
-def test_components_and_links_are_exact(spark, monkeypatch, percent, width, block_nodes):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_the_join_is_exact(spark, monkeypatch, percent, width, block_nodes, count_links):
     monkeypatch.setattr(join_module, "BLOCK_NODES", block_nodes)
     chain, long = prose(0, 300).split(" "), prose(9, 60_000)
     texts = [edited(prose(n % 4, 40 * (1 + n % 4)), n, n % 7) for n in range(160)]
@@ -37,25 +51,32 @@ def test_components_and_links_are_exact(spark, monkeypatch, percent, width, bloc
     texts += [*2 * ODD_TEXTS, *100 * [prose(6, 30)], prose(6, 30).upper(), long, edited(long, 0, 9)]
     random.Random(0).shuffle(texts)
     docs = [(n * 2**31, text) for n, text in enumerate(texts, -9)]
-    found = jaccard_join(cluttered(documents(spark, docs)), percent, width)
-    assert rows(found) == brute_force.jaccard_components(docs, percent, width)
+    found = jaccard_join(cluttered(documents(spark, docs)), percent, width, count_links)
+    expected = brute_force.jaccard_components(docs, percent, width)
+    assert rows(found) == [row if count_links else row[:-1] for row in expected]
 
 
 def test_a_similarity_right_at_the_threshold_links_and_repeated_rows_link_too(spark):
     docs = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "a b c d e f"), (None, "a b c d e f")]
-    found = jaccard_join(documents(spark, [*docs, (4, "x"), (4, "x"), (4, "y")]))
+    found = jaccard_join(documents(spark, [*docs, (4, "x"), (4, "x"), (4, "y")]), count_links=True)
     repeated = [(4, 1, 4, 0), (4, 1, 4, 1), (4, 1, 4, 1)]
     assert rows(found) == [(1, 3, 1, 1), (2, 4, 1, 1), (3, 2, 3, 0), *repeated]
 
 
-def test_texts_filled_in_from_one_template_are_never_paired_up(spark, monkeypatch):
-    tiles, lay_out = [], join_module._tiles
-    monkeypatch.setattr(join_module, "_tiles", lambda *a: tiles.append(lay_out(*a)) or tiles[-1])
+def test_texts_filled_in_from_one_template_are_never_paired_up(spark, tiles):
     docs = documents(spark, [(n, f"{prose(0, 80)} visitor{n}") for n in range(3000)])
-    assert rows(jaccard_join(docs).drop("doc_id").distinct()) == [(77, 0, 2999)]
+    assert rows(jaccard_join(docs, count_links=True).drop("doc_id").distinct()) == [(77, 0, 2999)]
     assert tiles[0].isEmpty()
 
 
+def test_a_large_group_of_edited_copies_is_settled_by_its_hub(spark, monkeypatch, tiles):
+    monkeypatch.setattr(join_module, "BLOCK_NODES", 20)
+    docs = documents(spark, [(-n, edited(prose(0, 260), n, min(n, 4))) for n in range(2000)])
+    assert rows(jaccard_join(docs).select("component_id").distinct()) == [(-1999,)]
+    blocks = 2000 // 20
+    assert tiles[0].count() < 5 * blocks
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(0, 200)
     docs = [(5, text), (3, edited(text, 0, 1)), (7, "b"), (7, "b")]

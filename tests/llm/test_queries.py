@@ -9,6 +9,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from reelkin.llm import queries
@@ -17,7 +18,8 @@ from reelkin.llm.tokens import read_tokenizer
 from reelkin.session import materialize_as_table
 from tests.llm import brute_force
 from tests.llm.inputs import ODD_TEXTS, cluttered, edited, prose, sample_rows
-from tests.support import arrow_table, rows, sample_dir
+from tests.support import arrow_table, rows, sample_dir, scalable_plans_only
+from tests.test_lost_executors import lose_executors
 
 PER_DOCUMENT = [
     queries.repeated_passages,
@@ -40,7 +42,7 @@ def write_corpus(folder, **tables) -> str:
 
 def run_all(spark, data_dir: str) -> dict:
     """Collect the rows of every query, several at a time, as one small query leaves cores idle."""
-    with ThreadPoolExecutor(4) as pool:
+    with scalable_plans_only(spark), ThreadPoolExecutor(4) as pool:
         return dict(zip(ALL, pool.map(lambda query: rows(query(spark, data_dir)), ALL)))
 
 
@@ -60,7 +62,8 @@ def docs():
 
 def test_repeats_and_near_duplicates_are_exact(results, docs):
     assert results[queries.repeated_passages] == brute_force.without_repeats(docs, 50)
-    assert results[queries.near_duplicates] == brute_force.jaccard_components(docs)
+    components = [row[:-1] for row in brute_force.jaccard_components(docs)]
+    assert results[queries.near_duplicates] == components
 
 
 def test_measures_are_exact_and_verdicts_agree_with_the_labels(results, docs):
@@ -117,6 +120,17 @@ def test_held_out_documents_are_classified(results, query, truth, fold, column,
     assert np.mean([row[column] == truth[row[0]] for row in held_out]) >= least
 
 
+def test_the_pipeline_survives_the_loss_of_executors_after_every_step(spark, monkeypatch, results):
+    write = DataFrameWriter.parquet
+
+    def write_and_lose(writer, path):
+        write(writer, path)
+        lose_executors(spark)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_lose)
+    assert rows(corpus_pipeline.run(spark, sample_dir("sf0.01"))) == results[corpus_pipeline.run]
+
+
 def test_awkward_rows_each_get_a_result(spark, tmp_path):
     docs = [(n, text, [None, "xa"][n % 2]) for n, text in enumerate(ODD_TEXTS)]
     labels = [(n, [None, 0, 1][n % 3], [0, 1, None][n % 3]) for n in range(20)]
