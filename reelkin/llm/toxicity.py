@@ -48,13 +48,13 @@ class ToxicityModel:
     output: np.ndarray
     output_bias: np.ndarray
 
-    def rows(self, hashed: list[np.ndarray]) -> list[np.ndarray]:
-        """Turn each text's pairs of buckets into rows of ``embeddings``, padded for the filters."""
-        found = pc.index_in(np.concatenate(hashed).ravel(), pa.array(self.buckets))
+    def rows(self, texts: pa.Array) -> list[np.ndarray]:
+        """Give each word of each text its two rows of ``embeddings``, and pad for the filters."""
+        hashed, bounds = _buckets(texts)
+        found = pc.index_in(hashed.ravel(), pa.array(self.buckets))
         found = (found.fill_null(-1).to_numpy() + 1).reshape(-1, 2)
         padding = np.zeros((_SPAN, 2), found.dtype)
-        texts = np.split(found, np.cumsum([len(words) for words in hashed])[:-1])
-        return [np.concatenate([words, padding]) for words in texts]
+        return [np.concatenate([found[first:end], padding]) for first, end in pairwise(bounds)]
 
     def windows(self, rows: np.ndarray) -> np.ndarray:
         """Return the embeddings of each window of words, side by side."""
@@ -82,11 +82,10 @@ def fit_toxicity_model(
     with both labels counts for both. Without any label, no text reaches the default threshold.
     """
     sample = draw_sample(docs, "toxic", bound, labels)
-    hashed, toxic = per_text(sample.texts, _buckets), sample.labels > 0
-    random = np.random.default_rng(0)
-    model = _initial_model(hashed, toxic, random)
-    if hashed:
-        _train(model, model.rows(hashed), toxic, sample.weights / sample.weights.mean(), random)
+    toxic, random = sample.labels > 0, np.random.default_rng(0)
+    model = _initial_model(sample.texts, toxic, random)
+    if texts := per_text(sample.texts, model.rows):
+        _train(model, texts, toxic, sample.weights / sample.weights.mean(), random)
     return model
 
 
@@ -99,7 +98,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
-        logits = [model.forward(rows)[0] for rows in model.rows(_buckets(texts))]
+        logits = [model.forward(rows)[0] for rows in model.rows(texts)]
         return [sigmoid(np.array(logits)).round(9)]
 
     return with_fields(docs, text_function(score, "score double")(whole_text()))
@@ -142,29 +141,37 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
     return judged.withColumn("flagged", F.col("score") >= F.col("threshold"))
 
 
-def _buckets(texts: pa.Array) -> list[np.ndarray]:
-    """Return for each text the 32-bit hashes of its words and of their stems, as pairs."""
+def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the 32-bit hashes of each word and its stem, and the bounds of each text's words."""
     words = fold_words(texts)
-    pairs = np.column_stack([words.hashes(), ~words.hashes(_STEM_BYTES)]).astype(np.uint32)
-    return [pairs[first:end] for first, end in pairwise(words.bounds)]
+    pairs = np.column_stack([words.hashes(), ~words.hashes(_STEM_BYTES)])
+    return pairs.astype(np.uint32), words.bounds
+
+
+def _texts_per_bucket(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def distinct(chunk: pa.Array) -> list[np.ndarray]:
+        hashed, bounds = _buckets(chunk)
+        return [np.unique_counts(hashed[first:end]).values for first, end in pairwise(bounds)]
+
+    held = np.concatenate([np.zeros(0, np.uint32), *per_text(texts, distinct)])
+    return np.unique(held, return_counts=True)
 
 
 def _initial_model(
-    hashed: list[np.ndarray], toxic: np.ndarray, random: np.random.Generator
+    texts: pa.Array, toxic: np.ndarray, random: np.random.Generator
 ) -> ToxicityModel:
     """Start from counts (Li et al. 2017), as max pooling teaches only the words that it picks.
 
     The first dimension of an embedding says how surely its bucket is commoner in toxic texts, and
     the first filter of each width looks for that.
     """
-    distinct = [np.unique(words) for words in hashed]
-    everything = np.concatenate([np.zeros(0, np.uint32), *distinct])
-    buckets, numbers, texts = np.unique(everything, return_inverse=True, return_counts=True)
-    in_toxic = np.bincount(numbers, np.repeat(toxic, [len(own) for own in distinct]), len(buckets))
-    good, bad = texts - in_toxic + 1, in_toxic + 1
+    buckets, in_any = _texts_per_bucket(texts)
+    toxic_buckets, counts = _texts_per_bucket(texts.filter(toxic))
+    in_toxic = np.bincount(np.searchsorted(buckets, toxic_buckets), counts, len(buckets))
+    good, bad = in_any - in_toxic + 1, in_toxic + 1
     log_ratio = np.log(bad / (toxic.sum() + 1)) - np.log(good / ((~toxic).sum() + 1))
     evidence = np.maximum(log_ratio - 2 / np.sqrt(bad), 0)
-    kept = texts >= _MIN_TEXTS_PER_BUCKET
+    kept = in_any >= _MIN_TEXTS_PER_BUCKET
 
     embeddings = random.normal(0, 0.05, (kept.sum() + 1, DIMENSIONS))
     embeddings[0], embeddings[1:, 0] = 0, evidence[kept] / 2
