@@ -3,7 +3,7 @@
 import os
 import re
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -70,11 +70,11 @@ class _Encoder:
         if not self._words_stand_alone:
             yield from map(self._encode_whole, parts)
             return
-        words, text_bounds = zip(*map(_cut_into_words, parts))
-        coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        ids, bounds = self._encode_words(coded.dictionary)
-        ends = np.cumsum([len(own) for own in words])
-        for numbers, firsts in zip(np.split(coded.indices.to_numpy(), ends), text_bounds):
+        distinct, numbered = _number_words(parts)
+        # Arrow would keep what the numbering took, while the tokenizer asks for memory of its own.
+        pa.default_memory_pool().release_unused()
+        ids, bounds = self._encode_words(distinct)
+        for numbers, firsts in numbered:
             starts = bounds[numbers]
             sizes = bounds[numbers + 1] - starts
             yield ids[ranges(starts, sizes)], bounds_of(sizes)[firsts]
@@ -103,6 +103,15 @@ def _is_plain(token: AddedToken) -> bool:
     return bool(_SPECIAL_TOKEN.fullmatch(token.content)) and not looks_around
 
 
+def _number_words(parts: list[pa.Array]) -> tuple[pa.Array, list[tuple[np.ndarray, np.ndarray]]]:
+    """Return the distinct words, and for each part its words' numbers and its texts' bounds."""
+    words, text_bounds = zip(*map(_cut_into_words, parts))
+    coded = pa.chunked_array(words).dictionary_encode().chunks
+    numbers = pa.chunked_array([chunk.indices for chunk in coded], pa.int32())
+    by_part = (numbers[a:b].to_numpy() for a, b in pairwise(bounds_of(list(map(len, words)))))
+    return coded[-1].dictionary if coded else words[0], list(zip(by_part, text_bounds))
+
+
 def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts only where the byte-level pattern is sure to, whatever lies on either side."""
     data, bounds = utf8(texts)

@@ -58,3 +58,10 @@ def test_encoding_gives_the_ids_of_whole_texts(name):
         for own in np.split(ids, np.cumsum(sizes)[:-1])
     ]
     assert found == brute_force.token_ids(definition, texts, 7)
+
+
+@pytest.mark.parametrize("last", ["", "word"])
+def test_whole_chunks_of_empty_texts_are_encoded(last):
+    batch, definition = pa.record_batch({"text": [""] * 9000 + [last]}), tokens.read_tokenizer()
+    ids = np.concatenate([ids for _, ids, _ in tokens.encode_batches([batch], definition, 7)])
+    assert ids.tolist() == [7] * 9000 + brute_force.token_ids(definition, [last], 7)[0]
