@@ -80,6 +80,11 @@ def pinned_for(rows: DataFrame, table: DataFrame) -> DataFrame:
     return rows if is_small(table) else materialize(rows)
 
 
+def column_named(name: str) -> Column:
+    """Return the column of exactly this name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def _digest(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Hash keys as the types that they have in ``rows``, so that both sides of a join agree."""
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
@@ -115,8 +120,17 @@ def _salted(
         return F.when(digest.isin(list(parts)), by_digest[digest]).otherwise(1)
 
     def salt(rows: DataFrame, own: int, other: int) -> DataFrame:
-        dealt = F.pmod(F.hash(*rows.columns), part_count(own))
+        dealt = F.pmod(_row_hash(rows), part_count(own))
         copied = F.explode(F.sequence(F.lit(0), part_count(other) - 1))
         return rows.withColumn(_SALTS[own], dealt).withColumn(_SALTS[other], copied)
 
     return salt(left, 0, 1), salt(right, 1, 0)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Hash a row with its partition, which parts whole copies and is the same if a task is rerun.
+
+    Spark cannot hash maps and variants, so columns that hold any are left out.
+    """
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.hash(F.spark_partition_id(), *map(column_named, hashable))

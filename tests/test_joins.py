@@ -46,6 +46,19 @@ def test_a_key_with_half_of_the_rows_is_spread(spark, no_help_from_spark):
     assert largest_share(joins.lookup(left, table, "key")) < 0.25
 
 
+def test_whole_copies_of_one_row_are_spread(spark, no_help_from_spark):
+    left = spark.range(0, 100_000, numPartitions=100).select((F.col("id") < 0).alias("key"))
+    table = frame(spark, [(False,), (True,)], "key boolean")
+    assert largest_share(joins.lookup(left, table, "key")) < 0.35
+
+
+def test_rows_are_salted_whatever_their_other_columns_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_ROWS", 1)
+    extra = {"a.b": F.lit(1), "`c": F.lit(2), "tags": F.array(F.create_map(F.lit("k"), "a"))}
+    left, table = skewed(spark, "a", [1, 2, 3]).withColumns(extra), frame(spark, [(1,)], "key long")
+    assert rows(joins.lookup(left, table, "key", "anti")) == rows(left.where("key != 1"))
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
 def test_few_rows_that_fan_out_to_many_are_spread(spark, configure, broadcast_bytes):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
