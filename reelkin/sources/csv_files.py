@@ -11,6 +11,7 @@ from reelkin.operators.csv_records import (
     has_wrong_header,
     parse_records,
 )
+from reelkin.operators.quality import with_inferred_types
 from reelkin.operators.records import has_rows
 from reelkin.schema import DECIMAL_COLUMNS, MOVIE_COLUMNS, RAW_MOVIE_SCHEMA, TEXT_FILE_SCHEMA
 from reelkin.sources.filesystem import Folder
@@ -27,19 +28,18 @@ _BATCHES = "batches"
 
 
 def read_catalog(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Read catalog files as text, or with the types that Spark's CSV source infers.
+    """Read catalog files as text or, with ``infer``, as the types that all their cells allow.
 
     ``row_no`` ascends within each file. A missing path gives no rows; a wrong header is an error.
-    Inference takes one task per file; for large ones, ``quality.infer_types`` does it in parallel.
+    Either way the records are the same, and a large file is read by many tasks.
     """
     if not Folder(spark, path).exists():
         return spark.createDataFrame([], f"row_no long, {RAW_MOVIE_SCHEMA}")
-    if infer:
-        rows = spark.read.csv(path, **_DIALECT, multiLine=True, inferSchema=True)
-        return rows.select(F.monotonically_increasing_id().alias("row_no"), *MOVIE_COLUMNS)
     complaint = F.concat(F.lit("CSV header does not conform to the movie columns: "), "file_path")
     files = read_export_folder(spark, path)
     records = parse_records(files.where(F.assert_true(~has_wrong_header(), complaint).isNull()))
+    if infer:
+        records = with_inferred_types(records)
     return records.select(F.col("record_no").alias("row_no"), *MOVIE_COLUMNS)
 
 

@@ -120,6 +120,22 @@ def test_the_catalog_keeps_its_file_order_and_can_infer_types(spark, tmp_path):
     assert dict(catalog.dtypes)["rating"] == "double"
 
 
+def test_types_are_inferred_from_every_piece_of_a_large_catalog(
+    spark, tmp_path, configure, monkeypatch
+):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 1000)
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    movies = [movie(n, f"M\n{n}", minute=90, rating=3) for n in range(99)]
+    movies.append(movie(2**40, "Last", minute="1h 30m", rating="NaN"))
+    path = tmp_path / "catalog.csv"
+    path.write_bytes(csv_body(movies).encode())
+    catalog = csv_files.read_catalog(spark, str(path), infer=True)
+    assert rows(catalog, "row_no", "id", "name", "minute", "rating") == [
+        *((n + 1, n, f"M\n{n}", "90", 3.0) for n in range(99)),
+        (100, 2**40, "Last", "1h 30m", None),
+    ]
+
+
 def test_an_export_is_read_at_any_depth_under_its_own_paths(spark, tmp_path):
     root, names = tmp_path / "my export", ["a b+%20é.csv", "old/part"]
     (root / "old").mkdir(parents=True)
