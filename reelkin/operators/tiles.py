@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import term_count
 from reelkin.operators.joins import counted_lookup
-from reelkin.session import core_count, materialize, task_count
+from reelkin.session import MAX_TASKS, core_count, materialize, task_count
 
 # A block holds about this many vectors at most, and this many of their terms in all: some 40 MB.
 BLOCK_ROWS = 65_536
 BLOCK_ENTRIES = 4_000_000
 # Tiles are not made smaller than this many pairs merely to keep idle cores busy.
 MIN_TILE_PAIRS = 4_000_000
-MAX_TASKS = 100_000
 # Shuffling a vector into a cell and indexing it there takes as long as this many scores.
 SCORES_PER_FILING = 4000
 

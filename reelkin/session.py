@@ -12,6 +12,9 @@ from pyspark.util import inheritable_thread_target
 
 T = TypeVar("T")
 
+# However many groups a step has, it runs as at most this many tasks, which then take several each.
+MAX_TASKS = 100_000
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 SETTINGS = {
