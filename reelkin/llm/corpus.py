@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkin.operators.joins import MAX_BROADCAST_ROWS, lookup
+from reelkin.operators.joins import MAX_BROADCAST_ROWS, column_named, lookup
 from reelkin.session import materialize
 
 SCHEMAS = {
@@ -53,7 +53,7 @@ def join_narrow(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFra
     else:
         joined = lookup(rows, table, on, how)
     added = [name for name in joined.columns if name not in rows.columns]
-    return joined.select(*map(_named, [*rows.columns, *added]))
+    return joined.select(*map(column_named, [*rows.columns, *added]))
 
 
 def one_row_per(docs: DataFrame, key: Column) -> DataFrame:
@@ -76,7 +76,3 @@ def unused_name(docs: DataFrame) -> str:
     while any(column.lower().startswith(name) for column in docs.columns):
         name = f"_{name}"
     return name
-
-
-def _named(name: str) -> Column:
-    return F.col(f"`{name.replace('`', '``')}`")

@@ -16,10 +16,10 @@ from reelkin.llm.arrays import binaries, bounds_of, owners, ranges
 from reelkin.llm.corpus import id_and_text, unused_name
 from reelkin.llm.tokens import encode_batches
 from reelkin.operators.ordering import number_rows
-from reelkin.session import materialize_as_table
+from reelkin.session import MAX_TASKS, materialize_as_table
 
 SEQUENCE_TOKENS = 2048
-# A task packs at most this many pieces together, and can waste about one sequence in doing so.
+# At most this many pieces are packed together, which can waste about one sequence.
 SHARD_PIECES = 20_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -77,7 +77,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     lengths = stored.select(row, "length", "doc_id", "piece")
     dealt = number_rows(lengths, [F.desc("length"), "doc_id", "piece", row])
     dealt = dealt.select(row, "length", "position", (F.col("position") % shards).alias("shard"))
-    places = dealt.repartition(shards, "shard").groupBy("shard")
+    places = dealt.repartition(min(shards, MAX_TASKS), "shard").groupBy("shard")
     places = places.applyInArrow(place, f"{row} long, sequence_id long, offset long")
     return stored.join(places.hint("shuffle_hash"), row).drop(row)
 

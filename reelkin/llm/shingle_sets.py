@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelkin.llm.arrays import binaries, bounds_of, chunked, ranges, utf8
 from reelkin.llm.corpus import fingerprint
 from reelkin.llm.words import run_hashes, split_words
-from reelkin.session import task_count
+from reelkin.session import MAX_TASKS, task_count
 
 LOT_BYTES = 8 << 20
 
@@ -54,7 +54,7 @@ def shingle_sets(texts: DataFrame, text_bytes: int, width: int, percent: int) ->
     )
     distinct = (
         combined.withColumn("lot", F.pmod(F.xxhash64("text_key"), F.lit(lots)))
-        .repartition(lots, "lot")
+        .repartition(min(lots, MAX_TASKS), "lot")
         .groupBy("lot", "text_key", "text")
         .agg(F.min("first_id").alias("first_id"), F.sum("copies").alias("copies"))
     )
