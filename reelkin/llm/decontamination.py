@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.llm.arrays import chunked, owners, ranges
-from reelkin.llm.corpus import id_and_text, join_narrow, unused_name, whole_text
+from reelkin.llm.corpus import fingerprint, id_and_text, join_narrow, unused_name, whole_text
 from reelkin.llm.words import Words, fold_words, run_hashes, windows
+from reelkin.session import materialize_as_table
 
 ERROR_PERCENT = 20
 # Items go to the tasks in blocks of about this much text, and the corpus is scanned once for each.
 BLOCK_BYTES = 16 << 20
 
 _SIEVE_BITS = 22
-_LEAKS = "doc_id long, item_id long, distance long, start long, end long"
+_MATCH = "item_id long, distance long, start long, end long"
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, error_percent: int = ERROR_PERCENT) -> DataFrame:
@@ -38,27 +39,15 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_percent: int = ERROR_PER
     ``docs`` is searched whole and reported on its own, even with a null or repeated id. Other
     columns are ignored, and an empty table on either side gives no rows.
     """
-    if not 0 <= error_percent < 100:
-        raise ValueError("error_percent must be from 0 to 99.")
-    texts = id_and_text(docs)
-    items = items.select(F.col("item_id").cast("long"), whole_text()).distinct()
-    item_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks = math.ceil(item_bytes / BLOCK_BYTES)
-
-    def search(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        return texts.mapInArrow(_PieceIndex(own.toArrow(), error_percent).search, _LEAKS)
-
-    return reduce(lambda found, more: found.union(more), map(search, range(blocks)))
+    return _leaks_by("doc_id", id_and_text(docs), items, error_percent)
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, error_percent: int = ERROR_PERCENT) -> DataFrame:
     """Keep, unchanged, the rows whose text contains no item. Ids play no part."""
-    by_text = docs.select(F.xxhash64(whole_text()).alias("doc_id"), "text")
     name = unused_name(docs)
-    leaking = find_leaks(by_text, items, error_percent).select(F.col("doc_id").alias(name))
-    keyed = docs.withColumn(name, F.xxhash64(whole_text()))
-    return join_narrow(keyed, leaking.distinct(), name, "anti").drop(name)
+    keyed = docs.withColumn(name, fingerprint(whole_text()))
+    leaking = _leaks_by(name, keyed.select(name, whole_text()), items, error_percent)
+    return join_narrow(keyed, leaking.select(name).distinct(), name, "anti").drop(name)
 
 
 def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -82,6 +71,24 @@ def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     return best
 
 
+def _leaks_by(key: str, texts: DataFrame, items: DataFrame, error_percent: int) -> DataFrame:
+    """Search rows of ``key`` and ``text``. Only one block of items is in memory at a time."""
+    if not 0 <= error_percent < 100:
+        raise ValueError("error_percent must be from 0 to 99.")
+    items = items.select(F.col("item_id").cast("long"), whole_text()).distinct()
+    item_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
+    blocks = math.ceil(item_bytes / BLOCK_BYTES)
+    schema = f"{key} {dict(texts.dtypes)[key]}, {_MATCH}"
+
+    def search(block: int) -> DataFrame:
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        index = _PieceIndex(own.toArrow(), error_percent)
+        return texts.mapInArrow(lambda batches: index.search(batches, key), schema)
+
+    stored = [materialize_as_table(search(block)) for block in range(1, blocks)]
+    return reduce(lambda found, more: found.union(more), stored, search(0))
+
+
 class _PieceIndex:
     """One block of items: their words, and their pieces by length and hash."""
 
@@ -100,8 +107,8 @@ class _PieceIndex:
         self._pieces, self._items, self._offsets = hashes[order], item[order], offsets[order]
         self._widths = np.unique(widths).tolist()
 
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn batches of documents into batches of leaks."""
+    def search(self, batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+        """Turn batches of documents into batches of leaks, each under its document's ``key``."""
         sieve = np.zeros(1 << _SIEVE_BITS, bool)
         sieve[self._pieces >> 64 - _SIEVE_BITS] = True
         for chunk in chunked(batches):
@@ -114,8 +121,8 @@ class _PieceIndex:
             ]
             if leaks:
                 doc, item, distance, first, end = map(np.array, zip(*leaks))
-                ids = chunk["doc_id"].take(doc), self._ids.take(item).combine_chunks()
-                names = ["doc_id", "item_id", "distance", "start", "end"]
+                ids = chunk[key].take(doc), self._ids.take(item).combine_chunks()
+                names = [key, "item_id", "distance", "start", "end"]
                 yield pa.record_batch([*ids, distance, *words.spans(first, end - 1)], names)
 
     def _regions(self, words: Words, hashes: np.ndarray, sieve: np.ndarray) -> dict:
