@@ -1,8 +1,9 @@
 """A convolutional toxicity classifier (Kim 2014), with a decision threshold for each language.
 
-A word's embedding is the sum of two hashed ones, for the word and for its stem. Filters of several
-widths slide over the whole text, and the strongest response of each feeds a logistic output, so an
-insult counts the same in a long text as in a short one.
+A word's embedding is the sum of hashed ones for the word and for its stems of several lengths, so
+an unseen inflection inherits what was learned. Filters of several widths slide over the whole text,
+and the strongest response of each feeds a logistic output, so an insult counts the same in a long
+text as in a short one.
 """
 
 from dataclasses import dataclass
@@ -26,7 +27,7 @@ DEFAULT_THRESHOLD = 0.5
 # A language needs this many toxic and this many harmless rows for a threshold of its own.
 MIN_CALIBRATION_ROWS = 10
 
-_STEM_BYTES = 6
+_STEM_BYTES = (4, 6, 8)
 _MIN_TEXTS_PER_BUCKET = 2
 _SPAN = max(WIDTHS)
 _WORDS_AT_ONCE = 1 << 15
@@ -49,16 +50,16 @@ class ToxicityModel:
     output_bias: np.ndarray
 
     def rows(self, texts: pa.Array) -> list[np.ndarray]:
-        """Give each word of each text its two rows of ``embeddings``, and pad for the filters."""
+        """Give each word of each text its rows of ``embeddings``, and pad for the filters."""
         hashed, bounds = _buckets(texts)
         found = pc.index_in(hashed.ravel(), pa.array(self.buckets))
-        found = (found.fill_null(-1).to_numpy() + 1).reshape(-1, 2)
-        padding = np.zeros((_SPAN, 2), found.dtype)
+        found = (found.fill_null(-1).to_numpy() + 1).reshape(hashed.shape)
+        padding = np.zeros((_SPAN, found.shape[1]), found.dtype)
         return [np.concatenate([found[first:end], padding]) for first, end in pairwise(bounds)]
 
     def windows(self, rows: np.ndarray) -> np.ndarray:
         """Return the embeddings of each window of words, side by side."""
-        words = self.embeddings.take(rows[:, 0], axis=0) + self.embeddings.take(rows[:, 1], axis=0)
+        words = sum(self.embeddings.take(column, axis=0) for column in rows.T)
         return np.hstack([words[step:][: len(words) - _SPAN + 1] for step in range(_SPAN)])
 
     def forward(self, rows: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
@@ -142,10 +143,10 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Return the 32-bit hashes of each word and its stem, and the bounds of each text's words."""
+    """Return the 32-bit hashes of each word and its stems, and the bounds of each text's words."""
     words = fold_words(texts)
-    pairs = np.column_stack([words.hashes(), ~words.hashes(_STEM_BYTES)])
-    return pairs.astype(np.uint32), words.bounds
+    stems = (words.hashes(size) + np.uint64(size) for size in _STEM_BYTES)
+    return np.column_stack([words.hashes(), *stems]).astype(np.uint32), words.bounds
 
 
 def _texts_per_bucket(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
