@@ -8,23 +8,24 @@ edit distance (Myers 1999). No match within the budget is missed, and no text is
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.arrays import chunked, owners, ranges
+from reelkin.llm.arrays import bounds_of, chunked, owners, ranges
 from reelkin.llm.corpus import fingerprint, id_and_text, join_narrow, unused_name, whole_text
-from reelkin.llm.words import Words, fold_words, run_hashes, windows
+from reelkin.llm.words import Words, fold_words, mix, run_hashes, windows
 from reelkin.session import materialize_as_table
 
 ERROR_PERCENT = 20
 # Items go to the tasks in blocks of about this much text, and the corpus is scanned once for each.
 BLOCK_BYTES = 16 << 20
 
-_SIEVE_BITS = 22
+_MIN_SIEVE_BITS = 20
+_WORDS_AT_ONCE = 1 << 18
 _MATCH = "item_id long, distance long, start long, end long"
 
 
@@ -89,6 +90,19 @@ def _leaks_by(key: str, texts: DataFrame, items: DataFrame, error_percent: int)
     return reduce(lambda found, more: found.union(more), stored, search(0))
 
 
+class _Sieve:
+    """A set of hashes that may claim a few others too, but never denies one of its own."""
+
+    def __init__(self, hashes: np.ndarray):
+        bits = max(len(hashes).bit_length() + 3, _MIN_SIEVE_BITS)
+        self._shift, self._marks = 64 - bits, np.zeros(1 << bits, bool)
+        self._marks[hashes >> self._shift] = True
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """Mark the hashes that may be in the set."""
+        return self._marks[(hashes >> self._shift).view(np.int64)]
+
+
 class _PieceIndex:
     """One block of items: their words, and their pieces by length and hash."""
 
@@ -106,17 +120,24 @@ class _PieceIndex:
         order = np.argsort(hashes)
         self._pieces, self._items, self._offsets = hashes[order], item[order], offsets[order]
         self._widths = np.unique(widths).tolist()
+        self._words_before = bounds_of(self._sizes[self._items])
+
+    @cached_property
+    def _piece_sieve(self) -> _Sieve:
+        return _Sieve(self._pieces)
+
+    @cached_property
+    def _word_sieve(self) -> _Sieve:
+        return _Sieve(_of_item(self._words, owners(self._sizes)))
 
     def search(self, batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
         """Turn batches of documents into batches of leaks, each under its document's ``key``."""
-        sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        sieve[self._pieces >> 64 - _SIEVE_BITS] = True
         for chunk in chunked(batches):
             words = fold_words(chunk["text"])
             hashes = words.hashes()
             leaks = [
                 (doc, item, *match)
-                for (doc, item), regions in self._regions(words, hashes, sieve).items()
+                for (doc, item), regions in self._regions(words, hashes).items()
                 if (match := self._verify(item, hashes, regions))
             ]
             if leaks:
@@ -125,20 +146,36 @@ class _PieceIndex:
                 names = [key, "item_id", "distance", "start", "end"]
                 yield pa.record_batch([*ids, distance, *words.spans(first, end - 1)], names)
 
-    def _regions(self, words: Words, hashes: np.ndarray, sieve: np.ndarray) -> dict:
-        """By document and item, collect the ranges of words that a hit's match could lie in."""
-        regions = defaultdict(set)
+    def _hits(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Yield pieces and the words at which they were found, a bounded amount at a time."""
         for width in self._widths:
             firsts, _ = windows(words, width)
             runs = run_hashes(hashes, firsts, width)
-            likely = sieve[(runs >> 64 - _SIEVE_BITS).view(np.int64)]
-            low, high = (np.searchsorted(self._pieces, runs[likely], s) for s in ("left", "right"))
-            piece, hit = ranges(low, high - low), np.repeat(firsts[likely], high - low)
+            likely = self._piece_sieve.may_hold(runs)
+            firsts, runs = firsts[likely], runs[likely]
+            low, high = (np.searchsorted(self._pieces, runs, side) for side in ("left", "right"))
+            turn = np.cumsum(self._words_before[high] - self._words_before[low]) // _WORDS_AT_ONCE
+            for own in np.split(np.arange(len(turn)), np.flatnonzero(np.diff(turn)) + 1):
+                counts = high[own] - low[own]
+                yield ranges(low[own], counts), np.repeat(firsts[own], counts)
+
+    def _regions(self, words: Words, hashes: np.ndarray) -> dict:
+        """By document and item, collect the ranges of words that a hit's match could lie in.
+
+        A match keeps all but the budget of its item's words, so ranges with fewer are passed over.
+        That spares verifying thousands of items wherever a phrase that they all share occurs.
+        """
+        regions = defaultdict(set)
+        for piece, hit in self._hits(words, hashes):
             item, doc = self._items[piece], np.searchsorted(words.bounds, hit, "right") - 1
             origin, budget = hit - self._offsets[piece], self._budgets[item]
             start = np.maximum(origin - budget, words.bounds[doc])
             end = np.minimum(origin + self._sizes[item] + budget, words.bounds[doc + 1])
-            for row in np.stack([doc, item, start, end], axis=1).tolist():
+            region = owners(end - start)
+            around = _of_item(hashes[ranges(start, end - start)], item[region])
+            shared = np.bincount(region[self._word_sieve.may_hold(around)], minlength=len(item))
+            enough = shared >= self._sizes[item] - budget
+            for row in np.stack([doc, item, start, end], axis=1)[enough].tolist():
                 regions[row[0], row[1]].add((row[2], row[3]))
         return regions
 
@@ -156,6 +193,10 @@ class _PieceIndex:
         return distance, end - length, end
 
 
+def _of_item(hashes: np.ndarray, item: np.ndarray) -> np.ndarray:
+    return mix(hashes + item.view(np.uint64))
+
+
 def _merged(regions: set) -> list[list[int]]:
     merged = []
     for start, end in sorted(regions):

@@ -5,10 +5,12 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from reelkin.llm import decontamination
+from reelkin.llm import corpus, decontamination
 from reelkin.llm.corpus import SCHEMAS
 from reelkin.llm.decontamination import best_match, drop_leaks, find_leaks
+from reelkin.operators import joins
 from tests.llm.brute_force import least_distance
 from tests.llm.inputs import ODD_TEXTS, WORDLESS, cluttered, documents, edited, prose
 from tests.support import frame, rows
@@ -57,6 +59,25 @@ def test_restyled_and_edited_items_are_caught_and_clean_rows_stay(spark):
     assert kept.columns == docs.columns and rows(kept, "doc_id", "text") == clean
 
 
+def test_a_phrase_that_all_items_share_leaks_none_of_them(spark):
+    phrase = "Which of the following statements is true?"
+    items = [(n, f"{phrase} {prose(n, 33)}") for n in range(3000)]
+    docs = [(n, f"{prose(-n, 20)} {phrase} {prose(-n, 40, 'xb')}") for n in range(1, 200)]
+    docs.append((0, f"{phrase} {edited(items[7][1], 0, 3)}"))
+    found = find_leaks(documents(spark, docs), frame(spark, items, SCHEMAS["benchmark"]))
+    assert rows(found, "doc_id", "item_id") == [(0, 7)]
+
+
+def test_leaks_that_are_too_many_to_broadcast_are_dropped_too(spark, monkeypatch, nothing_is_small):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "HOT_ROWS", 4)
+    item, clean = prose(0, 30), [(None, None), *30 * [(1, "a clean row, repeated")]]
+    docs = cluttered(documents(spark, [*clean, *30 * [(2, item)]]))
+    docs = docs.withColumn("metadata", F.create_map(F.lit("key"), F.lit("value")))
+    kept = drop_leaks(docs, frame(spark, [(1, item)], SCHEMAS["benchmark"]))
+    assert kept.columns == docs.columns and rows(kept, "doc_id", "text") == clean
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     nothing = frame(spark, [], SCHEMAS["benchmark"])
     assert find_leaks(documents(spark, enumerate(ODD_TEXTS)), nothing).isEmpty()
