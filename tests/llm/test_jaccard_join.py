@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 
 from reelkin.llm import jaccard_join as join_module
+from reelkin.llm import queries, queries_sql
 from reelkin.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from reelkin.llm.overlap_filters import OrderedSets
 from tests.llm import brute_force
 from tests.llm.inputs import ODD_TEXTS, cluttered, documents, edited, prose
-from tests.support import rows
+from tests.support import assert_same_rows, rows, sample_dir, sql_tables
 
 
 @pytest.fixture
@@ -56,6 +57,14 @@ def test_the_join_is_exact(spark, monkeypatch, percent, width, block_nodes, coun
     assert rows(found) == [row if count_links else row[:-1] for row in expected]
 
 
+def test_the_query_equals_its_sql(spark):
+    folder = sample_dir("sf0.01")
+    with sql_tables(folder) as tables:
+        tables.execute(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+        expected = tables.sql(queries_sql.NEAR_DUPLICATES).to_arrow_table()
+    assert_same_rows(queries.near_duplicates(spark, folder).toArrow(), expected)
+
+
 def test_a_similarity_right_at_the_threshold_links_and_repeated_rows_link_too(spark):
     docs = [(1, "a b c d e f g"), (2, "a b c d e f g h"), (3, "a b c d e f"), (None, "a b c d e f")]
     found = jaccard_join(documents(spark, [*docs, (4, "x"), (4, "x"), (4, "y")]), count_links=True)
