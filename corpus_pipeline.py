@@ -8,6 +8,7 @@ length are processed whole, and an empty table passes through every stage as an
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkin.llm.cli import main
 from reelkin.llm.corpus import read_corpus_table
 from reelkin.llm.decontamination import drop_leaks
 from reelkin.llm.jaccard_join import drop_near_duplicates
@@ -77,3 +78,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs=[run])
