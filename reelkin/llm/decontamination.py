@@ -2,7 +2,7 @@
 
 An item that may have k errors is split into k + 1 pieces, of which any match leaves one intact.
 Documents are scanned for exact pieces, and the words around each hit are verified by bit-parallel
-edit distance (Myers 1999). No match within the budget is missed, and no text is shuffled.
+edit distance (Myers 1999). No match within the budget is missed, and the search shuffles no text.
 """
 
 import math
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelkin.llm.arrays import bounds_of, chunked, owners, ranges
+from reelkin.llm.arrays import bounds_of, chunked, owners, ranges, text_function
 from reelkin.llm.corpus import fingerprint, id_and_text, join_narrow, unused_name, whole_text
 from reelkin.llm.words import Words, fold_words, mix, run_hashes, windows
 from reelkin.session import materialize_as_table
@@ -40,15 +40,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, error_percent: int = ERROR_PER
     ``docs`` is searched whole and reported on its own, even with a null or repeated id. Other
     columns are ignored, and an empty table on either side gives no rows.
     """
-    return _leaks_by("doc_id", id_and_text(docs), items, error_percent)
+    return _leaks_by("doc_id", id_and_text(docs), _blocks(items), error_percent)
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, error_percent: int = ERROR_PERCENT) -> DataFrame:
-    """Keep, unchanged, the rows whose text contains no item. Ids play no part."""
-    name = unused_name(docs)
-    keyed = docs.withColumn(name, fingerprint(whole_text()))
-    leaking = _leaks_by(name, keyed.select(name, whole_text()), items, error_percent)
-    return join_narrow(keyed, leaking.select(name).distinct(), name, "anti").drop(name)
+    """Keep, unchanged, the rows whose text contains no item. Ids play no part.
+
+    The first block of items filters the rows in one scan, however many of them leak. Only what
+    further blocks find has to be joined back to the rows.
+    """
+    first, *further = _blocks(items)
+    if further:
+        name = unused_name(docs)
+        keyed = docs.withColumn(name, fingerprint(whole_text()))
+        leaking = _leaks_by(name, keyed.select(name, whole_text()), further, error_percent)
+        docs = join_narrow(keyed, leaking.select(name).distinct(), name, "anti").drop(name)
+    index = _PieceIndex(first.toArrow(), error_percent)
+    judge = text_function(lambda texts: [index.leaking(texts)], "leaks boolean")
+    return docs.where(~judge(whole_text())["leaks"])
 
 
 def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -72,22 +81,25 @@ def best_match(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     return best
 
 
-def _leaks_by(key: str, texts: DataFrame, items: DataFrame, error_percent: int) -> DataFrame:
-    """Search rows of ``key`` and ``text``. Only one block of items is in memory at a time."""
-    if not 0 <= error_percent < 100:
-        raise ValueError("error_percent must be from 0 to 99.")
+def _blocks(items: DataFrame) -> list[DataFrame]:
+    """Deal the distinct items into one or more blocks of about ``BLOCK_BYTES``."""
     items = items.select(F.col("item_id").cast("long"), whole_text()).distinct()
     item_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
-    blocks = math.ceil(item_bytes / BLOCK_BYTES)
+    count = math.ceil(item_bytes / BLOCK_BYTES)
+    dealt_to = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [items.where(dealt_to == block) for block in range(count)]
+
+
+def _leaks_by(key: str, texts: DataFrame, blocks: list[DataFrame], error_percent: int) -> DataFrame:
+    """Search rows of ``key`` and ``text``. Only one block of items is in memory at a time."""
     schema = f"{key} {dict(texts.dtypes)[key]}, {_MATCH}"
 
-    def search(block: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = _PieceIndex(own.toArrow(), error_percent)
+    def search(block: DataFrame) -> DataFrame:
+        index = _PieceIndex(block.toArrow(), error_percent)
         return texts.mapInArrow(lambda batches: index.search(batches, key), schema)
 
-    stored = [materialize_as_table(search(block)) for block in range(1, blocks)]
-    return reduce(lambda found, more: found.union(more), stored, search(0))
+    stored = [materialize_as_table(search(block)) for block in blocks[1:]]
+    return reduce(lambda found, more: found.union(more), stored, search(blocks[0]))
 
 
 class _Sieve:
@@ -107,6 +119,8 @@ class _PieceIndex:
     """One block of items: their words, and their pieces by length and hash."""
 
     def __init__(self, items: pa.Table, error_percent: int):
+        if not 0 <= error_percent < 100:
+            raise ValueError("error_percent must be from 0 to 99.")
         words = fold_words(items["text"].combine_chunks())
         self._ids, self._words, self._bounds = items["item_id"], words.hashes(), words.bounds
         self._sizes = words.counts()
@@ -134,18 +148,25 @@ class _PieceIndex:
         """Turn batches of documents into batches of leaks, each under its document's ``key``."""
         for chunk in chunked(batches):
             words = fold_words(chunk["text"])
-            hashes = words.hashes()
-            leaks = [
-                (doc, item, *match)
-                for (doc, item), regions in self._regions(words, hashes).items()
-                if (match := self._verify(item, hashes, regions))
-            ]
-            if leaks:
+            if leaks := self._matches(words):
                 doc, item, distance, first, end = map(np.array, zip(*leaks))
                 ids = chunk[key].take(doc), self._ids.take(item).combine_chunks()
                 names = [key, "item_id", "distance", "start", "end"]
                 yield pa.record_batch([*ids, distance, *words.spans(first, end - 1)], names)
 
+    def leaking(self, texts: pa.Array) -> np.ndarray:
+        """Mark the texts that contain any item."""
+        return np.isin(np.arange(len(texts)), [doc for doc, *_ in self._matches(fold_words(texts))])
+
+    def _matches(self, words: Words) -> list[tuple[int, ...]]:
+        """List the document, item, distance and range of words of every best match."""
+        hashes = words.hashes()
+        return [
+            (doc, item, *match)
+            for (doc, item), regions in self._regions(words, hashes).items()
+            if (match := self._verify(item, hashes, regions))
+        ]
+
     def _hits(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield pieces and the words at which they were found, a bounded amount at a time."""
         for width in self._widths:

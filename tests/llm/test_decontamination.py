@@ -13,7 +13,7 @@ from reelkin.llm.decontamination import best_match, drop_leaks, find_leaks
 from reelkin.operators import joins
 from tests.llm.brute_force import least_distance
 from tests.llm.inputs import ODD_TEXTS, WORDLESS, cluttered, documents, edited, prose
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 
 SYMBOLS = st.integers(0, 2)
 
@@ -68,16 +68,31 @@ def test_a_phrase_that_all_items_share_leaks_none_of_them(spark):
     assert rows(found, "doc_id", "item_id") == [(0, 7)]
 
 
-def test_leaks_that_are_too_many_to_broadcast_are_dropped_too(spark, monkeypatch, nothing_is_small):
-    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
+@pytest.mark.parametrize("broadcast_rows", [corpus.MAX_BROADCAST_ROWS, 0])
+def test_the_leaks_of_every_block_are_dropped_even_if_too_many_to_broadcast(
+    spark, monkeypatch, nothing_is_small, broadcast_rows
+):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 700)
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(joins, "HOT_ROWS", 4)
-    item, clean = prose(0, 30), [(None, None), *30 * [(1, "a clean row, repeated")]]
-    docs = cluttered(documents(spark, [*clean, *30 * [(2, item)]]))
+    items = [(n, prose(n, 30)) for n in range(10)]
+    clean = [(None, None), *30 * [(1, "a clean row, repeated")]]
+    docs = cluttered(documents(spark, [*clean, *30 * items]))
     docs = docs.withColumn("metadata", F.create_map(F.lit("key"), F.lit("value")))
-    kept = drop_leaks(docs, frame(spark, [(1, item)], SCHEMAS["benchmark"]))
+    kept = drop_leaks(docs, frame(spark, items, SCHEMAS["benchmark"]))
+    assert "Join" in physical_plan(kept)
     assert kept.columns == docs.columns and rows(kept, "doc_id", "text") == clean
 
 
 def test_an_empty_benchmark_matches_nothing(spark):
     nothing = frame(spark, [], SCHEMAS["benchmark"])
     assert find_leaks(documents(spark, enumerate(ODD_TEXTS)), nothing).isEmpty()
+
+
+def test_leaks_of_one_block_are_dropped_without_a_join_or_a_shuffle(spark):
+    item = prose(-1, 20)
+    texts = [prose(0, 50), f"{prose(1, 50)} {edited(item, 0, 2)}", None, item]
+    docs = frame(spark, enumerate(texts), "doc_id long, text string")
+    kept = drop_leaks(docs, frame(spark, [(1, item)], SCHEMAS["benchmark"]))
+    assert not any(node in physical_plan(kept) for node in ("Join", "Exchange"))
+    assert rows(kept, "doc_id") == [(0,), (2,)]
