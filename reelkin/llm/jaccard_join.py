@@ -69,11 +69,17 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, shingle_words: int
     def row_key(text_key: Column) -> Column:
         return fingerprint(F.concat_ws(":", F.col("doc_id").cast("long"), F.hex(text_key)))
 
-    name, key = unused_name(docs), row_key(fingerprint(whole_text()))
-    later = _join(docs, percent, shingle_words, count_links=False).where("doc_id > component_id")
-    later = later.select(row_key(F.col("text_key")).alias(name)).distinct()
-    firsts = join_narrow(docs.withColumn(name, key), later, name, "anti")
-    return one_row_per(firsts, F.col(name)).drop(name)
+    name = unused_name(docs)
+    keyed = docs.withColumn(name, row_key(fingerprint(whole_text())))
+    joined = _join(docs, percent, shingle_words, count_links=False)
+    is_first = (F.col("doc_id") == F.col("component_id")).alias("is_first")
+    keys = materialize_as_table(joined.select(row_key(F.col("text_key")).alias(name), is_first))
+    firsts = join_narrow(keyed, keys.where("not is_first").select(name).distinct(), name, "anti")
+
+    # Merging repeated rows takes two more passes over the texts, so the keys are asked first.
+    staying = keys.where("is_first").select(name).union(keyed.where("doc_id IS NULL").select(name))
+    repeated = staying.groupBy(name).count().where("count > 1")
+    return (firsts if repeated.isEmpty() else one_row_per(firsts, F.col(name))).drop(name)
 
 
 def _join(docs: DataFrame, percent: int, shingle_words: int, count_links: bool) -> DataFrame:

@@ -11,7 +11,7 @@ from reelkin.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from reelkin.llm.overlap_filters import OrderedSets
 from tests.llm import brute_force
 from tests.llm.inputs import ODD_TEXTS, cluttered, documents, edited, prose
-from tests.support import assert_same_rows, rows, sample_dir, sql_tables
+from tests.support import assert_same_rows, physical_plan, rows, sample_dir, sql_tables
 
 
 @pytest.fixture
@@ -94,3 +94,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
     assert rows(kept, "doc_id", "size") == [(doc_id, "extra") for doc_id in (None, 3, 7, 8, 9)]
+
+
+@pytest.mark.parametrize(("nameless", "scans"), [(1, 1), (2, 2)])
+def test_the_kept_rows_are_read_once_unless_some_repeat(spark, tmp_path, nameless, scans):
+    path = str(tmp_path / "documents")
+    documents(spark, [(1, "a"), (2, "a"), (2, "a"), *nameless * [(None, "a")]]).write.parquet(path)
+    kept = drop_near_duplicates(spark.read.parquet(path))
+    assert physical_plan(kept).count("FileScan") == scans
+    assert rows(kept, "doc_id") == [(None,), (1,)]
