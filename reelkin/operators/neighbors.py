@@ -7,7 +7,7 @@ no later copy can win a place. A text that a third of the catalog shares costs a
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import fingerprint
@@ -16,6 +16,9 @@ from reelkin.operators.joins import lookup
 from reelkin.operators.kernels import best_per_query
 from reelkin.operators.tiles import Tiling, tile_between, tile_within
 
+# In one tile, a query looks past about this many barred candidates at most.
+BARRED_PER_PART = 1000
+
 
 def add_neighbors(model: Model, k: int = NEIGHBORS) -> Model:
     """Return the model with the neighbors of all its items."""
@@ -76,6 +79,25 @@ def find_winners(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     return tile_winners(tile_between(queries, candidates))
 
 
+def find_winners_except(
+    queries: DataFrame, candidates: DataFrame, barred: DataFrame, k: int
+) -> DataFrame:
+    """Do as :func:`find_winners` for the k best whose ``query`` and ``key`` are not ``barred``.
+
+    Each query says in ``n_barred`` how many are. They may all outrank the rest, so it looks that
+    much deeper. One that bars very many searches the candidates in parts, each to its own depth.
+    """
+    is_deep = F.col("n_barred") > BARRED_PER_PART
+    shallow = queries.where(~is_deep).withColumn("depth", F.col("n_barred") + k)
+    winners = find_winners(shallow.select("query", "vector", "depth"), candidates)
+    # Powers of two keep the ways of parting the candidates, and so this list, below 64.
+    parts = F.pow(2, F.ceil(F.log2(F.col("n_barred") / BARRED_PER_PART))).cast("long")
+    deep = queries.where(is_deep).select("query", "vector", parts.alias("parts"))
+    if part_counts := [count for (count,) in deep.select("parts").distinct().collect()]:
+        winners = winners.union(_winners_by_part(deep, candidates, barred, k, part_counts))
+    return winners.join(barred, ["query", "key"], "anti")
+
+
 def tile_winners(tiling: Tiling, decimals: int | None = None) -> DataFrame:
     """Return, per tile, the ``key`` and ``score`` of each ``query``'s ``depth`` best candidates."""
     kernel = partial(best_per_query, decimals=decimals, both_ways=tiling.left is tiling.right)
@@ -131,5 +153,24 @@ def neighbor_lists(neighbors: DataFrame, key: str = "id") -> DataFrame:
     )
 
 
+def _winners_by_part(
+    queries: DataFrame, candidates: DataFrame, barred: DataFrame, k: int, part_counts: list[int]
+) -> DataFrame:
+    """Search each of a query's ``parts`` of the candidates. Cells n to 2n-1 hold n parts."""
+
+    def cell_among(parts: Column) -> Column:
+        return (parts + F.pmod(F.xxhash64("key"), parts)).alias("cell")
+
+    parts = F.col("parts")
+    in_cell = lookup(barred, queries.select("query", "parts"), "query", "inner")
+    in_cell = in_cell.groupBy("query", cell_among(parts)).count()
+    asking = queries.withColumn("cell", F.explode(F.sequence(parts, 2 * parts - 1)))
+    asking = asking.join(in_cell, ["query", "cell"], "left")
+    depth = (F.zeroifnull("count") + k).alias("depth")
+    asking = asking.select("query", "vector", depth, F.array("cell").alias("cells"))
+    cells = F.array(*(cell_among(F.lit(count)) for count in part_counts))
+    return find_winners(asking, candidates.withColumn("cells", cells))
+
+
 def _named(rows: DataFrame) -> DataFrame:
     return rows.withColumn("query", fingerprint(F.col("vector")))

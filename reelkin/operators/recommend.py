@@ -16,7 +16,7 @@ from reelkin.model import NEIGHBORS, Model
 from reelkin.operators.features import count_vectors, gather_vectors, vectorize
 from reelkin.operators.joins import fan_out, lookup, narrow_to, pinned_for
 from reelkin.operators.neighbors import (
-    find_winners,
+    find_winners_except,
     keep_best,
     ranked_nearest,
     top_k_neighbors,
@@ -165,10 +165,8 @@ def recommend_for_sessions(model: Model, requests: DataFrame, k: int = NEIGHBORS
     sums = held.groupBy("query", "term_index").agg(F.sum("weight").alias("weight"))
     profiles = sizes.join(gather_vectors(sums, "query"), "query", "left")
     profiles = profiles.withColumn("vector", F.coalesce("vector", zero_vector()))
-    # The picks may all outrank the rest, so each session looks that much deeper.
-    queries = profiles.select("query", "vector", (F.col("picks") + k).alias("depth"))
-    others = find_winners(queries, candidates).join(picks, ["query", "key"], "anti")
-    best = keep_best(others, k).join(sizes, "query")
+    queries = profiles.select("query", "vector", F.col("picks").alias("n_barred"))
+    best = keep_best(find_winners_except(queries, candidates, picks, k), k).join(sizes, "query")
     return best.withColumnsRenamed({"query": "session_id", "key": "neighbor_id"})
 
 

@@ -4,11 +4,12 @@ from dataclasses import replace
 
 import pytest
 
-from reelkin.operators import recommend, titles
+from reelkin.operators import neighbors, recommend, titles
 from reelkin.operators.neighbors import add_neighbors
 from reelkin.operators.scores import score_against, top_k_similar
+from reelkin.plans import recommending, recommending_sql
 from tests.inputs import START, listed, movie, objects, table
-from tests.support import rows
+from tests.support import assert_matches_sql, rows, sample_dir
 
 # "Alpha" names two movies, "Beta" has a three-way tie, "Twin" equals "Alpha", "Omega" has no terms.
 LISTS = {
@@ -81,3 +82,11 @@ def test_a_session_is_never_offered_its_own_picks(spark, seven_movies):
 def test_a_session_whose_picks_have_no_terms_gets_the_lowest_ids(spark, seven_movies):
     found = recommend.recommend_for_sessions(seven_movies, requests_for(spark, "Omega"))
     assert rows(found, "rank", "neighbor_id", "score") == [(n, n, 0) for n in range(1, 6)]
+
+
+def test_sessions_with_many_picks_are_searched_in_parts_with_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "BARRED_PER_PART", 1)
+    folder = sample_dir("sf0.01")
+    found = recommending.recommend_for_session(spark, folder).toArrow()
+    assert {1, 2, 3} <= set(found["picks"].to_pylist())
+    assert_matches_sql(found, recommending_sql.RECOMMEND_FOR_SESSION, folder)
