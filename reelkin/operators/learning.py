@@ -8,18 +8,19 @@ import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.ml.clustering import LDA, KMeans
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import content_words, empty_as_null, main_genre
+from reelkin.functions.vectors import sparse_vector
 from reelkin.operators.features import count_tags, fit_vocabulary, with_ml_counts, with_tags
 from reelkin.operators.joins import fan_out, lookup
 from reelkin.operators.records import has_rows, union_batches
-from reelkin.session import materialize, materialize_as_table, side_by_side
+from reelkin.operators.topic_model import fit_topics, with_mixes
+from reelkin.session import core_count, materialize, materialize_as_table, side_by_side
 
 FOLDS = 4
 MAX_RATING = 5.0
@@ -27,6 +28,9 @@ GENRE_SMOOTHING = 0.1
 # Every word is hashed to one of this many features, which fixes the size of the models.
 RATING_FEATURES = 1 << 16
 TOPIC_FEATURES = 1 << 14
+# Each task emits a whole table of topic counts, which pays from this many movies on.
+MIN_TOPIC_TASK_MOVIES = 1000
+MAX_TOPIC_TASK_MOVIES = 200_000
 
 log = logging.getLogger(__name__)
 
@@ -130,16 +134,22 @@ def description_topics(
 
     counted = _hash_terms(worded, TOPIC_FEATURES)
     rarity = IDF(minDocFreq=2, inputCol="counts", outputCol="features").fit(counted)
-    documents = materialize(rarity.transform(counted).drop("counts"))
-    lda = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=1)
-    fitted = lda.fit(documents)
-    described = [terms for _, terms, _ in sorted(fitted.describeTopics(words_per_topic).collect())]
+    weighted = F.unwrap_udt("features")
+    vector = sparse_vector(weighted["indices"], weighted["values"]).alias("vector")
+    documents = rarity.transform(counted).select("id", "no_theme", vector)
+    cores = core_count(movies.sparkSession)
+    waves = 1 + rarity.numDocs // (cores * MAX_TOPIC_TASK_MOVIES)
+    tasks = min(waves * cores, 1 + rarity.numDocs // MIN_TOPIC_TASK_MOVIES)
+    documents = materialize(documents.repartition(tasks))
+    fitted = fit_topics(documents, TOPIC_FEATURES, topics, iterations)
+    described = (-fitted.T).argsort(kind="stable")[:, :words_per_topic].tolist()
     names = _feature_names(vocabulary, {feature for features in described for feature in features})
     top_words = F.lit([" ".join(names[at] for at in own if at in names) for own in described])
-    mixes = fitted.transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
+    mixes = with_mixes(documents, fitted)
     leading = F.when(F.array_max("mix") > 0, F.array_position("mix", F.array_max("mix")) - 1)
+    # An inner explode would filter on the mix first, and so infer it twice.
     weights = mixes.withColumn("leading", leading).select(
-        "id", "no_theme", "leading", F.posexplode("mix").alias("topic", "weight")
+        "id", "no_theme", "leading", F.posexplode_outer("mix").alias("topic", "weight")
     )
     return weights.select(
         "id",
