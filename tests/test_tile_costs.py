@@ -52,3 +52,23 @@ def test_weighted_scores_tie_by_key_across_strips(small_strips):
 def test_weighted_neighbors_never_hold_a_whole_panel_of_products():
     rows = large_block(4096, np.float64)
     assert peak_bytes(lambda: kernels.best_per_query(rows, rows, 9, True)) < 8 * PANEL_CELLS
+
+
+def test_two_blocks_are_multiplied_once_for_the_neighbors_of_both(small_strips, monkeypatch):
+    strips, sizes = sparse.TermIndex.strips, []
+
+    def counted(index, others):
+        for rows, dots in strips(index, others):
+            sizes.append(dots.size)
+            yield rows, dots
+
+    monkeypatch.setattr(sparse.TermIndex, "strips", counted)
+    matrix = Matrix.random(160)
+    halves = [block(Matrix(matrix.counts[at::2], matrix.ids[at::2]), 6) for at in (0, 1)]
+    best = [
+        (key, *it)
+        for row, key in enumerate(matrix.ids)
+        for it in [other for other in matrix.ranked(row) if (other[0] - key) % 2][:6]
+    ]
+    assert tuples(kernels.best_per_query(*halves, both_ways=True)) == sorted(best)
+    assert sum(sizes) == 80 * 80 and max(sizes) <= 150
