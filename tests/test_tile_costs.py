@@ -72,3 +72,12 @@ def test_two_blocks_are_multiplied_once_for_the_neighbors_of_both(small_strips,
     ]
     assert tuples(kernels.best_per_query(*halves, both_ways=True)) == sorted(best)
     assert sum(sizes) == 80 * 80 and max(sizes) <= 150
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["many queries", "many candidates"])
+def test_a_larger_block_is_not_unpacked_at_once(order):
+    def peak(count: int) -> int:
+        sides = [large_block(count), large_block(100)][::order]
+        return peak_bytes(lambda: kernels.best_per_query(*sides))
+
+    assert peak(65_536) - peak(16_384) < large_block(65_536).nbytes / 2
