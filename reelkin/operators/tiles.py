@@ -61,11 +61,19 @@ class Tiling:
         """Run ``kernel(left, right)`` on each tile. On the diagonal, both are the same object."""
 
         def run_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tile = pa.Table.from_batches(batches)
-            if pc.all(pc.and_(tile["_left"], tile["_right"])).as_py():
-                left = right = tile
-            else:
-                left, right = tile.filter(tile["_left"]), tile.filter(tile["_right"])
+            # Batches are parted as they arrive, so that the tile is not held beside its sides.
+            lefts, rights, is_diagonal = [], [], True
+            for batch in batches:
+                is_shared = pc.all(pc.and_(batch["_left"], batch["_right"])).as_py()
+                is_diagonal = is_diagonal and is_shared
+                lefts.append(batch if is_shared else batch.filter(batch["_left"]))
+                rights.append(batch if is_shared else batch.filter(batch["_right"]))
+            left = pa.Table.from_batches(lefts).combine_chunks()
+            lefts.clear()
+            right = left if is_diagonal else pa.Table.from_batches(rights).combine_chunks()
+            rights.clear()
+            if len(left) * len(right) > MIN_TILE_PAIRS:
+                pa.default_memory_pool().release_unused()
             if len(left) and len(right):
                 yield from kernel(left, right)
 

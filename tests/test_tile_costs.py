@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelkin.operators import kernels, sparse
+from reelkin.operators import kernels, sparse, tiles
 from tests.brute_force import Matrix
 from tests.test_kernels import block, tuples
 
@@ -81,3 +81,22 @@ def test_a_larger_block_is_not_unpacked_at_once(order):
         return peak_bytes(lambda: kernels.best_per_query(*sides))
 
     assert peak(65_536) - peak(16_384) < large_block(65_536).nbytes / 2
+
+
+def test_a_tile_is_held_once_while_it_is_scored():
+    rows, held = large_block(20_000), []
+    is_left = np.arange(len(rows)) % 5 == 0
+    rows = rows.append_column("_left", [is_left]).append_column("_right", [~is_left])
+
+    class OneTile:
+        def applyInArrow(self, run_tile, schema):
+            parts = np.split(np.arange(len(rows)), 4)
+            return list(run_tile(rows.take(part).to_batches()[0] for part in parts))
+
+    def kernel(left, right):
+        held.append(pa.total_allocated_bytes())
+        yield len(left), len(right)
+
+    before = pa.total_allocated_bytes()
+    assert tiles.Tiling(None, None, 0, 0, OneTile()).map(kernel, "") == [(4000, 16_000)]
+    assert held[0] - before < 1.5 * rows.nbytes
