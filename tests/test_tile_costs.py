@@ -100,3 +100,14 @@ def test_a_tile_is_held_once_while_it_is_scored():
     before = pa.total_allocated_bytes()
     assert tiles.Tiling(None, None, 0, 0, OneTile()).map(kernel, "") == [(4000, 16_000)]
     assert held[0] - before < 1.5 * rows.nbytes
+
+
+def test_pairs_are_found_once_across_strips(small_strips):
+    matrix = Matrix.random(150)
+    rows = block(matrix)
+    assert tuples(kernels.pairs_above(rows, rows, 0.5)) == matrix.pairs(0.5)
+
+
+def test_pairs_never_hold_a_whole_panel_of_products():
+    rows = large_block(2048)
+    assert peak_bytes(lambda: kernels.pairs_above(rows, rows, 0.5)) < 4 * PANEL_CELLS
