@@ -11,20 +11,31 @@ from functools import partial
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelkin.functions.text import content_words, empty_as_null, main_genre
 from reelkin.functions.vectors import sparse_vector
 from reelkin.operators.features import count_tags, fit_vocabulary, with_ml_counts, with_tags
-from reelkin.operators.joins import fan_out, lookup
+from reelkin.operators.joins import lookup
 from reelkin.operators.records import has_rows, union_batches
 from reelkin.operators.topic_model import fit_topics, with_mixes
-from reelkin.session import core_count, materialize, materialize_as_table, side_by_side
+from reelkin.session import (
+    MAX_TASKS,
+    core_count,
+    materialize,
+    materialize_as_table,
+    side_by_side,
+)
 
 FOLDS = 4
 MAX_RATING = 5.0
 GENRE_SMOOTHING = 0.1
+# The words that meet the most genres go to every task, up to this many words and counts in all.
+BROADCAST_WORDS = 50_000
+BROADCAST_COUNTS = 2_000_000
+# A task holds a sum for each of its movies and each genre, and about this many of them at most.
+SUMS_PER_TASK = 4_000_000
 # Every word is hashed to one of this many features, which fixes the size of the models.
 RATING_FEATURES = 1 << 16
 TOPIC_FEATURES = 1 << 14
@@ -163,7 +174,8 @@ def description_topics(
 def _naive_bayes(examples: DataFrame, genres: DataFrame) -> DataFrame:
     """Predict the likeliest genre that shares a word with a movie, leaving the movie itself out.
 
-    The model is a table of counts by genre and word, so neither has a ceiling.
+    The model is a table of counts by genre and word, so neither has a ceiling. A movie's words are
+    brought together before they meet their genres, so those many rows are never shuffled.
     """
     uses = examples.withColumn("length", F.size("words"))
     uses = uses.select("id", "label", "length", F.explode("words").alias("word"))
@@ -171,6 +183,10 @@ def _naive_bayes(examples: DataFrame, genres: DataFrame) -> DataFrame:
     counts = uses.dropna(subset="label").groupBy(F.col("label").alias("genre"), "word")
     counts = materialize_as_table(counts.agg(F.sum("uses").alias("genre_uses")))
     smoothed_words = GENRE_SMOOTHING * uses.select("word").distinct().count()
+    by_genre = F.collect_list(F.struct("genre", "genre_uses", "movies", "genre_length"))
+    model = lookup(counts, genres, "genre", "inner").groupBy("word")
+    model = model.agg(by_genre.alias("genres"), (F.count("*") * F.sum("genre_uses")).alias("work"))
+    tasks = max(core_count(uses.sparkSession), examples.count() * genres.count() // SUMS_PER_TASK)
 
     def others(total: str, own: Column) -> Column:
         return F.col(total) - F.when(F.col("label") == F.col("genre"), own).otherwise(0)
@@ -179,12 +195,28 @@ def _naive_bayes(examples: DataFrame, genres: DataFrame) -> DataFrame:
     unseen_word = F.ln(GENRE_SMOOTHING / (others("genre_length", length) + smoothed_words))
     if_all_unseen = F.ln(others("movies", F.lit(1))) + length * unseen_word
     gain = F.col("uses") * F.log1p(seen / GENRE_SMOOTHING)
-    shared = fan_out(uses, lookup(counts, genres, "genre", "inner"), "word").where(seen > 0)
+    shared = _meet_genres(uses, materialize_as_table(model), min(tasks, MAX_TASKS)).where(seen > 0)
     cost = F.round(-F.first(if_all_unseen) - F.sum(gain), 9).alias("cost")
     costs = shared.groupBy("id", "genre").agg(cost)
     return costs.groupBy("id").agg(F.min(F.struct("cost", "genre"))["genre"].alias("predicted"))
 
 
+def _meet_genres(uses: DataFrame, model: DataFrame, tasks: int) -> DataFrame:
+    """Return a row for each use of a word and each of its ``genres``, partitioned by movie."""
+    order = [F.desc("work"), "word"]
+    busiest = model.select("word", "work", F.size("genres").alias("size"))
+    busiest = busiest.orderBy(*order).limit(BROADCAST_WORDS)
+    fits = F.sum("size").over(Window.orderBy(*order)) <= BROADCAST_COUNTS
+    common = F.broadcast(materialize(busiest.withColumn("fits", fits).where("fits").select("word")))
+    everywhere = model.join(common, "word", "semi").select("word", F.col("genres").alias("common"))
+
+    rare = (side.join(common, "word", "anti") for side in (uses, model.drop("work")))
+    listed = lookup(*rare, "word", "inner")
+    listed = listed.unionByName(uses.join(common, "word", "semi"), allowMissingColumns=True)
+    listed = listed.repartition(tasks, "id").join(F.broadcast(everywhere), "word", "left")
+    return listed.select("id", "label", "length", "uses", F.inline(F.coalesce("common", "genres")))
+
+
 def _hash_terms(tagged: DataFrame, features: int) -> DataFrame:
     hasher = HashingTF(numFeatures=features, inputCol="tags", outputCol="counts")
     return hasher.transform(tagged).drop("tags")

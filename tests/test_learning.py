@@ -13,7 +13,7 @@ from reelkin.plans.common import landed_model
 from reelkin.schema import RAW_MOVIE_SCHEMA
 from tests.brute_force import Matrix
 from tests.inputs import STOP_WORDS, movie, themed_movies
-from tests.support import frame, rows, sample_dir
+from tests.support import frame, physical_plan, rows, sample_dir
 
 MOVIES = [
     *themed_movies(600),
@@ -52,6 +52,22 @@ def test_a_thousand_genres_with_words_of_their_own_are_told_apart(spark):
     assert learning.genre_accuracy(predictions)[0] == 1
 
 
+def test_genres_are_the_same_however_many_words_are_broadcast(spark, monkeypatch):
+    chance = random.Random(3)
+    movies = typed(spark, [{**it, "genre": chance.choice("ABCDEF")} for it in MOVIES])
+    expected = rows(learning.predict_genre(movies, STOP_WORDS))
+    monkeypatch.setattr(learning, "BROADCAST_COUNTS", 200)
+    assert rows(learning.predict_genre(movies, STOP_WORDS)) == expected
+
+
+def test_rows_by_word_and_genre_are_never_shuffled(spark, nothing_is_small):
+    movies = [(1, "a", ["x"]), (2, "a", ["x", "y"]), (3, None, ["y"])]
+    examples = frame(spark, movies, "id long, label string, words array<string>")
+    genres = frame(spark, [("a", 2, 3)], "genre string, movies long, genre_length long")
+    plan = physical_plan(learning._naive_bayes(examples, genres))
+    assert 0 < plan.find("Generate inline") < plan.find("Exchange")
+
+
 def test_the_genres_of_the_sample_are_learned(spark):
     predictions = learning_queries.predict_genre(spark, sample_dir("sf0.01"))
     accuracy, commonest = learning.genre_accuracy(predictions)
