@@ -53,6 +53,16 @@ def test_the_search_holds_on_data_without_structure(spark):
     assert_nearly_best(rows(approximate.approximate_neighbors(noise.vectors(spark))), noise)
 
 
+@pytest.mark.parametrize(
+    ("largest", "kind"), [(127, "tinyint"), (128, "smallint"), (32_768, "int")]
+)
+def test_vectors_travel_in_the_smallest_type_that_holds_them(spark, largest, kind):
+    vectors = frame(spark, [(1, ([0, 4999], [1, largest])), (2, ([], []))], VECTOR_SCHEMA)
+    narrowed = approximate._narrowed(vectors).select("id", "vector.*")
+    assert narrowed.dtypes[1:] == [("terms", "array<smallint>"), ("weights", f"array<{kind}>")]
+    assert rows(narrowed) == rows(vectors, "id", "vector.*")
+
+
 def test_the_scores_per_movie_do_not_grow_with_the_catalog(spark, scored_pairs):
     per_movie = []
     for count in (2000, 8000):
