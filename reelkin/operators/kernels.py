@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from reelkin.operators.sparse import SparseRows, TermIndex, cosines, ranges
+from reelkin.operators.counts import best_matches, is_large_count_tile
+from reelkin.operators.sparse import SparseRows, TermIndex, cosines, ranges, true_cells
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -133,13 +134,13 @@ class _Leaders:
         floors, depths = self._floors[queries.places], self._depths[queries.places]
         has_room = floors < 0
         if not has_room.any():
-            return _true_cells(rough > floors.astype(rough.dtype)[:, None])
+            return true_cells(rough > floors.astype(rough.dtype)[:, None])
         reached = _reached_by(rough, depths) - self._margin * np.sqrt(queries.squared_norms)
         floors = np.maximum(floors, reached)
         listed = rough > floors.clip(0).astype(rough.dtype)[:, None]
         first = listed[:, : depths.max()]
         first |= np.arange(first.shape[1]) < np.where(has_room & (floors <= 0), depths, 0)[:, None]
-        return _true_cells(listed)
+        return true_cells(listed)
 
     def _rounded(self, scores: np.ndarray) -> np.ndarray:
         return scores if self._decimals is None else scores.round(self._decimals)
@@ -152,6 +153,8 @@ def best_per_query(
 
     With ``both_ways`` every row is a query and a candidate, and each product serves both its rows.
     """
+    if decimals is None and is_large_count_tile(queries, candidates, both_ways):
+        return best_matches(queries, candidates, both_ways)
     leaders = [_Leaders(queries, len(candidates), decimals)]
     if both_ways and queries is not candidates:
         leaders.append(_Leaders(candidates, len(queries), decimals))
@@ -188,7 +191,7 @@ def pairs_above(left: pa.Table, right: pa.Table, threshold: float) -> Iterator[p
     """Keep the pairs that score at least ``threshold``, with the lower key first."""
     for ours, theirs, dots in _strips(left, right):
         floors = (np.sqrt(ours.squared_norms) * (threshold - _MARGIN)).astype(np.float32)
-        rows, columns = _true_cells(dots * theirs.scale > floors[:, None])
+        rows, columns = true_cells(dots * theirs.scale > floors[:, None])
         if not len(rows):
             continue
         scores = _scores(dots, ours, theirs, rows, columns)
@@ -266,13 +269,3 @@ def _reached_by(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     maxima = values[:, : width - width % stripes].reshape(height, stripes, -1).max(axis=2)
     reached = np.sort(maxima, axis=1)[np.arange(height), -counts.clip(1, stripes)]
     return np.where(counts <= stripes, reached, 0)
-
-
-def _true_cells(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Do as ``np.nonzero``, many times faster, by scanning eight flags at once in memory order."""
-    order = "F" if np.isfortran(flags) else "C"
-    flat = flags.ravel(order)
-    words = (np.pad(flat, (0, -flat.size % 8)) if flat.size % 8 else flat).view(np.uint64)
-    busy = np.flatnonzero(words != 0)
-    within = np.flatnonzero(words[busy].view(bool))
-    return np.unravel_index(busy[within >> 3] * 8 + (within & 7), flags.shape, order)

@@ -148,6 +148,18 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def true_cells(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Do as ``np.nonzero``, many times faster, by scanning eight flags at once in memory order."""
+    order = "F" if np.isfortran(flags) else "C"
+    flat = flags.ravel(order)
+    if flat.size % 8:
+        flat = np.concatenate([flat, np.zeros(-flat.size % 8, bool)])
+    words = flat.view(np.uint64)
+    busy = np.flatnonzero(words != 0)
+    within = np.flatnonzero(words[busy].view(bool))
+    return np.unravel_index(busy[within >> 3] * 8 + (within & 7), flags.shape, order)
+
+
 def _exact_dtype(left: SparseRows, right: SparseRows) -> type:
     largest_dot = np.sqrt(left.squared_norms.max() * right.squared_norms.max())
     is_exact = left.holds_counts and right.holds_counts and largest_dot < _FLOAT32_EXACT
