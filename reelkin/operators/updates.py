@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelkin.model import Model
 from reelkin.operators.features import vectorize
 from reelkin.operators.joins import lookup
-from reelkin.operators.neighbors import top_k_neighbors
+from reelkin.operators.neighbors import ranked_others, with_nearest_around
 from reelkin.operators.records import TRAINING_COLUMNS, last_per_id
 from reelkin.session import materialize_as_table
 
@@ -36,13 +36,13 @@ def fold_in(model: Model, landed: DataFrame) -> Model:
 
 
 def _repair_neighbors(model: Model, moved: DataFrame) -> DataFrame:
-    """Search anew for moved movies and those that listed one. The rest meet only the moved."""
+    """Search anew for moved movies and those that listed one. The rest meet only these."""
     k, vectors = model.neighbor_count, model.vectors
     bereft = lookup(model.neighbors, moved.select("id").toDF("neighbor_id"), "neighbor_id", "semi")
     stale = materialize_as_table(bereft.select("id").union(moved.select("id")).distinct())
-    searched = top_k_neighbors(vectors.join(stale, "id", "semi"), vectors, k)
+    found = ranked_others(with_nearest_around(vectors, vectors.join(stale, "id", "semi"), k + 1), k)
 
-    challengers = top_k_neighbors(vectors.join(stale, "id", "anti"), moved, k)
-    contest = model.neighbors.join(stale, "id", "anti").unionByName(challengers)
+    contest = found.unionByName(model.neighbors.join(stale, "id", "anti")).repartition("id")
+    contest = contest.dropDuplicates(["id", "neighbor_id"])
     rank = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("score"), "neighbor_id"))
-    return searched.unionByName(contest.withColumn("rank", rank).where(F.col("rank") <= k))
+    return contest.withColumn("rank", rank).where(F.col("rank") <= k)
