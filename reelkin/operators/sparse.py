@@ -137,6 +137,28 @@ class TermIndex:
         return dense
 
 
+def narrowed(batch: pa.RecordBatch) -> pa.Table:
+    """Copy a batch, with its terms and counts in the narrowest integers that hold them."""
+    # All columns of a received batch share one buffer, which any one of them would keep alive.
+    batch, fields = batch.take(np.arange(len(batch))), {}
+    for name in ("terms", "weights"):
+        lists = pc.struct_field(batch["vector"], name)
+        if pa.types.is_integer(lists.type.value_type):
+            values = np.asarray(lists.flatten())
+            lowest = min(values.min(initial=0), ~values.max(initial=0))
+            lists = lists.cast(pa.list_(pa.from_numpy_dtype(np.min_scalar_type(lowest))))
+        fields[name] = lists
+    vectors = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return pa.table(batch).set_column(batch.schema.get_field_index("vector"), "vector", vectors)
+
+
+def drain(pieces: list[pa.Table]) -> pa.Table:
+    """Empty a list of pieces into one table."""
+    table = pa.concat_tables(pieces, promote_options="permissive").combine_chunks()
+    pieces.clear()
+    return table
+
+
 def cosines(dots: np.ndarray, left_norms: np.ndarray, right_norms: np.ndarray) -> np.ndarray:
     """Turn dot products into double-precision scores, given the squared norms of both sides."""
     scale = np.sqrt(left_norms * right_norms)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelkin.functions.vectors import term_count
 from reelkin.operators.joins import counted_lookup
+from reelkin.operators.sparse import drain, narrowed
 from reelkin.session import MAX_TASKS, core_count, materialize, task_count
 
 # A block holds about this many vectors at most, and this many of their terms in all: some 40 MB.
@@ -63,14 +64,13 @@ class Tiling:
         def run_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Batches are parted as they arrive, so that the tile is not held beside its sides.
             lefts, rights, is_diagonal = [], [], True
-            for batch in batches:
+            for batch in map(narrowed, batches):
                 is_shared = pc.all(pc.and_(batch["_left"], batch["_right"])).as_py()
                 is_diagonal = is_diagonal and is_shared
                 lefts.append(batch if is_shared else batch.filter(batch["_left"]))
                 rights.append(batch if is_shared else batch.filter(batch["_right"]))
-            left = pa.Table.from_batches(lefts).combine_chunks()
-            lefts.clear()
-            right = left if is_diagonal else pa.Table.from_batches(rights).combine_chunks()
+            left = drain(lefts)
+            right = left if is_diagonal else drain(rights)
             rights.clear()
             if len(left) * len(right) > MIN_TILE_PAIRS:
                 pa.default_memory_pool().release_unused()

@@ -1,11 +1,14 @@
 """What a task computes and holds for a tile, beside the results themselves."""
 
+import subprocess
+import sys
 import tracemalloc
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from reelkin.operators import kernels, sparse, tiles
 from tests.brute_force import Matrix
@@ -102,6 +105,46 @@ def test_a_tile_is_held_once_while_it_is_scored():
     assert held[0] - before < 1.5 * rows.nbytes
 
 
+def held_sides(*batches: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """Return what a kernel is given of a tile on the diagonal that arrives in these batches."""
+
+    def shared(rows: pa.Table) -> pa.RecordBatch:
+        flags = [np.ones(len(rows), bool)]
+        return rows.append_column("_left", flags).append_column("_right", flags).to_batches()[0]
+
+    class OneTile:
+        def applyInArrow(self, run_tile, schema):
+            return next(run_tile(map(shared, batches)))
+
+    return tiles.Tiling(None, None, 0, 0, OneTile()).map(lambda *sides: [sides], "")
+
+
+def test_small_terms_and_counts_are_held_in_half_their_bytes():
+    rows = large_block(5000, size=40)
+    left, right = held_sides(rows.slice(0, 3000), rows.slice(3000))
+    assert left is right and left.get_total_buffer_size() < rows.nbytes / 2
+    assert left["vector"].to_pylist() == rows["vector"].to_pylist()
+
+
+@pytest.mark.parametrize("weights", [[127, 128], [-129, 1], [32_768, 2**40], [0.1, 2.0]], ids=str)
+def test_batches_of_different_widths_keep_their_values(weights):
+    terms = [[], [5], [32_768, 70_000]]
+    vectors = [{"terms": held, "weights": weights[: len(held)]} for held in terms]
+    rows = pa.table({"vector": vectors})
+    left, _ = held_sides(*(rows.slice(at, 1) for at in range(3)))
+    assert left["vector"].to_pylist() == vectors
+
+
+def test_a_tile_runs_where_the_package_is_not_installed():
+    class Shipped:
+        def applyInArrow(self, run_tile, schema):
+            return cloudpickle.dumps(run_tile)
+
+    task = tiles.Tiling(None, None, 0, 0, Shipped()).map(kernels.best_per_query, "")
+    load = "import pickle, sys; sys.modules['reelkin'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=task, check=True)
+
+
 def test_pairs_are_found_once_across_strips(small_strips):
     matrix = Matrix.random(150)
     rows = block(matrix)
