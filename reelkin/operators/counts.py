@@ -114,18 +114,26 @@ class _Block:
         (noted,) = self._noted
         panels = -(-len(self.keys) // _UNPACKED_ROWS)
         panel = (noted[0] // _UNPACKED_ROWS).astype(np.min_scalar_type(panels))
-        for at in range(panels):
-            held = np.flatnonzero(panel == at)
+        ends = np.bincount(panel, minlength=panels).cumsum()
+        for held in np.split(np.argsort(panel, kind="stable"), ends[:-1]):
             yield self._best(other, *(values[held] for values in noted))
 
     def _best(
         self, other: "_Block", rows: np.ndarray, matches: np.ndarray, dots: np.ndarray
     ) -> tuple[np.ndarray, ...]:
-        scores = cosines(dots, self.squared_norms[rows], other.squared_norms[matches])
-        order = np.lexsort((other.keys[matches], -scores, np.uint16(rows % _UNPACKED_ROWS)))
-        ordered = rows[order]
-        ranks = np.arange(len(order)) - np.searchsorted(ordered, ordered)
-        kept = order[ranks < self.depths[ordered]]
+        """Cut each row's list by rounded scores, which sort fast. Exact ones settle the ties."""
+        scores = cosines(dots, self.squared_norms.take(rows), other.squared_norms.take(matches))
+        marks = (rows.astype(np.int64) << 32) - scores.astype(np.float32).view(np.int32)
+        within, depths = np.intp(rows % _UNPACKED_ROWS), self.depths.take(rows)
+        sizes = np.bincount(within)
+        last = sizes.cumsum()[within] - np.maximum(sizes[within] - depths, 0) - 1
+        wins = marks <= np.sort(marks)[last]
+
+        tied = np.flatnonzero(wins & (np.bincount(within, wins)[within] > depths))
+        tied = tied[np.lexsort((other.keys[matches[tied]], -scores[tied], np.uint16(within[tied])))]
+        ranks = np.arange(len(tied)) - np.searchsorted(rows[tied], rows[tied])
+        wins[tied] = ranks < depths[tied]
+        kept = np.flatnonzero(wins)
         return rows[kept], matches[kept], dots[kept]
 
 

@@ -82,3 +82,13 @@ def test_a_large_tile_of_counts_needs_no_floating_point_product(monkeypatch):
         expected = tuples(kernels.best_per_query(left, right, both_ways=True))
     monkeypatch.delattr(sparse.TermIndex, "strips")
     assert tuples(kernels.best_per_query(left, right, both_ways=True)) == expected
+
+
+def test_only_lists_that_end_in_a_tie_are_sorted_by_key(every_tile_is_large, monkeypatch):
+    lexsort, sizes = np.lexsort, []
+    monkeypatch.setattr(np, "lexsort", lambda keys: sizes.append(len(keys[0])) or lexsort(keys))
+    matrix, whole = Matrix(np.random.default_rng(0).integers(0, 50, (200, 12))), slice(None)
+    rows = asking(matrix, whole)
+    found = tuples(kernels.best_per_query(rows, rows, both_ways=True))
+    assert found == sorted(best(matrix, whole, whole))
+    assert sum(sizes) == 0
