@@ -30,18 +30,19 @@ def pagerank(
     adjacent = nodes.select("id").join(targets, "id", "left")
     targets = F.coalesce("targets", F.array("id"))
     # An extra link of share 0 to the node itself keeps it in the result if nobody lists it.
-    listed = adjacent.select(
-        "id", F.size(targets).alias("degree"), F.posexplode(F.concat(F.array("id"), targets))
-    )
+    linked = F.concat(F.array("id"), targets).alias("targets")
+    links = materialize(adjacent.select("id", F.size(targets).alias("degree"), linked))
     share = F.when(F.col("pos") > 0, 1 / F.col("degree")).otherwise(0.0)
-    edges = materialize(listed.select("id", F.col("col").alias("target"), share.alias("share")))
 
     weights = nodes.select("id", F.lit(1 / count).alias("weight"))
-    received = (1 - damping) / count + damping * F.sum(F.col("weight") * F.col("share"))
+    received = (1 - damping) / count + damping * F.sum(F.col("weight") * share)
     for step in range(iterations):
         if step and step % STEPS_PER_CHECKPOINT == 0:
             weights = materialize(weights)
-        weights = _along(edges, weights).groupBy("id").agg(received.alias("weight"))
+        # Links are unpacked after the join, which so sorts one row per node instead of per link.
+        held = links.join(weights.hint("merge"), "id")
+        sent = held.select("weight", "degree", F.posexplode("targets").alias("pos", "id"))
+        weights = sent.groupBy("id").agg(received.alias("weight"))
     return weights
 
 

@@ -42,6 +42,20 @@ def test_pagerank_passes_weight_in_equal_shares(spark):
     assert dict(rows(found)) == pytest.approx(weights, rel=1e-12)
 
 
+def test_pagerank_joins_one_row_per_node_however_many_links_it_has(spark, monkeypatch):
+    materialize, sizes = graph.materialize, []
+
+    def counted(table):
+        sizes.append(table.count())
+        return materialize(table)
+
+    monkeypatch.setattr(graph, "materialize", counted)
+    links = [(node, (node + step) % 12) for node in range(12) for step in range(1, 6)]
+    found = graph.pagerank(spark.range(12), frame(spark, links, EDGES), iterations=2)
+    assert dict(rows(found)) == pytest.approx(dict.fromkeys(range(12), 1 / 12), rel=1e-12)
+    assert sizes == [12]
+
+
 def test_hops_take_shortcuts_and_follow_edges_one_way(spark):
     edges = frame(spark, [*pairwise(range(15)), (0, 3), (14, 0), (99, 0)], EDGES)
     expected = {0: 0, 1: 1, 2: 2} | {node: node - 2 for node in range(3, 15)}
