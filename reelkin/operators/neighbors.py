@@ -60,7 +60,9 @@ def with_nearest(
     else:
         distinct = _named(queries.select("vector").distinct()).withColumn("depth", F.lit(k))
         tiling = tile_between(distinct, first_copies(candidates, k, key).select("key", "vector"))
-    return attach_winners(queries, tile_winners(tiling, decimals), k, decimals)
+    # Left to place this shuffle, Spark first sorts every tile's lists to trim them once more.
+    winners = tile_winners(tiling, decimals).repartition("query")
+    return attach_winners(queries, winners, k, decimals)
 
 
 def with_nearest_around(items: DataFrame, chosen: DataFrame, k: int, key: str = "id") -> DataFrame:

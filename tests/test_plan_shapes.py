@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelkin.operators.features import count_vectors, with_tags
 from reelkin.operators.messages import good_messages
-from reelkin.operators.neighbors import first_copies
+from reelkin.operators.neighbors import first_copies, top_k_neighbors
 from reelkin.operators.posters import distinct_assets, flag_posters
 from reelkin.operators.records import last_per_id
 from reelkin.operators.titles import find_by_title
@@ -46,6 +46,12 @@ def test_copies_are_trimmed_before_the_shuffle(seven_movies):
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
+def test_the_winners_of_a_tile_are_shuffled_unsorted(seven_movies):
+    plan = physical_plan(top_k_neighbors(seven_movies.vectors))
+    after_tiles, _ = plan.split("FlatMapGroupsInArrow")
+    assert "Sort" not in after_tiles.rsplit("Exchange", 1)[1]
+
+
 def test_a_title_lookup_reaches_the_stored_features(seven_movies):
     stored = load_model(store_with(seven_movies))
     plan = physical_plan(find_by_title(stored.features, "Beta").select("id"))
