@@ -7,7 +7,7 @@ import pytest
 from reelkin.operators import counts, kernels, sparse
 from tests.brute_force import Matrix
 from tests.test_kernels import block, tuples
-from tests.test_tile_costs import large_block
+from tests.test_tile_costs import large_block, peak_bytes
 
 
 @pytest.fixture(params=[(4, 3), (64, 64)], ids=["wide stripes", "tall strips"])
@@ -92,3 +92,24 @@ def test_only_lists_that_end_in_a_tie_are_sorted_by_key(every_tile_is_large, mon
     found = tuples(kernels.best_per_query(rows, rows, both_ways=True))
     assert found == sorted(best(matrix, whole, whole))
     assert sum(sizes) == 0
+
+
+@pytest.mark.parametrize("noted", [0, 50])
+def test_matches_are_filed_in_pieces_without_loss(every_tile_is_large, monkeypatch, noted):
+    monkeypatch.setattr(counts, "_NOTED_MATCHES", noted)
+    matrix, sides = mixed_lengths(4), np.s_[::2, 1::2]
+    found = kernels.best_per_query(*(asking(matrix, it) for it in sides), both_ways=True)
+    assert tuples(found) == sorted(best(matrix, *sides) + best(matrix, *sides[::-1]))
+
+
+def test_matches_that_pile_up_take_little_more_memory_than_the_lists():
+    table, depth = large_block(65_536, size=2), 6
+    rows, dots = np.arange(len(table)), np.ones(len(table), np.uint8)
+    ours, theirs = (counts._Block(table, np.full(len(table), depth)) for _ in range(2))
+
+    def note_many():
+        for shift in range(30):
+            ours.note(theirs, rows, np.roll(rows, shift), dots)
+        return ours.winners(theirs)
+
+    assert peak_bytes(note_many) < 50 * depth * len(table)
