@@ -28,6 +28,13 @@ def term_count(vector: Column) -> Column:
     return F.size(vector["terms"]).cast("long")
 
 
+def heaviest_terms(vector: Column, count: int) -> Column:
+    """List a vector's ``count`` terms of the highest weight; lower terms win ties."""
+    negated = F.transform(vector["weights"], lambda weight: -weight)
+    ranked = F.sort_array(F.arrays_zip(negated.alias("negated"), vector["terms"].alias("term")))
+    return F.slice(ranked, 1, count)["term"]
+
+
 def total_weight(vector: Column) -> Column:
     """Add up a vector's weights."""
     return F.aggregate(vector["weights"], F.lit(0.0), lambda total, weight: total + weight)

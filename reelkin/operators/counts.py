@@ -79,7 +79,8 @@ class _Block:
 
     def parts(self) -> list[_Part]:
         """Part the rows by how many bytes their products need. Zero rows match nothing."""
-        order = np.lexsort((self._beginnings, self.squared_norms))
+        alike = np.argsort(self._beginnings, kind="stable")
+        order = alike[np.argsort(self.squared_norms[alike], kind="stable")]
         cuts = np.searchsorted(self.squared_norms[order], [1, 1 << 8, 1 << 16])
         return [_Part(self, places) for places in np.split(order, cuts)[1:] if len(places)]
 

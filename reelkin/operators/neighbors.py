@@ -2,6 +2,9 @@
 
 Equal vectors are scored once, as queries, and only their k lowest keys stand as candidates, since
 no later copy can win a place. A text that a third of the catalog shares costs as much as k others.
+
+In a large search, each vector first meets a few thousand that resemble it. Its k-th best score
+there is a floor under its final list, so tiles need neither rank nor return what falls below it.
 """
 
 from dataclasses import replace
@@ -10,14 +13,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelkin.functions.vectors import fingerprint
+from reelkin.functions.vectors import fingerprint, heaviest_terms
 from reelkin.model import NEIGHBORS, Exclude, Model
+from reelkin.operators.counts import MAX_DEPTH, add_floors
 from reelkin.operators.joins import lookup
 from reelkin.operators.kernels import best_per_query
-from reelkin.operators.tiles import Tiling, tile_between, tile_within
+from reelkin.operators.tiles import BLOCK_ROWS, Tiling, tile_between, tile_within
+from reelkin.session import MAX_TASKS, task_count
 
 # In one tile, a query looks past about this many barred candidates at most.
 BARRED_PER_PART = 1000
+# Fewer vectors than this lie in too few tiles to repay the search for their floors.
+MIN_FLOORED_VECTORS = 3 * BLOCK_ROWS
 
 
 def add_neighbors(model: Model, k: int = NEIGHBORS) -> Model:
@@ -57,6 +64,8 @@ def with_nearest(
     """
     if candidates is None:
         tiling = tile_within(first_copies(queries, k, key))
+        if decimals is None and k <= MAX_DEPTH and tiling.vectors >= MIN_FLOORED_VECTORS:
+            tiling = tile_within(with_floors(tiling.left, tiling.vectors))
     else:
         distinct = _named(queries.select("vector").distinct()).withColumn("depth", F.lit(k))
         tiling = tile_between(distinct, first_copies(candidates, k, key).select("key", "vector"))
@@ -88,6 +97,20 @@ def first_copies(items: DataFrame, k: int, key: str = "id") -> DataFrame:
     return kept.withColumn("depth", F.when(F.col("copy") == 1, k).otherwise(0)).drop("copy")
 
 
+def with_floors(items: DataFrame, count: int) -> DataFrame:
+    """Give each of ``count`` items a ``floor``: a score that ``depth`` of them reach with it.
+
+    Any batch gives true floors. One whose items share their heaviest terms gives high ones.
+    """
+    wave = task_count(items.sparkSession)
+    tasks = min(wave * (count // (wave * BLOCK_ROWS) + 1), MAX_TASKS)
+    marked = items.withColumn("heaviest", heaviest_terms(F.col("vector"), 3))
+    # The key lets many tasks share the items that have the same heaviest terms.
+    dealt = marked.repartitionByRange(tasks, "heaviest", "key")
+    alike = dealt.sortWithinPartitions("heaviest").drop("heaviest")
+    return alike.mapInArrow(add_floors, alike.withColumn("floor", F.lit(0.0)).schema)
+
+
 def find_winners(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """Return distinct ``(query, key, score)`` rows that include each query's ``depth`` best."""
     return tile_winners(tile_between(queries, candidates))
